@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Accented capitals of Latin-1, and the plain letters that replace them.
+_ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
+_UNACCENTED = "AAAAAACEEEEIIIINOOOOOOUUUUY"
+
+# Words around a person's name, words that end a company's, and entries that name no employer.
+_TITLES = "MR|MRS|MS|MISS|DR|HON|REV|ESQ|MD|PHD"
+_GENERATIONS = "JR|SR|II|III|IV"
+_LEGAL_FORMS = "INC|INCORPORATED|CORP|CORPORATION|CO|COMPANY|LLC|LLP|LP|LTD|PC|PLC"
+_NO_EMPLOYER = (
+    "RETIRED|SELF|SELF EMPLOYED|NONE|NA|N A|NOT EMPLOYED|UNEMPLOYED|HOMEMAKER|STUDENT|INFORMATION REQUESTED|REQUESTED"
+)
+
 
 def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
@@ -13,3 +25,33 @@ def non_empty(text: Column | str) -> Column:
 def name_key(name: Column | str) -> Column:
     """`name` in upper case without outer spaces, or null if nothing is left."""
     return non_empty(F.upper(F.trim(name)))
+
+
+def plain_words(name: Column | str) -> Column:
+    """`name` as upper-case words without accents or punctuation, separated by single spaces."""
+    folded = F.translate(F.upper(name), _ACCENTED + ".'", _UNACCENTED)
+    return F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " "))
+
+
+def person_name(name: Column | str) -> Column:
+    """The letters of a person's surname and given names, without titles, initials and generation.
+
+    Null unless two words are left, since a single one can't tell people apart.
+    """
+    words = F.trim(F.regexp_replace(plain_words(name), rf" (\p{{L}}|{_TITLES}|{_GENERATIONS})(?= |$)", ""))
+    return F.replace(F.regexp_substr(words, F.lit("^[^ ]+ .+")), F.lit(" "))
+
+
+def generation(name: Column | str) -> Column:
+    """JR, SR, III and the like, which tell namesakes in a family apart; empty if there is none."""
+    return F.regexp_extract(F.upper(name), rf"[ ,]({_GENERATIONS})\b", 1)
+
+
+def organization_name(name: Column | str) -> Column:
+    """The words that identify an organisation: no branch after a pipe, legal form, "the" or "and".
+
+    Null for entries such as RETIRED, which fill the place of an employer without being one.
+    """
+    words = plain_words(F.substring_index(name, "|", 1))
+    core = F.regexp_replace(words, rf"^THE | AND(?= )|( ({_LEGAL_FORMS})){{1,3}}$", "")
+    return non_empty(F.regexp_replace(core, f"^({_NO_EMPLOYER})$", ""))

@@ -53,20 +53,20 @@ def _signatures(names: DataFrame, max_edits: int, id_column: str) -> DataFrame:
     identified = spread.withColumn(id_column, F.xxhash64("text"))
     length = F.length("text")
     variants = stack([
-        _after_deletions(identified.where(length <= SHORT_NAME + max_edits), max_edits),
+        with_deletions(identified.where(length <= SHORT_NAME + max_edits), "text", max_edits),
         _by_letter_classes(identified.where(length > SHORT_NAME), max_edits),
     ])
     return variants.select(id_column, F.xxhash64("text").alias("signature"))
 
 
-def _after_deletions(names: DataFrame, count: int) -> DataFrame:
-    """Delete up to `count` characters from `text`, from right to left so that each choice is made once."""
-    variants = names.withColumn("cut", F.length("text") + 1)
-    shortened = F.when(F.col("cut") > 0, F.overlay("text", F.lit(""), F.col("cut"), 1)).otherwise(F.col("text"))
+def with_deletions(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """A row for each way to delete up to `count` characters from `column`, including none."""
+    variants = rows.withColumn("_cut", F.length(column) + 1)
+    shortened = F.when(F.col("_cut") > 0, F.overlay(column, F.lit(""), F.col("_cut"), 1)).otherwise(F.col(column))
     for _ in range(count):
-        next_cut = F.explode(F.sequence(F.lit(0), F.greatest(F.col("cut") - 1, F.lit(0))))
-        variants = variants.withColumn("cut", next_cut).withColumn("text", shortened)
-    return variants.drop("cut")
+        cut_further_left = F.explode(F.sequence(F.lit(0), F.greatest(F.col("_cut") - 1, F.lit(0))))
+        variants = variants.withColumn("_cut", cut_further_left).withColumn(column, shortened)
+    return variants.drop("_cut")
 
 
 def _by_letter_classes(names: DataFrame, max_edits: int) -> DataFrame:

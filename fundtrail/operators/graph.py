@@ -6,6 +6,8 @@ joins and aggregations that runs until nothing changes, so there is no limit on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.select("scope", F.explode(F.array("src", "dst")).alias("node"), F.col("dst").alias("component")).distinct()
 
 
+def sharing_components(holdings: DataFrame, holder: str, keys: Sequence[str]) -> DataFrame:
+    """Each `holder` that shares a value of `keys` with another, and the least holder of its `component`.
+
+    Holders are linked to the least holder of each key rather than to each other, so links stay linear.
+    """
+    held = holdings.select(holder, *keys).dropna()
+    shared = held.groupBy(*keys).agg(F.min(holder).alias("dst"), F.max(holder).alias("last")).where("dst != last")
+    links = lookup(held, shared, keys, "inner").select(F.lit(0).alias("scope"), F.col(holder).alias("src"), "dst")
+    return connected_components(links).select(F.col("node").alias(holder), "component")
+
+
 def spread_least_label(links: DataFrame, seeds: DataFrame, cost: int) -> DataFrame:
     """Give each `node` the least (`distance`, `origin`) that reaches it along links from `seeds`.
 

@@ -16,12 +16,13 @@ class Matrices:
 
     `labels` maps a group to its column labels in ascending order. `rows` has `group`, `row_keys` and the
     array `entries`. Only the labels are fetched, and a matrix wider than `max_width` is refused. `cells`
-    has one row per cell and is read twice.
+    has one row per cell.
     """
 
     def __init__(
         self, cells: DataFrame, group: str, row_keys: Sequence[str], label: str, value: str, max_width: int = 5_000
     ):
+        cells = materialize(cells.select(group, *row_keys, label, value))
         found = materialize(cells.select(group, label).distinct())
         self.labels: dict[object, list[str]] = {}
         for key, name in sorted(collect_bounded(found, "matrix columns", 100 * max_width)):
@@ -54,3 +55,8 @@ class Matrices:
             f"entries[{position}] AS `{name.replace('`', '``')}`" for position, name in enumerate(self.labels[key])
         )
         return self.rows.where(F.col(self.group) == key).selectExpr(*self.row_keys, *named)
+
+
+def dense_rows(cells: DataFrame, row_keys: Sequence[str], label: str, value: str) -> DataFrame:
+    """The `row_keys` and `entries` of a single matrix over all of `cells`."""
+    return Matrices(cells.withColumn("_all", F.lit(0)), "_all", row_keys, label, value).rows.drop("_all")

@@ -19,9 +19,15 @@ _ROUNDING = 1e-9
 
 
 def overlapping_sets(
-    members: DataFrame, scope: str, set_id: str, item: str, min_shared: int = 1, min_jaccard: float = 0.0
+    members: DataFrame,
+    scope: str,
+    set_id: str,
+    item: str,
+    min_shared: int = 1,
+    min_jaccard: float = 0.0,
+    min_size: int = 1,
 ) -> DataFrame:
-    """All pairs of sets in one `scope` that reach both `min_shared` items and `min_jaccard`.
+    """All pairs of sets of `min_size` or more in one `scope` that reach `min_shared` and `min_jaccard`.
 
     `members` has a row for each item of each set; repeats don't matter. The result has `scope`, `set_a`
     before `set_b`, their `size_a` and `size_b`, `shared` and `jaccard`.
@@ -31,7 +37,8 @@ def overlapping_sets(
         return F.greatest(F.lit(min_shared), F.ceil(count - _ROUNDING))
 
     distinct = materialize(members.select(scope, set_id, item).toDF("scope", "set", "item").dropna().distinct())
-    marked = materialize(_mark_rare_items(distinct, at_least(min_jaccard * F.col("size"))))
+    marked = _mark_rare_items(distinct, needed=at_least(min_jaccard * F.col("size")))
+    marked = materialize(marked.where(F.col("size") >= min_size))
 
     def rare_items(side: str) -> DataFrame:
         described = (F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "cutoff", "set_aside"))

@@ -71,6 +71,15 @@ def add_gift_chunk(totals: StoredTable, data: Disclosures, chunk: RowRange, type
     return True
 
 
+def total_gifts_in_chunks(
+    totals: StoredTable, data: Disclosures, chunks: int = CHUNKS, types: TypeList = SUPPORT_TYPES
+) -> DataFrame:
+    """Bring the stored totals up to the last gift, committing after each chunk, and return them."""
+    for chunk in row_ranges(data.individual_gifts, chunks):
+        add_gift_chunk(totals, data, chunk, types)
+    return totals.read()
+
+
 def _add_up_totals(sums: DataFrame) -> DataFrame:
     grouped = sums.groupBy("cycle_year", "recip_id", "industry", "to_party")
     return grouped.agg(F.sum("gifts").alias("gifts"), total().alias("amount"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtrail.codes import PARTY_CODE_PREFIX, VALID_CYCLES
+from fundtrail.codes import PARTY_CODE_PREFIX, POLITICAL_CODE_PREFIX, VALID_CYCLES
 from fundtrail.functions.money import total
 from fundtrail.functions.values import is_candidate_id
 from fundtrail.operators.frames import stack
@@ -50,6 +50,12 @@ def party_codes(industry_codes: DataFrame, key: str = "catcode") -> DataFrame:
     return listed.select(F.col("catcode").alias(key)).distinct()
 
 
+def outside_codes(industry_codes: DataFrame, key: str = "catcode") -> DataFrame:
+    """The distinct listed codes of industries outside politics."""
+    listed = industry_codes.where(~F.col("catcode").startswith(POLITICAL_CODE_PREFIX))
+    return listed.select(F.col("catcode").alias(key)).distinct()
+
+
 def party_committee_ids(committees: DataFrame, industry_codes: DataFrame, key: str = "cmte_id") -> DataFrame:
     """The committees of each cycle that have a party code in any of their rows, not only the first."""
     coded = committees.join(party_codes(industry_codes, "prim_code"), "prim_code", "left_semi")
