@@ -13,9 +13,15 @@ from fundtrail.schemas import AMOUNT
 TypeList = Collection[str] | None
 
 
+def one_of(column: str, values: Collection[str]) -> Column:
+    """Like `isin`, but built in one call to the JVM rather than several for each of dozens of values."""
+    quoted = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    return F.expr(f"{column} IN ({', '.join(quoted)})") if values else F.lit(False)
+
+
 def has_type(types: TypeList = SUPPORT_TYPES) -> Column:
     """Whether `trans_type` is exactly one of `types`. None accepts every row, an empty list none."""
-    return F.lit(True) if types is None else F.col("trans_type").isin(list(types))
+    return F.lit(True) if types is None else one_of("trans_type", types)
 
 
 def in_valid_cycle() -> Column:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.session import task_count
+from fundtrail.workspace import materialize, measure
+
+BROADCAST_LIMIT = 32 * 2**20
 
 # At most this many keys are salted, which bounds the broadcast list of them. Any other key holds less
 # than 1/_SALTED_KEYS of the rows and is joined as it is.
@@ -27,14 +30,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 500
+    left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT
 ) -> DataFrame:
     """Inner join in which each `left` row meets many `right` rows.
 
-    Adaptive execution judges skew by the size of the input, and misses a key whose output is huge. So
-    the `left` rows of a busy key are dealt over several salts, and its `right` rows copied to each.
-    `left` is read twice.
+    Adaptive execution judges skew by the size of the input, and so misses a key whose output is huge.
+    `right` is written and measured first. Up to `broadcast_limit` bytes it is broadcast to evenly spread
+    `left` rows; beyond that the join is salted.
     """
+    texts = [name for name, kind in right.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(right.columns)
+    written = measure(right, size=F.zeroifnull(F.sum(row_bytes)))
+    if written.figures["size"] > broadcast_limit:
+        return salted_join(materialize(left), written.rows, keys)
+    return left.repartition(task_count(left.sparkSession)).join(F.broadcast(written.rows), list(keys))
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 500) -> DataFrame:
+    """Inner join that deals the `left` rows of a busy key over salts, and copies its `right` rows to each."""
     tasks = task_count(left.sparkSession)
     busy_keys = F.broadcast(
         left.groupBy(*keys)
@@ -50,4 +63,4 @@ def fan_out_join(
     copied = right.join(busy_keys, list(keys), "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return dealt.repartition(tasks, *keys, "_salt").join(copied, [*keys, "_salt"]).drop("_salt")
+    return dealt.repartition(tasks, *keys, "_salt").join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from fundtrail.codes import SUPPORT_TYPES, VALID_CYCLES, check_cycle
 from fundtrail.functions.values import TypeList, has_type
 from fundtrail.plans.ingest import load_as_table
-from fundtrail.plans.routing import credited_flows
+from fundtrail.plans.routing import all_flows
 from fundtrail.plans.tabulation import Summary, industry_totals, summarize
-from fundtrail.plans.transfers import find_direction, is_resolved, recipient_aliases, write_audit_sample
+from fundtrail.plans.transfers import find_direction, is_resolved, write_audit_sample
 from fundtrail.schemas import LAYOUTS
 from fundtrail.session import run_together
 from fundtrail.sources import folders
 from fundtrail.sources.delivery import Delivery, cycle_file_name
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import Disclosures
-from fundtrail.workspace import temporary_tables
+from fundtrail.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -91,11 +91,11 @@ def tabulate_cycle(
         tables = run_together(spark, load, _FIELDS)
         data = Disclosures(**dict(zip(_FIELDS, tables)), industry_codes=industry_codes)
 
-        aliases = recipient_aliases(data.candidates, data.committees)
-        resolved = find_direction(data.transfers.where(has_type(types)), aliases).where(is_resolved())
-        write_audit_sample(resolved.withColumn("row_no", F.to_json("row_no")), f"{output_dir}/transfer_sample/{year}")
+        directed = find_direction(data.transfers.where(has_type(types)), data.candidates, data.committees)
+        resolved = directed.where(is_resolved()).withColumn("row_no", F.to_json("row_no"))
+        write_audit_sample(materialize(resolved), f"{output_dir}/transfer_sample/{year}")
 
-        flows = credited_flows(data, types)
+        flows = all_flows(data, types)
         candidate_report(spark, output_dir).replace(industry_totals(flows), [year])
         run = CycleRun(year, bad_lines, summarize(flows))
     log.info("%s", run)

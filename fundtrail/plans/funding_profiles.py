@@ -17,7 +17,7 @@ from fundtrail.operators.frames import local_frame
 from fundtrail.operators.matrix import Matrices, dense_rows
 from fundtrail.operators.pca import principal_components, project
 from fundtrail.plans.registers import CANDIDATE, outside_codes
-from fundtrail.plans.routing import credited_flows
+from fundtrail.plans.routing import all_flows
 from fundtrail.plans.tabulation import industry_totals, tabulate
 from fundtrail.session import run_together
 from fundtrail.sources.tables import Disclosures, read_disclosures
@@ -60,7 +60,7 @@ def sector_profiles(data: Disclosures) -> DataFrame:
     Codes are reduced to sectors before party money is split, which makes that join many times smaller.
     """
     sectors = outside_codes(data.industry_codes, "industry").withColumn("sector", F.substring("industry", 1, 1))
-    flows = credited_flows(data).withColumn("industry", F.upper("industry")).join(sectors, "industry", "left")
+    flows = all_flows(data).withColumn("industry", F.upper("industry")).join(sectors, "industry", "left")
     sums = industry_totals(flows.withColumn("industry", F.col("sector")))
     part = F.round(F.col("amount") / F.sum("amount").over(Window.partitionBy(*CANDIDATE)), 12)
     shares = sums.where(F.col("industry").isNotNull() & (F.col("amount") >= HALF_CENT)).withColumn("part", part)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,11 @@ from fundtrail.functions.money import total
 from fundtrail.functions.values import TypeList, has_type, industry_code
 from fundtrail.operators.frames import distinct_values
 from fundtrail.operators.ordering import slice_rows
-from fundtrail.plans.routing import individual_gift_flows, is_direct, is_receipt
+from fundtrail.plans.registers import recipient_roles
+from fundtrail.plans.routing import is_receipt, route, sum_individual_gifts
 from fundtrail.sources.stored import StoredTable
-from fundtrail.sources.tables import Disclosures, read_table
+from fundtrail.sources.tables import read_table
+from fundtrail.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,42 +44,46 @@ def row_ranges(rows: DataFrame, count: int = CHUNKS) -> list[RowRange]:
     return [RowRange(first, following - 1) for first, following in zip(starts, starts[1:])]
 
 
-def add_gift_chunk(totals: StoredTable, data: Disclosures, chunk: RowRange, types: TypeList = SUPPORT_TYPES) -> bool:
-    """Add a range of gifts to the stored totals per recipient and industry; tell whether any of it was new.
+class GiftTotals:
+    """Stored totals of individual gifts per recipient and industry, built up one chunk at a time.
 
-    The table's progress is the last `row_no` that it holds. So a chunk that is offered again adds
-    nothing, and a restarted run may even cut its chunks differently. Chunks must come in order.
+    The table's progress is the last `row_no` that it holds. So a chunk that is offered again adds nothing,
+    and a restarted run may even cut its chunks differently. Chunks must come in order.
     """
-    reached = totals.progress()
-    if reached is not None:
-        if chunk.last <= reached:
-            log.info("%s was added before", chunk)
-            return False
-        if chunk.first > reached + 1:
-            raise ValueError(f"{chunk} would leave out the rows after {reached}")
-        chunk = RowRange(reached + 1, chunk.last)
-
-    gifts = chunk.of(data.individual_gifts)
-    flows = individual_gift_flows(replace(data, individual_gifts=gifts), types)
-    sums = flows.where(is_direct() | is_receipt()).select(
-        "cycle_year",
-        F.col("recipient_id").alias("recip_id"),
-        "industry",
-        is_receipt().alias("to_party"),
-        F.col("row_count").alias("gifts"),
-        "amount",
-    )
-    totals.merge(sums, _add_up_totals, chunk.last, touched=distinct_values(gifts, "cycle_year"))
-    return True
-
 
-def total_gifts_in_chunks(
-    totals: StoredTable, data: Disclosures, chunks: int = CHUNKS, types: TypeList = SUPPORT_TYPES
-) -> DataFrame:
-    """Bring the stored totals up to the last gift, committing after each chunk, and return them."""
-    for chunk in row_ranges(data.individual_gifts, chunks):
-        add_gift_chunk(totals, data, chunk, types)
-    return totals.read()
+    def __init__(self, folder: str, committees: DataFrame, industry_codes: DataFrame, types: TypeList = SUPPORT_TYPES):
+        self.table = StoredTable(committees.sparkSession, folder)
+        self.roles = materialize(recipient_roles(committees, industry_codes).where("to_party"))
+        self.types = types
+
+    def add_chunk(self, gifts: DataFrame, chunk: RowRange) -> bool:
+        """Add the `gifts` in `chunk`, and tell whether any part of that range was new."""
+        reached = self.table.progress()
+        if reached is not None:
+            if chunk.last <= reached:
+                log.info("%s was added before", chunk)
+                return False
+            if chunk.first > reached + 1:
+                raise ValueError(f"{chunk} would leave out the rows after {reached}")
+            chunk = RowRange(reached + 1, chunk.last)
+
+        flows = route(self.roles, sum_individual_gifts(chunk.of(gifts), self.types))
+        sums = flows.where("recipient_id IS NOT NULL").select(
+            "cycle_year",
+            F.col("recipient_id").alias("recip_id"),
+            "industry",
+            is_receipt().alias("to_party"),
+            F.col("row_count").alias("gifts"),
+            "amount",
+        )
+        self.table.merge(sums, _add_up_totals, chunk.last, touched=distinct_values(chunk.of(gifts), "cycle_year"))
+        return True
+
+    def catch_up(self, gifts: DataFrame, chunks: int = CHUNKS) -> DataFrame:
+        """Add whatever of `gifts` isn't stored yet, committing after each chunk, and return the totals."""
+        for chunk in row_ranges(gifts, chunks):
+            self.add_chunk(gifts, chunk)
+        return self.table.read()
 
 
 def _add_up_totals(sums: DataFrame) -> DataFrame:

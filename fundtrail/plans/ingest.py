@@ -12,7 +12,7 @@ from fundtrail.codes import SUPPORT_TYPES
 from fundtrail.functions.values import TypeList, has_type, industry_code, is_filled
 from fundtrail.operators.frames import stack
 from fundtrail.operators.ordering import first_rows, number_rows
-from fundtrail.plans.transfers import drop_unresolved, find_direction, recipient_aliases
+from fundtrail.plans.transfers import drop_unresolved, find_direction
 from fundtrail.schemas import LAYOUTS
 from fundtrail.sources.delivery import ORG527_FILES, Delivery, cycle_file_name
 from fundtrail.sources.stored import StoredTable
@@ -46,12 +46,10 @@ def load_transfers(delivery: Delivery, types: TypeList = SUPPORT_TYPES, quiet: b
         for year in delivery.cycles
         if {cycle_file_name("candidates", year), cycle_file_name("committees", year)} <= present
     ])
-    aliases = recipient_aliases(
-        load_as_table(complete, "candidates", "cid", "fec_cand_id"),
-        load_as_table(complete, "committees", "cmte_id", "recip_id"),
-    )
+    candidates = load_as_table(complete, "candidates", "cid", "fec_cand_id")
+    committees = load_as_table(complete, "committees", "cmte_id", "recip_id")
     transfers = complete.load("transfers", "file_name", "file_cycle", *LAYOUTS["transfers"].names)
-    directed = find_direction(transfers.where(has_type(types)), aliases, cycle="file_cycle")
+    directed = find_direction(transfers.where(has_type(types)), candidates, committees, cycle="file_cycle")
     return drop_unresolved(directed.drop("file_cycle"), quiet)
 
 

@@ -18,9 +18,9 @@ from fundtrail.operators.graph import (
 from fundtrail.operators.joins import lookup
 from fundtrail.operators.linear_flow import solve_flow
 from fundtrail.plans.registers import party_committee_ids
-from fundtrail.plans.routing import individual_gift_flows, is_receipt
+from fundtrail.plans.routing import sum_individual_gifts
 from fundtrail.plans.transfers import read_directed_transfers
-from fundtrail.sources.tables import read_disclosures, read_table
+from fundtrail.sources.tables import read_table
 from fundtrail.workspace import materialize
 
 DAMPING = 0.85
@@ -99,20 +99,23 @@ def multi_hop_party_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     A committee's sources are the party committees and industries from which it has positive net receipts.
     Money from a committee without sources stays untraced, so shares may add up to less than 1.
     """
-    transfers = read_directed_transfers(spark, data_dir).select(
-        F.col("cycle_year").alias("scope"), F.col("donor_id").alias("src"), F.col("recip_id").alias("dst"), "real_code", "amount"
+    parties = materialize(_read_parties(spark, data_dir, "party"))
+    transfers = (
+        read_directed_transfers(spark, data_dir)
+        .where("donor_id != recip_id AND real_code IS NOT NULL")
+        .selectExpr("cycle_year AS scope", "donor_id AS party", "recip_id AS dst", "real_code", "amount")
     )
-    to_parties = lookup(
-        transfers.where("src != dst AND real_code IS NOT NULL"), _read_parties(spark, data_dir, "dst"), ["scope", "dst"], "left_semi"
+    by_transfer = lookup(transfers, parties.withColumn("src", F.col("party")), ["scope", "party"]).select(
+        "scope", "dst", "src", F.when(F.isnull("src"), F.col("real_code")).alias("label"), "amount"
     )
-    givers = _read_parties(spark, data_dir, "src").withColumn("party", F.col("src"))
-    by_transfer = lookup(to_parties, givers, ["scope", "src"]).select(
-        "scope", "dst", F.col("party").alias("src"), F.when(F.isnull("party"), F.col("real_code")).alias("label"), "amount"
+    by_gift = sum_individual_gifts(read_table(spark, data_dir, "individual_gifts")).selectExpr(
+        "cycle_year AS scope", "recipient_id AS dst", "industry AS label", "amount"
     )
-    by_gift = individual_gift_flows(read_disclosures(spark, data_dir)).where(is_receipt()).select(
-        F.col("cycle_year").alias("scope"), F.col("recipient_id").alias("dst"), F.col("industry").alias("label"), "amount"
+    nets = (
+        lookup(stack([by_transfer, by_gift]), parties.toDF("scope", "dst"), ["scope", "dst"], "left_semi")
+        .groupBy("scope", "dst", "src", "label")
+        .agg(total().alias("amount"))
     )
-    nets = stack([by_transfer, by_gift]).groupBy("scope", "dst", "src", "label").agg(total().alias("amount"))
     sources = _with_weights(materialize(nets.where(F.col("amount") > 0)), "dst")
     traced = solve_flow(
         sources.where(F.isnotnull("src")).drop("label"),

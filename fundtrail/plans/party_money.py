@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from fundtrail.functions.money import or_zero, share, total
 from fundtrail.operators.frames import stack
 from fundtrail.operators.joins import fan_out_join, lookup
+from fundtrail.plans.registers import recipient_roles
 from fundtrail.plans.routing import (
-    all_flows,
-    individual_gift_flows,
     is_outflow,
     is_receipt,
-    pac_gift_flows,
-    transfer_flows,
+    route,
+    route_all,
+    sum_individual_gifts,
+    sum_pac_gifts,
+    sum_transfers,
 )
 from fundtrail.sources.stored import export_csv
 from fundtrail.sources.tables import read_disclosures
@@ -92,18 +94,20 @@ def _received_and_spent(flows: DataFrame) -> DataFrame:
 def party_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the party money that each committee paid to each recipient."""
     data = read_disclosures(spark, data_dir)
-    return sum_outflows(stack([pac_gift_flows(data), transfer_flows(data)]))
+    roles = recipient_roles(data.committees, data.industry_codes)
+    return sum_outflows(route(roles, sum_pac_gifts(data), sum_transfers(data)))
 
 
 def party_receipt_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which industries funded each party committee. Refunds can put a share outside 0 to 1."""
     data = read_disclosures(spark, data_dir)
-    return receipt_shares(stack([transfer_flows(data), individual_gift_flows(data)]))
+    roles = recipient_roles(data.committees, data.industry_codes)
+    return receipt_shares(route(roles, sum_transfers(data), sum_individual_gifts(data.individual_gifts)))
 
 
 def pass_through_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each recipient's party money back one hop, to the industries that funded the spenders."""
-    flows = materialize(all_flows(read_disclosures(spark, data_dir)).where(is_outflow() | is_receipt()))
+    flows = materialize(route_all(read_disclosures(spark, data_dir)).where(is_outflow() | is_receipt()))
     return (
         split_outflows(flows, "recipient_id")
         .groupBy("cycle_year", "recipient_id", "industry")
@@ -132,7 +136,7 @@ def party_committee_ledger(spark: SparkSession, data_dir: str, output_dir: str |
     """Set receipts against outflows for every handler of party money, and export that sorted by id."""
     received, spent = or_zero("received"), or_zero("spent")
     ledger = materialize(
-        _received_and_spent(all_flows(read_disclosures(spark, data_dir))).select(
+        _received_and_spent(route_all(read_disclosures(spark, data_dir))).select(
             "cycle_year",
             "cmte_id",
             "ledger_side",
@@ -148,6 +152,6 @@ def party_committee_ledger(spark: SparkSession, data_dir: str, output_dir: str |
 
 def unmatched_committees(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the committees whose party money is a dead end: they only receive it, or only spend it."""
-    ledger = _received_and_spent(all_flows(read_disclosures(spark, data_dir)))
+    ledger = _received_and_spent(route_all(read_disclosures(spark, data_dir)))
     amount = or_zero(F.coalesce("received", "spent")).alias("amount")
     return ledger.where(F.col("ledger_side") != "both").select("cycle_year", "cmte_id", "ledger_side", amount)

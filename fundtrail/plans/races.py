@@ -11,7 +11,7 @@ from fundtrail.functions.values import has_type, is_filled
 from fundtrail.operators.ordering import top_rows
 from fundtrail.plans.party_money import mark_traced
 from fundtrail.plans.registers import CANDIDATE, first_candidates, sum_by_candidate
-from fundtrail.plans.routing import credited_flows, is_outflow
+from fundtrail.plans.routing import all_flows, is_outflow
 from fundtrail.plans.tabulation import counts_in_totals, direct_by_source
 from fundtrail.schemas import TOTAL
 from fundtrail.sources.tables import read_disclosures, read_table
@@ -31,7 +31,7 @@ def _read_seats(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def candidate_funding_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each candidate's money by the way it came, showing party money that can't be traced apart."""
     return (
-        mark_traced(credited_flows(read_disclosures(spark, data_dir)))
+        mark_traced(all_flows(read_disclosures(spark, data_dir)))
         .where(F.col("candidate_id").isNotNull())
         .groupBy(*CANDIDATE)
         .agg(

@@ -9,7 +9,7 @@ from fundtrail.codes import EXCLUDED_CODES
 from fundtrail.functions.money import total, unrounded_total
 from fundtrail.operators.frames import stack
 from fundtrail.plans.party_money import mark_traced
-from fundtrail.plans.routing import credited_flows, is_direct, is_outflow, is_receipt
+from fundtrail.plans.routing import all_flows, is_direct, is_outflow, is_receipt
 from fundtrail.plans.tabulation import counts_in_totals, industry_totals
 from fundtrail.sources.tables import read_disclosures
 
@@ -26,7 +26,7 @@ def tabulation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = read_disclosures(spark, data_dir)
     every_cycle = stack(rows.select("cycle_year") for rows in data.money_tables().values()).distinct()
     credited = F.col("candidate_id").isNotNull()
-    return stack([mark_traced(credited_flows(data)), every_cycle]).groupBy("cycle_year").agg(
+    return stack([mark_traced(all_flows(data)), every_cycle]).groupBy("cycle_year").agg(
         total(where=is_direct()).alias("direct_amount"),
         total(where=is_outflow()).alias("outflow_amount"),
         total(where=is_receipt()).alias("receipt_amount"),
@@ -41,7 +41,7 @@ def recipient_rollup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every recipient whether its money is a candidate's own, credited to one, or dropped."""
     data = read_disclosures(spark, data_dir)
     recipients = (
-        mark_traced(credited_flows(data))
+        mark_traced(all_flows(data))
         .where(counts_in_totals())
         .groupBy("cycle_year", "recipient_id", "candidate_id")
         .agg(total(where=is_direct()).alias("direct_amount"), total(where=F.col("traced")).alias("party_amount"))
@@ -68,7 +68,7 @@ def sanity_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only two classes of industry matter here, so party money is split in two rather than by every code.
     """
-    flows = credited_flows(read_disclosures(spark, data_dir))
+    flows = all_flows(read_disclosures(spark, data_dir))
     industry_class = F.when(F.col("industry").isin(*EXCLUDED_CODES), "excluded").otherwise("counted")
     excluded = F.col("industry") == "excluded"
     return industry_totals(flows.withColumn("industry", industry_class)).groupBy("cycle_year").agg(

@@ -44,10 +44,10 @@ def _first_listings(register: DataFrame, id_column: str, key: str, columns: tupl
     return first_rows(narrow, ["cycle_year", key])
 
 
-def party_codes(industry_codes: DataFrame, key: str = "catcode") -> DataFrame:
-    """The distinct listed codes that stand for a party's own money."""
-    listed = industry_codes.where(F.col("catcode").startswith(PARTY_CODE_PREFIX))
-    return listed.select(F.col("catcode").alias(key)).distinct()
+def is_party_code(code: str, industry_codes: DataFrame) -> Column:
+    """Whether the column `code` is one of the listed codes that stand for a party's own money."""
+    listed = industry_codes.select("catcode").where(F.col("catcode").startswith(PARTY_CODE_PREFIX))
+    return F.col(code).isin(listed)
 
 
 def outside_codes(industry_codes: DataFrame, key: str = "catcode") -> DataFrame:
@@ -58,16 +58,30 @@ def outside_codes(industry_codes: DataFrame, key: str = "catcode") -> DataFrame:
 
 def party_committee_ids(committees: DataFrame, industry_codes: DataFrame, key: str = "cmte_id") -> DataFrame:
     """The committees of each cycle that have a party code in any of their rows, not only the first."""
-    coded = committees.join(party_codes(industry_codes, "prim_code"), "prim_code", "left_semi")
-    return coded.select("cycle_year", F.col("cmte_id").alias(key)).dropna().distinct()
+    coded = committees.where(is_party_code("prim_code", industry_codes) & F.col("cmte_id").isNotNull())
+    return coded.select("cycle_year", F.col("cmte_id").alias(key)).distinct()
+
+
+def recipient_roles(committees: DataFrame, industry_codes: DataFrame) -> DataFrame:
+    """The committees, as `recipient_id`, whose money goes `to_party` or to an `owner` who is a candidate."""
+    return (
+        committees.withColumn("to_party", is_party_code("prim_code", industry_codes))
+        .groupBy("cycle_year", F.col("cmte_id").alias("recipient_id"))
+        .agg(F.bool_or("to_party").alias("to_party"), F.min_by("recip_id", "row_no").alias("owner"))
+        .where(F.col("to_party") | is_candidate_id("owner"))
+    )
+
+
+def credited_candidate(recipient: str) -> Column:
+    """The candidate who is the `owner` of the recipient committee, or else is the recipient; or null."""
+    return F.when(is_candidate_id("owner"), F.col("owner")).when(is_candidate_id(recipient), F.col(recipient))
 
 
-def credit_candidates(rows: DataFrame, committees: DataFrame, recipient: str = "recip_id") -> DataFrame:
-    """Add `candidate_id`: the candidate whose committee the recipient is, or who is the recipient, or null."""
-    owners = first_committees(committees, F.col("recip_id").alias("candidate_id"), key=recipient)
-    owned = lookup(rows, owners.where(is_candidate_id("candidate_id")), ["cycle_year", recipient])
-    in_person = F.when(is_candidate_id(recipient), F.col(recipient))
-    return owned.withColumn("candidate_id", F.coalesce("candidate_id", in_person))
+def credit_candidates(rows: DataFrame, committees: DataFrame) -> DataFrame:
+    """Add `candidate_id`, the candidate who is credited with money for `recip_id`, or null."""
+    owners = first_committees(committees, F.col("recip_id").alias("owner"), key="recip_id")
+    owned = lookup(rows, owners.where(is_candidate_id("owner")), ["cycle_year", "recip_id"])
+    return owned.withColumn("candidate_id", credited_candidate("recip_id")).drop("owner")
 
 
 def sum_by_candidate(
@@ -91,19 +105,10 @@ def party_committees(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cycle's party committees, marking those that only a later row reveals as such."""
     committees = read_table(spark, data_dir, "committees")
     industry_codes = read_table(spark, data_dir, "industry_codes")
-    coded_first = party_codes(industry_codes, "prim_code").withColumn("coded_first", F.lit(True))
     return (
         party_committee_ids(committees, industry_codes)
         .join(first_committees(committees, "pac_short", "party", "prim_code"), ["cycle_year", "cmte_id"])
-        .join(coded_first, "prim_code", "left")
-        .select(
-            "cycle_year",
-            "cmte_id",
-            "pac_short",
-            "party",
-            "prim_code",
-            F.col("coded_first").isNull().alias("by_later_row"),
-        )
+        .withColumn("by_later_row", F.when(is_party_code("prim_code", industry_codes), False).otherwise(True))
     )
 
 

@@ -2,11 +2,12 @@
 
 The three money tables are each scanned once and reduced to *flows*:
 
-    cycle_year, source_table, route, spender_id, recipient_id, industry, row_count, amount
+    cycle_year, source_table, route, spender_id, recipient_id, candidate_id, industry, row_count, amount
 
 `route` is ``direct``, ``outflow`` (a party committee spends), ``receipt`` (one receives), ``both``, or,
-for money that cannot be tabulated, ``unresolved`` or ``no_key``. Only outflows have a `spender_id`.
-Every total, report and audit of the tabulation is computed from flows.
+for money that cannot be tabulated, ``unresolved`` or ``no_key``. Only party money has a `spender_id`.
+`candidate_id` is the candidate behind the recipient, if any. Every total, report and audit of the
+tabulation is computed from flows.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from fundtrail.functions.money import total
 from fundtrail.functions.values import TypeList, has_type, industry_code
 from fundtrail.operators.frames import stack
 from fundtrail.operators.joins import lookup
-from fundtrail.plans.registers import credit_candidates, party_codes, party_committee_ids
-from fundtrail.plans.transfers import find_direction, is_resolved, recipient_aliases
+from fundtrail.plans.registers import credited_candidate, is_party_code, party_committee_ids, recipient_roles
+from fundtrail.plans.transfers import find_direction, is_resolved
 from fundtrail.sources.tables import Disclosures, read_disclosures
 from fundtrail.workspace import materialize
 
-FLOW_KEYS = ["cycle_year", "source_table", "route", "spender_id", "recipient_id", "industry"]
+FLOW_KEYS = ["cycle_year", "source_table", "route", "spender_id", "recipient_id", "candidate_id", "industry"]
 
 
 def is_direct() -> Column:
@@ -53,90 +54,84 @@ def clean_codes(data: Disclosures) -> Disclosures:
     return replace(data, **trimmed)
 
 
-def pac_gift_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """A PAC gift is an outflow if the giver is a party committee. It is never a receipt."""
-    gifts = data.pac_gifts.where(has_type(types))
-    summed = _sum(
-        _flag_party(gifts, data, "pac_id", "from_party"),
-        spender_id=F.when(F.col("from_party"), F.col("pac_id")),
-        recipient_id=F.col("cid"),
-        industry=industry_code("real_code"),
+def sum_pac_gifts(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+    """A PAC gift is party money if the giver is a party committee."""
+    parties = party_committee_ids(data.committees, data.industry_codes, "pac_id")
+    gifts = lookup(
+        data.pac_gifts.where(has_type(types)), parties.withColumn("spender_id", F.col("pac_id")), ["cycle_year", "pac_id"]
+    )
+    return _sum(
+        gifts, "pac_gifts", spender_id=F.col("spender_id"), recipient_id=F.col("cid"), industry=industry_code("real_code")
     )
-    return _as_flows(summed, "pac_gifts", _route(to_party=F.lit(False)))
 
 
-def transfer_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """A transfer is an outflow if its own code is a party code, whoever gave it. Its code stays as filed."""
-    aliases = recipient_aliases(data.candidates, data.committees)
-    directed = find_direction(data.transfers.where(has_type(types)), aliases)
-    party_money = party_codes(data.industry_codes, "real_code").withColumn("party_money", F.lit(True))
-    summed = _sum(
-        directed.join(party_money, "real_code", "left"),
-        resolved=is_resolved(),
+def sum_transfers(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+    """A transfer is party money if its own code is a party code, whoever gave it. The code stays as filed."""
+    directed = find_direction(data.transfers.where(has_type(types)), data.candidates, data.committees)
+    return _sum(
+        directed.withColumn("party_money", is_party_code("real_code", data.industry_codes)),
+        "transfers",
+        unresolved=~is_resolved(),
         spender_id=F.when(F.col("party_money"), F.col("donor_id")),
         recipient_id=F.col("recip_id"),
         industry=F.col("real_code"),
     )
-    route = F.when(F.col("resolved"), _route(F.col("to_party"))).otherwise("unresolved")
-    return _as_flows(_flag_party(summed, data, "recipient_id", "to_party"), "transfers", route)
-
-
-def individual_gift_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """A person's gift is a receipt if it goes to a party committee. It is summed before any join."""
-    summed = _sum(
-        data.individual_gifts.where(has_type(types)),
-        recipient_id=F.col("recip_id"),
-        industry=industry_code("real_code"),
-    ).withColumn("spender_id", F.lit(None).cast("string"))
-    flagged = _flag_party(summed, data, "recipient_id", "to_party")
-    return _as_flows(flagged, "individual_gifts", _route(F.col("to_party")))
-
-
-def all_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    return stack(flows(data, types) for flows in (pac_gift_flows, transfer_flows, individual_gift_flows))
-
-
-def credited_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """All flows with their recipient's `candidate_id`, written once for the many plans that branch off."""
-    return materialize(credit_candidates(all_flows(data, types), data.committees, "recipient_id"))
-
 
-def _sum(rows: DataFrame, **keys: Column) -> DataFrame:
-    grouped = rows.groupBy("cycle_year", *(key.alias(name) for name, key in keys.items()))
-    return grouped.agg(F.count("*").alias("row_count"), total().alias("amount"))
 
+def sum_individual_gifts(gifts: DataFrame, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+    """A person's gift is never party money, so the largest table is summed before it meets any join."""
+    counted = gifts.where(has_type(types))
+    return _sum(counted, "individual_gifts", recipient_id=F.col("recip_id"), industry=industry_code("real_code"))
 
-def _flag_party(rows: DataFrame, data: Disclosures, id_column: str, flag: str) -> DataFrame:
-    parties = party_committee_ids(data.committees, data.industry_codes, id_column)
-    return lookup(rows, parties.withColumn(flag, F.lit(True)), ["cycle_year", id_column])
 
-
-def _route(to_party: Column) -> Column:
+def route(roles: DataFrame, *sums: DataFrame) -> DataFrame:
+    """Turn summed money into flows, by one lookup in the `roles` of its recipients."""
     from_party = F.col("spender_id").isNotNull()
-    return (
-        F.when(F.col("recipient_id").isNull() | F.col("industry").isNull(), "no_key")
+    to_party = F.col("to_party") & (F.col("source_table") != "pac_gifts")
+    way = (
+        F.when(F.col("unresolved"), "unresolved")
+        .when(F.col("recipient_id").isNull() | F.col("industry").isNull(), "no_key")
         .when(from_party & to_party, "both")
         .when(from_party, "outflow")
         .when(to_party, "receipt")
         .otherwise("direct")
     )
+    return (
+        lookup(stack(sums), roles, ["cycle_year", "recipient_id"])
+        .withColumns({"route": way, "candidate_id": credited_candidate("recipient_id")})
+        .select(*FLOW_KEYS, "row_count", "amount")
+    )
+
 
+def route_all(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+    """The flows of all three money tables, for a plan that reads them once."""
+    sums = sum_pac_gifts(data, types), sum_transfers(data, types), sum_individual_gifts(data.individual_gifts, types)
+    return route(recipient_roles(data.committees, data.industry_codes), *sums)
 
-def _as_flows(summed: DataFrame, source_table: str, route: Column) -> DataFrame:
-    labelled = summed.withColumns({"source_table": F.lit(source_table), "route": route})
-    return labelled.select(*FLOW_KEYS, "row_count", "amount")
+
+def all_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+    """The flows of all three money tables, written down for plans that branch off them."""
+    return materialize(route_all(data, types))
+
+
+def _sum(rows: DataFrame, source_table: str, **keys: Column) -> DataFrame:
+    constants = {"source_table": F.lit(source_table), "unresolved": F.lit(False), "spender_id": F.lit(None).cast("string")}
+    return rows.groupBy("cycle_year", *(key.alias(name) for name, key in keys.items())).agg(
+        F.count("*").alias("row_count"),
+        total().alias("amount"),
+        *(constant.alias(name) for name, constant in constants.items() if name not in keys),
+    )
 
 
 def routing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row and dollar of the money tables, including those of types that don't count."""
     data = read_disclosures(spark, data_dir)
     other_types = (
-        _sum(rows.where(~has_type() | F.col("trans_type").isNull()))
-        .withColumns({"source_table": F.lit(name), "route": F.lit("other_type")})
+        _sum(rows.where(~has_type() | F.col("trans_type").isNull()), name).withColumn("route", F.lit("other_type"))
         for name, rows in data.money_tables().items()
     )
     return (
-        stack([all_flows(data), *other_types])
+        stack([route_all(data), *other_types])
         .groupBy("cycle_year", "source_table", "route")
         .agg(F.sum("row_count").alias("row_count"), total().alias("amount"))
     )

@@ -20,7 +20,7 @@ from fundtrail.functions.values import TypeList
 from fundtrail.operators.frames import stack
 from fundtrail.plans.party_money import mark_traced, split_outflows
 from fundtrail.plans.registers import CANDIDATE
-from fundtrail.plans.routing import all_flows, clean_codes, clean_types, credited_flows, is_direct
+from fundtrail.plans.routing import all_flows, clean_codes, clean_types, is_direct, route_all
 from fundtrail.plans.transfers import Unresolved
 from fundtrail.sources.tables import Disclosures, read_disclosures
 from fundtrail.workspace import materialize
@@ -70,12 +70,12 @@ def tabulate(data: Disclosures, types: TypeList = SUPPORT_TYPES, normalize_codes
     """
     if normalize_codes:
         data, types = clean_codes(data), clean_types(types)
-    return industry_totals(credited_flows(data, types))
+    return industry_totals(all_flows(data, types))
 
 
 def tabulate_ignoring_case(data: Disclosures) -> DataFrame:
     """Like `tabulate`, but codes that differ only in case are added up once the money has been routed."""
-    return industry_totals(credited_flows(data).withColumn("industry", F.upper("industry")))
+    return industry_totals(all_flows(data).withColumn("industry", F.upper("industry")))
 
 
 def is_outside_industry() -> Column:
@@ -84,7 +84,7 @@ def is_outside_industry() -> Column:
 
 
 def summarize(flows: DataFrame) -> Summary:
-    """The control figures of credited flows. Shares add up to 1, so they are exact without any splitting."""
+    """The control figures of `flows`. Shares add up to 1, so they are exact without any splitting."""
     unresolved = F.col("route") == "unresolved"
     figures = mark_traced(flows).agg(
         F.zeroifnull(F.sum(F.when(F.col("source_table") == "transfers", F.col("row_count")))),
@@ -99,20 +99,20 @@ def summarize(flows: DataFrame) -> Summary:
 
 def candidate_industry_totals(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
     """Tabulate every cycle, reporting the unresolved transfers and the grand totals."""
-    flows = credited_flows(read_disclosures(spark, data_dir), types)
+    flows = all_flows(read_disclosures(spark, data_dir), types)
     log.info("%s", summarize(flows))
     return industry_totals(flows)
 
 
 def recipient_industry_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate by recipient as filed, which keeps the committees that have no candidate behind them."""
-    return industry_totals(materialize(all_flows(read_disclosures(spark, data_dir))), "recipient_id")
+    return industry_totals(all_flows(read_disclosures(spark, data_dir)), "recipient_id")
 
 
 def direct_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the money that reached each recipient without passing a party committee, by industry and source."""
     return (
-        all_flows(read_disclosures(spark, data_dir))
+        route_all(read_disclosures(spark, data_dir))
         .where(is_direct())
         .groupBy("cycle_year", "recipient_id", "industry")
         .agg(*direct_by_source(), total().alias("amount"))

@@ -52,48 +52,53 @@ def is_resolved() -> Column:
     return F.col("filer_is_donor").isNotNull()
 
 
-def recipient_aliases(candidates: DataFrame, committees: DataFrame) -> DataFrame:
-    """The other ids that stand for a recipient in a cycle: its candidacy, and committees that benefit it."""
-    candidacies = first_candidates(candidates, F.col("fec_cand_id").alias("alias_id"), key="recip_id")
-    fronts = first_committees(committees, "recip_id", key="alias_id")
-    return (
-        stack([candidacies.withColumn("candidacy", F.lit(True)), fronts.withColumn("committee", F.lit(True))])
-        .where(F.col("alias_id") != F.col("recip_id"))
-        .groupBy("cycle_year", "recip_id", "alias_id")
-        .agg(F.struct(F.max("candidacy").alias("candidacy"), F.max("committee").alias("committee")).alias("role"))
-    )
-
-
-def find_direction(transfers: DataFrame, aliases: DataFrame, cycle: str = "cycle_year") -> DataFrame:
-    """Add `rule` (the first that holds), `filer_is_donor` and `donor_id`; the last two are null if unknown."""
-    looked_up = transfers
-    for side in ("other", "filer"):
-        roles = aliases.withColumnsRenamed({"cycle_year": cycle, "alias_id": f"{side}_id", "role": side})
-        looked_up = lookup(looked_up, roles, [cycle, "recip_id", f"{side}_id"])
+def find_direction(
+    transfers: DataFrame, candidates: DataFrame, committees: DataFrame, cycle: str = "cycle_year"
+) -> DataFrame:
+    """Add `rule` (the first that holds), `filer_is_donor` and `donor_id`; the last two are null if unknown.
 
+    Most transfers are decided by their own three ids. Only the others go through the lookups.
+    """
     filer, other, recipient = F.col("filer_id"), F.col("other_id"), F.col("recip_id")
-    rule = (
+    by_own_ids = (
         F.when(filer.isNull() | other.isNull() | recipient.isNull(), "missing_id")
         .when(filer == recipient, "filer_is_recipient")
         .when(other == recipient, "other_is_recipient")
-        .when(F.col("other.candidacy"), "other_is_candidacy")
-        .when(F.col("other.committee"), "other_is_committee")
-        .when(F.col("filer.committee"), "filer_is_committee")
-        .otherwise("no_match")
     )
-    filer_is_donor = F.when(F.col("rule").startswith("other_"), True).when(F.col("rule").startswith("filer_"), False)
-    donor = F.when(F.col("filer_is_donor"), filer).when(~F.col("filer_is_donor"), other)
-    return (
-        looked_up.select(*transfers.columns, rule.alias("rule"))
-        .withColumn("filer_is_donor", filer_is_donor)
-        .withColumn("donor_id", donor)
+    by_registers = (
+        F.when(F.col("candidacy") == other, "other_is_candidacy")
+        .when(F.col("other_benefits") == recipient, "other_is_committee")
+        .when(F.col("filer_benefits") == recipient, "filer_is_committee")
+        .otherwise("no_match")
     )
 
+    unclear = transfers.where(by_own_ids.isNull())
+    beneficiaries = first_committees(committees, "recip_id")
+    for register, key, value in (
+        (first_candidates(candidates, "fec_cand_id"), "recip_id", "candidacy"),
+        (beneficiaries, "other_id", "other_benefits"),
+        (beneficiaries, "filer_id", "filer_benefits"),
+    ):
+        unclear = lookup(unclear, register.toDF(cycle, key, value), [cycle, key])
+
+    decided = stack([
+        transfers.withColumn("rule", by_own_ids).where("rule IS NOT NULL"),
+        unclear.withColumn("rule", by_registers).drop("candidacy", "other_benefits", "filer_benefits"),
+    ])
+    other_receives, filer_receives = F.col("rule").startswith("other_is"), F.col("rule").startswith("filer_is")
+    return decided.withColumns({
+        "filer_is_donor": F.when(other_receives, True).when(filer_receives, False),
+        "donor_id": F.when(other_receives, filer).when(filer_receives, other),
+    })
+
 
 def read_directed_transfers(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
     """The transfers of the given types with their direction, the unknown ones included."""
-    aliases = recipient_aliases(read_table(spark, data_dir, "candidates"), read_table(spark, data_dir, "committees"))
-    return find_direction(read_table(spark, data_dir, "transfers").where(has_type(types)), aliases)
+    return find_direction(
+        read_table(spark, data_dir, "transfers").where(has_type(types)),
+        read_table(spark, data_dir, "candidates"),
+        read_table(spark, data_dir, "committees"),
+    )
 
 
 def _unresolved_figures() -> dict[str, Column]:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from fundtrail.codes import VALID_CYCLES
 from fundtrail.functions.fields import split_fields
-from fundtrail.functions.values import is_filled, plain_amount, plain_year
+from fundtrail.functions.values import is_filled, one_of, plain_amount, plain_year
 from fundtrail.operators.frames import with_costly_column
 from fundtrail.schemas import LAYOUTS
 from fundtrail.sources import folders
@@ -110,7 +110,7 @@ class Delivery:
     def recognised_files(self) -> set[str]:
         """The names of the files that have a known layout and at least one line."""
         known = [name for table in LAYOUTS for name in self.files_of(table)]
-        found = self.lines.select("file_name").distinct().where(F.col("file_name").isin(known))
+        found = self.lines.select("file_name").distinct().where(one_of("file_name", known))
         return {name for [name] in found.collect()}
 
     @contextmanager
@@ -120,7 +120,7 @@ class Delivery:
         The block must write these rows. The bad lines are counted in that same pass and reported after it.
         """
         layout = layout or LAYOUTS[table]
-        lines = self._decoded().where(F.col("file_name").isin(list(self.files_of(table))))
+        lines = self._decoded().where(one_of("file_name", self.files_of(table)))
         split = with_costly_column(lines, "fields", self._fields(layout))
         observation = Observation()
         good = (
@@ -143,7 +143,7 @@ class Delivery:
 
         `field_count` is null for blank lines and for files of no known layout.
         """
-        tables = [F.when(F.col("file_name").isin(*self.files_of(table)), table) for table in LAYOUTS]
+        tables = [F.when(one_of("file_name", self.files_of(table)), table) for table in LAYOUTS]
 
         def by_layout(value) -> Column:
             cases = [F.when(F.col("table_name") == table, value(layout)) for table, layout in LAYOUTS.items()]

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions.money import total
 from fundtrail.functions.values import has_type
-from fundtrail.plans.registers import credit_candidates
-from fundtrail.plans.routing import FLOW_KEYS, all_flows, individual_gift_flows
+from fundtrail.plans.registers import recipient_roles
+from fundtrail.plans.routing import FLOW_KEYS, route, sum_individual_gifts, sum_pac_gifts, sum_transfers
 from fundtrail.plans.tabulation import industry_totals
 from fundtrail.sources.tables import Disclosures
 from fundtrail.streaming.job import StreamJob
-from fundtrail.workspace import measure
+from fundtrail.workspace import materialize, measure
 
 
 class CandidateTotalsStream(StreamJob):
@@ -28,6 +26,7 @@ class CandidateTotalsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, data: Disclosures):
         super().__init__(spark, folder)
         self.data = data
+        self.roles = materialize(recipient_roles(data.committees, data.industry_codes))
         self.flows = self.table("flows")
         self.totals = self.table("totals")
 
@@ -35,9 +34,10 @@ class CandidateTotalsStream(StreamJob):
         return arrivals.where(has_type()).select("cycle_year", "recip_id", "real_code", "trans_type", "amount")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        route = all_flows if batch_no == 0 else individual_gift_flows
-        routed = route(replace(self.data, individual_gifts=batch))
-        new = measure(credit_candidates(routed, self.data.committees, "recipient_id"), cycles=F.collect_set("cycle_year"))
+        sums = [sum_individual_gifts(batch)]
+        if batch_no == 0:
+            sums += [sum_pac_gifts(self.data), sum_transfers(self.data)]
+        new = measure(route(self.roles, *sums), cycles=F.collect_set("cycle_year"))
         cycles = new.figures["cycles"]
         self.flows.merge(new.rows, _add_up_flows, batch_no, cycles)
         self.totals.replace(industry_totals(self.flows.read(cycles)), cycles, batch_no)
@@ -47,5 +47,4 @@ class CandidateTotalsStream(StreamJob):
 
 
 def _add_up_flows(flows: DataFrame) -> DataFrame:
-    grouped = flows.groupBy(*FLOW_KEYS, "candidate_id")
-    return grouped.agg(F.sum("row_count").alias("row_count"), total().alias("amount"))
+    return flows.groupBy(*FLOW_KEYS).agg(F.sum("row_count").alias("row_count"), total().alias("amount"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.money import total
 from fundtrail.functions.values import has_type
-from fundtrail.plans.transfers import find_direction, is_resolved, recipient_aliases
+from fundtrail.plans.transfers import find_direction, is_resolved
 from fundtrail.streaming.job import StreamJob
 from fundtrail.workspace import materialize
 
@@ -19,7 +19,8 @@ class TransferFlowsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, candidates: DataFrame, committees: DataFrame):
         super().__init__(spark, folder)
-        self.aliases = materialize(recipient_aliases(candidates, committees))
+        self.candidates = candidates
+        self.committees = committees
         self.totals = self.table("totals")
         self.unknown = self.table("unknown", partition_by="batch_no")
 
@@ -27,7 +28,7 @@ class TransferFlowsStream(StreamJob):
         return arrivals.where(has_type())
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        directed = materialize(find_direction(batch, self.aliases))
+        directed = materialize(find_direction(batch, self.candidates, self.committees))
         set_aside = directed.where(~is_resolved()).drop("filer_is_donor", "donor_id")
         self.unknown.replace(set_aside.withColumn("batch_no", F.lit(batch_no)))
         payments = directed.where(is_resolved()).select(
