@@ -29,8 +29,8 @@ def name_key(name: Column | str) -> Column:
 
 def plain_words(name: Column | str) -> Column:
     """`name` as upper-case words without accents or punctuation, separated by single spaces."""
-    folded = F.translate(F.upper(name), _ACCENTED + ".'", _UNACCENTED)
-    return F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " "))
+    folded = F.regexp_replace(F.translate(F.upper(name), _ACCENTED + ".'", _UNACCENTED), r"[^\p{L}\p{N}]+", " ")
+    return F.trim(folded)
 
 
 def person_name(name: Column | str) -> Column:

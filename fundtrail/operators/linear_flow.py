@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.operators.frames import stack
 from fundtrail.operators.joins import lookup
-from fundtrail.workspace import measure
+from fundtrail.workspace import Measured, measure
 
 CELL = ["scope", "node", "label"]
 
@@ -35,38 +35,41 @@ def solve_flow(links: DataFrame, sources: DataFrame, tolerance: float = 1e-10) -
     pending = sources.select(*CELL, F.col("value").alias("pending"))
     settled = sources.select(*CELL, "value").limit(0)
     matters = F.col("pending") > tolerance * F.col("value")
-    outdated = []
+    outdated: list[Measured] = []
     for sweep in count():
         terms = measure(_bypass(links, pending, _BYPASS_LIMIT << sweep // _BYPASS_LIMIT))
-        links, pending = _without_self_links(terms.rows)
+        equations = measure(_without_self_links(terms.rows))
+        links = equations.rows.where("src IS NOT NULL").drop("label")
+        pending = equations.rows.where("src IS NULL").selectExpr("scope", "dst AS node", "label", "weight AS pending")
         state = measure(_sum(stack([settled, _pass_on(links, pending)])), open=F.count_if(matters))
-        for folder in outdated:
-            folder.remove()
+        for table in outdated:
+            table.folder.remove()
         if not state.figures["open"]:
-            return state.rows.select(*CELL, (F.col("value") + F.col("pending")).alias("value"))
+            return state.rows.selectExpr(*CELL, "value + pending AS value")
         settled, pending = state.rows.drop("pending"), state.rows.where(matters).drop("value")
-        outdated = [terms.folder, state.folder]
+        outdated = [terms, equations, state]
 
 
 def _sum(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*CELL).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("value", "pending")))
+    return cells.groupBy(*CELL).agg(*(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in ("value", "pending")))
 
 
 def _pass_on(links: DataFrame, pending: DataFrame) -> DataFrame:
-    """Move `pending` several hops. `value` is what it left at each node, `pending` where it is now."""
-    outgoing = links.withColumnRenamed("src", "node")
-    left_at_start = pending.withColumnRenamed("pending", "value")
-    moving = pending.withColumn("value", F.lit(0.0))
-    for hop in range(_HOPS_PER_SWEEP):
-        arrived = (_sum(moving) if hop else moving).join(outgoing, ["scope", "node"]).select(
-            "scope",
-            F.col("dst").alias("node"),
-            "label",
-            (F.col("value") * F.col("weight")).alias("value"),
-            (F.col("pending") * F.col("weight")).alias("pending"),
+    """Move `pending` several hops. `value` is what it left at each node, `pending` where it is now.
+
+    Dead ends pass nothing on, so they get their whole part in the last hop.
+    """
+
+    def hop(cells: DataFrame, along: DataFrame) -> DataFrame:
+        return cells.join(along.withColumnRenamed("src", "node"), ["scope", "node"]).selectExpr(
+            "scope", "dst AS node", "label", "value * weight AS value", "pending * weight AS pending"
         )
-        moving = stack([arrived, left_at_start])
-    return moving
+
+    left_at_start = pending.selectExpr(*CELL, "pending AS value", "0D AS pending")
+    moving = pending.selectExpr(*CELL, "0D AS value", "pending")
+    for _ in range(_HOPS_PER_SWEEP - 1):
+        moving = _sum(hop(moving, links.where("leads_on"))).union(left_at_start)
+    return hop(moving, links).union(left_at_start)
 
 
 def _bypass(links: DataFrame, pending: DataFrame, limit: int) -> DataFrame:
@@ -92,13 +95,15 @@ def _bypass(links: DataFrame, pending: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _without_self_links(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split terms into links and pending cells. A link to itself multiplies a node's inputs by 1 / (1 - w)."""
+def _without_self_links(terms: DataFrame) -> DataFrame:
+    """Replace a node's link to itself by scaling its inputs with 1 / (1 - weight), and flag `leads_on`."""
     to_itself = F.col("src").eqNullSafe(F.col("dst"))
-    escaping = F.greatest(1 - F.col("weight"), F.lit(1e-15)).alias("escaping")
-    scaled = lookup(terms.where(~to_itself), terms.where(to_itself).select("scope", "dst", escaping), ["scope", "dst"])
-    weight = F.col("weight") / F.coalesce("escaping", F.lit(1.0))
+    givers = terms.where("src IS NOT NULL").groupBy("scope", "src").agg(
+        F.sum(F.when(to_itself, F.col("weight"))).alias("loop"), F.bool_or(~to_itself).alias("leads_on")
+    )
+    escaping = F.greatest(1 - F.zeroifnull("loop"), F.lit(1e-15))
     return (
-        scaled.where(F.isnotnull("src")).select("scope", "src", "dst", weight.alias("weight")),
-        scaled.where(F.isnull("src")).select("scope", F.col("dst").alias("node"), "label", weight.alias("pending")),
+        lookup(terms.where(~to_itself), givers.withColumnRenamed("src", "dst"), ["scope", "dst"])
+        .withColumn("weight", F.col("weight") / escaping)
+        .drop("loop")
     )

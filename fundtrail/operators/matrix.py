@@ -1,62 +1,75 @@
-"""From a long table of cells to dense rows."""
+"""From a long table of cells to the rows of a matrix."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.operators.frames import collect_bounded
 from fundtrail.workspace import materialize
 
+MAX_WIDTH = 5_000
+MAX_LABELS = 200_000
 
+
+@dataclass(frozen=True)
 class Matrices:
-    """One zero-filled matrix for each value of `group`, with a column for each label that occurs in it.
+    """One matrix for each value of the column `group`, with a column for each label that occurs in it.
 
-    `labels` maps a group to its column labels in ascending order. `rows` has `group`, `row_keys` and the
-    array `entries`. Only the labels are fetched, and a matrix wider than `max_width` is refused. `cells`
-    has one row per cell.
+    `labels` maps a group to its labels in ascending order. `sparse` has a row per matrix row: `group`,
+    `row_keys`, the matrix's `width`, and the `positions` (from 0) and `values` of its filled cells.
     """
 
-    def __init__(
-        self, cells: DataFrame, group: str, row_keys: Sequence[str], label: str, value: str, max_width: int = 5_000
-    ):
-        cells = materialize(cells.select(group, *row_keys, label, value))
-        found = materialize(cells.select(group, label).distinct())
-        self.labels: dict[object, list[str]] = {}
-        for key, name in sorted(collect_bounded(found, "matrix columns", 100 * max_width)):
-            self.labels.setdefault(key, []).append(name)
-        if any(len(names) > max_width for names in self.labels.values()):
-            raise ValueError(f"a matrix would have more than {max_width:,} columns")
-
-        by_group = Window.partitionBy(group)
-        columns = found.withColumns(
-            {"position": F.row_number().over(by_group.orderBy(label)), "width": F.count("*").over(by_group)}
-        )
-        sparse = (
-            cells.join(F.broadcast(columns), [group, label])
-            .groupBy(group, *row_keys, F.col("width").cast("int"))
-            .agg(F.sort_array(F.collect_list(F.struct("position", F.col(value).alias("value")))).alias("filled"))
-        )
-
-        def with_zeros_before(cell, index):
-            gap = cell.position - F.zeroifnull(F.get("filled", index - 1).position) - 1
-            return F.array_append(F.array_repeat(F.lit(0.0), gap), cell.value)
-
-        zeros_after = F.array_repeat(F.lit(0.0), F.col("width") - F.element_at("filled", -1).position)
-        entries = F.concat(F.flatten(F.transform("filled", with_zeros_before)), zeros_after)
-        self.group, self.row_keys = group, list(row_keys)
-        self.rows = materialize(sparse.select(group, *row_keys, entries.alias("entries")))
+    group: str
+    row_keys: Sequence[str]
+    labels: dict[object, list[str]]
+    sparse: DataFrame
+
+    def dense(self) -> DataFrame:
+        """`group`, `row_keys` and the zero-filled array `entries`."""
+
+        def after_zeros(value: Column, index: Column) -> Column:
+            gap = F.get("positions", index) - F.coalesce(F.get("positions", index - 1), F.lit(-1)) - 1
+            return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(value))
+
+        last_zeros = F.array_repeat(F.lit(0.0), F.col("width") - F.element_at("positions", -1) - 1)
+        entries = F.concat(F.flatten(F.transform("values", after_zeros)), last_zeros)
+        return self.sparse.select(self.group, *self.row_keys, entries.alias("entries"))
 
     def wide(self, key: object) -> DataFrame:
         """The matrix of one group, with a named column for each label."""
-        named = (
-            f"entries[{position}] AS `{name.replace('`', '``')}`" for position, name in enumerate(self.labels[key])
-        )
-        return self.rows.where(F.col(self.group) == key).selectExpr(*self.row_keys, *named)
+        names = (name.replace("`", "``") for name in self.labels[key])
+        columns = (f"entries[{position}] AS `{name}`" for position, name in enumerate(names))
+        return self.dense().where(F.col(self.group) == key).selectExpr(*self.row_keys, *columns)
+
+
+def pivot(cells: DataFrame, group: str, row_keys: Sequence[str], label: str, value: str) -> Matrices:
+    """Gather `cells`, one row each, into matrices. Only the labels are fetched, and too many are refused."""
+    cells = materialize(cells.select(group, *row_keys, label, F.col(value).cast("double").alias("value")))
+    found = materialize(cells.select(group, label).distinct())
+    labels: dict[object, list[str]] = {}
+    for key, name in sorted(collect_bounded(found, "matrix columns", MAX_LABELS)):
+        labels.setdefault(key, []).append(name)
+    if any(len(names) > MAX_WIDTH for names in labels.values()):
+        raise ValueError(f"a matrix would have more than {MAX_WIDTH:,} columns")
+
+    in_group = Window.partitionBy(group)
+    columns = found.withColumns({
+        "position": F.row_number().over(in_group.orderBy(label)) - 1,
+        "width": F.count("*").over(in_group).cast("int"),
+    })
+    sparse = (
+        cells.join(F.broadcast(columns), [group, label])
+        .groupBy(group, *row_keys, "width")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("filled"))
+        .selectExpr(group, *row_keys, "width", "filled.position AS positions", "filled.value AS values")
+    )
+    return Matrices(group, row_keys, labels, materialize(sparse))
 
 
 def dense_rows(cells: DataFrame, row_keys: Sequence[str], label: str, value: str) -> DataFrame:
     """The `row_keys` and `entries` of a single matrix over all of `cells`."""
-    return Matrices(cells.withColumn("_all", F.lit(0)), "_all", row_keys, label, value).rows.drop("_all")
+    return pivot(cells.withColumn("_all", F.lit(0)), "_all", row_keys, label, value).dense().drop("_all")

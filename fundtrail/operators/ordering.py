@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.session import task_count
-from fundtrail.workspace import materialize
+from fundtrail.workspace import materialize, measure
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
@@ -77,16 +77,19 @@ def slice_rows(rows: DataFrame, keys: Sequence[str], order: str, skip: Column, k
     blocked = Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
 
     group = Window.partitionBy(*keys)
-    wanted_blocks = (
+    wanted = measure(
         blocked.groupBy(*keys, "_block")
-        .agg(F.count("*").alias("_size"))
+        .agg(F.count("*").alias("_size"), F.min(order).alias("_least"), F.max(order).alias("_greatest"))
         .withColumn("group_size", F.sum("_size").over(group))
         .withColumn("_before", F.sum("_size").over(group.orderBy("_block")) - F.col("_size"))
-        .where((F.col("_before") + F.col("_size") > skip) & (F.col("_before") < skip + keep))
+        .where((F.col("_before") + F.col("_size") > skip) & (F.col("_before") < skip + keep)),
+        least=F.min("_least"),
+        greatest=F.max("_greatest"),
     )
     in_block = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(order))
     return (
-        blocked.join(wanted_blocks, [*keys, "_block"])
+        blocked.where(F.col(order).between(wanted.figures["least"], wanted.figures["greatest"]))
+        .join(wanted.rows, [*keys, "_block"])
         .withColumn("row_position", F.col("_before") + in_block)
         .where(F.col("row_position").between(skip + 1, skip + keep))
         .select(*rows.columns, "row_position")

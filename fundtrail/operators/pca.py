@@ -47,7 +47,7 @@ def principal_components(matrices: Matrices, count: int) -> dict[object, Compone
             yield pa.record_batch({"number": [list(means).index(key)], "lower": [scatter[np.tril_indices_from(scatter)]]})
 
     cells = (
-        matrices.rows.where(F.col(group).isin(list(means)))
+        matrices.sparse.where(F.col(group).isin(list(means)))
         .mapInArrow(partial_scatter, "number bigint, lower array<double>")
         .select("number", F.posexplode("lower"))
         .groupBy("number", "pos")
@@ -73,29 +73,34 @@ def project(matrices: Matrices, components: dict[object, Components]) -> DataFra
             scored = rows.select(keys).append_column("scores", pa.array(scores.tolist()))
             yield scored.append_column("residual", pa.array(residual))
 
-    rows = matrices.rows.where(F.col(group).isin(list(components)))
+    rows = matrices.sparse.where(F.col(group).isin(list(components)))
     schema = T.StructType([rows.schema[key] for key in keys])
     return rows.mapInArrow(score, schema.add("scores", T.ArrayType(T.DoubleType())).add("residual", "double"))
 
 
 def _column_means(matrices: Matrices, min_rows: int, min_columns: int) -> dict[object, np.ndarray]:
-    columns = (
-        matrices.rows.select(matrices.group, F.posexplode("entries"))
-        .groupBy(matrices.group, "pos")
-        .agg(F.avg("col"), F.count("*").alias("rows"))
-        .where(F.col("rows") >= min_rows)
-    )
-    means: dict[object, list[float]] = {}
-    for key, _, mean, _ in sorted(columns.collect()):
-        means.setdefault(key, []).append(mean)
-    return {key: np.array(mean) for key, mean in means.items() if len(mean) >= min_columns}
+    heights = dict(matrices.sparse.groupBy(matrices.group).count().collect())
+    means = {
+        key: np.zeros(len(labels))
+        for key, labels in matrices.labels.items()
+        if heights[key] >= min_rows and len(labels) >= min_columns
+    }
+    cells = matrices.sparse.select(matrices.group, F.inline(F.arrays_zip("positions", "values")))
+    for key, position, total in cells.groupBy(matrices.group, "positions").sum("values").collect():
+        if key in means:
+            means[key][position] = total / heights[key]
+    return means
 
 
 def _by_group(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[tuple[object, pa.RecordBatch, np.ndarray]]:
+    """Each batch's sparse rows by group, together with their dense form."""
     for batch in batches:
         for key in batch[group].unique():
             rows = batch.filter(pc.equal(batch[group], key))
-            yield key.as_py(), rows, rows["entries"].flatten().to_numpy().reshape(len(rows), -1)
+            positions, dense = rows["positions"], np.zeros((len(rows), rows["width"][0].as_py()))
+            filled = positions.value_parent_indices().to_numpy(), positions.flatten().to_numpy()
+            dense[filled] = rows["values"].flatten().to_numpy()
+            yield key.as_py(), rows, dense
 
 
 def _decompose(mean: np.ndarray, lower_triangle: np.ndarray, count: int) -> Components:

@@ -13,6 +13,10 @@ _FOLDER = Path(__file__).parent / "plans" / "sql"
 _USES = "-- uses:"
 
 
+def has_sql(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").exists()
+
+
 def load_sql(name: str, more_folders: Sequence[Path] = ()) -> str:
     """The statement `name`, with everything that it uses put in front as common table expressions."""
     statements: dict[str, str] = {}

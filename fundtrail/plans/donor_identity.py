@@ -33,6 +33,7 @@ _TYPO_RULES = {
 }
 _LAST_RULE = {"name_and_state": ["state", "gender"]}
 _RULES = [*_EXACT_RULES, *_TYPO_RULES, *_LAST_RULE]
+_MIN_TYPO_LENGTH = 8
 
 
 def donor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def link_donors(gifts: DataFrame) -> DataFrame:
     profiles = materialize(_describe(gifts.select(F.when(has_id, F.col("contrib_id")).alias("contrib_id"), *_AS_FILED)))
     identified, anonymous = profiles.where(has_id), profiles.where(~has_id)
 
-    shared = _keys(identified, "contrib_id", _EXACT_RULES).withColumn("member", F.substring("contrib_id", -1, 1))
-    merged = materialize(sharing_components(shared, "contrib_id", ["member", "key"]))
+    shared = _contexts(identified, "contrib_id", _EXACT_RULES).withColumn("member", F.substring("contrib_id", -1, 1))
+    merged = materialize(sharing_components(shared, "contrib_id", ["member", "context", "name"]))
     matches = _best_matches(anonymous, _with_person(identified, merged))
     newcomer = F.concat(F.lit("new-"), F.md5(F.concat_ws(" ", "name", "generation", "zip")))
     assigned = anonymous.join(matches, "profile", "left").select(
@@ -100,37 +101,48 @@ def _describe(gifts: DataFrame) -> DataFrame:
     )
 
 
-def _keys(profiles: DataFrame, holder: str, rules: dict[str, list[str]], typos: int = 0) -> DataFrame:
-    """A hashed `key` for each `rule` whose fields are known. With `typos`, one for each shortened name."""
+def _contexts(profiles: DataFrame, holder: str, rules: dict[str, list[str]]) -> DataFrame:
+    """A row for each `rule` whose fields are all known, with those fields hashed into `context`."""
 
     def context(name: str) -> Column:
-        known = F.concat(*rules[name]).isNotNull()
-        hashed = F.when(known, F.xxhash64("generation", *rules[name]))
-        return F.struct(F.lit(_RULES.index(name)).alias("rule"), hashed.alias("context"))
+        rule, known = F.lit(_RULES.index(name)), F.concat(*rules[name]).isNotNull()
+        return F.struct(rule.alias("rule"), F.when(known, F.xxhash64(rule, "generation", *rules[name])).alias("context"))
 
-    names = profiles.select(holder, "name", F.inline(F.array(*map(context, rules)))).dropna(subset="context")
-    if typos:
-        names = with_deletions(names.distinct(), "name", typos)
-    return names.select(holder, "rule", F.struct("rule", "context", F.xxhash64("name")).alias("key"))
+    return profiles.select(holder, "name", F.inline(F.array(*map(context, rules)))).dropna(subset="context")
 
 
 def _best_matches(anonymous: DataFrame, people: DataFrame) -> DataFrame:
-    def all_keys(profiles: DataFrame, holder: str) -> DataFrame:
-        return stack([_keys(profiles, holder, _EXACT_RULES | _LAST_RULE), _keys(profiles, holder, _TYPO_RULES, typos=1)])
+    """Try the exact rules, then the costlier typo rules for the profiles that no stronger rule has placed."""
+    exact_rules = _EXACT_RULES | _LAST_RULE
+    exact = materialize(_sole_fits(_contexts(anonymous, "profile", exact_rules), _contexts(people, "person_id", exact_rules)))
+    unplaced = anonymous.join(exact.where(F.col("rule") < len(_EXACT_RULES)), "profile", "left_anti")
+    asking = materialize(_contexts(unplaced.where(F.length("name") >= _MIN_TYPO_LENGTH), "profile", _TYPO_RULES))
+
+    # One typo leaves either the first or the last three letters alone, which rules out most people cheaply.
+    end = F.explode(F.array(*(F.xxhash64("context", F.substring("name", start, 3)) for start in (1, -3))))
+    known = _contexts(people, "person_id", _TYPO_RULES).withColumn("end", end)
+    plausible = lookup(known, asking.select(end.alias("end")).distinct(), ["end"], "left_semi").drop("end").distinct()
+    near = _sole_fits(with_deletions(asking, "name", 1), with_deletions(plausible, "name", 1))
+
+    return stack([exact, near]).groupBy("profile").agg(
+        F.min_by("person_id", "rule").alias("person_id"), F.get(F.lit(_RULES), F.min("rule")).alias("matched_by")
+    )
+
 
-    wanted = materialize(all_keys(anonymous, "profile"))
+def _sole_fits(asking: DataFrame, known: DataFrame) -> DataFrame:
+    """For each profile and rule, the person with the same name and context, if there is exactly one."""
+    key = ["context", "name"]
     holders = (
-        lookup(all_keys(people, "person_id"), wanted.select("key").distinct(), ["key"], "left_semi")
-        .groupBy("key")
+        lookup(known, asking.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key)
         .agg(F.min("person_id").alias("least"), F.max("person_id").alias("greatest"))
     )
     return (
-        lookup(wanted, holders, ["key"], "inner")
+        lookup(asking, holders, key, "inner")
         .groupBy("profile", "rule")
-        .agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
-        .where("least = greatest")
-        .groupBy("profile")
-        .agg(F.min_by("least", "rule").alias("person_id"), F.get(F.lit(_RULES), F.min("rule")).alias("matched_by"))
+        .agg(F.min("least").alias("person_id"), F.max("greatest").alias("greatest"))
+        .where("person_id = greatest")
+        .drop("greatest")
     )
 
 

@@ -14,7 +14,7 @@ from fundtrail.functions.money import HALF_CENT
 from fundtrail.functions.values import in_valid_cycle
 from fundtrail.functions.vectors import distance
 from fundtrail.operators.frames import local_frame
-from fundtrail.operators.matrix import Matrices, dense_rows
+from fundtrail.operators.matrix import Matrices, dense_rows, pivot
 from fundtrail.operators.pca import principal_components, project
 from fundtrail.plans.registers import CANDIDATE, outside_codes
 from fundtrail.plans.routing import all_flows
@@ -31,7 +31,7 @@ _PROFILES_PER_PARTITION = 20_000
 
 def _funding_matrices(spark: SparkSession, data_dir: str) -> Matrices:
     totals = tabulate(read_disclosures(spark, data_dir)).where(in_valid_cycle())
-    return Matrices(totals, "cycle_year", ["candidate_id"], "industry", "amount")
+    return pivot(totals, "cycle_year", ["candidate_id"], "industry", "amount")
 
 
 def funding_pca_loadings(spark: SparkSession, data_dir: str, count: int = COMPONENTS) -> DataFrame:

@@ -13,10 +13,11 @@ from fundtrail.functions.values import TypeList, has_type, industry_code, is_fil
 from fundtrail.operators.frames import stack
 from fundtrail.operators.ordering import first_rows, number_rows
 from fundtrail.plans.transfers import drop_unresolved, find_direction
-from fundtrail.schemas import LAYOUTS
+from fundtrail.schemas import LAYOUTS, TABLES
 from fundtrail.sources.delivery import ORG527_FILES, Delivery, cycle_file_name
 from fundtrail.sources.stored import StoredTable
-from fundtrail.workspace import measure, new_folder
+from fundtrail.sources.tables import write_table
+from fundtrail.workspace import measure, new_folder, temporary_tables
 
 
 def load_register(delivery: Delivery, table: str, key: Sequence[str] = ()) -> DataFrame:
@@ -67,6 +68,16 @@ def store_individual_gifts(delivery: Delivery, folder: str, types: TypeList = No
     return stored
 
 
+def import_delivery(delivery: Delivery, data_dir: str) -> None:
+    """Create the eight Parquet tables of a delivery, with `row_no` counting good lines in file order."""
+    for table, layout in LAYOUTS.items():
+        with temporary_tables():
+            rows = load_as_table(delivery, table, *(name for name in layout.names if name != "cycle_year"))
+            if "row_no" in TABLES[table].names:
+                rows = number_rows(rows.withColumnRenamed("row_no", "line_id"), [], ["cycle_year", "line_id"], "row_no")
+            write_table(rows, data_dir, table)
+
+
 def audit_files(delivery: Delivery) -> DataFrame:
     """Count each file's lines and bytes and, where its layout is known, its good and bad lines."""
     known = F.col("table_name").isNotNull()

@@ -47,21 +47,17 @@ def predict_party(totals: DataFrame, candidates: DataFrame) -> DataFrame:
     known_party = F.when(F.col("party").isin("D", "R"), F.col("party")).alias("known_party")
     held_out = F.substring("candidate_id", -1, 1).isin("0", "5")
     label = F.when(~held_out, F.col("known_party") == "D").cast("double")
-    examples = measure(
-        features.join(first_candidates(candidates, known_party), CANDIDATE, "left").withColumn("label", label),
-        labelled=F.count("label"),
-        democrats=F.count_if(F.col("label") == 1),
-    )
-    labelled, democrats = examples.figures["labelled"], examples.figures["democrats"]
+    examples = features.join(first_candidates(candidates, known_party), CANDIDATE, "left").withColumn("label", label)
+    labelled, democrats = examples.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     if 0 < democrats < labelled:
-        training = examples.rows.dropna(subset="label").withColumn("features", array_to_vector("entries"))
+        training = examples.dropna(subset="label").withColumn("features", array_to_vector("entries"))
         model = LogisticRegression(regParam=1 / labelled, standardization=False).fit(training)
         log_odds = model.intercept + dot("entries", vector(model.coefficients.toArray()))
         probability = 1 / (1 + F.exp(-log_odds))
     else:
         probability = F.lit((democrats + 1) / (labelled + 2))
 
-    scored = examples.rows.withColumn("d_probability", probability)
+    scored = examples.withColumn("d_probability", probability)
     predicted = F.when(F.col("d_probability") >= 0.5, "D").otherwise("R").alias("predicted_party")
     predictions = scored.select(*CANDIDATE, "known_party", held_out.alias("held_out"), "d_probability", predicted)
     return _report_accuracy(predictions, "candidates", F.when(held_out, F.col("predicted_party") == F.col("known_party")))

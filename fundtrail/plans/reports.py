@@ -13,7 +13,7 @@ from fundtrail.codes import SUPPORT_TYPES, VALID_CYCLES
 from fundtrail.functions.values import TypeList
 from fundtrail.functions.vectors import sum_of
 from fundtrail.operators.frames import distinct_values, stack
-from fundtrail.operators.matrix import Matrices
+from fundtrail.operators.matrix import pivot
 from fundtrail.plans.registers import CANDIDATE, first_candidates
 from fundtrail.plans.tabulation import tabulate, tabulate_ignoring_case
 from fundtrail.sources.stored import StoredTable, export_csv
@@ -110,8 +110,8 @@ def candidate_report_backfill(spark: SparkSession, data_dir: str, output_dir: st
 def candidate_industry_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each candidate a dense row over the cycle's industries, and export each cycle as wide CSV."""
     cells = tabulate_ignoring_case(read_disclosures(spark, data_dir))
-    matrices = Matrices(cells, "cycle_year", ["candidate_id"], "industry", "amount")
+    matrices = pivot(cells, "cycle_year", ["candidate_id"], "industry", "amount")
     folder = output_dir or new_folder(spark, "candidate-matrix")
     for year in matrices.labels:
         export_csv(matrices.wide(year), f"{folder}/{year}")
-    return matrices.rows.select(*CANDIDATE, F.col("entries").alias("amounts"), sum_of("entries").alias("amount"))
+    return matrices.dense().select(*CANDIDATE, F.col("entries").alias("amounts"), sum_of("entries").alias("amount"))

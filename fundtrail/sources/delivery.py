@@ -21,7 +21,7 @@ from fundtrail.functions.values import is_filled, one_of, plain_amount, plain_ye
 from fundtrail.operators.frames import with_costly_column
 from fundtrail.schemas import LAYOUTS
 from fundtrail.sources import folders
-from fundtrail.sources.tables import read_table
+from fundtrail.sources.tables import read_for_parsing
 from fundtrail.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ class Delivery:
 
     @classmethod
     def from_archive(cls, spark: SparkSession, data_dir: str, **options) -> Delivery:
-        return cls(read_table(spark, data_dir, "bulk_lines"), **options)
+        return cls(read_for_parsing(spark, data_dir, "bulk_lines"), **options)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, names: Sequence[str] = (), **options) -> Delivery:

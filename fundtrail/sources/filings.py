@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.operators.frames import stack
 from fundtrail.sources import folders
-from fundtrail.sources.tables import read_table
+from fundtrail.sources.tables import read_for_parsing
 
 # A filing lies directly in a period's folder and has ".xml" in its name, so backup copies count too.
 _FILING_PATH = r"\A[^/]*/[^/]*\.xml[^/]*\z"
@@ -22,7 +22,7 @@ def only_filings(files: DataFrame) -> DataFrame:
 
 
 def read_archived_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return only_filings(read_table(spark, data_dir, "lobbying_filings"))
+    return only_filings(read_for_parsing(spark, data_dir, "lobbying_filings"))
 
 
 def read_filing_folders(spark: SparkSession, root: str, periods: Sequence[str] = ()) -> DataFrame:

@@ -26,6 +26,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def relative_path(spark: SparkSession, file_uri: Column | str, folder: str) -> Column:
     """The part below `folder` of a file's URI, as Spark reports it in ``_metadata.file_path``."""
     file_system, location = _locate(spark, folder)

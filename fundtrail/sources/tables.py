@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.schemas import RECIPIENT_COLUMNS, TABLES
+from fundtrail.sources import folders
+
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +18,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Create the table `name`, partitioned by cycle if it has one. An existing table is an error."""
+    columns = TABLES[name].names
+    partitions = ["cycle_year"] if "cycle_year" in columns else []
+    rows.select(*columns).write.parquet(f"{data_dir}/{name}.parquet", partitionBy=partitions)
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of raw bytes, dealing its rows out if it is too small to give every core a row group."""
+    rows = read_table(spark, data_dir, name)
+    row_groups = folders.size_in_bytes(spark, f"{data_dir}/{name}.parquet") / _ROW_GROUP_BYTES
+    return rows.hint("rebalance") if row_groups < spark.sparkContext.defaultParallelism else rows
+
+
 @dataclass(frozen=True)
 class Disclosures:
     """The six tables from which campaign money is tabulated, for any number of cycles."""

@@ -23,6 +23,8 @@ class CandidateTotalsStream(StreamJob):
     touches are derived from them afresh, without reading any earlier gift again.
     """
 
+    source_table = "individual_gifts"
+
     def __init__(self, spark: SparkSession, folder: str, data: Disclosures):
         super().__init__(spark, folder)
         self.data = data

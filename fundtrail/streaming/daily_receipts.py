@@ -23,6 +23,8 @@ class DailyReceiptsStream(StreamJob):
     whoever the recipient is. Days are stored by year, so a late row rewrites only its own.
     """
 
+    source_table = "individual_gifts"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = self.table("days", partition_by="gift_year")

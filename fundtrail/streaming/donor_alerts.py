@@ -26,6 +26,8 @@ class LargeDonorAlertsStream(StreamJob):
     state function would get all the gifts of a very busy donor in one task.
     """
 
+    source_table = "individual_gifts"
+
     def __init__(self, spark: SparkSession, folder: str, committees: DataFrame, threshold: int = THRESHOLD):
         super().__init__(spark, folder)
         self.committees = committees

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,13 +25,15 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
 
 
 class StreamJob(ABC):
-    """A job that folds each batch of a stream into stored tables under `folder`.
+    """A job that folds each batch of arriving `source_table` rows into stored tables under `folder`.
 
     After a stop, Spark offers the unfinished batch again under the same number. Each table records the
     last number that it took in, together with the data, so no batch is lost or counted twice. The stream's
     checkpoint lives in `folder` too, since those numbers mean nothing without it.
     """
 
+    source_table: ClassVar[str]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

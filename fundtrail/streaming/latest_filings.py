@@ -15,6 +15,8 @@ from fundtrail.workspace import materialize
 class LatestFilingsStream(StreamJob):
     """Upserts filings into `reports` in any order, and lists the unreadable ones in `malformed`."""
 
+    source_table = "lobbying_filings"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.reports = self.table("reports", partition_by="report_year")
@@ -24,7 +26,7 @@ class LatestFilingsStream(StreamJob):
         return only_filings(arrivals)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        parsed = materialize(parse_filings(batch))
+        parsed = materialize(parse_filings(batch.hint("rebalance")))
         self.malformed.replace(malformed_filings(parsed).withColumn("batch_no", F.lit(batch_no)))
         versions = report_versions(parsed).select(*REPORT, "file_path", "received_at", "income", "versions")
         self.reports.merge(versions, latest_versions, batch_no)

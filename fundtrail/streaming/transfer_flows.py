@@ -17,6 +17,8 @@ _PAIR = ["cycle_year", "donor_id", "recip_id"]
 class TransferFlowsStream(StreamJob):
     """Adds each transfer to `totals`, or if its direction is unknown sets it aside, whole, in `unknown`."""
 
+    source_table = "transfers"
+
     def __init__(self, spark: SparkSession, folder: str, candidates: DataFrame, committees: DataFrame):
         super().__init__(spark, folder)
         self.candidates = candidates

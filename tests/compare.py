@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import math
+from collections import namedtuple
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +13,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fundtrail.plain_sql import load_sql
 from fundtrail.schemas import TABLES
 
 
@@ -24,6 +27,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(name: str, data_dir: str) -> list:
+    """The result of one of the library's SQL statements, as named tuples."""
+    result = connect(data_dir).execute(load_sql(name))
+    row_type = namedtuple("Record", [column[0] for column in result.description])
+    return [row_type(*row) for row in result.fetchall()]
+
+
+def read_export(folder: Path) -> list[dict[str, str]]:
+    """The rows of the one CSV export in `folder`, in file order."""
+    [export] = folder.iterdir()
+    return [row for part in sorted(export.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The rows are the same in any order. Floating-point values may differ by rounding."""
     found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_exact_values)
