@@ -16,7 +16,7 @@ from fundtrail.plans import ingest
 from fundtrail.plans.cycle_files import candidate_report, tabulate_cycle
 from fundtrail.plans.filings import scan_income
 from fundtrail.session import build_session
-from fundtrail.sources.delivery import Delivery
+from fundtrail.sources.delivery import FolderDelivery
 from fundtrail.sources.filings import read_filing_folders
 from fundtrail.sources.industry_codes import read_industry_codes
 from fundtrail.sources.tables import read_disclosures, read_table, write_table
@@ -51,7 +51,7 @@ def _tabulate(arguments: argparse.Namespace) -> None:
 
 def _audit(arguments: argparse.Namespace) -> None:
     """Count the good and bad lines of every raw file in a folder."""
-    delivery = Delivery.from_folder(_session(), arguments.input_dir, cycles=_cycles(arguments))
+    delivery = FolderDelivery(_session(), arguments.input_dir, cycles=_cycles(arguments))
     _deliver(ingest.audit_files(delivery).orderBy("file_name"), arguments.output)
     if arguments.quarantine:
         ingest.quarantine(delivery, arguments.quarantine)
@@ -61,7 +61,7 @@ def _import(arguments: argparse.Namespace) -> None:
     """Convert raw files into the Parquet tables that the jobs read."""
     spark = _session()
     write_table(read_industry_codes(spark, arguments.codes), arguments.data_dir, "industry_codes")
-    delivery = Delivery.from_folder(spark, arguments.input_dir, cycles=_cycles(arguments))
+    delivery = FolderDelivery(spark, arguments.input_dir, cycles=_cycles(arguments))
     ingest.import_delivery(delivery, arguments.data_dir)
     if arguments.filings:
         write_table(read_filing_folders(spark, arguments.filings), arguments.data_dir, "lobbying_filings")

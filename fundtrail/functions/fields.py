@@ -6,6 +6,8 @@ Commas separate fields, and spaces before a field are skipped. ``|`` quotes a fi
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,23 +17,22 @@ _DIALECT = {"quote": "|", "escape": "|", "ignoreLeadingWhiteSpace": "true", "col
 _FIELD = r", *((?:\|[^|]*\|?)*+[^,]*)"
 
 
-def split_fields(line: Column, expected: int) -> Column:
-    """All fields of `line` as an array, however many there are.
+def split_fields(line: Column, expected: int, ignored: Collection[int] = ()) -> Column:
+    """All fields of `line` as an array, however many there are. Those at `ignored` positions may be left null.
 
     Spark's CSV reader handles the lines with the `expected` number of fields. It can't count the fields of
     the others, skips tabs like spaces and keeps a quote that opens at the very end, so those few lines are
     split by a slower pattern.
     """
-    names = [f"_{position}" for position in range(expected)]
-    read = F.from_csv(line, ", ".join(f"{name} string" for name in [*names, "misfit"]), _DIALECT)
+    schema = "".join(f"_{position} string, " for position in range(expected)) + "misfit string"
     may_open_quote_last = F.ltrim(F.substring_index(line, ",", -1)) == "|"
-    unusual = line.contains("\t") | line.contains("\r") | may_open_quote_last
+    unusual = line.contains("\t") | may_open_quote_last
 
     def as_array(row: Column) -> Column:
-        by_reader = F.array(*(row[name] for name in names))
-        return F.when(row.misfit.isNull() & ~unusual, by_reader).otherwise(_split_by_pattern(line))
+        by_reader = [F.lit(None) if position in ignored else row[f"_{position}"] for position in range(expected)]
+        return F.when(row.misfit.isNull() & ~unusual, F.array(*by_reader)).otherwise(_split_by_pattern(line))
 
-    return F.transform(F.array(read), as_array)[0]
+    return F.transform(F.array(F.from_csv(line, schema, _DIALECT)), as_array)[0]
 
 
 def _split_by_pattern(line: Column) -> Column:

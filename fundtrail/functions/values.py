@@ -12,6 +12,9 @@ from fundtrail.schemas import AMOUNT
 
 TypeList = Collection[str] | None
 
+PLAIN_AMOUNT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
+PLAIN_YEAR = r"\A[0-9]{4}\z"
+
 
 def one_of(column: str, values: Collection[str]) -> Column:
     """Like `isin`, but built in one call to the JVM rather than several for each of dozens of values."""
@@ -49,26 +52,26 @@ def is_filled(text: Column | str) -> Column:
 
 def _matching(text: Column | str, pattern: str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(rf"\A{pattern}\z"), text)
+    return F.when(text.rlike(pattern), text)
 
 
 def plain_amount(text: Column | str) -> Column:
     """`text` as dollars if it is only digits, with an optional minus and cents; otherwise null."""
-    return _matching(text, r"-?[0-9]{1,16}(\.[0-9]{1,2})?").cast(AMOUNT)
+    return _matching(text, PLAIN_AMOUNT).cast(AMOUNT)
 
 
 def plain_year(text: Column | str) -> Column:
     """`text` as a number if it is four digits; otherwise null."""
-    return _matching(text, "[0-9]{4}").cast("int")
+    return _matching(text, PLAIN_YEAR).cast("int")
 
 
 def filed_day(text: Column | str = "trans_date") -> Column:
     """`text` as a date if it is exactly MM/DD/YYYY and a real day from 1900 to 2099; otherwise null."""
     year, month, day = F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2)
-    well_shaped = _matching(text, "[0-9]{2}/[0-9]{2}/(19|20)[0-9]{2}").isNotNull()
+    well_shaped = _matching(text, r"\A[0-9]{2}/[0-9]{2}/(19|20)[0-9]{2}\z").isNotNull()
     return F.when(well_shaped, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def zip5(zip_code: Column | str) -> Column:
     """The five-digit part of a zip code, or null if it has none."""
-    return _matching(F.substring(zip_code, 1, 5), "[0-9]{5}")
+    return _matching(F.substring(zip_code, 1, 5), r"\A[0-9]{5}\z")

@@ -48,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def downward(one: Column | str, other: Column | str) -> list[Column]:
         return [F.greatest(one, other).alias("src"), F.least(one, other).alias("dst")]
 
-    def contract(current: DataFrame) -> DataFrame:
+    def shorten(current: DataFrame) -> DataFrame:
         parents = current.groupBy("scope", F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
         to_parent = F.col("dst") == F.col("src_parent")
         upper = F.when(to_parent, F.col("src")).otherwise(F.col("src_parent"))
@@ -62,8 +62,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
     start = materialize(links.where("src != dst").select("scope", *downward("src", "dst")).distinct())
-    stars = iterate(start, contract, F.col("moved"))
-    return stars.select("scope", F.explode(F.array("src", "dst")).alias("node"), F.col("dst").alias("component")).distinct()
+    stars = iterate(start, shorten, F.col("moved"))
+    return stars.selectExpr("scope", "explode(array(src, dst)) AS node", "dst AS component").distinct()
 
 
 def sharing_components(holdings: DataFrame, holder: str, keys: Sequence[str]) -> DataFrame:

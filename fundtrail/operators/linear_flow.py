@@ -83,7 +83,7 @@ def _bypass(links: DataFrame, pending: DataFrame, limit: int) -> DataFrame:
     ])
     busy = links.groupBy("scope", F.col("dst").alias("src")).agg((F.count("*") > limit).alias("busy")).where("busy")
     flagged = lookup(links, busy, ["scope", "src"])
-    through = flagged.where(F.isnull("busy")).select("scope", F.col("src").alias("node"), "dst", F.col("weight").alias("onward"))
+    through = flagged.where(F.isnull("busy")).selectExpr("scope", "src AS node", "dst", "weight AS onward")
     substituted = through.join(terms, ["scope", "node"]).select(
         "scope", "dst", "src", "label", (F.col("weight") * F.col("onward")).alias("weight")
     )

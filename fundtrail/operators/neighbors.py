@@ -1,9 +1,18 @@
-"""Approximate nearest neighbours of sparse, positive vectors by cosine."""
+"""Approximate nearest neighbours of sparse, positive vectors by cosine.
+
+A high cosine needs a dimension that is large in both vectors. So each vector is filed under a few of its
+largest dimensions, next to those with the same strongest other dimension and a like weight. That sequence
+is cut into blocks, which spreads even a dimension that everyone has, and each block is searched with one
+matrix product. The work grows in proportion to the number of vectors.
+"""
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,61 +20,61 @@ from fundtrail.operators.ordering import number_rows, top_rows
 from fundtrail.session import task_count
 from fundtrail.workspace import materialize
 
+# The helpers travel with the job, so executors don't need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def nearest_by_cosine(
-    cells: DataFrame,
-    scope: str,
-    owner: str,
-    dimension: str,
-    value: str,
-    count: int,
-    leading: int = 4,
-    block_size: int = 2048,
-) -> DataFrame:
+
+def nearest_by_cosine(cells: DataFrame, count: int, leading: int = 4, block_size: int = 2048) -> DataFrame:
     """For each `owner`, up to `count` others in its `scope`: their `place`, `neighbor` and exact `cosine`.
 
-    A high cosine needs a dimension that is large in both vectors. So each vector is filed under its
-    `leading` largest dimensions, next to those with the same strongest other dimension and a like weight.
-    That sequence is cut into blocks, which spreads even a dimension that everyone has, and each block is
-    searched with one matrix product. The work grows in proportion to the number of vectors.
+    `cells` has `scope`, `owner`, `dimension` and `value`, and the dimensions are a short list. Raising
+    `leading` or `block_size` finds more of the true neighbours at proportionally higher cost.
     """
-    entries = F.sort_array(F.collect_list(F.struct(F.col(value).alias("value"), F.xxhash64(dimension).alias("axis"))), False)
-    vectors = materialize(
-        cells.groupBy(scope, owner)
-        .agg(entries.alias("entries"), F.sqrt(F.sum(F.col(value) * F.col(value))).alias("norm"))
-        .select(scope, owner, "entries.axis", F.transform("entries.value", lambda entry: entry / F.col("norm")).alias("weight"))
-    )
-    filed = vectors.select("*", F.posexplode(F.slice("axis", 1, leading)).alias("rank", "lead")).select(
-        scope,
-        owner,
-        "lead",
-        F.get("axis", (F.col("rank") == 0).cast("int")).alias("partner"),
-        F.get("weight", F.col("rank")).alias("lead_weight"),
-    )
-    numbered = number_rows(filed, [scope], ["lead", "partner", "lead_weight", owner], "position")
-    members = numbered.select(scope, owner, F.floor((F.col("position") - 1) / block_size).alias("block")).distinct()
-
-    def search(block: pa.Table) -> pa.Table:
-        axes, weights = block["axis"].combine_chunks(), block["weight"].combine_chunks()
-        used_axes, columns = np.unique(axes.flatten().to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(block), len(used_axes)))
-        matrix[axes.value_parent_indices().to_numpy(), columns] = weights.flatten().to_numpy()
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, 0)
-        kept = min(count, len(block))
-        others = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
-        selves = np.repeat(np.arange(len(block)), kept)
-        pairs = block.select([scope, owner]).take(selves).append_column("neighbor", block[owner].take(others))
-        return pairs.append_column("cosine", pa.array(np.minimum(cosines[selves, others], 1.0)))
-
-    schema = vectors.select(scope, owner, F.col(owner).alias("neighbor")).schema.add("cosine", "double")
+    vectors = materialize(_unit_vectors(cells))
+    schema = vectors.selectExpr("scope", "owner", "owner AS neighbor").schema.add("cosine", "double")
     found = (
-        members.join(vectors, [scope, owner])
-        .repartition(task_count(cells.sparkSession), scope, "block")
-        .groupBy(scope, "block")
-        .applyInArrow(search, schema)
+        _blocks(vectors, leading, block_size)
+        .join(vectors, ["scope", "owner"])
+        .repartition(task_count(cells.sparkSession), "scope", "block")
+        .groupBy("scope", "block")
+        .applyInArrow(lambda block: _search(block, count), schema)
         .where(F.col("cosine") > 0)
-        .groupBy(scope, owner, "neighbor")
+        .groupBy("scope", "owner", "neighbor")
         .agg(F.max("cosine").alias("cosine"))
     )
-    return top_rows(found, [scope, owner], [F.desc("cosine"), "neighbor"], count)
+    nearest = top_rows(found, ["scope", "owner"], [F.desc("cosine"), "neighbor"], count)
+    return nearest.select("scope", "owner", "place", "neighbor", "cosine")
+
+
+def _unit_vectors(cells: DataFrame) -> DataFrame:
+    """One row per owner, with the arrays `axis` and `weight` in order of falling weight."""
+    entry = F.struct("value", F.xxhash64("dimension").alias("axis"))
+    gathered = cells.groupBy("scope", "owner").agg(
+        F.sort_array(F.collect_list(entry), asc=False).alias("entries"),
+        F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"),
+    )
+    weights = F.transform("entries.value", lambda value: value / F.col("norm"))
+    return gathered.select("scope", "owner", "entries.axis", weights.alias("weight"))
+
+
+def _blocks(vectors: DataFrame, leading: int, block_size: int) -> DataFrame:
+    filed = vectors.select("*", F.posexplode(F.slice("axis", 1, leading)).alias("rank", "lead")).selectExpr(
+        "scope", "owner", "lead", "get(axis, if(rank = 0, 1, 0)) AS partner", "weight[rank] AS lead_weight"
+    )
+    numbered = number_rows(filed, ["scope"], ["lead", "partner", "lead_weight", "owner"], "position")
+    return numbered.select("scope", "owner", F.floor((F.col("position") - 1) / block_size).alias("block")).distinct()
+
+
+def _search(block: pa.Table, count: int) -> pa.Table:
+    axes, weights = block["axis"].combine_chunks(), block["weight"].combine_chunks()
+    used_axes, columns = np.unique(axes.flatten().to_numpy(), return_inverse=True)
+    matrix = np.zeros((len(block), len(used_axes)))
+    matrix[axes.value_parent_indices().to_numpy(), columns] = weights.flatten().to_numpy()
+    cosines = matrix @ matrix.T
+    np.fill_diagonal(cosines, 0)
+
+    kept = min(count, len(block))
+    others = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
+    selves = np.repeat(np.arange(len(block)), kept)
+    pairs = block.select(["scope", "owner"]).take(selves).append_column("neighbor", block["owner"].take(others))
+    return pairs.append_column("cosine", pa.array(np.minimum(cosines[selves, others], 1.0)))

@@ -44,7 +44,8 @@ def principal_components(matrices: Matrices, count: int) -> dict[object, Compone
             centred = entries - means[key]
             sums[key] = sums.get(key, 0) + centred.T @ centred
         for key, scatter in sums.items():
-            yield pa.record_batch({"number": [list(means).index(key)], "lower": [scatter[np.tril_indices_from(scatter)]]})
+            lower_triangle = scatter[np.tril_indices_from(scatter)]
+            yield pa.record_batch({"number": [list(means).index(key)], "lower": [lower_triangle]})
 
     cells = (
         matrices.sparse.where(F.col(group).isin(list(means)))

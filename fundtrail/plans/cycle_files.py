@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,7 @@ from fundtrail.plans.tabulation import Summary, industry_totals, summarize
 from fundtrail.plans.transfers import find_direction, is_resolved, write_audit_sample
 from fundtrail.schemas import LAYOUTS
 from fundtrail.session import run_together
-from fundtrail.sources import folders
-from fundtrail.sources.delivery import Delivery, cycle_file_name
+from fundtrail.sources.delivery import FolderDelivery
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import Disclosures
 from fundtrail.workspace import materialize, temporary_tables
@@ -27,10 +27,10 @@ log = logging.getLogger(__name__)
 
 # The fields that are kept of each file. Transfers stay whole for the audit sample.
 _FIELDS = {
-    "candidates": ["cid", "fec_cand_id"],
-    "committees": ["cmte_id", "recip_id", "prim_code"],
+    "candidates": ["line_id", "cid", "fec_cand_id"],
+    "committees": ["line_id", "cmte_id", "recip_id", "prim_code"],
     "pac_gifts": ["pac_id", "cid", "real_code", "trans_type", "amount"],
-    "transfers": [name for name in LAYOUTS["transfers"].names if name != "cycle_year"],
+    "transfers": ["line_id", *LAYOUTS["transfers"].names],
     "individual_gifts": ["recip_id", "real_code", "trans_type", "amount"],
 }
 
@@ -47,14 +47,9 @@ class CycleRun:
         return f"cycle {self.year}: left out {sum(self.bad_lines.values()):,} bad lines; {self.summary}"
 
 
-def cycle_file_names(year: int) -> list[str]:
-    return [cycle_file_name(table, year) for table in _FIELDS]
-
-
 def complete_cycles(spark: SparkSession, input_dir: str, cycles: Sequence[int] = VALID_CYCLES) -> list[int]:
     """The cycles whose five files are all in `input_dir`."""
-    present = set(folders.list_names(spark, input_dir))
-    return [year for year in cycles if present.issuperset(cycle_file_names(year))]
+    return FolderDelivery(spark, input_dir, cycles).cycles_with(*_FIELDS)
 
 
 def candidate_report(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -62,6 +57,18 @@ def candidate_report(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/candidate_report")
 
 
+def load_cycle(
+    spark: SparkSession, input_dir: str, year: int, industry_codes: DataFrame
+) -> tuple[Disclosures, dict[str, int]]:
+    """Parse what the tabulation needs of the five files of `year`, and count the bad lines of each table."""
+    delivery = FolderDelivery(spark, input_dir, cycles=[year])
+    names = delivery.files_of(*_FIELDS)
+    if missing := sorted(names.keys() - delivery.present(names)):
+        raise FileNotFoundError(f"cycle {year} lacks {', '.join(missing)} in {input_dir}")
+    tables = run_together(spark, *(partial(load_as_table, delivery, table, *kept) for table, kept in _FIELDS.items()))
+    return Disclosures(**dict(zip(_FIELDS, tables)), industry_codes=industry_codes), delivery.bad_lines
+
+
 def tabulate_cycle(
     spark: SparkSession,
     input_dir: str,
@@ -76,27 +83,26 @@ def tabulate_cycle(
     Raises ValueError for a year that is no cycle and FileNotFoundError for a missing file, before reading.
     """
     year = check_cycle(year, cycles)
-    missing = sorted(set(cycle_file_names(year)) - set(folders.list_names(spark, input_dir)))
-    if missing:
-        raise FileNotFoundError(f"cycle {year} lacks {', '.join(missing)} in {input_dir}")
-
-    bad_lines: dict[str, int] = {}
+    with temporary_tables():
+        data, bad_lines = load_cycle(spark, input_dir, year, industry_codes)
+        summary, _ = run_together(
+            spark,
+            lambda: _write_report(all_flows(data, types), candidate_report(spark, output_dir), year),
+            lambda: _write_sample(data, types, f"{output_dir}/transfer_sample/{year}"),
+        )
+    run = CycleRun(year, bad_lines, summary)
+    log.info("%s", run)
+    return run
 
-    def load(table: str) -> DataFrame:
-        names = [cycle_file_name(table, year)]
-        delivery = Delivery.from_folder(spark, input_dir, names, cycles=[year], bad_lines=bad_lines)
-        return load_as_table(delivery, table, *_FIELDS[table], ordered=not table.endswith("_gifts"))
 
-    with temporary_tables():
-        tables = run_together(spark, load, _FIELDS)
-        data = Disclosures(**dict(zip(_FIELDS, tables)), industry_codes=industry_codes)
+def _write_report(flows: DataFrame, report: StoredTable, year: int) -> Summary:
+    summary, _ = run_together(
+        report.spark, lambda: summarize(flows), lambda: report.replace(industry_totals(flows), [year])
+    )
+    return summary
 
-        directed = find_direction(data.transfers.where(has_type(types)), data.candidates, data.committees)
-        resolved = directed.where(is_resolved()).withColumn("row_no", F.to_json("row_no"))
-        write_audit_sample(materialize(resolved), f"{output_dir}/transfer_sample/{year}")
 
-        flows = all_flows(data, types)
-        candidate_report(spark, output_dir).replace(industry_totals(flows), [year])
-        run = CycleRun(year, bad_lines, summarize(flows))
-    log.info("%s", run)
-    return run
+def _write_sample(data: Disclosures, types: TypeList, folder: str) -> None:
+    directed = find_direction(data.transfers.where(has_type(types)), data.candidates, data.committees)
+    resolved = directed.where(is_resolved()).withColumn("row_no", F.to_json("row_no"))
+    write_audit_sample(materialize(resolved), folder)

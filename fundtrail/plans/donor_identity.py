@@ -106,7 +106,8 @@ def _contexts(profiles: DataFrame, holder: str, rules: dict[str, list[str]]) ->
 
     def context(name: str) -> Column:
         rule, known = F.lit(_RULES.index(name)), F.concat(*rules[name]).isNotNull()
-        return F.struct(rule.alias("rule"), F.when(known, F.xxhash64(rule, "generation", *rules[name])).alias("context"))
+        hashed = F.when(known, F.xxhash64(rule, "generation", *rules[name]))
+        return F.struct(rule.alias("rule"), hashed.alias("context"))
 
     return profiles.select(holder, "name", F.inline(F.array(*map(context, rules)))).dropna(subset="context")
 
@@ -114,7 +115,9 @@ def _contexts(profiles: DataFrame, holder: str, rules: dict[str, list[str]]) ->
 def _best_matches(anonymous: DataFrame, people: DataFrame) -> DataFrame:
     """Try the exact rules, then the costlier typo rules for the profiles that no stronger rule has placed."""
     exact_rules = _EXACT_RULES | _LAST_RULE
-    exact = materialize(_sole_fits(_contexts(anonymous, "profile", exact_rules), _contexts(people, "person_id", exact_rules)))
+    exact = materialize(
+        _sole_fits(_contexts(anonymous, "profile", exact_rules), _contexts(people, "person_id", exact_rules))
+    )
     unplaced = anonymous.join(exact.where(F.col("rule") < len(_EXACT_RULES)), "profile", "left_anti")
     asking = materialize(_contexts(unplaced.where(F.length("name") >= _MIN_TYPO_LENGTH), "profile", _TYPO_RULES))
 

@@ -39,7 +39,11 @@ def earmark_conduit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (
         sum_by_candidate(earmarked.withColumnRenamed("other_id", "conduit_id"), committees, "conduit_id", "contrib_id")
         .groupBy("cycle_year", "conduit_id", "candidate_id")
-        .agg(F.sum("gifts").alias("gifts"), F.count_if(is_filled("contrib_id")).alias("donors"), total().alias("amount"))
+        .agg(
+            F.sum("gifts").alias("gifts"),
+            F.count_if(is_filled("contrib_id")).alias("donors"),
+            total().alias("amount"),
+        )
     )
     names = first_committees(committees, F.col("pac_short").alias("conduit_name"), key="conduit_id")
     return lookup(totals, names, ["cycle_year", "conduit_id"]).select(
@@ -86,6 +90,6 @@ def candidate_donor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = running_totals(histogram.select(*CANDIDATE, "net", "people"), CANDIDATE, ["net"], reached=F.col("people"))
     return (
         lookup(ranked, profiles, CANDIDATE, "inner")
-        .where((2 * F.col("reached") >= F.col("backers")) & (2 * (F.col("reached") - F.col("people")) < F.col("backers")))
+        .where("2 * (reached - people) < backers AND backers <= 2 * reached")
         .select(*profiles.columns, F.col("net").alias("median_net"))
     )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,13 +80,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int, restarts: int = 3) -> D
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster_id").fit(points)
+        return KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3).fit(points)
 
-    models = run_together(profiles.sparkSession, fit, range(restarts))
+    models = run_together(profiles.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
     assigned = min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(points)
-    means = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    measured = assigned.join(F.broadcast(means), "cluster_id").withColumn("distance", distance("entries", "mean"))
-    return measured.select(*profiles.columns, "cluster_id", "distance")
+    means = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features"))).collect()
+    numbered = [(label, number, mean.toArray()) for number, (label, mean) in enumerate(sorted(means))]
+    centres = local_frame(profiles.sparkSession, numbered, "prediction int, cluster_id int, mean array<double>")
+    return assigned.join(centres, "prediction").select(
+        *profiles.columns, "cluster_id", distance("entries", "mean").alias("distance")
+    )
 
 
 def candidate_funding_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:

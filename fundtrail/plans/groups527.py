@@ -28,10 +28,8 @@ def _with_name_key(rows: DataFrame) -> DataFrame:
 
 def groups_by_name(groups: DataFrame) -> DataFrame:
     """The first group registered under each `name_key`, with its row as `listed_at`."""
-    named = _with_name_key(groups).select(
-        "name_key", "row_no", F.col("row_no").alias("listed_at"), "committee_id", industry_code("industry").alias("industry")
-    )
-    return first_rows(named, ["name_key"])
+    named = _with_name_key(groups).withColumns({"listed_at": F.col("row_no"), "industry": industry_code("industry")})
+    return first_rows(named.drop("committee_name"), ["name_key"])
 
 
 def candidate_payments(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from fundtrail.operators.frames import stack
 from fundtrail.operators.ordering import first_rows, number_rows
 from fundtrail.plans.transfers import drop_unresolved, find_direction
 from fundtrail.schemas import LAYOUTS, TABLES
-from fundtrail.sources.delivery import ORG527_FILES, Delivery, cycle_file_name
+from fundtrail.session import run_together
+from fundtrail.sources.delivery import ORG527_FILES, ArchivedDelivery, Delivery
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import write_table
-from fundtrail.workspace import measure, new_folder, temporary_tables
+from fundtrail.workspace import materialize, new_folder, temporary_tables
 
 
 def load_register(delivery: Delivery, table: str, key: Sequence[str] = ()) -> DataFrame:
@@ -28,10 +30,10 @@ def load_register(delivery: Delivery, table: str, key: Sequence[str] = ()) -> Da
     return first_rows(delivery.load(table, "line_id", *columns), ["file_name", *key], "line_id")
 
 
-def load_as_table(delivery: Delivery, table: str, *fields: str, ordered: bool = True) -> DataFrame:
-    """Load `fields` in the shape of the Parquet table: the file's name gives the cycle, its order `row_no`."""
-    order = [F.col("line_id").alias("row_no")] if ordered else []
-    return delivery.load(table, *order, F.col("file_cycle").alias("cycle_year"), *fields)
+def load_as_table(delivery: Delivery, table: str, *columns: str) -> DataFrame:
+    """Load `columns` in the shape of the Parquet table: the file's name gives the cycle, `line_id` the `row_no`."""
+    loaded = delivery.load(table, "file_cycle", *(name for name in columns if name != "cycle_year"))
+    return loaded.withColumnsRenamed({"file_cycle": "cycle_year", "line_id": "row_no"})
 
 
 def load_pac_gifts(delivery: Delivery, types: TypeList = SUPPORT_TYPES) -> DataFrame:
@@ -41,15 +43,13 @@ def load_pac_gifts(delivery: Delivery, types: TypeList = SUPPORT_TYPES) -> DataF
 
 def load_transfers(delivery: Delivery, types: TypeList = SUPPORT_TYPES, quiet: bool = False) -> DataFrame:
     """Load and resolve the transfers of every cycle whose candidate and committee files came as well."""
-    present = delivery.recognised_files()
-    complete = delivery.of_cycles([
-        year
-        for year in delivery.cycles
-        if {cycle_file_name("candidates", year), cycle_file_name("committees", year)} <= present
-    ])
-    candidates = load_as_table(complete, "candidates", "cid", "fec_cand_id")
-    committees = load_as_table(complete, "committees", "cmte_id", "recip_id")
-    transfers = complete.load("transfers", "file_name", "file_cycle", *LAYOUTS["transfers"].names)
+    complete = delivery.of_cycles(delivery.cycles_with("candidates", "committees", "transfers"))
+    candidates, committees, transfers = run_together(
+        delivery.spark,
+        lambda: load_as_table(complete, "candidates", "line_id", "cid", "fec_cand_id"),
+        lambda: load_as_table(complete, "committees", "line_id", "cmte_id", "recip_id"),
+        lambda: complete.load("transfers", "file_name", "file_cycle", *LAYOUTS["transfers"].names),
+    )
     directed = find_direction(transfers.where(has_type(types)), candidates, committees, cycle="file_cycle")
     return drop_unresolved(directed.drop("file_cycle"), quiet)
 
@@ -59,23 +59,25 @@ def store_individual_gifts(delivery: Delivery, folder: str, types: TypeList = No
 
     A reload replaces the cycles whose files it brings, and leaves the others as they are.
     """
-    present = delivery.recognised_files()
-    years = [year for name, year in delivery.files_of("individual_gifts").items() if name in present]
-    stored = StoredTable(delivery.lines.sparkSession, folder, partition_by="file_cycle")
-    with delivery.good_lines("individual_gifts") as gifts:
-        kept = gifts.drop("line_id").where(has_type(types))
-        stored.replace(kept.withColumn("real_code", industry_code("real_code")), years)
+    stored = StoredTable(delivery.spark, folder, partition_by="file_cycle")
+    columns = ["file_name", "file_cycle", *LAYOUTS["individual_gifts"].names]
+    with delivery.good_lines("individual_gifts", *columns) as gifts:
+        kept = gifts.where(has_type(types)).withColumn("real_code", industry_code("real_code"))
+        stored.replace(kept, delivery.cycles_with("individual_gifts"))
     return stored
 
 
 def import_delivery(delivery: Delivery, data_dir: str) -> None:
     """Create the eight Parquet tables of a delivery, with `row_no` counting good lines in file order."""
-    for table, layout in LAYOUTS.items():
-        with temporary_tables():
-            rows = load_as_table(delivery, table, *(name for name in layout.names if name != "cycle_year"))
-            if "row_no" in TABLES[table].names:
-                rows = number_rows(rows.withColumnRenamed("row_no", "line_id"), [], ["cycle_year", "line_id"], "row_no")
-            write_table(rows, data_dir, table)
+
+    def convert(table: str) -> None:
+        rows = load_as_table(delivery, table, "line_id", *LAYOUTS[table].names)
+        if "row_no" in TABLES[table].names:
+            rows = number_rows(rows.withColumnRenamed("row_no", "line_id"), [], ["cycle_year", "line_id"], "row_no")
+        write_table(rows, data_dir, table)
+
+    with temporary_tables():
+        run_together(delivery.spark, *(partial(convert, table) for table in LAYOUTS))
 
 
 def audit_files(delivery: Delivery) -> DataFrame:
@@ -95,59 +97,57 @@ def quarantine(delivery: Delivery, folder: str) -> StoredTable:
 
     Good lines take part in the numbering with their position alone, not their text.
     """
-    finding = F.struct("field_count", F.col("defect").alias("reason"), "line_text")
-    lines = (
-        delivery.inspect()
-        .where(F.col("table_name").isNotNull())
-        .select("file_name", "line_id", F.when(F.col("defect").isNotNull(), finding).alias("finding"))
-    )
-    checked = measure(lines, files=F.collect_set("file_name"))
-    numbered = number_rows(checked.rows, ["file_name"], ["line_id"], "line_no")
+    finding = F.when(F.isnotnull("defect"), F.struct("field_count", F.col("defect").alias("reason"), "line_text"))
+    names = delivery.present(delivery.files_of(*LAYOUTS))
+    lines = delivery.inspect(names).select("file_name", "line_id", finding.alias("finding"))
+    numbered = number_rows(materialize(lines), ["file_name"], ["line_id"], "line_no")
     bad_lines = numbered.where(F.col("finding").isNotNull()).select("file_name", "line_no", "finding.*")
-    stored = StoredTable(lines.sparkSession, folder, partition_by="file_name")
-    stored.replace(bad_lines, checked.figures["files"])
+    stored = StoredTable(delivery.spark, folder, partition_by="file_name")
+    stored.replace(bad_lines, names)
     return stored
 
 
 def load_candidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archived candidate files into typed rows, dropping lines that parse to the same values."""
-    return load_register(Delivery.from_archive(spark, data_dir), "candidates")
+    return load_register(ArchivedDelivery(spark, data_dir), "candidates")
 
 
 def load_committee_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archived committee files into a lookup table that keeps each committee's first line."""
-    return load_register(Delivery.from_archive(spark, data_dir), "committees", key=["cmte_id"])
+    return load_register(ArchivedDelivery(spark, data_dir), "committees", key=["cmte_id"])
 
 
 def load_pac_gift_files(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
     """Read the archived PAC gift files, keeping the given types and normalising the industry."""
-    return load_pac_gifts(Delivery.from_archive(spark, data_dir), types)
+    return load_pac_gifts(ArchivedDelivery(spark, data_dir), types)
 
 
 def load_transfer_files(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
     """Read the archived transfer files and name each donor from the same cycle's other files."""
-    return load_transfers(Delivery.from_archive(spark, data_dir), types)
+    return load_transfers(ArchivedDelivery(spark, data_dir), types)
 
 
 def load_individual_gift_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived individual gift files into a stored table, and read that back."""
     folder = output_dir or new_folder(spark, "individual-gifts")
-    return store_individual_gifts(Delivery.from_archive(spark, data_dir), folder).read().drop("file_cycle")
+    return store_individual_gifts(ArchivedDelivery(spark, data_dir), folder).read().drop("file_cycle")
 
 
 def load_527_files(spark: SparkSession, data_dir: str, layouts: Mapping[str, StructType] = LAYOUTS) -> DataFrame:
     """Read the three archived 527 files by the caller's `layouts`, into one table with all their fields."""
-    delivery = Delivery.from_archive(spark, data_dir)
-    return stack(
-        delivery.load(table, "file_name", *layouts[table].names, layout=layouts[table]) for table in ORG527_FILES
-    )
+    delivery = ArchivedDelivery(spark, data_dir)
+
+    def load(table: str) -> DataFrame:
+        return delivery.load(table, "file_name", *layouts[table].names, layout=layouts[table])
+
+    return stack(run_together(spark, *(partial(load, table) for table in ORG527_FILES)))
 
 
 def bulk_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which archived files, and how many of their lines, are usable."""
-    return audit_files(Delivery.from_archive(spark, data_dir))
+    return audit_files(ArchivedDelivery(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside every archived line that breaks its layout, with its place and the reason."""
-    return quarantine(Delivery.from_archive(spark, data_dir), output_dir or new_folder(spark, "quarantine")).read()
+    return quarantine(ArchivedDelivery(spark, data_dir), output_dir or new_folder(spark, "quarantine")).read()

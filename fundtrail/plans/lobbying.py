@@ -20,8 +20,8 @@ REPORT = ["registrant_id", "client_key", "report_year", "report_quarter"]
 
 def report_versions(parsed: DataFrame) -> DataFrame:
     """The typed filings that say which report they are, each counting as one of its `versions`."""
-    keyed = typed_filings(parsed).withColumns({"client_key": name_key("client_name"), "versions": F.lit(1).cast("long")})
-    return keyed.dropna(subset=REPORT)
+    keyed = typed_filings(parsed).withColumn("client_key", name_key("client_name"))
+    return keyed.dropna(subset=REPORT).withColumn("versions", F.lit(1))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -66,7 +66,11 @@ def lobbying_issue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("piece", piece)
         .withColumn("issue_code", F.explode("codes"))
         .groupBy(*issue)
-        .agg(F.count("*").alias("reports"), F.count_distinct("client_key").alias("clients"), F.sum("piece").alias("income"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_distinct("client_key").alias("clients"),
+            F.sum("piece").alias("income"),
+        )
     )
     people = (
         reports.select("report_year", F.inline("activities"))
@@ -102,5 +106,6 @@ def lobbying_and_giving(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         bills.join(employees, client, "left")
         .join(pacs, client, "left")
-        .select(*client, "lobbying_income", or_zero("amount").alias("employee_amount"), or_zero("pac_amount").alias("pac_amount"))
+        .withColumns({"employee_amount": or_zero("amount"), "pac_amount": or_zero("pac_amount")})
+        .select(*client, "lobbying_income", "employee_amount", "pac_amount")
     )

@@ -106,6 +106,8 @@ def organization_name_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
         "contributor_527": (read_table(spark, data_dir, "org527_receipts"), "contributor"),
         "lobbying_client": (filings, "filing.clientName"),
     }
-    return link_organizations(
-        stack(rows.select(F.lit(source).alias("source"), F.col(column).alias("name")) for source, (rows, column) in sources.items())
+    mentions = stack(
+        rows.select(F.lit(source).alias("source"), F.col(column).alias("name"))
+        for source, (rows, column) in sources.items()
     )
+    return link_organizations(mentions)

@@ -60,7 +60,8 @@ def predict_party(totals: DataFrame, candidates: DataFrame) -> DataFrame:
     scored = examples.withColumn("d_probability", probability)
     predicted = F.when(F.col("d_probability") >= 0.5, "D").otherwise("R").alias("predicted_party")
     predictions = scored.select(*CANDIDATE, "known_party", held_out.alias("held_out"), "d_probability", predicted)
-    return _report_accuracy(predictions, "candidates", F.when(held_out, F.col("predicted_party") == F.col("known_party")))
+    correct = F.when(held_out, F.col("predicted_party") == F.col("known_party"))
+    return _report_accuracy(predictions, "candidates", correct)
 
 
 def impute_industry(gifts: DataFrame, industry_codes: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def impute_industry(gifts: DataFrame, industry_codes: DataFrame) -> DataFrame:
         (F.col("real_code").isNull() | (F.col("known_code").isNotNull() & (F.col("row_no") % 10 == 0))).alias("asked"),
         *(F.coalesce(name_key(name), F.lit("")).alias(name) for name in evidence),
     )
-    training = materialize(described.where("known_code IS NOT NULL AND NOT asked").groupBy(*evidence, "known_code").count())
+    examples = described.where("known_code IS NOT NULL AND NOT asked")
+    training = materialize(examples.groupBy(*evidence, "known_code").count())
     asked = materialize(described.where("asked"))
 
     commonest = F.min_by("known_code", F.struct(-F.col("count"), "known_code"))
@@ -119,4 +121,5 @@ def predict_candidate_party(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_gift_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn industry codes from employer and occupation, and propose one for every uncoded gift."""
-    return impute_industry(read_table(spark, data_dir, "individual_gifts"), read_table(spark, data_dir, "industry_codes"))
+    gifts = read_table(spark, data_dir, "individual_gifts")
+    return impute_industry(gifts, read_table(spark, data_dir, "industry_codes"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from fundtrail.operators.frames import distinct_values, stack
 from fundtrail.operators.matrix import pivot
 from fundtrail.plans.registers import CANDIDATE, first_candidates
 from fundtrail.plans.tabulation import tabulate, tabulate_ignoring_case
+from fundtrail.session import run_together
 from fundtrail.sources.stored import StoredTable, export_csv
 from fundtrail.sources.tables import Disclosures, read_disclosures
 from fundtrail.workspace import new_folder
@@ -112,6 +114,5 @@ def candidate_industry_matrix(spark: SparkSession, data_dir: str, output_dir: st
     cells = tabulate_ignoring_case(read_disclosures(spark, data_dir))
     matrices = pivot(cells, "cycle_year", ["candidate_id"], "industry", "amount")
     folder = output_dir or new_folder(spark, "candidate-matrix")
-    for year in matrices.labels:
-        export_csv(matrices.wide(year), f"{folder}/{year}")
+    run_together(spark, *(partial(export_csv, matrices.wide(year), f"{folder}/{year}") for year in matrices.labels))
     return matrices.dense().select(*CANDIDATE, F.col("entries").alias("amounts"), sum_of("entries").alias("amount"))

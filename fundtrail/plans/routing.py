@@ -57,11 +57,13 @@ def clean_codes(data: Disclosures) -> Disclosures:
 def sum_pac_gifts(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
     """A PAC gift is party money if the giver is a party committee."""
     parties = party_committee_ids(data.committees, data.industry_codes, "pac_id")
-    gifts = lookup(
-        data.pac_gifts.where(has_type(types)), parties.withColumn("spender_id", F.col("pac_id")), ["cycle_year", "pac_id"]
-    )
+    gifts = data.pac_gifts.where(has_type(types))
     return _sum(
-        gifts, "pac_gifts", spender_id=F.col("spender_id"), recipient_id=F.col("cid"), industry=industry_code("real_code")
+        lookup(gifts, parties.withColumn("party_money", F.lit(True)), ["cycle_year", "pac_id"]),
+        "pac_gifts",
+        spender_id=F.when(F.col("party_money"), F.col("pac_id")),
+        recipient_id=F.col("cid"),
+        industry=industry_code("real_code"),
     )
 
 
@@ -115,11 +117,12 @@ def all_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
 
 
 def _sum(rows: DataFrame, source_table: str, **keys: Column) -> DataFrame:
-    constants = {"source_table": F.lit(source_table), "unresolved": F.lit(False), "spender_id": F.lit(None).cast("string")}
+    defaults = {"unresolved": F.lit(False), "spender_id": F.lit(None).cast("string")}
     return rows.groupBy("cycle_year", *(key.alias(name) for name, key in keys.items())).agg(
         F.count("*").alias("row_count"),
         total().alias("amount"),
-        *(constant.alias(name) for name, constant in constants.items() if name not in keys),
+        F.lit(source_table).alias("source_table"),
+        *(value.alias(name) for name, value in defaults.items() if name not in keys),
     )
 
 

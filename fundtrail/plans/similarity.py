@@ -34,5 +34,5 @@ def approx_similar_candidates(spark: SparkSession, data_dir: str, count: int = 5
     """For each candidate, find the others whose outside money comes from the most similar mix of industries."""
     totals = tabulate_ignoring_case(read_disclosures(spark, data_dir))
     cells = totals.where(is_outside_industry() & (F.col("amount") >= HALF_CENT))
-    nearest = nearest_by_cosine(cells, "cycle_year", "candidate_id", "industry", "amount", count)
-    return nearest.select(*CANDIDATE, "place", F.col("neighbor").alias("neighbor_id"), "cosine")
+    nearest = nearest_by_cosine(cells.toDF("scope", "owner", "dimension", "value"), count)
+    return nearest.toDF(*CANDIDATE, "place", "neighbor_id", "cosine")

@@ -5,7 +5,9 @@ WITH decoded AS (
     FROM bulk_lines
 ), split AS (
     SELECT *, [
-        nullif(if(starts_with(field, '|'), replace(regexp_extract(field, '^\|((?:[^|]|\|\|)*)', 1), '||', '|'), field), '')
+        nullif(if(starts_with(field, '|'),
+                  replace(regexp_extract(field, '^\|((?:[^|]|\|\|)*)', 1), '||', '|'),
+                  field), '')
         FOR field IN regexp_extract_all(',' || line_text, ', *(\|(?:[^|]|\|\|)*\|?|[^,]*)', 1)
     ] AS f
     FROM decoded

@@ -12,6 +12,7 @@ WITH RECURSIVE signed AS (
     SELECT l.contrib_id, b.contrib_id
     FROM linked l JOIN signed a ON a.contrib_id = l.other_id JOIN signed b USING (name_key, zip)
 )
-SELECT contrib_id, person_id, count(*) OVER person AS id_count, (sum(amount) OVER person)::DECIMAL(28, 2) AS person_amount
+SELECT contrib_id, person_id, count(*) OVER person AS id_count,
+       (sum(amount) OVER person)::DECIMAL(28, 2) AS person_amount
 FROM (SELECT contrib_id, min(other_id) AS person_id FROM linked GROUP BY ALL) JOIN donors USING (contrib_id)
 WINDOW person AS (PARTITION BY person_id)

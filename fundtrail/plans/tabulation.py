@@ -22,6 +22,7 @@ from fundtrail.plans.party_money import mark_traced, split_outflows
 from fundtrail.plans.registers import CANDIDATE
 from fundtrail.plans.routing import all_flows, clean_codes, clean_types, is_direct, route_all
 from fundtrail.plans.transfers import Unresolved
+from fundtrail.session import run_together
 from fundtrail.sources.tables import Disclosures, read_disclosures
 from fundtrail.workspace import materialize
 
@@ -100,8 +101,9 @@ def summarize(flows: DataFrame) -> Summary:
 def candidate_industry_totals(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
     """Tabulate every cycle, reporting the unresolved transfers and the grand totals."""
     flows = all_flows(read_disclosures(spark, data_dir), types)
-    log.info("%s", summarize(flows))
-    return industry_totals(flows)
+    summary, totals = run_together(spark, lambda: summarize(flows), lambda: industry_totals(flows))
+    log.info("%s", summary)
+    return totals
 
 
 def recipient_industry_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,14 +46,14 @@ def type_policy_totals(
     spark: SparkSession, data_dir: str, type_lists: Mapping[str, TypeList] = TYPE_LISTS
 ) -> DataFrame:
     """Compare the rows and dollars that count under each list of types, in one pass over the tables."""
-    verdicts = F.array(
-        *(F.struct(F.lit(name).alias("type_list"), has_type(types).alias("counts")) for name, types in type_lists.items())
-    )
+    verdicts = [
+        F.struct(F.lit(name).alias("type_list"), has_type(types).alias("counts")) for name, types in type_lists.items()
+    ]
     return (
         read_transactions(spark, data_dir)
         .groupBy("cycle_year", "source_table", "trans_type")
         .agg(F.count("*").alias("row_count"), total().alias("amount"))
-        .select("*", F.inline(verdicts))
+        .select("*", F.inline(F.array(*verdicts)))
         .groupBy("cycle_year", "source_table", "type_list")
         .agg(
             F.sum(F.when(F.col("counts"), F.col("row_count")).otherwise(0)).alias("row_count"),

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import os
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,14 +31,26 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for one machine. Small memory pages and a throughput collector keep short stages short."""
+    return build_session({
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(os.cpu_count() if cores == "*" else cores),
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+        **(settings or {}),
+    })
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks should share work whose cost Spark cannot tell from the size of its input."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
-def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark jobs at the same time, so that small ones don't leave the cluster idle."""
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [run.result() for run in runs]

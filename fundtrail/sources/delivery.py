@@ -1,12 +1,13 @@
 """Raw bulk files: headerless Latin-1 text, named after their table and cycle.
 
-A delivery is handled as one DataFrame of physical lines, so a bad line can be counted and located
-instead of being skipped in silence. The lines come from a folder or from an archive table.
+A delivery is read as physical lines, so that a bad line can be counted and located instead of being
+skipped in silence. The lines come from a folder or from an archive table.
 """
 
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -17,11 +18,11 @@ from pyspark.sql.types import StructField, StructType
 
 from fundtrail.codes import VALID_CYCLES
 from fundtrail.functions.fields import split_fields
-from fundtrail.functions.values import is_filled, one_of, plain_amount, plain_year
-from fundtrail.operators.frames import with_costly_column
+from fundtrail.functions.values import PLAIN_AMOUNT, PLAIN_YEAR, is_filled, one_of
+from fundtrail.operators.frames import distinct_values, stack, with_costly_column
 from fundtrail.schemas import LAYOUTS
 from fundtrail.sources import folders
-from fundtrail.sources.tables import read_for_parsing
+from fundtrail.sources.tables import read_for_parsing, read_table
 from fundtrail.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,8 @@ ORG527_FILES = {
     "org527_receipts": "rcpts527.txt",
 }
 
-# The fields that aren't text: how each is read, and the defect of a line in which that fails.
-_TYPED_FIELDS = {"cycle_year": (plain_year, "bad_cycle"), "amount": (plain_amount, "bad_amount")}
+# The fields that aren't text: the form that each must have, and the defect of a line in which it hasn't.
+_CHECKED_FIELDS = {"cycle_year": (PLAIN_YEAR, "bad_cycle"), "amount": (PLAIN_AMOUNT, "bad_amount")}
 
 
 def cycle_file_name(table: str, year: int) -> str:
@@ -56,90 +57,84 @@ def line_defect(fields: Column, layout: StructType) -> Column:
     """The first reason why a line with these `fields` doesn't fit `layout`, or null if it is good."""
     count = F.array_size(fields)
     defect = F.when(count < len(layout), "too_few_fields").when(count > len(layout), "too_many_fields")
-    for name, (convert, reason) in _TYPED_FIELDS.items():
+    for name, (pattern, reason) in _CHECKED_FIELDS.items():
         if name in layout.names:
-            text = F.get(fields, layout.names.index(name))
-            defect = defect.when(text.isNotNull() & convert(text).isNull(), reason)
+            defect = defect.when(~F.get(fields, layout.names.index(name)).rlike(pattern), reason)
     return defect
 
 
-def _typed(text: Column, column: StructField) -> Column:
-    value = _TYPED_FIELDS[column.name][0](text) if column.name in _TYPED_FIELDS else text
-    return value.cast(column.dataType).alias(column.name)
+def _file_cycle() -> Column:
+    """The first year from the earliest cycle on that ends in the two digits of the file's name."""
+    digits = F.substring("file_name", -len("YY.txt"), 2).try_cast("int")
+    return VALID_CYCLES[0] + F.pmod(digits - VALID_CYCLES[0], 100)
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """The files of a delivery, as `lines` with `file_name`, `raw_bytes`, and a `line_id` in file order.
+class Delivery(ABC):
+    """The raw files that came together.
 
     `cycles` are the years whose files are recognised. `null_tokens` are values, such as ``NA``, to read
     as missing besides the empty one. `bad_lines` tells how many lines each loaded table left out.
     """
 
-    lines: DataFrame
+    spark: SparkSession
+    folder: str
     cycles: Sequence[int] = VALID_CYCLES
     null_tokens: Collection[str] = ()
     bad_lines: dict[str, int] = field(default_factory=dict)
 
-    @classmethod
-    def from_archive(cls, spark: SparkSession, data_dir: str, **options) -> Delivery:
-        return cls(read_for_parsing(spark, data_dir, "bulk_lines"), **options)
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, names: Sequence[str] = (), **options) -> Delivery:
-        """Read the files `names`, or all, in parallel splits. A file may also be a folder of its parts."""
-        paths = [f"{folder}/{name}" for name in names] or [folder]
-        path = F.col("_metadata.file_path")
-        position = F.struct(path, "_metadata.file_block_start", F.monotonically_increasing_id().alias("in_block"))
-        lines = spark.read.text(paths, recursiveFileLookup=True).select(
-            position.alias("line_id"),
-            F.substring_index(folders.relative_path(spark, path, folder), "/", 1).alias("file_name"),
-            F.col("value").cast("binary").alias("raw_bytes"),
-        )
-        return cls(lines, **options)
+    @abstractmethod
+    def lines(self, names: Collection[str] | None = None) -> DataFrame:
+        """The lines of the files `names`, or of all: `file_name`, `raw_bytes` and a `line_id` in file order."""
 
-    def files_of(self, table: str) -> dict[str, int | None]:
-        """The file names that can hold `table`, each with its cycle."""
-        if table in ORG527_FILES:
-            return {ORG527_FILES[table]: None}
-        return {cycle_file_name(table, year): year for year in self.cycles}
+    @abstractmethod
+    def present(self, names: Collection[str]) -> set[str]:
+        """Those of `names` that the delivery has."""
+
+    def files_of(self, *tables: str) -> dict[str, int | None]:
+        """The file names that can hold `tables`, each with its cycle."""
+        names: dict[str, int | None] = {ORG527_FILES[table]: None for table in tables if table in ORG527_FILES}
+        by_cycle = (table for table in tables if table in CYCLE_FILE_STEMS)
+        return names | {cycle_file_name(table, year): year for table in by_cycle for year in self.cycles}
 
     def of_cycles(self, years: Sequence[int]) -> Delivery:
         return replace(self, cycles=years)
 
-    def recognised_files(self) -> set[str]:
-        """The names of the files that have a known layout and at least one line."""
-        known = [name for table in LAYOUTS for name in self.files_of(table)]
-        found = self.lines.select("file_name").distinct().where(one_of("file_name", known))
-        return {name for [name] in found.collect()}
+    def cycles_with(self, *tables: str) -> list[int]:
+        """The cycles that have a file for each of `tables`."""
+        present = self.present(self.files_of(*tables))
+        return [year for year in self.cycles if all(cycle_file_name(table, year) in present for table in tables)]
 
     @contextmanager
-    def good_lines(self, table: str, layout: StructType | None = None) -> Iterator[DataFrame]:
-        """Parse the files of `table` into `file_name`, `file_cycle`, `line_id` and the fields of `layout`.
+    def good_lines(self, table: str, *columns: str, layout: StructType | None = None) -> Iterator[DataFrame]:
+        """Parse the files of `table` into `columns`: fields of its layout, `file_name`, `file_cycle` or `line_id`.
 
         The block must write these rows. The bad lines are counted in that same pass and reported after it.
         """
         layout = layout or LAYOUTS[table]
-        lines = self._decoded().where(one_of("file_name", self.files_of(table)))
-        split = with_costly_column(lines, "fields", self._fields(layout))
+        split = with_costly_column(self._decoded(self.files_of(table)), "fields", self._fields(layout, columns))
         observation = Observation()
         good = (
             split.withColumn("defect", line_defect(F.col("fields"), layout))
             .observe(observation, F.count("defect").alias("bad_lines"))
             .where(F.col("fields").isNotNull() & F.col("defect").isNull())
         )
-        values = [_typed(F.col("fields")[position], column) for position, column in enumerate(layout)]
-        yield good.select("file_name", self._file_cycle().alias("file_cycle"), "line_id", *values)
+        typed = {
+            column.name: F.col("fields")[position].cast(column.dataType)
+            for position, column in enumerate(layout)
+            if column.name in columns
+        }
+        yield good.withColumns({"file_cycle": _file_cycle(), **typed}).select(*columns)
         self.bad_lines[table] = observation.get["bad_lines"]
         log.info("%s: left out %d bad lines", table, self.bad_lines[table])
 
-    def load(self, table: str, *columns: Column | str, layout: StructType | None = None) -> DataFrame:
+    def load(self, table: str, *columns: str, layout: StructType | None = None) -> DataFrame:
         """Parse the good lines of `table` once, and keep `columns` of them for any number of uses."""
-        with self.good_lines(table, layout) as rows:
-            return materialize(rows.select(*columns))
+        with self.good_lines(table, *columns, layout=layout) as rows:
+            return materialize(rows)
 
-    def inspect(self) -> DataFrame:
-        """Every line of every file, with `table_name`, `file_cycle`, `line_text`, `field_count` and `defect`.
+    def inspect(self, names: Collection[str] | None = None) -> DataFrame:
+        """All `lines`, with their `table_name`, `file_cycle`, `line_text`, `field_count` and `defect`.
 
         `field_count` is null for blank lines and for files of no known layout.
         """
@@ -149,24 +144,57 @@ class Delivery:
             cases = [F.when(F.col("table_name") == table, value(layout)) for table, layout in LAYOUTS.items()]
             return F.coalesce(*cases)
 
-        named = self._decoded().withColumn("table_name", F.coalesce(*tables))
+        named = self._decoded(names).withColumn("table_name", F.coalesce(*tables))
         return with_costly_column(named, "fields", by_layout(self._fields)).select(
             *named.columns,
-            F.when(F.col("table_name").isin(*CYCLE_FILE_STEMS), self._file_cycle()).alias("file_cycle"),
+            F.when(F.col("table_name").isin(*CYCLE_FILE_STEMS), _file_cycle()).alias("file_cycle"),
             F.array_size("fields").alias("field_count"),
             by_layout(lambda layout: line_defect(F.col("fields"), layout)).alias("defect"),
         )
 
-    def _decoded(self) -> DataFrame:
-        return self.lines.withColumn("line_text", F.decode("raw_bytes", ENCODING))
+    def _decoded(self, names: Collection[str] | None) -> DataFrame:
+        return self.lines(names).withColumn("line_text", F.decode("raw_bytes", ENCODING))
 
-    def _fields(self, layout: StructType) -> Column:
-        fields = split_fields(F.col("line_text"), len(layout))
+    def _fields(self, layout: StructType, wanted: Collection[str] = ()) -> Column:
+        ignored = [position for position, name in enumerate(layout.names) if name not in (*wanted, *_CHECKED_FIELDS)]
+        fields = split_fields(F.col("line_text"), len(layout), ignored)
         if self.null_tokens:
-            fields = F.transform(fields, lambda field: F.when(~field.isin(*self.null_tokens), field))
+            fields = F.transform(fields, lambda text: F.when(~text.isin(*self.null_tokens), text))
         return F.when(is_filled("line_text"), fields)
 
-    def _file_cycle(self) -> Column:
-        """The first year from the earliest cycle on that ends in the two digits of the file's name."""
-        digits = F.substring("file_name", -len("YY.txt"), 2).try_cast("int")
-        return VALID_CYCLES[0] + F.pmod(digits - VALID_CYCLES[0], 100)
+
+class ArchivedDelivery(Delivery):
+    """A delivery kept line by line in the table `bulk_lines` of the data folder."""
+
+    def lines(self, names: Collection[str] | None = None) -> DataFrame:
+        lines = read_for_parsing(self.spark, self.folder, "bulk_lines")
+        return lines if names is None else lines.where(one_of("file_name", names))
+
+    def present(self, names: Collection[str]) -> set[str]:
+        lines = read_table(self.spark, self.folder, "bulk_lines")
+        return set(distinct_values(lines.where(one_of("file_name", names)), "file_name"))
+
+
+class FolderDelivery(Delivery):
+    """A folder of text files, each read in parallel splits. A file may also be a folder of its parts."""
+
+    def lines(self, names: Collection[str] | None = None) -> DataFrame:
+        wanted = set(folders.list_names(self.spark, self.folder)) if names is None else self.present(names)
+        recognised = wanted & self.files_of(*LAYOUTS).keys()
+        scans = [self._scan([name], F.lit(name)) for name in sorted(recognised)]
+        if wanted - recognised or not scans:
+            path = folders.relative_path(self.spark, "_metadata.file_path", self.folder)
+            scans.append(self._scan(wanted - recognised, F.substring_index(path, "/", 1)))
+        return stack(scans)
+
+    def present(self, names: Collection[str]) -> set[str]:
+        return set(folders.list_names(self.spark, self.folder)).intersection(names)
+
+    def _scan(self, names: Collection[str], file_name: Column) -> DataFrame:
+        paths = [folders.escape_glob(f"{self.folder}/{name}") for name in names]
+        in_block = F.monotonically_increasing_id().alias("in_block")
+        return self.spark.read.text(paths, recursiveFileLookup=True).select(
+            F.struct("_metadata.file_path", "_metadata.file_block_start", in_block).alias("line_id"),
+            file_name.alias("file_name"),
+            F.col("value").cast("binary").alias("raw_bytes"),
+        )

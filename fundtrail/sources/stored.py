@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -37,6 +38,16 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     return path
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """A table's state. `partitions` maps each value to its current folder, or to None if it has no rows."""
+
+    number: int = 0
+    schema: dict | None = None
+    progress: int | None = None
+    partitions: dict[str, str | None] = field(default_factory=dict)
+
+
 class StoredTable:
     """A partitioned Parquet table whose readers see a write either whole or not at all.
 
@@ -50,13 +61,14 @@ class StoredTable:
         self.spark = spark
         self.folder = folder
         self.partition_by = partition_by
+        self._seen = _Commit()
         self._written: dict[str, folders.OwnFolder] = {}
 
     def exists(self) -> bool:
-        return self._last_commit()["number"] > 0
+        return self._last_commit().number > 0
 
     def progress(self) -> int | None:
-        return self._last_commit()["progress"]
+        return self._last_commit().progress
 
     def has_reached(self, progress: int) -> bool:
         reached = self.progress()
@@ -64,14 +76,14 @@ class StoredTable:
 
     def has_partition(self, value: object) -> bool:
         """Whether the partition was written to the end, even if it has no rows."""
-        return _label(value) in self._last_commit()["partitions"]
+        return _label(value) in self._last_commit().partitions
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
         commit = self._last_commit()
-        if commit["schema"] is None:
+        if commit.schema is None:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        current, schema = commit["partitions"], StructType.fromJson(commit["schema"])
+        current, schema = commit.partitions, StructType.fromJson(commit.schema)
         labels = current if partitions is None else map(_label, partitions)
         paths = [f"{self.folder}/{current[label]}" for label in labels if current.get(label)]
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
@@ -92,15 +104,15 @@ class StoredTable:
                 changed[unquote(name.partition("=")[2])] = relative
                 self._written[relative] = written
 
-        commit = {
-            "number": last["number"] + 1,
-            "schema": rows.schema.jsonValue(),
-            "progress": last["progress"] if progress is None else progress,
-            "partitions": {**last["partitions"], **changed},
-        }
-        path = f"{self.folder}/_commits/{commit['number']:010d}.json"
-        folders.create_text(self.spark, path, json.dumps(commit))
-        self._remove_own_versions(keep={*last["partitions"].values(), *commit["partitions"].values()})
+        commit = _Commit(
+            number=last.number + 1,
+            schema=rows.schema.jsonValue(),
+            progress=last.progress if progress is None else progress,
+            partitions=last.partitions | changed,
+        )
+        folders.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+        self._seen = commit
+        self._remove_own_versions(keep={*last.partitions.values(), *commit.partitions.values()})
 
     def merge(
         self,
@@ -122,12 +134,16 @@ class StoredTable:
         together = self.read(touched).unionByName(rows) if self.exists() else rows
         self.replace(combine(together), touched, progress)
 
-    def _last_commit(self) -> dict:
-        commits = f"{self.folder}/_commits"
-        names = [name for name in folders.list_names(self.spark, commits) if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "schema": None, "progress": None, "partitions": {}}
-        return json.loads(folders.read_text(self.spark, f"{commits}/{names[-1]}"))
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:010d}.json"
+
+    def _last_commit(self) -> _Commit:
+        """Commits are numbered without gaps, so the folder is listed only if there is an unseen one."""
+        if folders.exists(self.spark, self._commit_path(self._seen.number + 1)):
+            names = folders.list_names(self.spark, f"{self.folder}/_commits")
+            latest = max(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+            self._seen = _Commit(**json.loads(folders.read_text(self.spark, self._commit_path(latest))))
+        return self._seen
 
     def _remove_own_versions(self, keep: set[str | None]) -> None:
         """Drop what this object wrote and has since replaced. Versions of earlier runs are left alone."""

@@ -33,8 +33,8 @@ class TransferFlowsStream(StreamJob):
         directed = materialize(find_direction(batch, self.candidates, self.committees))
         set_aside = directed.where(~is_resolved()).drop("filer_is_donor", "donor_id")
         self.unknown.replace(set_aside.withColumn("batch_no", F.lit(batch_no)))
-        payments = directed.where(is_resolved()).select(
-            *_PAIR, F.lit(1).alias("transfer_count"), F.col("filer_is_donor").cast("int").alias("filed_by_donor"), "amount"
+        payments = directed.where(is_resolved()).selectExpr(
+            *_PAIR, "1 AS transfer_count", "int(filer_is_donor) AS filed_by_donor", "amount"
         )
         self.totals.merge(payments, _add_up, batch_no)
 

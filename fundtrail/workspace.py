@@ -7,7 +7,6 @@ size when it chooses how to join it.
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.sources.folders import OwnFolder
 
+_scratch_roots: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("temporary_tables", default=None)
 
 
@@ -41,11 +41,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@functools.cache
-def _scratch_root(spark: SparkSession, parent: str) -> str:
-    root = OwnFolder(spark, f"{parent}/scratch-")
-    root.keep_until_exit()
-    return root.path
+def _scratch_root(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
+    place = spark.sparkContext.applicationId, shared_folder(spark)
+    if place not in _scratch_roots:
+        root = OwnFolder(spark, f"{shared_folder(spark)}/scratch-")
+        root.keep_until_exit()
+        _scratch_roots[place] = root.path
+    return _scratch_roots[place]
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ class Measured:
 def measure(rows: DataFrame, **figures: Column) -> Measured:
     """Write `rows` to the shared folder, computing the aggregates `figures` in the same pass."""
     spark = rows.sparkSession
-    folder = OwnFolder(spark, f"{_scratch_root(spark, shared_folder(spark))}/")
+    folder = OwnFolder(spark, f"{_scratch_root(spark)}/")
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     observation = Observation()

@@ -5,19 +5,15 @@ import os
 
 import pytest
 
-from fundtrail.session import build_session
+from fundtrail.session import local_session
 from tests.example import EXAMPLE
 from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session({
-        "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-    })
+    shared = str(tmp_path_factory.mktemp("shared"))
+    session = local_session(settings={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": shared})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -28,7 +28,8 @@ def test_raw_files_are_imported_and_then_serve_any_job(spark, tmp_path, codes):
 
 
 def test_later_cycles_are_refused_unless_the_range_is_widened(spark, tmp_path, codes, capsys):
-    command = ["tabulate", write_example_files(tmp_path / "raw", 2020), f"{tmp_path}/out", "--year", "2020", "--codes", codes]
+    input_dir = write_example_files(tmp_path / "raw", 2020)
+    command = ["tabulate", input_dir, f"{tmp_path}/out", "--year", "2020", "--codes", codes]
     with pytest.raises(SystemExit):
         main(command)
     assert "2020 is not a cycle" in capsys.readouterr().err

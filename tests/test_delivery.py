@@ -5,7 +5,7 @@ import pytest
 from fundtrail.plans import ingest
 from fundtrail.plans.cycle_files import candidate_report, complete_cycles, tabulate_cycle
 from fundtrail.schemas import LAYOUTS, schema_of
-from fundtrail.sources.delivery import Delivery
+from fundtrail.sources.delivery import FolderDelivery, cycle_file_name
 from fundtrail.sources.industry_codes import distinct_codes, read_industry_codes
 from tests.compare import assert_rows, read_export
 from tests.example import EXAMPLE, EXAMPLE_TOTALS, raw_line, write_example_files
@@ -33,7 +33,7 @@ def write_file(path, lines, line_end="\n"):
 @pytest.fixture
 def folder(tmp_path):
     delivery = tmp_path / "in + out"
-    for name in ("pacs16.txt", "pacs15.txt", "pacs16 (100%+).txt"):
+    for name in ("pacs16.txt", "pacs15.txt", "pacs16 [100%+].txt"):
         write_file(delivery / name, PAC_LINES)
     return delivery
 
@@ -41,7 +41,7 @@ def folder(tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_good_lines_are_typed_and_bad_ones_counted(spark, folder, line_end):
     write_file(folder / "pacs16.txt", PAC_LINES, line_end)
-    delivery = Delivery.from_folder(spark, str(folder))
+    delivery = FolderDelivery(spark, str(folder))
     assert_rows(
         ingest.load_pac_gifts(delivery),
         [("pacs16.txt", 2016, "007", "Muñoz, J", "a|b", Decimal("-12.5"), "NA", "E1100", "15 ", "a\\", None)],
@@ -50,30 +50,30 @@ def test_good_lines_are_typed_and_bad_ones_counted(spark, folder, line_end):
 
 
 def test_extra_null_tokens_and_no_type_list(spark, folder):
-    gifts = ingest.load_pac_gifts(Delivery.from_folder(spark, str(folder), null_tokens=["NA"]), types=None)
+    gifts = ingest.load_pac_gifts(FolderDelivery(spark, str(folder), null_tokens=["NA"]), types=None)
     assert_rows(gifts.select("trans_date", "real_code"), [(None, "E1100"), (None, "NAN")])
 
 
 def test_audit_covers_every_file(spark, folder):
     size = (folder / "pacs16.txt").stat().st_size
     assert_rows(
-        ingest.audit_files(Delivery.from_folder(spark, str(folder))),
+        ingest.audit_files(FolderDelivery(spark, str(folder))),
         [
             ("pacs16.txt", "pac_gifts", 2016, 9, size, 2, 5, 2),
             ("pacs15.txt", None, None, 9, size, 2, None, None),
-            ("pacs16 (100%+).txt", None, None, 9, size, 2, None, None),
+            ("pacs16 [100%+].txt", None, None, 9, size, 2, None, None),
         ],
     )
 
 
 def test_quarantine_locates_bad_lines_and_forgets_them_once_repaired(spark, folder, tmp_path):
-    stored = ingest.quarantine(Delivery.from_folder(spark, str(folder)), str(tmp_path / "quarantine"))
+    stored = ingest.quarantine(FolderDelivery(spark, str(folder)), str(tmp_path / "quarantine"))
     findings = [(4, 3, "too_few_fields"), (5, 11, "too_many_fields"), (6, 10, "bad_cycle")]
     findings += [(7, 10, "bad_amount"), (8, 10, "bad_amount")]
     assert_rows(stored.read(), [("pacs16.txt", *finding, PAC_LINES[finding[0] - 1]) for finding in findings])
 
     write_file(folder / "pacs16.txt", PAC_LINES[:1])
-    assert ingest.quarantine(Delivery.from_folder(spark, str(folder)), stored.folder).read().isEmpty()
+    assert ingest.quarantine(FolderDelivery(spark, str(folder)), stored.folder).read().isEmpty()
 
 
 def test_the_first_line_wins_however_a_file_is_divided(spark, tmp_path, configure):
@@ -83,20 +83,21 @@ def test_the_first_line_wins_however_a_file_is_divided(spark, tmp_path, configur
     write_file(tmp_path / "cmtes14.txt" / "part-1", lines[20:])
     configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0})
 
-    committees = ingest.load_register(Delivery.from_folder(spark, str(tmp_path)), "committees", key=["cmte_id"])
+    committees = ingest.load_register(FolderDelivery(spark, str(tmp_path)), "committees", key=["cmte_id"])
     firsts = {f"C{n * n % 97}": str(n) for n in reversed(range(600))}
     assert_rows(committees.select("cmte_id", "pac_short"), [*firsts.items(), *firsts.items()])
 
 
 def test_reloading_gifts_replaces_only_that_cycle(spark, tmp_path):
-    def load(name, *amounts):
-        write_file(tmp_path / "in" / name, [raw_line("individual_gifts", {"amount": each}) for each in amounts])
-        delivery = Delivery.from_folder(spark, str(tmp_path / "in"), [name])
+    def load(year, *amounts):
+        lines = [raw_line("individual_gifts", {"amount": amount}) for amount in amounts]
+        write_file(tmp_path / "in" / cycle_file_name("individual_gifts", year), lines)
+        delivery = FolderDelivery(spark, str(tmp_path / "in"), cycles=[year])
         return ingest.store_individual_gifts(delivery, str(tmp_path / "gifts"))
 
-    load("indivs98.txt", 1, 1)
-    load("indivs16.txt", 2, 3)
-    stored = load("indivs16.txt", 4)
+    load(1998, 1, 1)
+    load(2016, 2, 3)
+    stored = load(2016, 4)
     assert_rows(stored.read().select("file_cycle", "amount"), [(1998, 1), (1998, 1), (2016, 4)])
     assert stored.read([1998]).count() == 2
 
@@ -122,7 +123,8 @@ def test_a_cycle_is_tabulated_from_its_raw_files(spark, tmp_path):
     input_dir, output_dir = write_example_files(tmp_path / "in"), str(tmp_path / "out")
     with open(tmp_path / "in" / "indivs16.txt", "a") as file:
         file.write("\n|2016|,|cut short\n")
-    run = tabulate_cycle(spark, input_dir, "2016", frame(spark, "industry_codes", EXAMPLE["industry_codes"]), output_dir)
+    codes = frame(spark, "industry_codes", EXAMPLE["industry_codes"])
+    run = tabulate_cycle(spark, input_dir, "2016", codes, output_dir)
 
     assert_rows(candidate_report(spark, output_dir).read(), EXAMPLE_TOTALS)
     assert (run.summary.total_before, run.summary.total_after) == (2735, 2455)

@@ -20,19 +20,15 @@ def test_the_closest_registered_name_is_proposed(spark, data_dir):
 
 def test_shared_names_ties_and_groups_without_net_receipts(spark, tmp_path):
     # The group names are made up for the test.
+    groups = [("02", "Oak Fund"), ("01", " OAK FUND"), ("03", "Oat Fund"), (None, "Elm League")]
+    receipts = [("02", "a", 30), ("02", None, 10), ("2", "B", 99), ("03", "A", 5), ("03", "B", -5)]
+    payments = {"oak fund ": 100, "Oat Fund": 7, "Elm League": 1, "Oar Fund": None, "Far Off": 2, " ": 9, None: 9}
     data_dir = write_tables(
         tmp_path,
-        org527_committees=records(
-            "committee_id committee_name", ("02", "Oak Fund"), ("01", " OAK FUND"), ("03", "Oat Fund"), (None, "Elm League")
-        ),
-        org527_receipts=records(
-            "committee_id industry amount", ("02", "a", 30), ("02", None, 10), ("2", "B", 99), ("03", "A", 5), ("03", "B", -5)
-        ),
+        org527_committees=records("committee_id committee_name", *groups),
+        org527_receipts=records("committee_id industry amount", *receipts),
         org527_expenditures=records(
-            "committee_name amount",
-            ("oak fund ", 100), ("Oat Fund", 7), ("Elm League", 1), ("Oar Fund", None), ("Far Off", 2), (" ", 9), (None, 9),
-            candidate_id="N1",
-            expenditure_code="C10",
+            "committee_name amount", *payments.items(), candidate_id="N1", expenditure_code="C10"
         ),
     )
     assert_rows(industry_attribution_527(spark, data_dir), [("N1", "A", 75), ("N1", "NAN", 25), ("N1", "untraced", 8)])

@@ -30,9 +30,11 @@ def test_each_gift_goes_to_the_right_person(spark):
         ((None, None, None, None, None), None, "unidentified"),
     ]
     newcomers = [(None, "ULBREN, SAM", "M", "55555", None), (None, "Ulbren, Sam", None, "55555", "Mill")]
-    gifts = records("contrib_id contrib gender zip_code employer", *(case[0] for case in cases), *newcomers, state_code="CA")
+    filed = [case[0] for case in cases] + newcomers
+    gifts = records("contrib_id contrib gender zip_code employer", *filed, state_code="CA")
 
-    linked = link_donors(frame(spark, "individual_gifts", gifts)).orderBy("row_no").select("person_id", "matched_by").collect()
+    people = link_donors(frame(spark, "individual_gifts", gifts))
+    linked = people.orderBy("row_no").select("person_id", "matched_by").collect()
     assert linked[: len(cases)] == [case[1:] for case in cases]
     assert linked[-1] == linked[-2] and linked[-1].matched_by == "new_person"
 
@@ -66,9 +68,9 @@ def test_spellings_of_an_organization_are_united(spark):
         "Welders Local 12": (1, "WELDERS LOCAL 12", "same_name"),
     }
     names = [name for name, (count, *_) in cases.items() for _ in range(count)] + ["Retired", " ", None]
-    linked = link_organizations(local_frame(spark, [("employer", name) for name in names], "source string, name string"))
+    mentions = local_frame(spark, [("employer", name) for name in names], "source string, name string")
     assert_rows(
-        linked.select("name_key", "mentions", "organization", "matched_by"),
+        link_organizations(mentions).select("name_key", "mentions", "organization", "matched_by"),
         [(name.upper(), *outcome) for name, outcome in cases.items()],
     )
 

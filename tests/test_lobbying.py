@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from itertools import takewhile
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -38,7 +39,7 @@ def children(element, tag=None):
 
 
 def text_of(element):
-    leading = element.childNodes[: element.childNodes.index(children(element)[0])] if children(element) else element.childNodes
+    leading = takewhile(lambda node: not isinstance(node, minidom.Element), element.childNodes)
     return "".join(node.data for node in leading if isinstance(node, minidom.Text)).strip(" \t\r\n")
 
 
@@ -113,7 +114,8 @@ def test_tag_census(spark, data_dir, roots):
 
     outlines = [paths(root) for root in roots.values() if root]
     occurrences = Counter(path for outline in outlines for path in outline)
-    expected = [(path, path.count("/") + 1, sum(path in each for each in outlines), n) for path, n in occurrences.items()]
+    having = Counter(path for outline in outlines for path in set(outline))
+    expected = [(path, path.count("/") + 1, having[path], count) for path, count in occurrences.items()]
     assert_rows(filings.filing_tag_census(spark, data_dir), expected)
 
 
@@ -146,7 +148,10 @@ def test_columns_and_types_are_inferred_without_losing_a_value(spark):
     ]
     assert_rows(
         flat,
-        [("q/1.xml", "a", 1, "007", 2016, None, 1, ["x", "y"]), ("q/2.xml", "b", Decimal("2.5"), "8", None, "none", 0, [])],
+        [
+            ("q/1.xml", "a", 1, "007", 2016, None, 1, ["x", "y"]),
+            ("q/2.xml", "b", Decimal("2.5"), "8", None, "none", 0, []),
+        ],
     )
 
 
@@ -184,7 +189,7 @@ def test_issue_totals(spark, data_dir, reports_by_client):
     pieces, clients, lobbyists = defaultdict(list), defaultdict(set), defaultdict(set)
     for (year, client), reports in reports_by_client.items():
         for root in reports:
-            coded = [(field(each, "issueCode").upper(), each) for each in activities_of(root) if field(each, "issueCode")]
+            coded = [(code.upper(), each) for each in activities_of(root) if (code := field(each, "issueCode"))]
             for code, activity in coded:
                 lobbyists[year, code] |= {text_of(name).upper() for name in children(activity, "lobbyist")} - {""}
             for code in dict(coded):

@@ -122,10 +122,9 @@ def test_neighbors_stay_good_when_one_dimension_fills_many_blocks(spark):
         for owner in range(1500)
         for industry in sorted({0, *rng.integers(1, 25, rng.integers(1, 6))})
     ]
-    rows = local_frame(spark, cells, "cycle_year int, candidate_id string, industry string, amount double")
-    nearest = nearest_by_cosine(rows, *rows.columns, count=5, block_size=128)
-    found = nearest.select("cycle_year", "candidate_id", "place", "neighbor", "cosine").collect()
-    assert_good_neighbors(found, as_matrix(pd.DataFrame(cells, columns=rows.columns)))
+    rows = local_frame(spark, cells, "scope int, owner string, dimension string, value double")
+    matrix = as_matrix(pd.DataFrame(cells, columns=["cycle_year", "candidate_id", "industry", "amount"]))
+    assert_good_neighbors(nearest_by_cosine(rows, count=5, block_size=128).collect(), matrix)
 
 
 def test_party_prediction_beats_guessing_and_never_sees_held_out_parties(spark, data_dir, totals, reported):
@@ -137,8 +136,8 @@ def test_party_prediction_beats_guessing_and_never_sees_held_out_parties(spark,
     assert correct >= commoner + 0.15 * len(checked)
     assert f"{correct} of {len(checked)}" in reported.text
 
-    held_out = F.substring("cid", -1, 1).isin("0", "5")
-    swapped = read_table(spark, data_dir, "candidates").withColumn("party", F.when(held_out, "R").otherwise(F.col("party")))
+    party = F.when(F.substring("cid", -1, 1).isin("0", "5"), "R").otherwise(F.col("party"))
+    swapped = read_table(spark, data_dir, "candidates").withColumn("party", party)
     cells = totals.assign(industry=totals.industry.str.upper()).groupby(list(totals.columns[:3]), as_index=False).sum()
     cells.loc[cells.industry.str.startswith("Z"), "amount"] = 1e6
     again = predictions.predict_party(spark.createDataFrame(cells), swapped).collect()

@@ -50,7 +50,8 @@ def test_nearest_starts(spark, links, graph):
     starts, distances = [150, 200, 600, 601, 602, 603, 5000], {**all_distances(graph), 5000: {5000: 0}}
     options = sorted(((hops, start, node) for start in starts for node, hops in distances[start].items()), reverse=True)
     expected = {node: (1, node, hops, start) for hops, start, node in options}
-    assert_rows(nearest_starts(links, local_frame(spark, [(1, s) for s in starts], "scope int, node int")), expected.values())
+    start_nodes = local_frame(spark, [(1, start) for start in starts], "scope int, node int")
+    assert_rows(nearest_starts(links, start_nodes), expected.values())
 
 
 def test_flow_through_tight_loops_and_long_chains_is_accurate_however_small(spark):
@@ -62,9 +63,11 @@ def test_flow_through_tight_loops_and_long_chains_is_accurate_however_small(spar
         **dict.fromkeys(permutations(range(200, 212), 2), 0.04),
     }
     sources = {(1, "a"): 0.00001, (5, "a"): 1.0, (100, "b"): 1.0, (120, "a"): 1.0, (200, "b"): 1.0}
+    links = [(0, *link, weight) for link, weight in weights.items()]
+    cells = [(0, *cell, value) for cell, value in sources.items()]
     solved = solve_flow(
-        local_frame(spark, [(0, *link, w) for link, w in weights.items()], "scope int, src int, dst int, weight double"),
-        local_frame(spark, [(0, *cell, v) for cell, v in sources.items()], "scope int, node int, label string, value double"),
+        local_frame(spark, links, "scope int, src int, dst int, weight double"),
+        local_frame(spark, cells, "scope int, node int, label string, value double"),
     )
     found = {(row.node, row.label): row.value for row in solved.collect()}
     assert found == pytest.approx(steady_state(weights, sources), rel=1e-8, abs=0)

@@ -49,7 +49,8 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark):
 
 
 def test_first_rows_are_taken_whole(spark):
-    rows = local_frame(spark, [(2, "a", "x"), (1, "a", None), (4, None, "y"), (3, None, "z")], "row_no int, k string, v string")
+    listings = [(2, "a", "x"), (1, "a", None), (4, None, "y"), (3, None, "z")]
+    rows = local_frame(spark, listings, "row_no int, k string, v string")
     assert_rows(first_rows(rows, ["k"]), [("a", None), (None, "z")])
 
 
@@ -74,13 +75,14 @@ def test_running_totals_carry_over_between_ranges(spark):
 def test_slices_count_positions_across_uneven_gaps(spark):
     numbers = sorted({(-1) ** n * n**5 for n in range(2000)})
     rows = local_frame(spark, [(group, number) for group in (1, 2) for number in numbers[::group]], "g int, n bigint")
-    expected = [(g, n, position) for g in (1, 2) for position, n in enumerate(numbers[::g], 1) if 700 < position <= 1200]
+    expected = [(g, n, position) for g in (1, 2) for position, n in enumerate(numbers[::g][700:1200], start=701)]
     assert_rows(slice_rows(rows, ["g"], "n", F.lit(700), F.lit(500)), expected)
 
 
 def test_a_sample_depends_on_its_seed_and_not_on_partitioning(spark):
     def draw(partitions, seed):
-        return sorted(sample_with_replacement(spark.range(400, numPartitions=partitions), [], "id", 300, seed).collect())
+        rows = spark.range(400, numPartitions=partitions)
+        return sorted(sample_with_replacement(rows, [], "id", 300, seed).collect())
 
     sample = draw(1, seed=1)
     assert sample == draw(7, seed=1) != draw(7, seed=2)
@@ -104,7 +106,8 @@ def test_overlapping_sets_are_all_found(spark, min_shared, min_jaccard, min_size
     for ((year, a), items_a), ((other_year, b), items_b) in combinations(sets.items(), 2):
         one, other = set(items_a), set(items_b)
         shared, jaccard = len(one & other), len(one & other) / len(one | other)
-        if year == other_year and shared >= min_shared and jaccard >= min_jaccard and min(len(one), len(other)) >= min_size:
+        comparable = year == other_year and min(len(one), len(other)) >= min_size
+        if comparable and shared >= min_shared and jaccard >= min_jaccard:
             expected.append((year, a, b, shared, len(one), len(other), jaccard))
 
     rows = local_frame(spark, members, "year int, owner int, thing int")

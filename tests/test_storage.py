@@ -95,13 +95,16 @@ def test_chunked_totals_survive_a_restart_with_other_chunks(spark, example_dir,
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
-    columns = "row_no cycle_year fec_trans_id amount"
-    early = frame(spark, "individual_gifts", records(columns, (1, 2016, "a", 10), (2, 2016, None, 1), (3, 2014, "a", 2)))
-    late = frame(spark, "individual_gifts", records(columns, (4, 2016, "a", None), (5, 2016, None, 1)))
+    def gifts(*rows):
+        return frame(spark, "individual_gifts", records("row_no cycle_year fec_trans_id amount", *rows))
+
+    early = gifts((1, 2016, "a", 10), (2, 2016, None, 1), (3, 2014, "a", 2))
+    late = gifts((4, 2016, "a", None), (5, 2016, None, 1))
     stored = StoredTable(spark, str(tmp_path))
     for delivery in (late, early, early):
         upsert_gifts(stored, delivery)
-    assert_rows(stored.read().select("row_no", "first_row_no", "amount"), [(4, 1, None), (2, 2, 1), (3, 3, 2), (5, 5, 1)])
+    current = stored.read().select("row_no", "first_row_no", "amount")
+    assert_rows(current, [(4, 1, None), (2, 2, 1), (3, 3, 2), (5, 5, 1)])
 
 
 def test_a_row_range_is_taken_before_types_are_filtered(spark, example_dir):

@@ -81,9 +81,8 @@ def test_daily_receipts_take_late_rows_and_ignore_repeats(feed):
     deliver = feed(DailyReceiptsStream)
     first = ("03/01/2016", 10, "x", None)
     deliver(gifts(first, first, ("03/01/2061", 1, None, None), ("02/30/2016", 5, None, None)))
-    job = deliver(
-        gifts(("01/01/2011", None, None, None), ("03/01/2016", 10, None, "x"), first, (None, 5, None, None)), stop_once=True
-    )
+    later = gifts(("01/01/2011", None, None, None), ("03/01/2016", 10, None, "x"), first, (None, 5, None, None))
+    job = deliver(later, stop_once=True)
     assert_rows(
         job.result(), [("N1", date(2016, 3, 1), 2, 20), ("N1", date(2061, 3, 1), 1, 1), ("N1", date(2011, 1, 1), 1, 0)]
     )
