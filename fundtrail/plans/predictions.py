@@ -21,6 +21,9 @@ from fundtrail.workspace import materialize, measure
 
 log = logging.getLogger(__name__)
 
+# How hard the party model's coefficients are pulled towards zero. The pull fades as examples accumulate.
+_PRIOR_WEIGHT = 100
+
 # Gifts imagined to disagree with every piece of evidence, so that a few real ones don't make it certain.
 _DOUBT = 1.0
 
@@ -39,7 +42,7 @@ def predict_party(totals: DataFrame, candidates: DataFrame) -> DataFrame:
     The features are square roots of the industries' shares, so neither a rich campaign nor one big backer
     dominates. Political codes give the party away and count as zero. Ids ending in 0 or 5 are held out.
     """
-    political = F.col("industry").startswith(POLITICAL_CODE_PREFIX)
+    political = F.upper("industry").startswith(POLITICAL_CODE_PREFIX)
     evidence = F.when(~political & (F.col("amount") > 0), F.round("amount", 2)).otherwise(0.0)
     part = F.try_divide(evidence, F.sum(evidence).over(Window.partitionBy(*CANDIDATE)))
     features = dense_rows(totals.withColumn("feature", F.zeroifnull(F.sqrt(part))), CANDIDATE, "industry", "feature")
@@ -51,7 +54,7 @@ def predict_party(totals: DataFrame, candidates: DataFrame) -> DataFrame:
     labelled, democrats = examples.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     if 0 < democrats < labelled:
         training = examples.dropna(subset="label").withColumn("features", array_to_vector("entries"))
-        model = LogisticRegression(regParam=1 / labelled, standardization=False).fit(training)
+        model = LogisticRegression(regParam=_PRIOR_WEIGHT / labelled).fit(training)
         log_odds = model.intercept + dot("entries", vector(model.coefficients.toArray()))
         probability = 1 / (1 + F.exp(-log_odds))
     else:

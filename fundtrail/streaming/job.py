@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail.schemas import TABLES
+from fundtrail.session import default_settings
 from fundtrail.sources.stored import StoredTable
 from fundtrail.workspace import temporary_tables
 
@@ -64,13 +65,8 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
         # Spark's default store holds all state in executor memory. A query copies the setting as it starts.
-        chosen_store = self.spark.conf.get(_STATE_STORE, None)
-        self.spark.conf.set(_STATE_STORE, chosen_store or _ON_DISK_STATE)
-        try:
+        with default_settings(self.spark, {_STATE_STORE: _ON_DISK_STATE}):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            if chosen_store is None:
-                self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Work through everything that has arrived since the last run, then stop."""
