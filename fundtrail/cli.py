@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -15,7 +16,7 @@ from fundtrail.codes import TYPE_LISTS, VALID_CYCLES
 from fundtrail.plans import ingest
 from fundtrail.plans.cycle_files import candidate_report, tabulate_cycle
 from fundtrail.plans.filings import scan_income
-from fundtrail.session import build_session
+from fundtrail.session import build_session, local_session
 from fundtrail.sources.delivery import FolderDelivery
 from fundtrail.sources.filings import read_filing_folders
 from fundtrail.sources.industry_codes import read_industry_codes
@@ -96,7 +97,8 @@ def _stream_job(spark: SparkSession, name: str, folder: str, data_dir: str) -> S
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    under_spark_submit = "PYSPARK_GATEWAY_PORT" in os.environ
+    return SparkSession.getActiveSession() or (build_session() if under_spark_submit else local_session())
 
 
 def _cycles(arguments: argparse.Namespace) -> range:

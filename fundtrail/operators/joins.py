@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.session import task_count
-from fundtrail.workspace import materialize, measure
+from fundtrail.workspace import measure
 
 BROADCAST_LIMIT = 32 * 2**20
 
@@ -36,13 +36,13 @@ def fan_out_join(
 
     Adaptive execution judges skew by the size of the input, and so misses a key whose output is huge.
     `right` is written and measured first. Up to `broadcast_limit` bytes it is broadcast to evenly spread
-    `left` rows; beyond that the join is salted.
+    `left` rows; beyond that the join is salted, which reads `left` twice.
     """
     texts = [name for name, kind in right.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(right.columns)
     written = measure(right, size=F.zeroifnull(F.sum(row_bytes)))
     if written.figures["size"] > broadcast_limit:
-        return salted_join(materialize(left), written.rows, keys)
+        return salted_join(left, written.rows, keys)
     return left.repartition(task_count(left.sparkSession)).join(F.broadcast(written.rows), list(keys))
 
 

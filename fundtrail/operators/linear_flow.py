@@ -7,9 +7,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtrail.functions.money import share
 from fundtrail.operators.frames import stack
 from fundtrail.operators.joins import lookup
-from fundtrail.workspace import Measured, measure
+from fundtrail.workspace import Measured, materialize, measure
 
 CELL = ["scope", "node", "label"]
 
@@ -21,6 +22,13 @@ _HOPS_PER_SWEEP = 8
 _BYPASS_LIMIT = 8
 
 
+def with_weights(rows: DataFrame, end: str) -> DataFrame:
+    """Replace `amount` by `weight`: its share of all the rows with the same `scope` and `end`."""
+    sums = rows.groupBy("scope", end).agg(F.sum("amount").alias("whole"))
+    weighted = lookup(rows, sums, ["scope", end]).withColumn("weight", share(F.col("amount"), F.col("whole")))
+    return materialize(weighted.drop("amount", "whole"))
+
+
 def solve_flow(links: DataFrame, sources: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """The least solution of: value(node) = source(node) + sum over links of weight * value(src).
 

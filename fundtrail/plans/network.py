@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtrail.functions.money import share, total
-from fundtrail.operators.frames import stack
+from fundtrail.functions.money import total
 from fundtrail.operators.graph import (
     NODE,
     connected_components,
@@ -16,9 +15,8 @@ from fundtrail.operators.graph import (
     with_member_counts,
 )
 from fundtrail.operators.joins import lookup
-from fundtrail.operators.linear_flow import solve_flow
+from fundtrail.operators.linear_flow import solve_flow, with_weights
 from fundtrail.plans.registers import party_committee_ids
-from fundtrail.plans.routing import sum_individual_gifts
 from fundtrail.plans.transfers import read_directed_transfers
 from fundtrail.sources.tables import read_table
 from fundtrail.workspace import materialize
@@ -38,18 +36,6 @@ def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read_parties(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    committees, codes = read_table(spark, data_dir, "committees"), read_table(spark, data_dir, "industry_codes")
-    return party_committee_ids(committees, codes, key).withColumnRenamed("cycle_year", "scope")
-
-
-def _with_weights(rows: DataFrame, end: str) -> DataFrame:
-    """Replace `amount` by `weight`: its share of all the rows with the same `end`."""
-    sums = rows.groupBy("scope", end).agg(total().alias("all"))
-    weighted = lookup(rows, sums, ["scope", end]).withColumn("weight", share(F.col("amount"), F.col("all")))
-    return materialize(weighted.drop("amount", "all"))
-
-
 def transfer_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group committees and candidates that a chain of transfers connects, in either direction."""
     members = with_member_counts(connected_components(read_links(spark, data_dir)))
@@ -73,7 +59,8 @@ def circular_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_money_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find everyone whom transfers can carry party money to, with the nearest party committee."""
-    reached = nearest_starts(read_links(spark, data_dir), _read_parties(spark, data_dir, "node"))
+    committees, codes = read_table(spark, data_dir, "committees"), read_table(spark, data_dir, "industry_codes")
+    reached = nearest_starts(read_links(spark, data_dir), party_committee_ids(committees, codes).toDF(*NODE))
     return reached.select(
         *NODE, F.col("distance").cast("int").alias("hops"), F.col("origin").alias("nearest_party_id")
     ).withColumnsRenamed(_ENTITY)
@@ -85,40 +72,11 @@ def committee_influence_rank(spark: SparkSession, data_dir: str, damping: float
     What ids without outgoing links hand back is spread as evenly as the base score, so it only changes
     the scale. It is left out of the equations, and the scores are scaled to add up to 1 afterwards.
     """
-    links = _with_weights(read_links(spark, data_dir), "src")
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    links = with_weights(read_links(spark, data_dir), "src")
     base = nodes_of(links).withColumns({"label": F.lit(0), "value": F.lit(1.0)})
     visits = solve_flow(links.withColumn("weight", damping * F.col("weight")), base)
     sums = visits.groupBy("scope").agg(F.sum("value").alias("all"))
     scores = lookup(visits, sums, ["scope"]).select(*NODE, (F.col("value") / F.col("all")).alias("score"))
     return scores.withColumnsRenamed(_ENTITY)
-
-
-def multi_hop_party_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each party committee's money through any number of others to the industries that first gave it.
-
-    A committee's sources are the party committees and industries from which it has positive net receipts.
-    Money from a committee without sources stays untraced, so shares may add up to less than 1.
-    """
-    parties = materialize(_read_parties(spark, data_dir, "party"))
-    transfers = (
-        read_directed_transfers(spark, data_dir)
-        .where("donor_id != recip_id AND real_code IS NOT NULL")
-        .selectExpr("cycle_year AS scope", "donor_id AS party", "recip_id AS dst", "real_code", "amount")
-    )
-    by_transfer = lookup(transfers, parties.withColumn("src", F.col("party")), ["scope", "party"]).select(
-        "scope", "dst", "src", F.when(F.isnull("src"), F.col("real_code")).alias("label"), "amount"
-    )
-    by_gift = sum_individual_gifts(read_table(spark, data_dir, "individual_gifts")).selectExpr(
-        "cycle_year AS scope", "recipient_id AS dst", "industry AS label", "amount"
-    )
-    nets = (
-        lookup(stack([by_transfer, by_gift]), parties.toDF("scope", "dst"), ["scope", "dst"], "left_semi")
-        .groupBy("scope", "dst", "src", "label")
-        .agg(total().alias("amount"))
-    )
-    sources = _with_weights(materialize(nets.where(F.col("amount") > 0)), "dst")
-    traced = solve_flow(
-        sources.where(F.isnotnull("src")).drop("label"),
-        sources.where(F.isnull("src")).withColumnsRenamed({"dst": "node", "weight": "value"}),
-    )
-    return traced.toDF("cycle_year", "cmte_id", "industry", "origin_share")

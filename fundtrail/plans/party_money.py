@@ -46,10 +46,13 @@ def receipt_shares(flows: DataFrame) -> DataFrame:
     return receipts.withColumn("receipt_share", share(F.col("amount"), net))
 
 
-def split_outflows(flows: DataFrame, payee: str) -> DataFrame:
-    """One row per spender, `payee` and industry that funded the spender, with its part of the outflow."""
+def split_outflows(flows: DataFrame, payee: str, shares: DataFrame | None = None) -> DataFrame:
+    """One row per spender, `payee` and industry that funded the spender, with the part that it `passed` on.
+
+    `shares` are in the shape of `receipt_shares`, which they default to.
+    """
     shares = (
-        receipt_shares(flows)
+        (receipt_shares(flows) if shares is None else shares)
         .where(F.col("receipt_share").isNotNull())
         .select("cycle_year", F.col("cmte_id").alias("spender_id"), "industry", "receipt_share")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.codes import EXCLUDED_CODES
 from fundtrail.functions.money import total, unrounded_total
+from fundtrail.functions.values import in_valid_cycle
 from fundtrail.operators.frames import stack
 from fundtrail.plans.party_money import mark_traced
 from fundtrail.plans.routing import all_flows, is_direct, is_outflow, is_receipt
@@ -21,6 +22,17 @@ _ID_COLUMNS = {
 }
 
 
+def cycle_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each year's rows in the five cycle tables, and tell whether it is a valid and a complete cycle."""
+    tables = read_disclosures(spark, data_dir).cycle_tables()
+    counts = stack(rows.groupBy("cycle_year").agg(F.count("*").alias(name)) for name, rows in tables.items())
+    return (
+        counts.groupBy("cycle_year")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tables))
+        .withColumns({"is_valid": in_valid_cycle(), "is_complete": F.least(*tables) > 0})
+    )
+
+
 def tabulation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each cycle's grand total before and after money is credited to candidates."""
     data = read_disclosures(spark, data_dir)

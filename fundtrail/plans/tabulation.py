@@ -55,11 +55,11 @@ def direct_by_source() -> list[Column]:
     return [total(where=is_direct() & (F.col("source_table") == table)).alias(name) for table, name in names.items()]
 
 
-def industry_totals(flows: DataFrame, payee: str = "candidate_id") -> DataFrame:
+def industry_totals(flows: DataFrame, payee: str = "candidate_id", shares: DataFrame | None = None) -> DataFrame:
     """Direct plus passed-through money per cycle, `payee` and industry. `flows` is read several times."""
     direct = flows.where(is_direct() & F.col(payee).isNotNull()).select("cycle_year", payee, "industry", "amount")
     amount = total().cast("double") + F.zeroifnull(F.sum("passed"))
-    terms = stack([direct, split_outflows(flows, payee)])
+    terms = stack([direct, split_outflows(flows, payee, shares)])
     return terms.groupBy("cycle_year", payee, "industry").agg(amount.alias("amount"))
 
 

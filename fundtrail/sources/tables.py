@@ -46,11 +46,13 @@ class Disclosures:
     def money_tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RECIPIENT_COLUMNS}
 
+    def cycle_tables(self) -> dict[str, DataFrame]:
+        return {"candidates": self.candidates, "committees": self.committees, **self.money_tables()}
+
     def of_cycle(self, year: int) -> Disclosures:
         """The rows of one cycle. The filter reaches every scan."""
-        tables = {"candidates": self.candidates, "committees": self.committees, **self.money_tables()}
         in_cycle = F.col("cycle_year") == year
-        return replace(self, **{name: rows.where(in_cycle) for name, rows in tables.items()})
+        return replace(self, **{name: rows.where(in_cycle) for name, rows in self.cycle_tables().items()})
 
 
 def read_disclosures(spark: SparkSession, data_dir: str) -> Disclosures:

@@ -8,9 +8,11 @@ import pytest
 from fundtrail.operators.frames import local_frame
 from fundtrail.operators.graph import connected_components, nearest_starts, strong_components
 from fundtrail.operators.linear_flow import solve_flow
-from fundtrail.plans.network import committee_influence_rank, multi_hop_party_shares
+from fundtrail.plans.network import committee_influence_rank
+from fundtrail.plans.party_origins import multi_hop_candidate_totals, multi_hop_party_shares
 from tests.brute_force import all_distances, steady_state
 from tests.compare import assert_rows, sql_rows
+from tests.example import EXAMPLE_TOTALS
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +105,9 @@ def test_party_money_is_traced_through_any_number_of_committees(spark, data_dir)
     )
     found = {(row[:2], row.industry): row.origin_share for row in multi_hop_party_shares(spark, data_dir).collect()}
     assert found == pytest.approx(expected, rel=1e-8, abs=0)
+
+
+def test_tracing_further_moves_party_coded_money_to_its_industries(spark, example_dir):
+    unchanged = [row for row in EXAMPLE_TOTALS if row[1] != "N02"]
+    traced = [(2016, "N02", "E1100", 500 + 50 / 4), (2016, "N02", "F2100", 50 * 3 / 4), (2016, "N02", "H1100", 150)]
+    assert_rows(multi_hop_candidate_totals(spark, example_dir), unchanged + traced)
