@@ -17,9 +17,10 @@ CELL = ["scope", "node", "label"]
 # How many links the pending quantities travel in one Spark plan.
 _HOPS_PER_SWEEP = 8
 
-# Nodes with at most this many incoming links are bypassed. The limit doubles whenever that many sweeps
+# Only nodes with at most this many incoming links are bypassed. The limit doubles whenever _PATIENCE sweeps
 # weren't enough, which happens only where a dense group of nodes hardly lets anything out.
 _BYPASS_LIMIT = 8
+_PATIENCE = 8
 
 
 def with_weights(rows: DataFrame, end: str) -> DataFrame:
@@ -45,7 +46,7 @@ def solve_flow(links: DataFrame, sources: DataFrame, tolerance: float = 1e-10) -
     matters = F.col("pending") > tolerance * F.col("value")
     outdated: list[Measured] = []
     for sweep in count():
-        terms = measure(_bypass(links, pending, _BYPASS_LIMIT << sweep // _BYPASS_LIMIT))
+        terms = measure(_bypass(links, pending, limit=_BYPASS_LIMIT * 2 ** (sweep // _PATIENCE)))
         equations = measure(_without_self_links(terms.rows))
         links = equations.rows.where("src IS NOT NULL").drop("label")
         pending = equations.rows.where("src IS NULL").selectExpr("scope", "dst AS node", "label", "weight AS pending")
@@ -80,8 +81,19 @@ def _pass_on(links: DataFrame, pending: DataFrame) -> DataFrame:
     return hop(moving, links).union(left_at_start)
 
 
+def _busy_nodes(links: DataFrame, limit: int) -> DataFrame:
+    """The nodes, as `src`, where joining every input to every output would add too many links."""
+    return (
+        links.select("scope", F.posexplode(F.array("src", "dst")).alias("end", "src"))
+        .groupBy("scope", "src")
+        .agg(F.count_if(F.col("end") == 0).alias("outputs"), F.count_if(F.col("end") == 1).alias("inputs"))
+        .where((F.col("inputs") > limit) | ((F.col("inputs") - 1) * F.col("outputs") > 2 * limit**2))
+        .select("scope", "src", F.lit(True).alias("busy"))
+    )
+
+
 def _bypass(links: DataFrame, pending: DataFrame, limit: int) -> DataFrame:
-    """Substitute the equation of each node with at most `limit` inputs into the equations that use it.
+    """Substitute the equation of each node that isn't busy into the equations that use it.
 
     An equation is a set of terms with a `weight`: those with a `src` are links, the others are pending.
     """
@@ -89,8 +101,7 @@ def _bypass(links: DataFrame, pending: DataFrame, limit: int) -> DataFrame:
         links.select("scope", F.col("dst").alias("node"), "src", "weight"),
         pending.withColumnRenamed("pending", "weight"),
     ])
-    busy = links.groupBy("scope", F.col("dst").alias("src")).agg((F.count("*") > limit).alias("busy")).where("busy")
-    flagged = lookup(links, busy, ["scope", "src"])
+    flagged = lookup(links, _busy_nodes(links, limit), ["scope", "src"])
     through = flagged.where(F.isnull("busy")).selectExpr("scope", "src AS node", "dst", "weight AS onward")
     substituted = through.join(terms, ["scope", "node"]).select(
         "scope", "dst", "src", "label", (F.col("weight") * F.col("onward")).alias("weight")
