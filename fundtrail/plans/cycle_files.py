@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundtrail.codes import SUPPORT_TYPES, VALID_CYCLES, check_cycle
 from fundtrail.functions.values import TypeList, has_type
@@ -21,7 +20,7 @@ from fundtrail.session import run_together
 from fundtrail.sources.delivery import FolderDelivery
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import Disclosures
-from fundtrail.workspace import materialize, temporary_tables
+from fundtrail.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -104,5 +103,4 @@ def _write_report(flows: DataFrame, report: StoredTable, year: int) -> Summary:
 
 def _write_sample(data: Disclosures, types: TypeList, folder: str) -> None:
     directed = find_direction(data.transfers.where(has_type(types)), data.candidates, data.committees)
-    resolved = directed.where(is_resolved()).withColumn("row_no", F.to_json("row_no"))
-    write_audit_sample(materialize(resolved), folder)
+    write_audit_sample(directed.where(is_resolved()), data.transfers, folder)

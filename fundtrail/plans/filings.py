@@ -1,11 +1,15 @@
-"""Turning XML lobbying filings into tables."""
+"""Turning XML lobbying filings into tables.
+
+The jobs take either a folder with a subfolder of filings per period, or a data folder in which they are archived.
+"""
 
 from __future__ import annotations
 
 import logging
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,47 +19,67 @@ from fundtrail.functions.names import non_empty
 from fundtrail.functions.values import plain_amount, plain_year
 from fundtrail.functions.xml import TAG, parse_xml, xml_outline
 from fundtrail.operators.frames import collect_bounded
-from fundtrail.schemas import AMOUNT, schema_of
-from fundtrail.sources.filings import read_archived_filings
+from fundtrail.schemas import AMOUNT
+from fundtrail.sources.filings import read_filings
 from fundtrail.sources.stored import StoredTable, export_csv
 from fundtrail.workspace import materialize, measure, new_folder
 
 log = logging.getLogger(__name__)
 
-_ACTIVITY = schema_of("issueCode").add("lobbyist", T.ArrayType(T.StringType()))
+MAX_INFERRED_COLUMNS = 2_000
+
 
-# The parts of a filing that the lobbying jobs use.
-FILING_SCHEMA = schema_of(
-    f"{TAG} registrantId registrantName clientName reportYear reportQuarter income expenses amended"
-).add("activities", T.StructType().add("activity", T.ArrayType(_ACTIVITY)))
+class Field(NamedTuple):
+    """A column of the flat table: the root's first child called `tag`, and how its text is converted."""
 
-MAX_INFERRED_COLUMNS = 2_000
+    column: str
+    tag: str
+    convert: Callable[[Column], Column] = non_empty
+
+
+FIELDS = (
+    Field("root_tag", TAG),
+    Field("registrant_id", "registrantId"),
+    Field("registrant_name", "registrantName"),
+    Field("client_name", "clientName"),
+    Field("report_year", "reportYear", plain_year),
+    Field("report_quarter", "reportQuarter"),
+    Field("income", "income", plain_amount),
+    Field("expenses", "expenses", plain_amount),
+    Field("is_amended", "amended", lambda text: text.eqNullSafe("Y")),
+)
+
+_ACTIVITIES = T.StructType().add(
+    "activity", T.ArrayType(T.StructType().add("issueCode", "string").add("lobbyist", T.ArrayType(T.StringType())))
+)
 
 
-def parse_filings(filings: DataFrame, schema: T.StructType = FILING_SCHEMA) -> DataFrame:
-    """Replace `raw_bytes` by the struct `filing`, read by `schema`. It is null for a malformed file."""
+def parse_filings(filings: DataFrame, tags: Iterable[str] | None = None) -> DataFrame:
+    """Replace `raw_bytes` by the struct `filing`, which is null for a malformed file.
+
+    It holds the root's children `tags`; by default those of `FIELDS`, and the ``activities``.
+    """
+    schema = T.StructType()
+    for tag in dict.fromkeys(_tags_of(FIELDS) if tags is None else tags):
+        schema.add(tag, _ACTIVITIES if tag == "activities" else T.StringType())
     return filings.withColumn("filing", parse_xml("raw_bytes", schema)).drop("raw_bytes")
 
 
+def _tags_of(fields: Sequence[Field]) -> list[str]:
+    return [*(field.tag for field in fields), "activities"]
+
+
 def malformed_filings(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("filing").isNull()).drop("filing")
 
 
-def typed_filings(parsed: DataFrame) -> DataFrame:
-    """The well-formed filings with a typed column for each field, and their `activities` as an array."""
+def typed_filings(parsed: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
+    """The well-formed filings with a typed column for each of `fields`, and their `activities` as an array."""
     filing = F.col("filing")
     return parsed.where(filing.isNotNull()).select(
         "file_path",
         "received_at",
-        filing[TAG].alias("root_tag"),
-        non_empty(filing.registrantId).alias("registrant_id"),
-        non_empty(filing.registrantName).alias("registrant_name"),
-        non_empty(filing.clientName).alias("client_name"),
-        plain_year(filing.reportYear).alias("report_year"),
-        non_empty(filing.reportQuarter).alias("report_quarter"),
-        plain_amount(filing.income).alias("income"),
-        plain_amount(filing.expenses).alias("expenses"),
-        filing.amended.eqNullSafe("Y").alias("is_amended"),
+        *(field.convert(filing[field.tag]).alias(field.column) for field in fields),
         F.zeroifnull(F.array_size(filing.activities.activity)).alias("activity_count"),
         filing.activities.activity.alias("activities"),
     )
@@ -63,7 +87,7 @@ def typed_filings(parsed: DataFrame) -> DataFrame:
 
 def scan_income(filings: DataFrame) -> DataFrame:
     """The first `income` directly under each filing's root, as written and as a number."""
-    return parse_filings(filings, schema_of("income")).select(
+    return parse_filings(filings, ["income"]).select(
         "file_path",
         F.col("filing").isNotNull().alias("well_formed"),
         F.col("filing.income").alias("income_text"),
@@ -143,30 +167,33 @@ def _column_names(paths: Sequence[str]) -> list[str]:
 
 
 def lobbying_income_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the income that each archived filing reports, flagging malformed files instead of failing."""
-    return scan_income(read_archived_filings(spark, data_dir))
+    """Extract the income that each filing reports, flagging malformed files instead of failing."""
+    return scan_income(read_filings(spark, data_dir))
 
 
 def filing_tag_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the structure of the archived filings: which tags occur, where and how often."""
-    return count_tags(read_archived_filings(spark, data_dir))
+    """Discover the structure of the filings: which tags occur, where and how often."""
+    return count_tags(read_filings(spark, data_dir))
 
 
 def flatten_filings(
-    spark: SparkSession, data_dir: str, schema: T.StructType = FILING_SCHEMA, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, fields: Sequence[Field] = FIELDS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the archived filings as a flat, typed table by report year, and list the malformed ones."""
+    """Write the filings as a flat, typed table, and list the malformed ones.
+
+    `fields` is the table's schema. It must include `report_year`, by which the table is divided.
+    """
     folder = output_dir or new_folder(spark, "flat-filings")
     parsed = measure(
-        parse_filings(read_archived_filings(spark, data_dir), schema), malformed=F.count_if(F.col("filing").isNull())
+        parse_filings(read_filings(spark, data_dir), _tags_of(fields)), malformed=F.count_if(F.col("filing").isNull())
     )
     listing = export_csv(malformed_filings(parsed.rows), f"{folder}/malformed")
     log.info("left out %d malformed filings, listed in %s", parsed.figures["malformed"], listing)
     table = StoredTable(spark, f"{folder}/filings", partition_by="report_year")
-    table.replace(typed_filings(parsed.rows).drop("received_at", "activities"))
+    table.replace(typed_filings(parsed.rows, fields).drop("received_at", "activities"))
     return table.read()
 
 
 def flatten_filings_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the archived filings into one wide table whose columns are inferred from all of them."""
-    return flatten_without_schema(read_archived_filings(spark, data_dir))
+    """Turn the filings into one wide table whose columns are inferred from all of them."""
+    return flatten_without_schema(read_filings(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Loading and auditing a delivery of raw bulk files."""
+"""Loading and auditing a delivery of raw bulk files.
+
+The jobs take either the folder of the files themselves or a data folder in which they are archived.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ from fundtrail.operators.ordering import first_rows, number_rows
 from fundtrail.plans.transfers import drop_unresolved, find_direction
 from fundtrail.schemas import LAYOUTS, TABLES
 from fundtrail.session import run_together
-from fundtrail.sources.delivery import ORG527_FILES, ArchivedDelivery, Delivery
+from fundtrail.sources.delivery import ORG527_FILES, Delivery, open_delivery
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import write_table
 from fundtrail.workspace import materialize, new_folder, temporary_tables
@@ -108,34 +111,34 @@ def quarantine(delivery: Delivery, folder: str) -> StoredTable:
 
 
 def load_candidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived candidate files into typed rows, dropping lines that parse to the same values."""
-    return load_register(ArchivedDelivery(spark, data_dir), "candidates")
+    """Read the raw candidate files into typed rows, dropping lines that parse to the same values."""
+    return load_register(open_delivery(spark, data_dir), "candidates")
 
 
 def load_committee_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived committee files into a lookup table that keeps each committee's first line."""
-    return load_register(ArchivedDelivery(spark, data_dir), "committees", key=["cmte_id"])
+    """Read the raw committee files into a lookup table that keeps each committee's first line."""
+    return load_register(open_delivery(spark, data_dir), "committees", key=["cmte_id"])
 
 
 def load_pac_gift_files(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """Read the archived PAC gift files, keeping the given types and normalising the industry."""
-    return load_pac_gifts(ArchivedDelivery(spark, data_dir), types)
+    """Read the raw PAC gift files, keeping the given types and normalising the industry."""
+    return load_pac_gifts(open_delivery(spark, data_dir), types)
 
 
 def load_transfer_files(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """Read the archived transfer files and name each donor from the same cycle's other files."""
-    return load_transfers(ArchivedDelivery(spark, data_dir), types)
+    """Read the raw transfer files and name each donor from the same cycle's other files."""
+    return load_transfers(open_delivery(spark, data_dir), types)
 
 
 def load_individual_gift_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the archived individual gift files into a stored table, and read that back."""
+    """Load the raw individual gift files into a stored table, and read that back."""
     folder = output_dir or new_folder(spark, "individual-gifts")
-    return store_individual_gifts(ArchivedDelivery(spark, data_dir), folder).read().drop("file_cycle")
+    return store_individual_gifts(open_delivery(spark, data_dir), folder).read().drop("file_cycle")
 
 
 def load_527_files(spark: SparkSession, data_dir: str, layouts: Mapping[str, StructType] = LAYOUTS) -> DataFrame:
-    """Read the three archived 527 files by the caller's `layouts`, into one table with all their fields."""
-    delivery = ArchivedDelivery(spark, data_dir)
+    """Read the three raw 527 files by the caller's `layouts`, into one table with all their fields."""
+    delivery = open_delivery(spark, data_dir)
 
     def load(table: str) -> DataFrame:
         return delivery.load(table, "file_name", *layouts[table].names, layout=layouts[table])
@@ -144,10 +147,10 @@ def load_527_files(spark: SparkSession, data_dir: str, layouts: Mapping[str, Str
 
 
 def bulk_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which archived files, and how many of their lines, are usable."""
-    return audit_files(ArchivedDelivery(spark, data_dir))
+    """Tell which files of a delivery, and how many of their lines, are usable."""
+    return audit_files(open_delivery(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set aside every archived line that breaks its layout, with its place and the reason."""
-    return quarantine(ArchivedDelivery(spark, data_dir), output_dir or new_folder(spark, "quarantine")).read()
+    """Set aside every raw line that breaks its layout, with its place and the reason."""
+    return quarantine(open_delivery(spark, data_dir), output_dir or new_folder(spark, "quarantine")).read()

@@ -10,7 +10,7 @@ from fundtrail.functions.names import name_key
 from fundtrail.functions.values import has_type
 from fundtrail.plans.filings import parse_filings, typed_filings
 from fundtrail.plans.registers import first_committees
-from fundtrail.sources.filings import read_archived_filings
+from fundtrail.sources.filings import read_filings
 from fundtrail.sources.tables import read_table
 from fundtrail.workspace import materialize
 
@@ -36,7 +36,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def _read_current_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    versions = report_versions(parse_filings(read_archived_filings(spark, data_dir)))
+    versions = report_versions(parse_filings(read_filings(spark, data_dir)))
     return latest_versions(versions.select(*REPORT, "file_path", "received_at", "versions", *columns))
 
 

@@ -11,8 +11,7 @@ from fundtrail.operators.frames import stack, with_costly_column
 from fundtrail.operators.graph import connected_components
 from fundtrail.operators.joins import lookup
 from fundtrail.plans.filings import parse_filings
-from fundtrail.schemas import schema_of
-from fundtrail.sources.filings import read_archived_filings
+from fundtrail.sources.filings import read_filings
 from fundtrail.sources.tables import read_table
 from fundtrail.workspace import materialize
 
@@ -99,7 +98,7 @@ def _shortenings(names: DataFrame) -> DataFrame:
 
 def organization_name_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every organisation name in the gifts, committees, 527 receipts and filings to one spelling."""
-    filings = parse_filings(read_archived_filings(spark, data_dir), schema_of("clientName"))
+    filings = parse_filings(read_filings(spark, data_dir), ["clientName"])
     sources = {
         "employer": (read_table(spark, data_dir, "individual_gifts"), "employer"),
         "pac_sponsor": (read_table(spark, data_dir, "committees"), "ult_org"),

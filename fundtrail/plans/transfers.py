@@ -118,12 +118,15 @@ def drop_unresolved(directed: DataFrame, quiet: bool = False) -> DataFrame:
 
 
 def write_audit_sample(
-    resolved: DataFrame, folder: str, seed: int = 0, draws: int = AUDIT_DRAWS, per_cycle: bool = True
+    resolved: DataFrame, transfers: DataFrame, folder: str, seed: int = 0, per_cycle: bool = True
 ) -> DataFrame:
-    """Draw transfers with replacement, export them as one CSV file to check by hand, and return them."""
+    """Draw from `resolved` with replacement, and export the drawn `transfers` whole, as CSV to check by hand."""
     keys = ["cycle_year"] if per_cycle else []
-    sample = materialize(sample_with_replacement(resolved, keys, "row_no", draws, seed))
-    export_csv(sample.coalesce(1).sortWithinPartitions(*keys, "draw_no"), folder)
+    directions = resolved.select("row_no", "cycle_year", "filer_is_donor", "donor_id")
+    drawn = materialize(sample_with_replacement(directions, keys, "row_no", AUDIT_DRAWS, seed))
+    whole = transfers.join(drawn, ["row_no", "cycle_year"])
+    sample = materialize(whole.select("draw_no", *transfers.columns, "filer_is_donor", "donor_id"))
+    export_csv(sample.withColumn("row_no", F.col("row_no").cast("string")).orderBy(*keys, "draw_no"), folder)
     return sample
 
 
@@ -140,7 +143,8 @@ def resolve_transfers(
         "real_code", "filer_is_donor", "donor_id",
     )
     resolved = drop_unresolved(directed, quiet)
-    write_audit_sample(resolved, output_dir or new_folder(spark, "transfer-sample"), per_cycle=False)
+    folder = output_dir or new_folder(spark, "transfer-sample")
+    write_audit_sample(resolved, read_table(spark, data_dir, "transfers"), folder, per_cycle=False)
     return resolved
 
 
@@ -148,8 +152,9 @@ def transfer_audit_sample(
     spark: SparkSession, data_dir: str, seed: int = 0, output_dir: str | None = None
 ) -> DataFrame:
     """Draw 300 resolved transfers from each cycle, with replacement, and write them out in full."""
-    resolved = drop_unresolved(read_directed_transfers(spark, data_dir))
-    sample = write_audit_sample(resolved, output_dir or new_folder(spark, "transfer-sample"), seed)
+    resolved = read_directed_transfers(spark, data_dir).where(is_resolved())
+    folder = output_dir or new_folder(spark, "transfer-sample")
+    sample = write_audit_sample(resolved, read_table(spark, data_dir, "transfers"), folder, seed)
     return sample.select("cycle_year", "draw_no", "row_no", "donor_id", "recip_id", "amount", "filer_is_donor")
 
 

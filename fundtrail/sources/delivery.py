@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
@@ -22,7 +22,7 @@ from fundtrail.functions.values import PLAIN_AMOUNT, PLAIN_YEAR, is_filled, one_
 from fundtrail.operators.frames import distinct_values, stack, with_costly_column
 from fundtrail.schemas import LAYOUTS
 from fundtrail.sources import folders
-from fundtrail.sources.tables import read_for_parsing, read_table
+from fundtrail.sources.tables import has_table, read_for_parsing, read_table
 from fundtrail.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -83,6 +83,10 @@ class Delivery(ABC):
     null_tokens: Collection[str] = ()
     bad_lines: dict[str, int] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if not folders.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"there is no folder {self.folder}")
+
     @abstractmethod
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         """The lines of the files `names`, or of all: `file_name`, `raw_bytes` and a `line_id` in file order."""
@@ -140,7 +144,7 @@ class Delivery(ABC):
         """
         tables = [F.when(one_of("file_name", self.files_of(table)), table) for table in LAYOUTS]
 
-        def by_layout(value) -> Column:
+        def by_layout(value: Callable[[StructType], Column]) -> Column:
             cases = [F.when(F.col("table_name") == table, value(layout)) for table, layout in LAYOUTS.items()]
             return F.coalesce(*cases)
 
@@ -198,3 +202,8 @@ class FolderDelivery(Delivery):
             file_name.alias("file_name"),
             F.col("value").cast("binary").alias("raw_bytes"),
         )
+
+
+def open_delivery(spark: SparkSession, folder: str) -> Delivery:
+    """The delivery that `folder` holds: its archive table if it has one, otherwise its own text files."""
+    return (ArchivedDelivery if has_table(spark, folder, "bulk_lines") else FolderDelivery)(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.operators.frames import stack
 from fundtrail.sources import folders
-from fundtrail.sources.tables import read_for_parsing
+from fundtrail.sources.tables import has_table, read_for_parsing
 
 # A filing lies directly in a period's folder and has ".xml" in its name, so backup copies count too.
 _FILING_PATH = r"\A[^/]*/[^/]*\.xml[^/]*\z"
@@ -21,8 +21,11 @@ def only_filings(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").rlike(_FILING_PATH))
 
 
-def read_archived_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return only_filings(read_for_parsing(spark, data_dir, "lobbying_filings"))
+def read_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """The filings that `folder` holds: in its archive table if it has one, otherwise in its subfolders."""
+    if has_table(spark, folder, "lobbying_filings"):
+        return only_filings(read_for_parsing(spark, folder, "lobbying_filings"))
+    return read_filing_folders(spark, folder)
 
 
 def read_filing_folders(spark: SparkSession, root: str, periods: Sequence[str] = ()) -> DataFrame:

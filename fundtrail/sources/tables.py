@@ -13,22 +13,30 @@ from fundtrail.sources import folders
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``: a file, or a folder that may be partitioned by cycle."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return folders.exists(spark, _path(data_dir, name))
 
 
 def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Create the table `name`, partitioned by cycle if it has one. An existing table is an error."""
     columns = TABLES[name].names
     partitions = ["cycle_year"] if "cycle_year" in columns else []
-    rows.select(*columns).write.parquet(f"{data_dir}/{name}.parquet", partitionBy=partitions)
+    rows.select(*columns).write.parquet(_path(data_dir, name), partitionBy=partitions)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of raw bytes, dealing its rows out if it is too small to give every core a row group."""
     rows = read_table(spark, data_dir, name)
-    row_groups = folders.size_in_bytes(spark, f"{data_dir}/{name}.parquet") / _ROW_GROUP_BYTES
+    row_groups = folders.size_in_bytes(spark, _path(data_dir, name)) / _ROW_GROUP_BYTES
     return rows.hint("rebalance") if row_groups < spark.sparkContext.defaultParallelism else rows
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from fundtrail.schemas import LAYOUTS
+from fundtrail.schemas import LAYOUTS, TABLES
 from fundtrail.sources.delivery import CYCLE_FILE_STEMS, ORG527_FILES, cycle_file_name
 from tests.example import raw_line
 
@@ -63,4 +63,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {"catcode": code, "catname": rng.choice(_NAMES), "sector": rng.choice(["Farm", "Oil,\ngas", "", None])}
         for code in ["A1", "B1", "B2", "Z5100", "Z9999", " ", ""] * 2
     ]
+    for table, rows in tables.items():
+        order = TABLES[table].names[0]
+        if order in ("row_no", "line_id"):
+            rows[:] = [{**row, order: position**3 - 1000} for position, row in enumerate(rows)]
+            rng.shuffle(rows)
     return tables

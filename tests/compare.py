@@ -54,7 +54,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     """`actual` has the columns, types and rows of `statement` run over the tables in `data_dir`."""
-    expected = connect(data_dir).execute(statement).to_arrow_table()
+    expected = connect(data_dir).sql(statement).to_arrow_table()
     columns = [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
     assert actual.dtypes == columns, f"found {actual.dtypes}, expected {columns}"
     assert_rows(actual, zip(*(column.to_pylist() for column in expected.columns)))

@@ -11,6 +11,7 @@ from xml.parsers.expat import ExpatError
 import pytest
 
 from fundtrail.codes import SUPPORT_TYPES
+from fundtrail.functions.values import plain_year
 from fundtrail.plans import filings, lobbying
 from fundtrail.sources.filings import read_filing_folders
 from tests.compare import assert_rows, read_export, sql_rows
@@ -93,7 +94,7 @@ def test_a_folder_of_odd_documents(spark, tmp_path):
 
     expected = [(f"Q1 2016/{number}.xml", *outcome) for number, (_, *outcome) in enumerate(DOCUMENTS)]
     assert_rows(filings.scan_income(read_filing_folders(spark, str(tmp_path), ["Q1 2016"])), expected)
-    everything = filings.scan_income(read_filing_folders(spark, str(tmp_path)))
+    everything = filings.lobbying_income_scan(spark, str(tmp_path))
     assert_rows(everything, [*expected, ("Q2/copy.xml.bak", True, None, None)])
 
 
@@ -134,6 +135,13 @@ def test_flat_table_and_the_list_of_malformed_files(spark, data_dir, roots, tmp_
     assert listed == {path for path, root in roots.items() if root is None}
 
 
+def test_the_flat_table_takes_the_callers_fields(spark, tmp_path):
+    documents = records("file_path raw_bytes", ("q/1.xml", b"<any><year>2004</year><firm> Oak </firm></any>"))
+    fields = [filings.Field("firm", "firm"), filings.Field("report_year", "year", plain_year)]
+    flat = filings.flatten_filings(spark, write_tables(tmp_path, lobbying_filings=documents), fields)
+    assert_rows(flat, [("q/1.xml", "Oak", 2004, 0)])
+
+
 def test_columns_and_types_are_inferred_without_losing_a_value(spark):
     documents = records(
         "file_path raw_bytes",
