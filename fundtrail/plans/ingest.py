@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from fundtrail.codes import SUPPORT_TYPES
 from fundtrail.functions.values import TypeList, has_type, industry_code, is_filled
-from fundtrail.operators.frames import stack
+from fundtrail.operators.frames import local_frame, stack
 from fundtrail.operators.ordering import first_rows, number_rows
 from fundtrail.plans.transfers import drop_unresolved, find_direction
 from fundtrail.schemas import LAYOUTS, TABLES
@@ -85,13 +85,23 @@ def import_delivery(delivery: Delivery, data_dir: str) -> None:
 
 def audit_files(delivery: Delivery) -> DataFrame:
     """Count each file's lines and bytes and, where its layout is known, its good and bad lines."""
-    known = F.col("table_name").isNotNull()
-    return delivery.inspect().groupBy("file_name", "table_name", F.col("file_cycle").alias("cycle_year")).agg(
-        F.count("*").alias("line_count"),
-        F.sum(F.octet_length("raw_bytes") + 1).alias("byte_count"),
+    listed = local_frame(delivery.spark, [[name] for name in delivery.listed_files()], "file_name string")
+    counts = stack([delivery.inspect(), listed]).groupBy("file_name").agg(
+        F.count("raw_bytes").alias("line_count"),
+        F.zeroifnull(F.sum(F.octet_length("raw_bytes") + 1)).alias("byte_count"),
         F.count_if(~is_filled("line_text")).alias("blank_lines"),
-        F.when(known, F.count("defect")).alias("bad_lines"),
-        F.when(known, F.count("field_count") - F.count("defect")).alias("good_lines"),
+        F.count("defect").alias("bad_lines"),
+    )
+    known = F.col("table_name").isNotNull()
+    return delivery.identify(counts).select(
+        "file_name",
+        "table_name",
+        F.col("file_cycle").alias("cycle_year"),
+        "line_count",
+        "byte_count",
+        "blank_lines",
+        F.when(known, F.col("bad_lines")).alias("bad_lines"),
+        F.when(known, F.expr("line_count - blank_lines - bad_lines")).alias("good_lines"),
     )
 
 

@@ -95,6 +95,10 @@ class Delivery(ABC):
     def present(self, names: Collection[str]) -> set[str]:
         """Those of `names` that the delivery has."""
 
+    def listed_files(self) -> list[str]:
+        """The names that are known without reading any line. Empty files can only be found this way."""
+        return []
+
     def files_of(self, *tables: str) -> dict[str, int | None]:
         """The file names that can hold `tables`, each with its cycle."""
         names: dict[str, int | None] = {ORG527_FILES[table]: None for table in tables if table in ORG527_FILES}
@@ -137,21 +141,25 @@ class Delivery(ABC):
         with self.good_lines(table, *columns, layout=layout) as rows:
             return materialize(rows)
 
+    def identify(self, files: DataFrame) -> DataFrame:
+        """Add the `table_name` and `file_cycle` that a `file_name` stands for, or nulls."""
+        table_name = F.coalesce(*(F.when(one_of("file_name", self.files_of(table)), table) for table in LAYOUTS))
+        file_cycle = F.when(F.col("table_name").isin(*CYCLE_FILE_STEMS), _file_cycle())
+        return files.withColumn("table_name", table_name).withColumn("file_cycle", file_cycle)
+
     def inspect(self, names: Collection[str] | None = None) -> DataFrame:
-        """All `lines`, with their `table_name`, `file_cycle`, `line_text`, `field_count` and `defect`.
+        """All `lines`, with their `line_text`, `field_count` and `defect`.
 
         `field_count` is null for blank lines and for files of no known layout.
         """
-        tables = [F.when(one_of("file_name", self.files_of(table)), table) for table in LAYOUTS]
 
         def by_layout(value: Callable[[StructType], Column]) -> Column:
             cases = [F.when(F.col("table_name") == table, value(layout)) for table, layout in LAYOUTS.items()]
             return F.coalesce(*cases)
 
-        named = self._decoded(names).withColumn("table_name", F.coalesce(*tables))
-        return with_costly_column(named, "fields", by_layout(self._fields)).select(
-            *named.columns,
-            F.when(F.col("table_name").isin(*CYCLE_FILE_STEMS), _file_cycle()).alias("file_cycle"),
+        lines = self._decoded(names)
+        return with_costly_column(self.identify(lines), "fields", by_layout(self._fields)).select(
+            *lines.columns,
             F.array_size("fields").alias("field_count"),
             by_layout(lambda layout: line_defect(F.col("fields"), layout)).alias("defect"),
         )
@@ -183,7 +191,7 @@ class FolderDelivery(Delivery):
     """A folder of text files, each read in parallel splits. A file may also be a folder of its parts."""
 
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        wanted = set(folders.list_names(self.spark, self.folder)) if names is None else self.present(names)
+        wanted = set(self.listed_files()) if names is None else self.present(names)
         recognised = wanted & self.files_of(*LAYOUTS).keys()
         scans = [self._scan([name], F.lit(name)) for name in sorted(recognised)]
         if wanted - recognised or not scans:
@@ -192,7 +200,10 @@ class FolderDelivery(Delivery):
         return stack(scans)
 
     def present(self, names: Collection[str]) -> set[str]:
-        return set(folders.list_names(self.spark, self.folder)).intersection(names)
+        return set(self.listed_files()).intersection(names)
+
+    def listed_files(self) -> list[str]:
+        return [name for name in folders.list_names(self.spark, self.folder) if not name.startswith(("_", "."))]
 
     def _scan(self, names: Collection[str], file_name: Column) -> DataFrame:
         paths = [folders.escape_glob(f"{self.folder}/{name}") for name in names]

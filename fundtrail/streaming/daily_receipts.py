@@ -19,8 +19,8 @@ class DailyReceiptsStream(StreamJob):
     """Counts each distinct gift once, on its own day.
 
     There is no watermark: filings come months late, and one mistyped year would push a watermark past
-    all real data. The state store keeps a 32-byte digest of every gift instead, which also spreads evenly
-    whoever the recipient is. Days are stored by year, so a late row rewrites only its own.
+    all real data. The state store keeps a digest of every gift instead, which spreads evenly whoever the
+    recipient is. Days are stored by year, so a late row rewrites only its own.
     """
 
     source_table = "individual_gifts"
@@ -30,11 +30,14 @@ class DailyReceiptsStream(StreamJob):
         self.days = self.table("days", partition_by="gift_year")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """Keep the gifts first seen in this batch. Unlike `dropDuplicates`, this merges copies before the shuffle."""
         digest = F.unhex(F.sha2(F.to_json(F.struct(*arrivals.drop("row_no").columns)), 256))
         return (
             arrivals.where(has_type() & F.col("recip_id").isNotNull())
-            .select(digest.alias("digest"), "recip_id", filed_day().alias("gift_day"), "amount")
-            .dropDuplicates(["digest"])
+            .withColumns({"digest": digest, "gift_day": filed_day(), "batch_time": F.current_timestamp()})
+            .groupBy("digest", "recip_id", "gift_day", "amount")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:

@@ -61,7 +61,7 @@ class StreamJob(ABC):
             with temporary_tables():
                 self.apply(batch, batch_no)
 
-        writer = self.prepare(arrivals).writeStream.foreachBatch(apply_and_tidy)
+        writer = self.prepare(arrivals).writeStream.outputMode("update").foreachBatch(apply_and_tidy)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
         # Spark's default store holds all state in executor memory. A query copies the setting as it starts.

@@ -56,10 +56,12 @@ def test_extra_null_tokens_and_no_type_list(spark, folder):
 
 def test_audit_covers_every_file(spark, folder):
     size = (folder / "pacs16.txt").stat().st_size
+    write_file(folder / "cands98.txt", [])
     assert_rows(
         ingest.audit_files(FolderDelivery(spark, str(folder))),
         [
             ("pacs16.txt", "pac_gifts", 2016, 9, size, 2, 5, 2),
+            ("cands98.txt", "candidates", 1998, 0, 0, 0, 0, 0),
             ("pacs15.txt", None, None, 9, size, 2, None, None),
             ("pacs16 [100%+].txt", None, None, 9, size, 2, None, None),
         ],
