@@ -6,6 +6,7 @@ joins and aggregations that runs until nothing changes, so there is no limit on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from fundtrail.workspace import iterate, materialize, measure
 
 NODE = ["scope", "node"]
 
+# A shortcut this long only goes around in circles, and doubling it further would overflow.
+_MAX_SHORTCUT = 2**40
+
 
 def nodes_of(links: DataFrame) -> DataFrame:
     return links.select("scope", F.explode(F.array("src", "dst")).alias("node")).distinct()
@@ -87,7 +91,7 @@ def spread_least_label(links: DataFrame, seeds: DataFrame, cost: int) -> DataFra
     one_hop = links.select("scope", "src", F.col("dst").alias("node"), F.lit(cost).cast("long").alias("length"))
 
     def step(state: DataFrame) -> DataFrame:
-        shortcuts = state.where(F.col("shortcut.length") < 2**40).select(*NODE, "shortcut.*", F.lit(True).alias("far"))
+        shortcuts = state.select(*NODE, "shortcut.*", F.lit(True).alias("far")).where(F.col("length") < _MAX_SHORTCUT)
         upstream = state.select("scope", F.col("node").alias("src"), "label", "shortcut")
         farther = F.struct("shortcut.src", (F.col("shortcut.length") + F.col("length")).alias("length"))
         offers = lookup(stack([one_hop, shortcuts]), upstream, ["scope", "src"], "inner").select(
@@ -121,22 +125,27 @@ def strong_components(links: DataFrame) -> DataFrame:
     disagree can't lie on a circle and is cut, and the search goes on in all the pieces at once.
     """
     found = [nodes_of(links).limit(0).withColumn("leader", F.col("node"))]
-    remaining = materialize(links.where("src != dst").select("scope", "src", "dst"))
-    while True:
-        trimmed = measure(_without_dead_ends(remaining), links=F.count("*"))
-        if not trimmed.figures["links"]:
-            break
-        sides = materialize(_first_on_both_sides(trimmed.rows, seed=len(found)))
+    remaining = links.where("src != dst")
+    while (core := _trim(remaining)) is not None:
+        sides = materialize(_first_on_both_sides(core, seed=len(found)))
         enclosed = F.col("first.upstream") == F.col("first.downstream")
         found.append(sides.where(enclosed).select(*NODE, F.col("first.upstream").alias("leader")))
-        undecided = _at_both_ends(trimmed.rows, sides.where(~enclosed), "first", "inner")
-        remaining = materialize(undecided.where("src_first = dst_first").select("scope", "src", "dst"))
+        remaining = _at_both_ends(core, sides.where(~enclosed), "first", "inner").where("src_first = dst_first")
 
     members = stack(found)
     groups = members.groupBy("scope", "leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(members, groups.where("size > 1"), ["scope", "leader"], "inner").select(*NODE, "component")
 
 
+def _trim(links: DataFrame) -> DataFrame | None:
+    """Peel off dead ends for as long as that removes a fifth of the links. None if no link is left."""
+    kept, before = measure(links.select("scope", "src", "dst"), links=F.count("*")), math.inf
+    while 0 < kept.figures["links"] <= 0.8 * before:
+        before = kept.figures["links"]
+        kept = measure(_without_dead_ends(kept.rows), links=F.count("*"))
+    return kept.rows if kept.figures["links"] else None
+
+
 def _without_dead_ends(links: DataFrame) -> DataFrame:
     """The links between nodes that both give and receive."""
     passing = (

@@ -60,25 +60,22 @@ def link_donors(gifts: DataFrame) -> DataFrame:
     ``new_person``, and without those it stays ``unidentified``, with a null `person_id`.
     """
     has_id = is_filled("contrib_id").eqNullSafe(True)
-    keyed = gifts.withColumn("profile", F.md5(F.to_json(F.struct(*_AS_FILED))))
     profiles = materialize(_describe(gifts.select(F.when(has_id, F.col("contrib_id")).alias("contrib_id"), *_AS_FILED)))
     identified, anonymous = profiles.where(has_id), profiles.where(~has_id)
 
     shared = _contexts(identified, "contrib_id", _EXACT_RULES).withColumn("member", F.substring("contrib_id", -1, 1))
     merged = materialize(sharing_components(shared, "contrib_id", ["member", "context", "name"]))
-    matches = _best_matches(anonymous, _with_person(identified, merged))
-    newcomer = F.concat(F.lit("new-"), F.md5(F.concat_ws(" ", "name", "generation", "zip")))
-    assigned = anonymous.join(matches, "profile", "left").select(
-        "profile",
-        F.coalesce("person_id", F.when(F.isnotnull("zip"), newcomer)).alias("person_id"),
-        F.coalesce("matched_by", F.when(F.isnotnull("zip"), "new_person")).alias("matched_by"),
-    )
+    placed = _place(anonymous, _with_person(identified, merged))
 
     by_id = F.when(F.col("person_id") == F.col("contrib_id"), "own_id").otherwise("merged_id")
-    return stack([
-        _with_person(gifts.where(has_id), merged).withColumn("matched_by", by_id),
-        lookup(keyed.where(~has_id), assigned, ["profile"]).fillna("unidentified", "matched_by"),
-    ]).select(*gifts.columns, "person_id", "matched_by")
+    with_id = _with_person(gifts.where(has_id), merged).withColumn("matched_by", by_id)
+    without_id = lookup(gifts.where(~has_id).withColumn("profile", _profile_key()), placed, ["profile"])
+    linked = stack([with_id, without_id.fillna("unidentified", "matched_by")])
+    return linked.select(*gifts.columns, "person_id", "matched_by")
+
+
+def _profile_key() -> Column:
+    return F.md5(F.to_json(F.struct(*_AS_FILED)))
 
 
 def _with_person(rows: DataFrame, merged: DataFrame) -> DataFrame:
@@ -90,7 +87,7 @@ def _describe(gifts: DataFrame) -> DataFrame:
     """One cleaned row for each way in which a named donor was written down."""
     return gifts.distinct().select(
         "contrib_id",
-        F.when(F.isnull("contrib_id"), F.md5(F.to_json(F.struct(*_AS_FILED)))).alias("profile"),
+        F.when(F.isnull("contrib_id"), _profile_key()).alias("profile"),
         F.explode(F.array_compact(F.array(person_name("contrib")))).alias("name"),
         generation("contrib").alias("generation"),
         F.coalesce(name_key("gender"), F.lit("")).alias("gender"),
@@ -112,6 +109,17 @@ def _contexts(profiles: DataFrame, holder: str, rules: dict[str, list[str]]) ->
     return profiles.select(holder, "name", F.inline(F.array(*map(context, rules)))).dropna(subset="context")
 
 
+def _place(anonymous: DataFrame, people: DataFrame) -> DataFrame:
+    """The `person_id` and `matched_by` of each `profile` that fits someone, or can stand as a new person."""
+    has_zip = F.isnotnull("zip")
+    newcomer = F.concat(F.lit("new-"), F.md5(F.concat_ws(" ", "name", "generation", "zip")))
+    return anonymous.join(_best_matches(anonymous, people), "profile", "left").select(
+        "profile",
+        F.coalesce("person_id", F.when(has_zip, newcomer)).alias("person_id"),
+        F.coalesce("matched_by", F.when(has_zip, "new_person")).alias("matched_by"),
+    )
+
+
 def _best_matches(anonymous: DataFrame, people: DataFrame) -> DataFrame:
     """Try the exact rules, then the costlier typo rules for the profiles that no stronger rule has placed."""
     exact_rules = _EXACT_RULES | _LAST_RULE

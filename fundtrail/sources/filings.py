@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtrail.operators.frames import stack
+from fundtrail.operators.frames import local_frame, stack
+from fundtrail.session import task_count
 from fundtrail.sources import folders
 from fundtrail.sources.tables import has_table, read_for_parsing
 
 # A filing lies directly in a period's folder and has ".xml" in its name, so backup copies count too.
 _FILING_PATH = r"\A[^/]*/[^/]*\.xml[^/]*\z"
 
+# Filings are a few kilobytes each. Left to itself, Spark would start a task for every 32 of them.
+_FILES_PER_TASK = 5_000
+
 
 def only_filings(files: DataFrame) -> DataFrame:
     """Keep the rows whose relative `file_path` is that of a filing."""
@@ -36,15 +39,17 @@ def read_filing_folders(spark: SparkSession, root: str, periods: Sequence[str] =
     """
     paths = [f"{root}/{period}" for period in periods] or [root]
     found = spark.read.load(paths, "binaryFile", pathGlobFilter="*.xml*", recursiveFileLookup=True)
-    with_content = found.select(
-        "_metadata.file_path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("raw_bytes"),
+    uris = found.inputFiles()
+    file_path = folders.relative_path(spark, "uri", root).alias("file_path")
+    with_content = (
+        found.withColumn("uri", F.col("_metadata.file_path"))
+        .coalesce(max(task_count(spark), len(uris) // _FILES_PER_TASK))
+        .select(
+            file_path,
+            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+            F.col("content").alias("raw_bytes"),
+        )
     )
-    listing = spark.createDataFrame(pa.table({"file_path": pa.array(found.inputFiles(), pa.string())}))
-
-    def below_root(files: DataFrame) -> DataFrame:
-        return files.withColumn("file_path", folders.relative_path(spark, "file_path", root))
-
-    empty = below_root(listing).join(below_root(with_content), "file_path", "left_anti")
-    return only_filings(stack([below_root(with_content), empty.withColumn("raw_bytes", F.lit(b""))]))
+    listed = local_frame(spark, [[uri] for uri in uris], "uri string").select(file_path)
+    empty = listed.join(with_content, "file_path", "left_anti").withColumn("raw_bytes", F.lit(b""))
+    return only_filings(stack([with_content, empty]))
