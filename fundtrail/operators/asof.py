@@ -25,7 +25,7 @@ def join_nearest_days(
     `tie_break` chooses by `values`. A null key or day matches nothing.
 
     Both sides are first reduced to one row per key and day. No row is ever paired with an event, and
-    the calendar bounds what one key can put into a window.
+    the calendar bounds what one key can put into a window. `rows` is read several times, `events` once.
     """
     key_day = [*keys, "day"]
     asked = rows.select(*key_day).dropna()

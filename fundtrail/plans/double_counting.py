@@ -71,10 +71,11 @@ def pac_gift_transfer_overlap(spark: SparkSession, data_dir: str, max_lag_days:
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each refund to the donor's latest earlier gift to that recipient, keeping refunds with none."""
-    rows = read_table(spark, data_dir, "individual_gifts").withColumn("day", filed_day())
-    refunds = rows.where(has_type(REFUND_TYPES) & (F.col("amount") < 0))
-    gifts = rows.where(has_type() & ~has_type(REFUND_TYPES) & (F.col("amount") > 0) & is_filled("contrib_id"))
     keys = ["cycle_year", "contrib_id", "recip_id"]
+    rows = read_table(spark, data_dir, "individual_gifts").withColumn("day", filed_day())
+    is_refund = has_type(REFUND_TYPES)
+    refunds = materialize(rows.where(is_refund & (F.col("amount") < 0)).select("row_no", *keys, "day", "amount"))
+    gifts = rows.where(has_type() & ~is_refund & (F.col("amount") > 0) & is_filled("contrib_id"))
     return join_nearest_days(refunds, gifts, keys, ["row_no", "amount"], tie_break=F.max).select(
         "row_no",
         "cycle_year",

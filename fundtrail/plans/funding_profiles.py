@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -27,7 +26,8 @@ COMPONENTS = 3
 
 # k-means starts from points drawn per partition. Dividing the profiles by their number alone, and not by
 # the size of the cluster, makes the same input give the same funding types everywhere.
-_PROFILES_PER_PARTITION = 20_000
+_PROFILES_PER_PARTITION = 100_000
+_MIN_PARTITIONS = 8
 
 
 def _funding_matrices(spark: SparkSession, data_dir: str) -> Matrices:
@@ -74,7 +74,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int, restarts: int = 3) -> D
     if not profile_count:
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     points = (
-        profiles.repartition(math.ceil(profile_count / _PROFILES_PER_PARTITION), *CANDIDATE)
+        profiles.repartition(max(_MIN_PARTITIONS, profile_count // _PROFILES_PER_PARTITION), *CANDIDATE)
         .sortWithinPartitions(*CANDIDATE)
         .withColumn("features", array_to_vector("entries"))
     )

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from fundtrail.codes import SUPPORT_TYPES
 from fundtrail.functions.money import total
 from fundtrail.functions.values import TypeList, has_type, industry_code
-from fundtrail.operators.frames import distinct_values
 from fundtrail.operators.ordering import slice_rows
 from fundtrail.plans.registers import recipient_roles
 from fundtrail.plans.routing import is_receipt, route, sum_individual_gifts
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import read_table
-from fundtrail.workspace import materialize
+from fundtrail.workspace import materialize, measure, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +75,9 @@ class GiftTotals:
             F.col("row_count").alias("gifts"),
             "amount",
         )
-        self.table.merge(sums, _add_up_totals, chunk.last, touched=distinct_values(chunk.of(gifts), "cycle_year"))
+        with temporary_tables():
+            new = measure(sums, cycles=F.collect_set("cycle_year"))
+            self.table.merge(new.rows, _add_up_totals, chunk.last, new.figures["cycles"])
         return True
 
     def catch_up(self, gifts: DataFrame, chunks: int = CHUNKS) -> DataFrame:

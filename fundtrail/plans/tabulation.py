@@ -56,11 +56,14 @@ def direct_by_source() -> list[Column]:
 
 
 def industry_totals(flows: DataFrame, payee: str = "candidate_id", shares: DataFrame | None = None) -> DataFrame:
-    """Direct plus passed-through money per cycle, `payee` and industry. `flows` is read several times."""
-    direct = flows.where(is_direct() & F.col(payee).isNotNull()).select("cycle_year", payee, "industry", "amount")
-    amount = total().cast("double") + F.zeroifnull(F.sum("passed"))
-    terms = stack([direct, split_outflows(flows, payee, shares)])
-    return terms.groupBy("cycle_year", payee, "industry").agg(amount.alias("amount"))
+    """Direct plus passed-through money per cycle, `payee` and industry. `flows` is read several times.
+
+    The terms are added up in cents, so that direct money stays exact in floating point.
+    """
+    keys = ["cycle_year", payee, "industry"]
+    direct = flows.where(is_direct() & F.col(payee).isNotNull()).selectExpr(*keys, "double(100 * amount) AS cents")
+    passed = split_outflows(flows, payee, shares).selectExpr(*keys, "100 * passed AS cents")
+    return stack([direct, passed]).groupBy(*keys).agg((F.sum("cents") / 100).alias("amount"))
 
 
 def tabulate(data: Disclosures, types: TypeList = SUPPORT_TYPES, normalize_codes: bool = False) -> DataFrame:

@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folders_holding(spark: SparkSession, parent: str, name: str) -> list[str]:
+    """The names of the folders in `parent` that hold an entry called `name`."""
+    file_system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{name}")
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern)]
+
+
 def escape_glob(path: str) -> str:
     """`path` as a pattern that matches only itself, since Spark's readers expand wildcards."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -97,12 +97,10 @@ class StoredTable:
         writer.partitionBy(self.partition_by, "version").parquet(self.folder, mode="append")
 
         changed: dict[str, str | None] = dict.fromkeys(map(_label, partitions))
-        for name in folders.list_names(self.spark, self.folder):
-            written = folders.OwnFolder(self.spark, f"{self.folder}/{name}/version=", version)
-            if name.startswith(f"{self.partition_by}=") and folders.exists(self.spark, written.path):
-                relative = f"{name}/version={version.text}"
-                changed[unquote(name.partition("=")[2])] = relative
-                self._written[relative] = written
+        for name in folders.folders_holding(self.spark, self.folder, f"version={version.text}"):
+            relative = f"{name}/version={version.text}"
+            changed[unquote(name.partition("=")[2])] = relative
+            self._written[relative] = folders.OwnFolder(self.spark, f"{self.folder}/{name}/version=", version)
 
         commit = _Commit(
             number=last.number + 1,
