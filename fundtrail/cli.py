@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import logging
 import os
@@ -20,6 +21,7 @@ from fundtrail.session import build_session, local_session
 from fundtrail.sources.delivery import FolderDelivery
 from fundtrail.sources.filings import read_filing_folders
 from fundtrail.sources.industry_codes import read_industry_codes
+from fundtrail.sources.stored import CSV_OPTIONS
 from fundtrail.sources.tables import read_disclosures, read_table, write_table
 from fundtrail.streaming.candidate_totals import CandidateTotalsStream
 from fundtrail.streaming.daily_receipts import DailyReceiptsStream
@@ -39,7 +41,11 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a job over a folder of Parquet tables."""
-    _deliver(jobs()[arguments.job](_session(), arguments.data_dir), arguments.output)
+    job, options = jobs()[arguments.job], dict(arguments.options)
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if unknown := sorted(options.keys() - set(accepted)):
+        raise ValueError(f"{arguments.job} has no option {', '.join(unknown)}; it accepts {accepted}")
+    _deliver(job(_session(), arguments.data_dir, **options), arguments)
 
 
 def _tabulate(arguments: argparse.Namespace) -> None:
@@ -53,7 +59,7 @@ def _tabulate(arguments: argparse.Namespace) -> None:
 def _audit(arguments: argparse.Namespace) -> None:
     """Count the good and bad lines of every raw file in a folder."""
     delivery = FolderDelivery(_session(), arguments.input_dir, cycles=_cycles(arguments))
-    _deliver(ingest.audit_files(delivery).orderBy("file_name"), arguments.output)
+    _deliver(ingest.audit_files(delivery).orderBy("file_name"), arguments)
     if arguments.quarantine:
         ingest.quarantine(delivery, arguments.quarantine)
 
@@ -70,7 +76,7 @@ def _import(arguments: argparse.Namespace) -> None:
 
 def _scan_filings(arguments: argparse.Namespace) -> None:
     """Extract the income from folders of XML lobbying filings."""
-    _deliver(scan_income(read_filing_folders(_session(), arguments.root, arguments.periods)), arguments.output)
+    _deliver(scan_income(read_filing_folders(_session(), arguments.root, arguments.periods)), arguments)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -105,11 +111,22 @@ def _cycles(arguments: argparse.Namespace) -> range:
     return range(VALID_CYCLES[0], arguments.last_cycle + 1, 2)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
+def _option(text: str) -> tuple[str, object]:
+    """Read ``name=value``, where the value is a Python literal or else plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if not arguments.output:
         result.show(100, truncate=60)
+    elif arguments.csv:
+        result.write.csv(arguments.output, **CSV_OPTIONS)
+    else:
+        result.write.parquet(arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -128,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
+    run.add_argument("options", nargs="*", type=_option, metavar="name=value", help="the job's own parameters")
 
     tabulate = command("tabulate", _tabulate, "input_dir", "output_dir")
     tabulate.add_argument("--year", type=int, required=True)
@@ -150,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for each in (run, audit, scan):
         each.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
+        each.add_argument("--csv", action="store_true", help="write CSV with a header instead of Parquet")
     for each in (tabulate, convert):
         each.add_argument("--codes", required=True, help="the industry code list, as CSV with a header")
     for each in (tabulate, audit, convert):

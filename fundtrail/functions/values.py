@@ -24,6 +24,8 @@ def one_of(column: str, values: Collection[str]) -> Column:
 
 def has_type(types: TypeList = SUPPORT_TYPES) -> Column:
     """Whether `trans_type` is exactly one of `types`. None accepts every row, an empty list none."""
+    if isinstance(types, str):
+        raise ValueError(f"expected a list of transaction types, not the text {types!r}")
     return F.lit(True) if types is None else one_of("trans_type", types)
 
 

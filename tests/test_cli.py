@@ -3,7 +3,7 @@ import pytest
 
 from fundtrail.catalog import jobs
 from fundtrail.cli import main
-from tests.compare import assert_rows
+from tests.compare import assert_rows, read_export
 from tests.example import EXAMPLE, EXAMPLE_TOTALS, write_example_files
 from tests.tables import to_arrow
 
@@ -27,6 +27,14 @@ def test_raw_files_are_imported_and_then_serve_any_job(spark, tmp_path, codes):
     assert_rows(spark.read.parquet(f"{tmp_path}/totals"), EXAMPLE_TOTALS)
 
 
+def test_a_job_takes_its_own_options_and_can_write_csv(spark, example_dir, tmp_path, capsys):
+    main(["run", "resolve_transfers", example_dir, "types=['24G']", "--output", f"{tmp_path}/out", "--csv"])
+    assert [row["donor_id"] for row in read_export(tmp_path)] == ["C50"]
+    with pytest.raises(SystemExit):
+        main(["run", "multi_cycle_ids", example_dir, "latest=2000"])
+    assert "no option latest; it accepts ['earliest']" in capsys.readouterr().err
+
+
 def test_later_cycles_are_refused_unless_the_range_is_widened(spark, tmp_path, codes, capsys):
     input_dir = write_example_files(tmp_path / "raw", 2020)
     command = ["tabulate", input_dir, f"{tmp_path}/out", "--year", "2020", "--codes", codes]
