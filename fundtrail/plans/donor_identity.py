@@ -37,7 +37,11 @@ _MIN_TYPO_LENGTH = 8
 
 
 def donor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge donor ids that share a name and a zip code, through chains of any length, and total each person."""
+    """Merge donor ids that share a name and a zip code, through chains of any length, and total each person.
+
+    Names must be equal apart from case and outer spaces. One row per donor id; `person_id` is the least id of
+    its person, and `person_amount` that person's supporting gifts over all cycles.
+    """
     signed = materialize(
         read_table(spark, data_dir, "individual_gifts")
         .where(is_filled("contrib_id"))
@@ -158,6 +162,9 @@ def _sole_fits(asking: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def fuzzy_donor_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every individual gift to a person, despite missing ids, typos and changes of address."""
+    """Assign every individual gift to a person, despite missing ids, typos and changes of address.
+
+    One row per gift. `link_donors` gives the rules.
+    """
     linked = link_donors(read_table(spark, data_dir, "individual_gifts"))
     return linked.select("row_no", "cycle_year", "contrib_id", "contrib", "person_id", "matched_by")

@@ -21,7 +21,10 @@ SMALL_BACKER_LIMIT = 200
 
 
 def weekly_fundraising_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each candidate's individual gifts week by week, with a running and a four-week total."""
+    """Follow each candidate's individual gifts week by week, with a running and a four-week total.
+
+    Weeks start on Monday, and one without gifts has no row. Gifts without a readable date are left out.
+    """
     gifts = read_table(spark, data_dir, "individual_gifts").where(has_type())
     weekly = gifts.withColumn("week_start", F.trunc(filed_day(), "week"))
     weeks = sum_by_candidate(weekly, read_table(spark, data_dir, "committees"), "week_start")
@@ -33,7 +36,10 @@ def weekly_fundraising_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earmark_conduit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much earmarked money each intermediary passed to each candidate, and from how many donors."""
+    """Show how much earmarked money each intermediary passed to each candidate, and from how many donors.
+
+    Gifts that name no intermediary are kept together under a null `conduit_id`.
+    """
     committees = read_table(spark, data_dir, "committees")
     earmarked = read_table(spark, data_dir, "individual_gifts").where(has_type([EARMARK_TYPE]))
     totals = (
@@ -52,7 +58,11 @@ def earmark_conduit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_organizations_per_candidate(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List each candidate's largest backing organisations, adding employees' gifts to those of their PACs."""
+    """List each candidate's largest backing organisations, adding employees' gifts to those of their PACs.
+
+    An employee's gift counts for the parent organisation if one is coded. Only positive totals are ranked, and
+    by name where they tie.
+    """
     committees = read_table(spark, data_dir, "committees")
     from_employees = read_table(spark, data_dir, "individual_gifts").where(has_type()).select(
         "cycle_year", "recip_id", F.coalesce(name_key("ult_org"), name_key("org_name")).alias("org_key"), "amount"
@@ -70,7 +80,11 @@ def top_organizations_per_candidate(spark: SparkSession, data_dir: str, count: i
 
 
 def candidate_donor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each candidate's backers: how many, how small, how loyal, and their exact median net gift."""
+    """Describe each candidate's backers: how many, how small, how loyal, and their exact median net gift.
+
+    A backer is a donor whose gifts to the candidate exceed their refunds. `returning_backers` also backed the
+    candidate two years earlier. Of two middle nets, the median is the lower.
+    """
     gifts = read_table(spark, data_dir, "individual_gifts").where(has_type() & is_filled("contrib_id"))
     histogram = materialize(
         sum_by_candidate(gifts, read_table(spark, data_dir, "committees"), "contrib_id")

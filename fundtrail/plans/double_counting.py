@@ -27,7 +27,12 @@ def _read_dated_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_reported_transfers(spark: SparkSession, data_dir: str, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
-    """Pair each transfer filed by its recipient with the donor's nearest filing of the same payment."""
+    """Pair each transfer filed by its recipient with the donor's nearest filing of the same payment.
+
+    The totals count such payments twice. Donor, recipient and amount must agree, and the days may differ by
+    `max_lag_days`; of two equally near filings the earlier row wins. `lag_days` is positive if the recipient's
+    day is the later one.
+    """
     payment = ["cycle_year", "donor_id", "recip_id", "amount"]
     filings = materialize(_read_dated_transfers(spark, data_dir).select("row_no", *payment, "day", "filer_is_donor"))
     by_donor = F.col("filer_is_donor")
@@ -50,7 +55,11 @@ def double_reported_transfers(spark: SparkSession, data_dir: str, max_lag_days:
 
 
 def pac_gift_transfer_overlap(spark: SparkSession, data_dir: str, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
-    """Measure how much of each candidate's transfer money also appears among the PAC gifts."""
+    """Measure how much of each candidate's transfer money also appears among the PAC gifts.
+
+    Such money may be counted twice. A transfer overlaps if its donor has a PAC gift of the same amount to the
+    same candidate within `max_lag_days`, and counts once however many there are.
+    """
     payment = ["cycle_year", "donor_id", "candidate_id", "amount"]
     credited = credit_candidates(_read_dated_transfers(spark, data_dir), read_table(spark, data_dir, "committees"))
     transfers = materialize(credited.where(F.col("candidate_id").isNotNull()).select(*payment, "day"))
@@ -70,7 +79,10 @@ def pac_gift_transfer_overlap(spark: SparkSession, data_dir: str, max_lag_days:
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie each refund to the donor's latest earlier gift to that recipient, keeping refunds with none."""
+    """Tie each refund to the donor's latest earlier gift to that recipient, keeping refunds with none.
+
+    A gift of the same day counts, and of several on one day the last in the file. Refunds may share a gift.
+    """
     keys = ["cycle_year", "contrib_id", "recip_id"]
     rows = read_table(spark, data_dir, "individual_gifts").withColumn("day", filed_day())
     is_refund = has_type(REFUND_TYPES)

@@ -46,7 +46,10 @@ def approx_distinct_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the large individual gift of each industry from mergeable summaries."""
+    """Estimate the typical and the large individual gift of each industry from mergeable summaries.
+
+    Only positive gifts count. Each of `QUANTILES` is an amount that was really given.
+    """
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         _read_positive_gifts(spark, data_dir)

@@ -167,12 +167,19 @@ def _column_names(paths: Sequence[str]) -> list[str]:
 
 
 def lobbying_income_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the income that each filing reports, flagging malformed files instead of failing."""
+    """Extract the income that each filing reports, flagging malformed files instead of failing.
+
+    `income_text` is empty for an empty element and null for a missing one. `income` is null unless the text is
+    a plain number.
+    """
     return scan_income(read_filings(spark, data_dir))
 
 
 def filing_tag_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the structure of the filings: which tags occur, where and how often."""
+    """Discover the structure of the filings: which tags occur, where and how often.
+
+    Filings have no fixed schema, so this shows what there is to extract. Malformed files add nothing.
+    """
     return count_tags(read_filings(spark, data_dir))
 
 

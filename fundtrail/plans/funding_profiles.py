@@ -36,7 +36,11 @@ def _funding_matrices(spark: SparkSession, data_dir: str) -> Matrices:
 
 
 def funding_pca_loadings(spark: SparkSession, data_dir: str, count: int = COMPONENTS) -> DataFrame:
-    """Find, per cycle, the combinations of industries that best tell candidates' funding apart."""
+    """Find, per cycle, the combinations of industries that best tell candidates' funding apart.
+
+    These are the principal components of the candidate-by-industry matrix, centred but not scaled. Valid cycles
+    with too few candidates or industries for `count` components are skipped.
+    """
     matrices = _funding_matrices(spark, data_dir)
     loadings = [
         (year, number, industry, loading, ratio)
@@ -49,7 +53,10 @@ def funding_pca_loadings(spark: SparkSession, data_dir: str, count: int = COMPON
 
 
 def funding_pca_scores(spark: SparkSession, data_dir: str, count: int = COMPONENTS) -> DataFrame:
-    """Place each candidate on the cycle's principal components, and show how much they leave unexplained."""
+    """Place each candidate on the cycle's principal components, and show how much they leave unexplained.
+
+    Scores and `residual` are in dollars. A large residual marks a candidate with unusual backers.
+    """
     matrices = _funding_matrices(spark, data_dir)
     scores = (F.col("scores")[index].alias(f"pc{index + 1}") for index in range(count))
     return project(matrices, principal_components(matrices, count)).select(*CANDIDATE, *scores, "residual")
@@ -93,5 +100,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int, restarts: int = 3) -> D
 
 
 def candidate_funding_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
-    """Sort the candidates of all cycles into funding types by the mix of sectors that back them."""
+    """Sort the candidates of all cycles into funding types by the mix of sectors that back them.
+
+    Only the mix matters, not the size of the campaign. `distance` tells how untypical a candidate is of the
+    type.
+    """
     return cluster_profiles(sector_profiles(read_disclosures(spark, data_dir)), clusters).drop("entries")

@@ -118,9 +118,10 @@ def gift_row_slice(
     chunk_no: int = 4,
     types: TypeList = SUPPORT_TYPES,
 ) -> DataFrame:
-    """Read each cycle's gifts by position in the file: `skip` rows, then `keep` rows, then filter types.
+    """Read a range of each cycle's gifts by position in the file, to inspect or redo one chunk.
 
-    `keep` defaults to one of ten chunks of the cycle, and `skip` to the chunks before `chunk_no`.
+    It passes over `skip` rows and takes the next `keep`, and only then filters types. `keep` defaults to a
+    tenth of the cycle, and `skip` to the chunks before `chunk_no`.
     """
     chunk_size = F.expr(f"group_size div {CHUNKS}") + 1
     gifts = read_table(spark, data_dir, "individual_gifts")

@@ -50,7 +50,11 @@ def _read_candidate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_527_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum what 527 groups spent on each candidate, by the industry of the group itself."""
+    """Sum what 527 groups spent on each candidate, by the industry of the group itself.
+
+    Only expenditure codes that benefit a federal candidate count. Payments under a name that isn't registered
+    are dropped; `near_name_matches_527` proposes groups for those.
+    """
     return (
         _read_candidate_payments(spark, data_dir)
         .groupBy("candidate_id", "industry")
@@ -59,7 +63,10 @@ def candidate_527_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industry_attribution_527(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace what 527 groups spent on each candidate back to the industries that funded the groups."""
+    """Trace what 527 groups spent on each candidate back to the industries that funded the groups.
+
+    A group without net receipts passes its payments on as ``untraced``, so each candidate's total stays whole.
+    """
     payments = materialize(
         _read_candidate_payments(spark, data_dir).select("committee_id", "candidate_id", F.col("amount").cast("double"))
     )
@@ -81,7 +88,11 @@ def industry_attribution_527(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_name_matches_527(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """For each payer name that isn't registered, propose the closest one that is, if it is near enough."""
+    """For each payer name that isn't registered, propose the closest one that is, if it is near enough.
+
+    This recovers spending that typos hide. Nearness is counted in single-character `edits`, and of equally near
+    groups the first registered wins. Names with no match within `max_edits` stay, with nulls.
+    """
     registered = materialize(groups_by_name(read_table(spark, data_dir, "org527_committees")))
     unmatched = materialize(
         _with_name_key(read_table(spark, data_dir, "org527_expenditures"))

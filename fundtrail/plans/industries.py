@@ -20,7 +20,11 @@ def _ratio(part: Column, whole: Column) -> Column:
 
 
 def top_industries_per_candidate(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """List each candidate's largest outside industries, with their share of all the outside money."""
+    """List each candidate's largest outside industries, with their share of all the outside money.
+
+    Uncoded and political money is left out, as are totals that aren't positive. Industries are ranked to the
+    cent, and by code where they tie.
+    """
     cents = F.round("amount", 2)
     outside = tabulate_ignoring_case(read_disclosures(spark, data_dir)).where(is_outside_industry() & (cents > 0))
     shares = outside.withColumn("amount_share", F.col("amount") / F.sum("amount").over(Window.partitionBy(*CANDIDATE)))
@@ -29,7 +33,11 @@ def top_industries_per_candidate(spark: SparkSession, data_dir: str, count: int
 
 
 def industry_party_lean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how industries divide their money between the two main parties, with sector and cycle subtotals."""
+    """Show how industries divide their money between the two main parties, with sector and cycle subtotals.
+
+    `grain` tells whether a row is an industry, a sector or a whole cycle. `d_share` is the Democratic part of
+    the two parties' money, or null if they got none. Political codes are left out.
+    """
     data = read_disclosures(spark, data_dir)
     counted = tabulate_ignoring_case(data).where(~F.col("industry").isin(*EXCLUDED_CODES))
     sectors = data.industry_codes.groupBy(F.col("catcode").alias("industry")).agg(F.min("sector").alias("sector"))
@@ -53,7 +61,11 @@ def industry_party_lean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industry_cycle_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each industry from cycle to cycle: its growth, and how many candidates it kept backing."""
+    """Follow each industry from cycle to cycle: its growth, and how many candidates it kept backing.
+
+    Only valid cycles count. `growth` is the ratio to the amount two years before, or null unless that was
+    positive.
+    """
     totals = tabulate_ignoring_case(read_disclosures(spark, data_dir)).where(in_valid_cycle())
     return (
         totals.withColumn("backed_before", in_previous_cycle("cycle_year", "candidate_id", "industry"))

@@ -136,7 +136,11 @@ def load_pac_gift_files(spark: SparkSession, data_dir: str, types: TypeList = SU
 
 
 def load_transfer_files(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """Read the raw transfer files and name each donor from the same cycle's other files."""
+    """Read the raw transfer files and name each donor from the same cycle's other files.
+
+    Files are paired by their names, whatever cycle their lines state. Transfers of unknown direction are
+    reported and dropped.
+    """
     return load_transfers(open_delivery(spark, data_dir), types)
 
 
@@ -157,10 +161,17 @@ def load_527_files(spark: SparkSession, data_dir: str, layouts: Mapping[str, Str
 
 
 def bulk_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which files of a delivery, and how many of their lines, are usable."""
+    """Tell which files of a delivery, and how many of their lines, are usable.
+
+    A line is blank, good or bad. A file of no known layout has a null `table_name` and only its sizes.
+    `byte_count` allows one byte for each line end.
+    """
     return audit_files(open_delivery(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set aside every raw line that breaks its layout, with its place and the reason."""
+    """Set aside every raw line that breaks its layout, with its place and the reason.
+
+    `line_no` counts physical lines from 1, as an editor does, so that the file can be repaired.
+    """
     return quarantine(open_delivery(spark, data_dir), output_dir or new_folder(spark, "quarantine")).read()

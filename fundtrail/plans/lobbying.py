@@ -41,7 +41,11 @@ def _read_current_reports(spark: SparkSession, data_dir: str, *columns: str) ->
 
 
 def lobbying_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total what each client paid per year, counting a report once however often it was amended or copied."""
+    """Total what each client paid per year, counting a report once however often it was amended or copied.
+
+    The version received last stands for the report, even if it states no income. `firms` counts the lobbying
+    firms hired.
+    """
     return _read_current_reports(spark, data_dir, "income", "expenses").groupBy("report_year", "client_key").agg(
         F.count("*").alias("reports"),
         F.count_distinct("registrant_id").alias("firms"),
@@ -52,7 +56,10 @@ def lobbying_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lobbying_issue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each report's income equally over its issues, and count each issue's clients and lobbyists."""
+    """Split each report's income equally over its issues, and count each issue's clients and lobbyists.
+
+    Only current versions count, and an issue named twice in one report counts once.
+    """
     issue = ["report_year", "issue_code"]
     reports = materialize(
         _read_current_reports(spark, data_dir, "income", "activities").select(
@@ -82,7 +89,11 @@ def lobbying_issue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lobbying_and_giving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each client's lobbying bill for a cycle beside the campaign gifts of its employees and its PACs."""
+    """Put each client's lobbying bill for a cycle beside the campaign gifts of its employees and its PACs.
+
+    An odd report year belongs to the next year's cycle. Organisations are matched by name, ignoring case and
+    outer spaces, and gifts count whoever got them.
+    """
     client = ["cycle_year", "client_key"]
 
     def support_by(table: str, key: Column | str) -> DataFrame:

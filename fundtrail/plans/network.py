@@ -37,13 +37,20 @@ def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group committees and candidates that a chain of transfers connects, in either direction."""
+    """Group committees and candidates that a chain of transfers connects, in either direction.
+
+    One row per cycle and linked id. A component is named after its least id.
+    """
     members = with_member_counts(connected_components(read_links(spark, data_dir)))
     return members.select(*NODE, F.col("component").alias("component_id"), "members").withColumnsRenamed(_ENTITY)
 
 
 def circular_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups in which money can go in a circle, and what each member paid to the others."""
+    """Find groups in which money can go in a circle, and what each member paid to the others.
+
+    Money that circles is counted again on every turn. In a group each member reaches every other by transfers,
+    whatever their dates, and the least id names it.
+    """
     links = read_links(spark, data_dir)
     members = materialize(strong_components(links))
     from_members = lookup(links.withColumnRenamed("src", "node"), members, NODE, "inner")
@@ -58,7 +65,11 @@ def circular_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def party_money_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find everyone whom transfers can carry party money to, with the nearest party committee."""
+    """Find everyone whom transfers can carry party money to, with the nearest party committee.
+
+    `hops` is the fewest transfers needed, and 0 for the party committees themselves. Of several equally near,
+    the least id is given.
+    """
     committees, codes = read_table(spark, data_dir, "committees"), read_table(spark, data_dir, "industry_codes")
     reached = nearest_starts(read_links(spark, data_dir), party_committee_ids(committees, codes).toDF(*NODE))
     return reached.select(

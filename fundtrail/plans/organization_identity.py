@@ -97,7 +97,10 @@ def _shortenings(names: DataFrame) -> DataFrame:
 
 
 def organization_name_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every organisation name in the gifts, committees, 527 receipts and filings to one spelling."""
+    """Map every organisation name in the gifts, committees, 527 receipts and filings to one spelling.
+
+    `link_organizations` gives the rules and the columns.
+    """
     filings = parse_filings(read_filings(spark, data_dir), ["clientName"])
     sources = {
         "employer": (read_table(spark, data_dir, "individual_gifts"), "employer"),

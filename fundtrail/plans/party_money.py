@@ -95,7 +95,10 @@ def _received_and_spent(flows: DataFrame) -> DataFrame:
 
 
 def party_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the party money that each committee paid to each recipient."""
+    """Sum the party money that each committee paid to each recipient.
+
+    A spender need not be a party committee: a transfer counts if the money itself bears a party code.
+    """
     data = read_disclosures(spark, data_dir)
     roles = recipient_roles(data.committees, data.industry_codes)
     return sum_outflows(route(roles, sum_pac_gifts(data), sum_transfers(data)))
@@ -109,7 +112,11 @@ def party_receipt_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pass_through_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each recipient's party money back one hop, to the industries that funded the spenders."""
+    """Trace each recipient's party money back one hop, to the industries that funded the spenders.
+
+    `spenders` counts the committees behind each row. Money that one party committee got from another appears
+    under its party code.
+    """
     flows = materialize(route_all(read_disclosures(spark, data_dir)).where(is_outflow() | is_receipt()))
     return (
         split_outflows(flows, "recipient_id")
@@ -119,7 +126,11 @@ def pass_through_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recipient_outflow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn party outflows around: a sparse row per recipient, listing its spenders in order of id."""
+    """Turn party outflows around: a sparse row per recipient, listing its spenders in order of id.
+
+    `amounts` runs parallel to `spender_ids`. `top_spender_id` paid the most, or has the least id of those who
+    did.
+    """
     by_recipient = party_outflows(spark, data_dir).groupBy("cycle_year", "recipient_id").agg(
         F.sort_array(F.collect_list(F.struct("spender_id", "amount"))).alias("cells"),
         total().alias("amount"),
@@ -136,7 +147,11 @@ def recipient_outflow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def party_committee_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set receipts against outflows for every handler of party money, and export that sorted by id."""
+    """Set receipts against outflows for every handler of party money, and export that sorted by id.
+
+    `ledger_side` tells on which sides a committee has rows. `unattributed` is what it spent without net
+    receipts, which no industry can be credited with.
+    """
     received, spent = or_zero("received"), or_zero("spent")
     ledger = materialize(
         _received_and_spent(route_all(read_disclosures(spark, data_dir))).select(

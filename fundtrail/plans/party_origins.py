@@ -54,7 +54,10 @@ def _net_receipts(data: Disclosures, gift_sums: DataFrame) -> DataFrame:
 
 
 def multi_hop_party_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each party committee's money through any number of others to the industries that first gave it."""
+    """Trace each party committee's money through any number of others to the industries that first gave it.
+
+    One row per cycle, committee and industry with any positive share, however small.
+    """
     data = read_disclosures(spark, data_dir)
     return origin_shares(data, sum_individual_gifts(data.individual_gifts))
 

@@ -29,7 +29,10 @@ def _read_seats(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def candidate_funding_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each candidate's money by the way it came, showing party money that can't be traced apart."""
+    """Split each candidate's money by the way it came, showing party money that can't be traced apart.
+
+    `amount` is the candidate's total in the main tabulation, and so excludes `untraced_amount`.
+    """
     return (
         mark_traced(all_flows(read_disclosures(spark, data_dir)))
         .where(F.col("candidate_id").isNotNull())
@@ -50,7 +53,11 @@ def candidate_funding_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def race_funding_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the best-funded candidate for each seat with the runner-up, and show what incumbents took."""
+    """Compare the best-funded candidate for each seat with the runner-up, and show what incumbents took.
+
+    Every listed candidate with a seat takes part, with or without money; the lesser id leads a tie. An
+    uncontested seat has no runner-up and no `gap`.
+    """
     money = candidate_funding_mix(spark, data_dir).select(*CANDIDATE, "amount")
     runners = materialize(
         _read_seats(spark, data_dir, "incumbency")
@@ -76,7 +83,10 @@ def race_funding_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_state_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of the individual money in each House or Senate race came from other states."""
+    """Show how much of the individual money in each House or Senate race came from other states.
+
+    The seat's first two letters are its state. `top_outside_state` is the other state that gave the most.
+    """
     gifts = read_table(spark, data_dir, "individual_gifts").where(has_type())
     committees = read_table(spark, data_dir, "committees")
     by_state = (

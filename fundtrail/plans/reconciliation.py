@@ -34,7 +34,11 @@ def cycle_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tabulation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each cycle's grand total before and after money is credited to candidates."""
+    """Reconcile each cycle's grand total before and after money is credited to candidates.
+
+    `total_before` is the direct money plus the outflows that could be traced. `total_after` is that less
+    `dropped_amount`, which went to recipients with no candidate behind them.
+    """
     data = read_disclosures(spark, data_dir)
     every_cycle = stack(rows.select("cycle_year") for rows in data.money_tables().values()).distinct()
     credited = F.col("candidate_id").isNotNull()
@@ -50,7 +54,11 @@ def tabulation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recipient_rollup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every recipient whether its money is a candidate's own, credited to one, or dropped."""
+    """Tell for every recipient whether its money is a candidate's own, credited to one, or dropped.
+
+    It explains the gap between the money that was paid and the candidate report. `party_amount` counts only
+    outflows that could be traced.
+    """
     data = read_disclosures(spark, data_dir)
     recipients = (
         mark_traced(all_flows(data))
@@ -92,7 +100,11 @@ def sanity_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find money under ids that are neither a candidate nor a committee of the cycle."""
+    """Find money under ids that are neither a candidate nor a committee of the cycle.
+
+    Rows of every type count, and null ids form one group. `in_other_cycle` hints that only the cycle's listing
+    is missing, rather than the id being wrong.
+    """
     data = read_disclosures(spark, data_dir)
     used = stack(
         rows.unpivot(["cycle_year", "amount"], _ID_COLUMNS[table], "field_name", "ref_id")

@@ -113,7 +113,10 @@ def party_committees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_cycle_ids(spark: SparkSession, data_dir: str, earliest: int = VALID_CYCLES[0]) -> DataFrame:
-    """Register every candidate and committee id seen since `earliest`, with its span and latest name."""
+    """Register every candidate and committee id seen since `earliest`, with its span and latest name.
+
+    `cycles` counts the distinct years in which an id is listed, stray ones included.
+    """
     if earliest < VALID_CYCLES[0]:
         raise ValueError(f"there is no data before {VALID_CYCLES[0]}, so {earliest} is too early")
 
@@ -135,7 +138,11 @@ def multi_cycle_ids(spark: SparkSession, data_dir: str, earliest: int = VALID_CY
 
 
 def conflicting_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids whose rows disagree within a cycle, so that file order decides who is credited."""
+    """Find ids whose rows disagree within a cycle, so that file order decides who is credited.
+
+    One row per id and field with several values, null being one. `first_value` is the one in force, and
+    `other_value` the next to appear.
+    """
     fields = stack(
         read_table(spark, data_dir, table)
         .where(F.col(id_column).isNotNull())

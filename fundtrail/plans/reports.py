@@ -78,13 +78,20 @@ def _publish_by_attribute(spark: SparkSession, data_dir: str, attribute: str, na
 
 
 def district_industry_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write how much each industry gave to the candidates for each seat, and read that back."""
+    """Write how much each industry gave to the candidates for each seat, and read that back.
+
+    A candidate counts for the seat sought, not the one held. Those with no listed seat share a null `district`,
+    so each cycle adds up to the main tabulation.
+    """
     folder = output_dir or new_folder(spark, "district-report")
     return _publish_by_attribute(spark, data_dir, "dist_id_run_for", "district", folder)
 
 
 def party_industry_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write how much each industry gave to each party's candidates, and read that back."""
+    """Write how much each industry gave to each party's candidates, and read that back.
+
+    The party is that of the cycle in question. Candidates with none share a null `party`.
+    """
     folder = output_dir or new_folder(spark, "party-report")
     return _publish_by_attribute(spark, data_dir, "party", "party", folder)
 
@@ -110,7 +117,10 @@ def candidate_report_backfill(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def candidate_industry_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each candidate a dense row over the cycle's industries, and export each cycle as wide CSV."""
+    """Give each candidate a dense row over the cycle's industries, and export each cycle as wide CSV.
+
+    `amounts` follows the cycle's upper-cased industry codes in ascending order, with 0 where there is no money.
+    """
     cells = tabulate_ignoring_case(read_disclosures(spark, data_dir))
     matrices = pivot(cells, "cycle_year", ["candidate_id"], "industry", "amount")
     folder = output_dir or new_folder(spark, "candidate-matrix")

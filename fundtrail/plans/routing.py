@@ -127,7 +127,10 @@ def _sum(rows: DataFrame, source_table: str, **keys: Column) -> DataFrame:
 
 
 def routing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row and dollar of the money tables, including those of types that don't count."""
+    """Account for every row and dollar of the money tables, including those of types that don't count.
+
+    Each row of a table has exactly one `route`, so the routes add up to the table.
+    """
     data = read_disclosures(spark, data_dir)
     other_types = (
         _sum(rows.where(~has_type() | F.col("trans_type").isNull()), name).withColumn("route", F.lit("other_type"))

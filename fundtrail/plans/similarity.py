@@ -15,7 +15,10 @@ from fundtrail.sources.tables import read_disclosures, read_table
 
 
 def shared_donor_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
-    """Find every pair of candidates with at least `min_shared` donors in common in a cycle."""
+    """Find every pair of candidates with at least `min_shared` donors in common in a cycle.
+
+    Any positive gift makes a donor. `jaccard` is the shared donors' part of all who gave to either candidate.
+    """
     gifts = read_table(spark, data_dir, "individual_gifts")
     backing = gifts.where(has_type() & (F.col("amount") > 0) & is_filled("contrib_id"))
     credited = credit_candidates(backing, read_table(spark, data_dir, "committees"))
@@ -24,14 +27,21 @@ def shared_donor_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3)
 
 
 def approx_similar_pacs(spark: SparkSession, data_dir: str, min_jaccard: float = 0.5, min_slate: int = 3) -> DataFrame:
-    """Find pairs of PACs that back nearly the same candidates, a sign of a common sponsor. None is missed."""
+    """Find pairs of PACs that back nearly the same candidates, a sign of a common sponsor. None is missed.
+
+    A PAC's slate is the set of candidates that it gave to in a cycle. Slates of at least `min_slate` are
+    compared by the part of their union that they share.
+    """
     backing = read_table(spark, data_dir, "pac_gifts").where(has_type() & (F.col("amount") > 0))
     pairs = overlapping_sets(backing, "cycle_year", "pac_id", "cid", min_jaccard=min_jaccard, min_size=min_slate)
     return pairs.drop("size_a", "size_b").toDF("cycle_year", "pac_a", "pac_b", "shared_candidates", "jaccard")
 
 
 def approx_similar_candidates(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For each candidate, find the others whose outside money comes from the most similar mix of industries."""
+    """For each candidate, find the others whose outside money comes from the most similar mix of industries.
+
+    The search is approximate and may pass over a true neighbour, but every `cosine` shown is exact.
+    """
     totals = tabulate_ignoring_case(read_disclosures(spark, data_dir))
     cells = totals.where(is_outside_industry() & (F.col("amount") >= HALF_CENT))
     nearest = nearest_by_cosine(cells.toDF("scope", "owner", "dimension", "value"), count)

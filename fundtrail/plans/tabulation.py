@@ -102,7 +102,11 @@ def summarize(flows: DataFrame) -> Summary:
 
 
 def candidate_industry_totals(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """Tabulate every cycle, reporting the unresolved transfers and the grand totals."""
+    """The main job: how much each industry gave each candidate, including money passed through parties.
+
+    One row per cycle, candidate and industry; refunds can leave `amount` at zero or below. The unresolved
+    transfers and the grand totals before and after crediting candidates are logged.
+    """
     flows = all_flows(read_disclosures(spark, data_dir), types)
     summary, totals = run_together(spark, lambda: summarize(flows), lambda: industry_totals(flows))
     log.info("%s", summary)
@@ -115,7 +119,10 @@ def recipient_industry_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direct_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the money that reached each recipient without passing a party committee, by industry and source."""
+    """Sum the money that reached each recipient without passing a party committee, by industry and source.
+
+    Committees keep their own ids here. `amount` is the sum of the three sources.
+    """
     return (
         route_all(read_disclosures(spark, data_dir))
         .where(is_direct())
@@ -125,7 +132,11 @@ def direct_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_candidate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate with and without `normalize_codes`, side by side. Both share one scan of the gifts."""
+    """Show how far each total moves when misspelt types and codes are cleaned up.
+
+    `strict_amount` is the main tabulation and `cleaned_amount` the one with `normalize_codes`; each is null
+    where only the other has the row. Both come from one scan of the individual gifts.
+    """
     data = read_disclosures(spark, data_dir)
     condensed = data.individual_gifts.groupBy("cycle_year", "recip_id", "real_code", "trans_type")
     data = replace(data, individual_gifts=materialize(condensed.agg(total().alias("amount"))))

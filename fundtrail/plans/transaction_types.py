@@ -31,7 +31,10 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def support_oppose_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the money spent for each recipient against the money spent to defeat it."""
+    """Set the money spent for each recipient against the money spent to defeat it.
+
+    Recipients stay as filed, and transfers count whether or not their direction is known.
+    """
     opposing = has_type(OPPOSE_TYPES)
     return (
         read_transactions(spark, data_dir)
@@ -45,7 +48,10 @@ def support_oppose_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_policy_totals(
     spark: SparkSession, data_dir: str, type_lists: Mapping[str, TypeList] = TYPE_LISTS
 ) -> DataFrame:
-    """Compare the rows and dollars that count under each list of types, in one pass over the tables."""
+    """Compare the rows and dollars that count under each list of types, in one pass over the tables.
+
+    A row counts under every list that has its type, and a list that matches nothing still shows, with zeros.
+    """
     verdicts = [
         F.struct(F.lit(name).alias("type_list"), has_type(types).alias("counts")) for name, types in type_lists.items()
     ]
@@ -63,7 +69,11 @@ def type_policy_totals(
 
 
 def transaction_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every type as written, and flag those that miss the support list only by their spelling."""
+    """Profile every type as written, and flag those that miss the support list only by their spelling.
+
+    This is the evidence for choosing a type list. A `near_miss` differs from a support type only in case,
+    spaces or commas.
+    """
     is_support = has_type().eqNullSafe(True)
     nearly_support = F.translate(F.upper("trans_type"), " ,", "").isin(clean_types(SUPPORT_TYPES)).eqNullSafe(True)
     return (

@@ -57,7 +57,9 @@ def find_direction(
 ) -> DataFrame:
     """Add `rule` (the first that holds), `filer_is_donor` and `donor_id`; the last two are null if unknown.
 
-    Most transfers are decided by their own three ids. Only the others go through the lookups.
+    A side stands for the recipient if it is the recipient itself, the recipient's candidacy, or a committee
+    that benefits the recipient. Most transfers are decided by their own three ids, and only the others go
+    through the lookups.
     """
     filer, other, recipient = F.col("filer_id"), F.col("other_id"), F.col("recip_id")
     by_own_ids = (
@@ -137,7 +139,11 @@ def resolve_transfers(
     quiet: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Name the donor of each transfer, dropping those of unknown direction, and write a sample to check."""
+    """Name the donor of each transfer, dropping those of unknown direction, and write a sample to check.
+
+    The rules are those of `find_direction`. Unless `quiet`, the number, percentage and amount of the dropped
+    rows are logged. The sample is 300 draws with replacement over all cycles.
+    """
     directed = read_directed_transfers(spark, data_dir, types).select(
         "row_no", "cycle_year", "filer_id", "other_id", "recip_id", "trans_date", "amount", "trans_type",
         "real_code", "filer_is_donor", "donor_id",
@@ -151,7 +157,10 @@ def resolve_transfers(
 def transfer_audit_sample(
     spark: SparkSession, data_dir: str, seed: int = 0, output_dir: str | None = None
 ) -> DataFrame:
-    """Draw 300 resolved transfers from each cycle, with replacement, and write them out in full."""
+    """Draw 300 resolved transfers from each cycle, with replacement, and write them out in full.
+
+    Every transfer is equally likely, and the same `seed` gives the same sample however the table is divided.
+    """
     resolved = read_directed_transfers(spark, data_dir).where(is_resolved())
     folder = output_dir or new_folder(spark, "transfer-sample")
     sample = write_audit_sample(resolved, read_table(spark, data_dir, "transfers"), folder, seed)
@@ -159,7 +168,11 @@ def transfer_audit_sample(
 
 
 def unresolved_transfer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per cycle, the transfers and the money whose direction is unknown."""
+    """Measure, per cycle, the transfers and the money whose direction is unknown.
+
+    `missing_id_count` is the part of `unknown_count` that lacks one of its three ids; in the rest no rule
+    matched.
+    """
     counted = read_directed_transfers(spark, data_dir).groupBy("cycle_year").agg(
         F.count_if(F.col("rule") == "missing_id").alias("missing_id_count"),
         *(figure.alias(name) for name, figure in _unresolved_figures().items()),
