@@ -85,30 +85,33 @@ def spread_least_label(links: DataFrame, seeds: DataFrame, cost: int) -> DataFra
     """Give each `node` the least (`distance`, `origin`) that reaches it along links from `seeds`.
 
     `seeds` has those columns too, and every link adds `cost` to the distance. Besides its links, each node
-    listens to one `shortcut` ancestor, which is twice as far away after each step. Long chains and rings
-    are therefore crossed in a logarithmic number of steps. `links` is read in every step.
+    listens to one `shortcut`: the farthest ancestor it has heard of, which is up to twice as far after each
+    step. A plain chain or ring is so crossed in a logarithmic number of steps, and no graph needs more steps
+    than its diameter. `links` is read in every step.
     """
-    one_hop = links.select("scope", "src", F.col("dst").alias("node"), F.lit(cost).cast("long").alias("length"))
+    one_hop = links.selectExpr("scope", "dst AS node", "1L AS hops", "src")
+
+    def best_offers(*offers: DataFrame) -> DataFrame:
+        return stack(offers).groupBy(*NODE).agg(
+            F.min("label").alias("label"), F.max("shortcut").alias("shortcut"), F.min("previous").alias("previous")
+        )
 
     def step(state: DataFrame) -> DataFrame:
-        shortcuts = state.select(*NODE, "shortcut.*", F.lit(True).alias("far")).where(F.col("length") < _MAX_SHORTCUT)
+        shortcuts = state.select(*NODE, "shortcut.*").where(F.col("hops") < _MAX_SHORTCUT)
         upstream = state.select("scope", F.col("node").alias("src"), "label", "shortcut")
-        farther = F.struct("shortcut.src", (F.col("shortcut.length") + F.col("length")).alias("length"))
-        offers = lookup(stack([one_hop, shortcuts]), upstream, ["scope", "src"], "inner").select(
+        heard = lookup(stack([one_hop, shortcuts]), upstream, ["scope", "src"], "inner").select(
             *NODE,
-            F.col("label").withField("distance", F.col("label.distance") + F.col("length")).alias("label"),
-            F.when(F.col("far") & F.col("shortcut").isNotNull(), farther).alias("shortcut"),
+            F.col("label").withField("distance", F.col("label.distance") + cost * F.col("hops")).alias("label"),
+            F.col("shortcut").withField("hops", F.col("shortcut.hops") + F.col("hops")).alias("shortcut"),
         )
-        return least_of(stack([offers, state.select(*NODE, "label", F.col("label").alias("previous"))]))
+        return best_offers(heard, state.selectExpr(*NODE, "label", "label AS previous"))
 
-    def least_of(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*NODE).agg(*(F.min(name).alias(name) for name in rows.columns if name not in NODE))
-
-    start = stack([
-        seeds.select(*NODE, F.struct(F.col("distance").cast("long").alias("distance"), "origin").alias("label")),
-        one_hop.select(*NODE, F.struct("src", "length").alias("shortcut")),
-    ])
-    settled = iterate(materialize(least_of(start)), step, ~F.col("label").eqNullSafe(F.col("previous")))
+    label = F.struct(F.col("distance").cast("long").alias("distance"), "origin")
+    start = best_offers(
+        seeds.select(*NODE, label.alias("label"), label.alias("previous")),
+        one_hop.select(*NODE, F.struct("hops", "src").alias("shortcut")),
+    )
+    settled = iterate(materialize(start), step, ~F.col("label").eqNullSafe(F.col("previous")))
     return settled.where(F.col("label").isNotNull()).select(*NODE, "label.*")
 
 

@@ -17,11 +17,12 @@ from tests.example import EXAMPLE_TOTALS
 
 @pytest.fixture(scope="module")
 def graph():
-    """A long chain, a long ring, a hub, linked circles and random links, with a self-link and a repeat."""
+    """A long chain with side entries, a ring, a hub, linked circles and random links, with a self-link and a repeat."""
     rng = random.Random(4)
     ring = rng.sample(range(200, 350), 150)
     return [
         *pairwise(range(150, 0, -1)),
+        *((900 + n, 4 * n) for n in range(1, 37)),
         *pairwise([*ring, ring[0]]),
         *((999, spoke) for spoke in range(400, 500)),
         *((rng.randrange(600, 680), rng.randrange(600, 680)) for _ in range(110)),
