@@ -1,11 +1,14 @@
 -- uses: transfer_links
 WITH RECURSIVE both_ways AS (
     SELECT cycle_year, src, dst FROM transfer_links UNION SELECT cycle_year, dst, src FROM transfer_links
-), reached(cycle_year, entity_id, origin) AS (
-    SELECT cycle_year, src, src FROM both_ways GROUP BY ALL HAVING src < min(dst)
-    UNION
-    SELECT r.cycle_year, l.dst, r.origin
-    FROM reached r JOIN both_ways l ON l.cycle_year = r.cycle_year AND l.src = r.entity_id AND r.origin < l.dst
+), labels(cycle_year, entity_id, component_id) USING KEY (cycle_year, entity_id) AS (
+    SELECT DISTINCT cycle_year, src, src FROM both_ways
+    UNION ALL
+    SELECT link.cycle_year, link.dst, min(changed.component_id)
+    FROM labels changed
+    JOIN both_ways link ON link.cycle_year = changed.cycle_year AND link.src = changed.entity_id
+    JOIN recurring.labels known ON known.cycle_year = link.cycle_year AND known.entity_id = link.dst
+    WHERE changed.component_id < known.component_id
+    GROUP BY link.cycle_year, link.dst
 )
-SELECT *, count(*) OVER (PARTITION BY cycle_year, component_id) AS members
-FROM (SELECT cycle_year, entity_id, min(origin) AS component_id FROM reached GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY cycle_year, component_id) AS members FROM labels
