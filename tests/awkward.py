@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 from fundtrail.schemas import LAYOUTS, TABLES
 from fundtrail.sources.delivery import CYCLE_FILE_STEMS, ORG527_FILES, cycle_file_name
@@ -36,6 +37,32 @@ _VALUES = {
 _CHOICES = {column: values for columns, values in _VALUES.items() for column in columns.split()}
 _SIZES = {"candidates": 40, "committees": 50, "org527_committees": 6, "org527_receipts": 15}
 
+# The texts that each child of a filing may have.
+_FILING_TEXTS = {
+    "registrantId": ["01", "1", " 01\n", ""],
+    "clientName": ["Oak Fund", "\tOAK FUND ", "élm, ann", "A &amp; B", "<![CDATA[A & B]]>", " "],
+    "reportYear": ["2015", "2016", "2016", "16"],
+    "reportQuarter": ["Q1", "q1", "Q2"],
+    "income": ["100", "-0.01", "1<!-- note -->0", "$5", "", "<part>7</part>8"],
+    "expenses": ["3.5", "3.555"],
+    "amended": ["Y", "y"],
+}
+
+
+def _random_filing(rng: random.Random, number: int) -> dict:
+    def some(tag: str, texts: list[str]) -> str:
+        return "".join(f"<{tag}>{text}</{tag}>" for text in rng.choices(texts, k=rng.choice([0, 1, 1, 1, 1, 1, 2, 3])))
+
+    activities = [some("issueCode", ["TAX", " tax", "OIL", ""]) + some("lobbyist", ["Al", "AL ", ""]) for _ in range(3)]
+    children = [some(tag, texts) for tag, texts in _FILING_TEXTS.items()]
+    children.append(some("activities", [some("activity", activities) for _ in range(2)]))
+    document = f"<report>{''.join(children)}</report>".encode(rng.choice(["utf-8", "utf-8-sig", "utf-16"]))
+    return {
+        "file_path": rng.choice(["q/{}.xml"] * 8 + ["q/{}.xml.bak", "q/old/{}.xml", "q.xml/{}"]).format(number),
+        "received_at": datetime(2016, 1, rng.randint(1, 3)),
+        "raw_bytes": document[: rng.randrange(len(document))] if rng.random() < 0.1 else document,
+    }
+
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
@@ -63,6 +90,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {"catcode": code, "catname": rng.choice(_NAMES), "sector": rng.choice(["Farm", "Oil,\ngas", "", None])}
         for code in ["A1", "B1", "B2", "Z5100", "Z9999", " ", ""] * 2
     ]
+    tables["lobbying_filings"] = [_random_filing(rng, number) for number in range(400)]
     for table, rows in tables.items():
         order = TABLES[table].names[0]
         if order in ("row_no", "line_id"):

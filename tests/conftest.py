@@ -6,6 +6,7 @@ import os
 import pytest
 
 from fundtrail.session import local_session
+from tests.awkward import awkward_tables
 from tests.example import EXAMPLE
 from tests.tables import write_tables
 
@@ -28,6 +29,17 @@ def example_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("example"), **EXAMPLE)
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def reported(caplog):
     """The log in which jobs report their control figures."""

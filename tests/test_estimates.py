@@ -6,14 +6,14 @@ from tests.compare import sql_rows
 from tests.tables import write_tables
 
 
-def test_donor_counts_of_small_groups(spark, data_dir):
+def test_donor_counts_of_small_groups(spark, any_dir):
     donors = defaultdict(list)
-    for gift in sql_rows("candidate_gifts", data_dir):
+    for gift in sql_rows("candidate_gifts", any_dir):
         if gift.donor and (gift.amount or 0) > 0:
             donors[gift.candidate_id, gift.cycle_year].append(gift.donor)
             donors[gift.candidate_id, None].append(gift.donor)
 
-    rows = approx_distinct_donors(spark, data_dir).collect()
+    rows = approx_distinct_donors(spark, any_dir).collect()
     assert {row[:2]: row.gifts for row in rows} == {key: len(gifts) for key, gifts in donors.items()}
     for row in rows:
         exact = len(set(donors[row[:2]]))

@@ -4,10 +4,10 @@ from tests.compare import assert_rows, sql_rows
 from tests.tables import read_rows, records, write_tables
 
 
-def test_the_closest_registered_name_is_proposed(spark, data_dir):
-    groups = {group.name_key: group for group in sql_rows("groups_by_name", data_dir)}
+def test_the_closest_registered_name_is_proposed(spark, any_dir):
+    groups = {group.name_key: group for group in sql_rows("groups_by_name", any_dir)}
     payments = {}
-    for row in read_rows(data_dir, "org527_expenditures"):
+    for row in read_rows(any_dir, "org527_expenditures"):
         payments.setdefault((row["committee_name"] or "").strip(" ").upper(), []).append(row["amount"] or 0)
 
     expected = []
@@ -15,7 +15,7 @@ def test_the_closest_registered_name_is_proposed(spark, data_dir):
         edits, _, key = min((edit_distance(name, key), group.row_no, key) for key, group in groups.items())
         match = (key, groups[key].committee_id, edits) if edits <= 2 else (None, None, None)
         expected.append((name, len(payments[name]), sum(payments[name]), *match))
-    assert_rows(near_name_matches_527(spark, data_dir), expected)
+    assert_rows(near_name_matches_527(spark, any_dir), expected)
 
 
 def test_shared_names_ties_and_groups_without_net_receipts(spark, tmp_path):

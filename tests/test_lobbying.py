@@ -53,14 +53,19 @@ def amount_of(element, tag):
     return Decimal(text) if re.fullmatch(r"-?[0-9]{1,16}(\.[0-9]{1,2})?", text) else None
 
 
+def year_of(root):
+    text = field(root, "reportYear") or ""
+    return int(text) if re.fullmatch("[0-9]{4}", text) else None
+
+
 def activities_of(root):
     return [activity for group in children(root, "activities")[:1] for activity in children(group, "activity")]
 
 
 @pytest.fixture(scope="module")
-def roots(data_dir):
+def roots(any_dir):
     """The root of each filing, or None, by path. A filing comes after those that it replaces."""
-    files = sorted(read_rows(data_dir, "lobbying_filings"), key=lambda row: row["file_path"], reverse=True)
+    files = sorted(read_rows(any_dir, "lobbying_filings"), key=lambda row: row["file_path"], reverse=True)
     parsed = {}
     for row in sorted(files, key=lambda row: row["received_at"]):
         if row["file_path"].count("/") == 1 and ".xml" in row["file_path"].split("/")[1]:
@@ -75,9 +80,9 @@ def roots(data_dir):
 def reports_by_client(roots):
     current = {}
     for root in filter(None, roots.values()):
-        key = [field(root, tag) for tag in ("reportYear", "clientName", "registrantId", "reportQuarter")]
+        key = [year_of(root), *(field(root, tag) for tag in ("clientName", "registrantId", "reportQuarter"))]
         if all(key):
-            current[int(key[0]), key[1].upper(), key[2], key[3]] = root
+            current[key[0], key[1].upper(), key[2], key[3]] = root
     grouped = defaultdict(list)
     for key, root in current.items():
         grouped[key[:2]].append(root)
@@ -98,17 +103,17 @@ def test_a_folder_of_odd_documents(spark, tmp_path):
     assert_rows(everything, [*expected, ("Q2/copy.xml.bak", True, None, None)])
 
 
-def test_income_scan(spark, data_dir, roots):
+def test_income_scan(spark, any_dir, roots):
     expected = [
         (path, True, next(map(text_of, children(root, "income")), None), amount_of(root, "income"))
         if root
         else (path, False, None, None)
         for path, root in roots.items()
     ]
-    assert_rows(filings.lobbying_income_scan(spark, data_dir), expected)
+    assert_rows(filings.lobbying_income_scan(spark, any_dir), expected)
 
 
-def test_tag_census(spark, data_dir, roots):
+def test_tag_census(spark, any_dir, roots):
     def paths(element, above=""):
         path = above + element.tagName
         return [path, *(found for child in children(element) for found in paths(child, f"{path}/"))]
@@ -117,20 +122,20 @@ def test_tag_census(spark, data_dir, roots):
     occurrences = Counter(path for outline in outlines for path in outline)
     having = Counter(path for outline in outlines for path in set(outline))
     expected = [(path, path.count("/") + 1, having[path], count) for path, count in occurrences.items()]
-    assert_rows(filings.filing_tag_census(spark, data_dir), expected)
+    assert_rows(filings.filing_tag_census(spark, any_dir), expected)
 
 
-def test_flat_table_and_the_list_of_malformed_files(spark, data_dir, roots, tmp_path):
+def test_flat_table_and_the_list_of_malformed_files(spark, any_dir, roots, tmp_path):
     expected = [
         (
             path, root.tagName, field(root, "registrantId"), field(root, "registrantName"), field(root, "clientName"),
-            int(field(root, "reportYear")), field(root, "reportQuarter"), amount_of(root, "income"),
+            year_of(root), field(root, "reportQuarter"), amount_of(root, "income"),
             amount_of(root, "expenses"), field(root, "amended") == "Y", len(activities_of(root)),
         )
         for path, root in roots.items()
         if root
     ]
-    assert_rows(filings.flatten_filings(spark, data_dir, output_dir=str(tmp_path)), expected)
+    assert_rows(filings.flatten_filings(spark, any_dir, output_dir=str(tmp_path)), expected)
     listed = {row["file_path"] for row in read_export(tmp_path / "malformed")}
     assert listed == {path for path, root in roots.items() if root is None}
 
@@ -163,7 +168,7 @@ def test_columns_and_types_are_inferred_without_losing_a_value(spark):
     )
 
 
-def test_client_totals(spark, data_dir, reports_by_client):
+def test_client_totals(spark, any_dir, reports_by_client):
     expected = [
         (
             *client, len(reports), len({field(root, "registrantId") for root in reports}),
@@ -172,7 +177,7 @@ def test_client_totals(spark, data_dir, reports_by_client):
         )
         for client, reports in reports_by_client.items()
     ]
-    assert_rows(lobbying.lobbying_client_totals(spark, data_dir), expected)
+    assert_rows(lobbying.lobbying_client_totals(spark, any_dir), expected)
 
 
 def test_the_latest_version_counts_even_without_income(spark, tmp_path):
@@ -193,7 +198,7 @@ def test_the_latest_version_counts_even_without_income(spark, tmp_path):
     assert_rows(totals, [(2016, "ACME", 2, 1, 1, 3, 0)])
 
 
-def test_issue_totals(spark, data_dir, reports_by_client):
+def test_issue_totals(spark, any_dir, reports_by_client):
     pieces, clients, lobbyists = defaultdict(list), defaultdict(set), defaultdict(set)
     for (year, client), reports in reports_by_client.items():
         for root in reports:
@@ -204,15 +209,15 @@ def test_issue_totals(spark, data_dir, reports_by_client):
                 pieces[year, code].append((amount_of(root, "income") or 0) / Decimal(len(dict(coded))))
                 clients[year, code].add(client)
     expected = [(*key, len(pieces[key]), len(clients[key]), len(lobbyists[key]), sum(pieces[key])) for key in pieces]
-    assert_rows(lobbying.lobbying_issue_totals(spark, data_dir), expected)
+    assert_rows(lobbying.lobbying_issue_totals(spark, any_dir), expected)
 
 
-def test_lobbying_beside_giving(spark, data_dir, reports_by_client):
-    sponsors = {(row.cycle_year, row.cmte_id): row.ult_org for row in sql_rows("first_committees", data_dir)}
+def test_lobbying_beside_giving(spark, any_dir, reports_by_client):
+    sponsors = {(row.cycle_year, row.cmte_id): row.ult_org for row in sql_rows("first_committees", any_dir)}
 
     def giving(table, organization):
         sums = Counter()
-        for row in read_rows(data_dir, table):
+        for row in read_rows(any_dir, table):
             if row["trans_type"] in SUPPORT_TYPES:
                 sums[row["cycle_year"], (organization(row) or "").strip(" ").upper()] += row["amount"] or 0
         return sums
@@ -223,4 +228,4 @@ def test_lobbying_beside_giving(spark, data_dir, reports_by_client):
     for (year, client), reports in reports_by_client.items():
         bills[year + year % 2, client] += sum(amount_of(root, "income") or 0 for root in reports)
     expected = [(*key, bill, employees[key], pacs[key]) for key, bill in bills.items()]
-    assert_rows(lobbying.lobbying_and_giving(spark, data_dir), expected)
+    assert_rows(lobbying.lobbying_and_giving(spark, any_dir), expected)

@@ -17,9 +17,8 @@ from tests.compare import assert_rows, sql_rows
 from tests.tables import frame, read_rows, records
 
 
-@pytest.fixture(scope="module")
-def totals(data_dir):
-    return pd.DataFrame(sql_rows("candidate_industry_totals", data_dir))
+def read_totals(folder):
+    return pd.DataFrame(sql_rows("candidate_industry_totals", folder))
 
 
 def as_matrix(cells):
@@ -27,9 +26,9 @@ def as_matrix(cells):
 
 
 @pytest.fixture(scope="module")
-def decompositions(totals):
+def decompositions(any_dir):
     """For each valid cycle: its centred matrix, three signed axes, and their shares of the variance."""
-    found = {}
+    totals, found = read_totals(any_dir), {}
     for year, cells in totals[totals.cycle_year.isin(VALID_CYCLES)].groupby("cycle_year"):
         centred = as_matrix(cells) - as_matrix(cells).mean()
         _, spreads, axes = np.linalg.svd(centred, full_matrices=False)
@@ -38,18 +37,18 @@ def decompositions(totals):
     return found
 
 
-def test_pca_loadings(spark, data_dir, decompositions):
+def test_pca_loadings(spark, any_dir, decompositions):
     expected = [
         (year, number + 1, industry, loading, ratios[number])
         for year, (centred, axes, ratios) in decompositions.items()
         for number in range(3)
         for industry, loading in zip(centred.columns, axes[number])
     ]
-    assert_rows(funding_profiles.funding_pca_loadings(spark, data_dir), expected)
+    assert_rows(funding_profiles.funding_pca_loadings(spark, any_dir), expected)
 
 
-def test_pca_scores(spark, data_dir, decompositions):
-    found = {row[:2]: row[2:] for row in funding_profiles.funding_pca_scores(spark, data_dir).collect()}
+def test_pca_scores(spark, any_dir, decompositions):
+    found = {row[:2]: row[2:] for row in funding_profiles.funding_pca_scores(spark, any_dir).collect()}
     assert len(found) == sum(len(centred) for centred, _, _ in decompositions.values())
     for centred, axes, _ in decompositions.values():
         scores = centred.to_numpy() @ axes.T
@@ -73,7 +72,8 @@ def k_means_cost(points, rng):
     return squares.min(axis=1).sum()
 
 
-def test_funding_clusters_are_converged_tight_and_repeatable(spark, data_dir, totals, configure):
+def test_funding_clusters_are_converged_tight_and_repeatable(spark, data_dir, configure):
+    totals = read_totals(data_dir)
     codes = {row["catcode"] for row in read_rows(data_dir, "industry_codes") if row["catcode"][0] != "Z"}
     outside = totals[totals.industry.str.upper().isin(codes)]
     sums = as_matrix(outside.assign(industry=outside.industry.str.upper().str[0]))
@@ -109,10 +109,11 @@ def assert_good_neighbors(rows, matrix):
     assert found.cosine.min() > 0 and found.cosine.sum() >= 0.95 * best
 
 
-def test_similar_candidates(spark, data_dir, totals):
+def test_similar_candidates(spark, any_dir):
+    totals = read_totals(any_dir)
     matrix = as_matrix(totals.assign(industry=totals.industry.str.upper()))
     matrix = matrix.where(matrix >= 0.005, 0).drop(columns=["NAN", *EXCLUDED_CODES], errors="ignore")
-    assert_good_neighbors(approx_similar_candidates(spark, data_dir).collect(), matrix[matrix.sum(axis=1) > 0])
+    assert_good_neighbors(approx_similar_candidates(spark, any_dir).collect(), matrix[matrix.sum(axis=1) > 0])
 
 
 def test_neighbors_stay_good_when_one_dimension_fills_many_blocks(spark):
@@ -127,7 +128,8 @@ def test_neighbors_stay_good_when_one_dimension_fills_many_blocks(spark):
     assert_good_neighbors(nearest_by_cosine(rows, count=5, block_size=128).collect(), matrix)
 
 
-def test_party_prediction_beats_guessing_and_never_sees_held_out_parties(spark, data_dir, totals, reported):
+def test_party_prediction_beats_guessing_and_never_sees_held_out_parties(spark, data_dir, reported):
+    totals = read_totals(data_dir)
     rows = predictions.predict_candidate_party(spark, data_dir).collect()
     assert {row[:2] for row in rows} == set(as_matrix(totals).index)
     checked = [row for row in rows if row.held_out and row.known_party]
@@ -144,6 +146,20 @@ def test_party_prediction_beats_guessing_and_never_sees_held_out_parties(spark,
     assert {r[:2]: r.d_probability for r in again} == pytest.approx({r[:2]: r.d_probability for r in rows}, abs=1e-6)
 
 
+def test_every_candidate_gets_a_probability_even_without_evidence(spark):
+    cells = [("N1", "A", 90), ("N2", "A", 5), ("N3", "B", 70), ("N4", "B", 1), ("N10", "A", 3), ("N15", "B", 8)]
+    cells += [("N6", "z5100", 500), ("N7", "A", -20)]
+    totals = local_frame(
+        spark, [(2016, *cell) for cell in cells], "cycle_year int, candidate_id string, industry string, amount double"
+    )
+    parties = records("cid party", ("N1", "D"), ("N2", "D"), ("N3", "R"), ("N4", "R"), ("N10", "R"), ("N6", "I"))
+
+    rows = predictions.predict_party(totals, frame(spark, "candidates", parties)).collect()
+    chances = {row.candidate_id: row.d_probability for row in rows}
+    assert chances["N10"] > 0.5 > chances["N15"]
+    assert chances["N6"] == chances["N7"] == pytest.approx(0.5)
+
+
 def test_imputed_industries_are_mostly_right(spark, data_dir):
     rows = predictions.impute_gift_industry(spark, data_dir).collect()
     held_out = [row for row in rows if row.known_code]

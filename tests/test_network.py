@@ -76,8 +76,8 @@ def test_flow_through_tight_loops_and_long_chains_is_accurate_however_small(spar
     assert found == pytest.approx(steady_state(weights, sources), rel=1e-8, abs=0)
 
 
-def test_influence_solves_the_pagerank_equations(spark, data_dir):
-    links, expected = sql_rows("transfer_links", data_dir), {}
+def test_influence_solves_the_pagerank_equations(spark, any_dir):
+    links, expected = sql_rows("transfer_links", any_dir), {}
     for year in {link.cycle_year for link in links}:
         amounts = {(link.src, link.dst): float(link.amount) for link in links if link.cycle_year == year}
         ids = sorted({end for link in amounts for end in link})
@@ -85,14 +85,14 @@ def test_influence_solves_the_pagerank_equations(spark, data_dir):
         paid[:, paid.sum(axis=0) == 0] = 1
         scores = np.linalg.solve(np.eye(len(ids)) - 0.85 * paid / paid.sum(axis=0), np.full(len(ids), 0.15 / len(ids)))
         expected |= {(year, entity): score for entity, score in zip(ids, scores)}
-    found = {row[:2]: row.score for row in committee_influence_rank(spark, data_dir).collect()}
+    found = {row[:2]: row.score for row in committee_influence_rank(spark, any_dir).collect()}
     assert found == pytest.approx(expected, rel=1e-8, abs=0)
 
 
-def test_party_money_is_traced_through_any_number_of_committees(spark, data_dir):
-    parties = {(row.cycle_year, row.cmte_id) for row in sql_rows("party_committees", data_dir)}
+def test_party_money_is_traced_through_any_number_of_committees(spark, any_dir):
+    parties = {(row.cycle_year, row.cmte_id) for row in sql_rows("party_committees", any_dir)}
     nets = Counter()
-    for row in sql_rows("routed_transactions", data_dir):
+    for row in sql_rows("routed_transactions", any_dir):
         if row.route in ("receipt", "both") and row.giver_id != row.recipient_id:
             giver = (row.cycle_year, row.giver_id)
             nets[giver if giver in parties else row.industry, (row.cycle_year, row.recipient_id)] += row.amount
@@ -104,7 +104,7 @@ def test_party_money_is_traced_through_any_number_of_committees(spark, data_dir)
         {link: part for link, part in parts.items() if link[0] in parties},
         {link[::-1]: part for link, part in parts.items() if link[0] not in parties},
     )
-    found = {(row[:2], row.industry): row.origin_share for row in multi_hop_party_shares(spark, data_dir).collect()}
+    found = {(row[:2], row.industry): row.origin_share for row in multi_hop_party_shares(spark, any_dir).collect()}
     assert found == pytest.approx(expected, rel=1e-8, abs=0)
 
 

@@ -37,10 +37,10 @@ def test_resolving_can_be_quiet(spark, example_dir, reported):
     assert "no known direction" not in reported.text
 
 
-def test_audit_sample_is_uniform_over_each_cycle(spark, data_dir, tmp_path):
+def test_audit_sample_is_uniform_over_each_cycle(spark, any_dir, tmp_path):
     columns = "cycle_year, row_no, donor_id, recip_id, amount, filer_is_donor"
-    resolved = connect(data_dir).execute(f"SELECT {columns} FROM ({load_sql('resolve_transfers')})").fetchall()
-    sample = transfer_audit_sample(spark, data_dir, seed=7, output_dir=str(tmp_path)).collect()
+    resolved = connect(any_dir).execute(f"SELECT {columns} FROM ({load_sql('resolve_transfers')})").fetchall()
+    sample = transfer_audit_sample(spark, any_dir, seed=7, output_dir=str(tmp_path)).collect()
 
     assert {(row.cycle_year, *row[2:]) for row in sample} <= set(resolved)
     for year in {row[0] for row in resolved}:
