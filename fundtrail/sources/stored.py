@@ -87,7 +87,7 @@ class StoredTable:
         labels = current if partitions is None else map(_label, partitions)
         paths = [f"{self.folder}/{current[label]}" for label in labels if current.get(label)]
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*map(folders.escape_glob, paths)).select(*schema.names)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = (), progress: int | None = None) -> None:
         """Replace the partitions that occur in `rows`, and the listed `partitions` even if they don't."""

@@ -23,7 +23,7 @@ def add_up(rows):
 
 
 def test_replacing_touches_only_its_own_partitions(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path))
+    table = StoredTable(spark, str(tmp_path / "reports [new]"))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows((1, 2012), (2, 2014), (3, 2016), (4, None)))

@@ -74,6 +74,20 @@ def test_transfer_flows_add_up_and_set_the_unknown_aside_once(feed, data):
     assert_rows(job.unknown.read().select("batch_no", "amount"), [(0, 13), (1, 17)])
 
 
+def test_a_running_stream_takes_files_in_batches_of_the_given_size(spark, data, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(2):
+        pq.write_table(to_arrow("transfers", EXAMPLE["transfers"][1:2]), tmp_path / "inbox" / f"{number}.parquet")
+    job = TransferFlowsStream(spark, str(tmp_path / "job"), data.candidates, data.committees)
+    query = job.start(read_arrivals(spark, str(tmp_path / "inbox"), "transfers", files_per_batch=1), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and job.totals.progress() == 1
+    finally:
+        query.stop()
+    assert_rows(job.result(), [(2016, "C10", "C50", 2, 0, 600)])
+
+
 def test_daily_receipts_take_late_rows_and_ignore_repeats(feed):
     def gifts(*rows):
         return records("trans_date amount city street", *rows, recip_id="N1", trans_type="15 ")
