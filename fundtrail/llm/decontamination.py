@@ -71,16 +71,9 @@ def find_contamination(
 
 def remove_spans(marked: DataFrame, filler: str = "\n") -> DataFrame:
     """Replace each of the `spans` from `find_contamination` by `filler` in `text`. A null text stays null."""
-
-    def cut(text: str, spans: list[dict]) -> str:
-        edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(text)]
-        return filler.join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-
-    def cut_all(texts, spans):
-        return pa.array([text and cut(text, own) for text, own in zip(texts.to_pylist(), spans.to_pylist())], "string")
-
-    # Spark fails to plan a deterministic UDF whose argument holds nested lambdas, as `spans` does.
-    return marked.withColumn("text", F.arrow_udf(cut_all, "string").asNondeterministic()("text", "spans"))
+    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("text").cast("long"))
+    rest = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start))
+    return marked.withColumn("text", F.when(F.size("spans") > 0, F.array_join(rest, filler)).otherwise(F.col("text")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:

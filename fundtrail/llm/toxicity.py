@@ -23,6 +23,7 @@ from fundtrail.llm.toxic_features import LEXICONS, toxicity_features
 from fundtrail.workspace import materialize, measure
 
 _CALIBRATION_FOLDS = 4
+_LEAF_ROWS = 50
 _PRIOR_TEXTS = 10
 _ROWS_PER_TASK = 10_000
 
@@ -69,7 +70,13 @@ def fit_toxicity_model(
     features, margin, probability, verdict, score = (spare_name() for _ in range(5))
     examples = materialize(sample.rows.withColumn(features, _features(lexicons)).drop("text"))
     tasks = sample.figures["size"] // _ROWS_PER_TASK + 1
-    boosting = GBTClassifier(featuresCol=features, maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1)
+
+    # A leaf must hold enough rows that a few wrong labels can't make one of their own.
+    rarer_class = sample.figures["size"] * min(rate, 1 - rate)
+    leaf_rows = max(1, min(_LEAF_ROWS, int(rarer_class / 3)))
+    boosting = GBTClassifier(
+        featuresCol=features, maxIter=trees, maxDepth=depth, minInstancesPerNode=leaf_rows, stepSize=0.1, seed=1
+    )
     forest = boosting.fit(examples.where(grows).orderBy("draw").coalesce(tasks))
     forest = forest.setRawPredictionCol(margin).setProbabilityCol(probability).setPredictionCol(verdict)
     calibration = IsotonicRegression(featuresCol=probability, featureIndex=1, predictionCol=score)
