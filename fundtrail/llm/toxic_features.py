@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 
 from fundtrail.llm.batches import NON_SPACE_BYTES, WORD_BYTES, FlatTexts, bounds_of, byte_table, owners
 
+Lexicons = Mapping[str, Sequence[str]]
+
 # Common abusive words in English, German, French and Spanish, by kind.
 LEXICONS = {
     "insult": """
@@ -47,15 +50,18 @@ _UPPER, _LETTER = byte_table(rb"[A-Z]"), byte_table(rb"[A-Za-z]")
 _PUNCTUATION, _MASKING = byte_table(rb"[!-/:-@\[-`{-~]"), byte_table(rb"[0-9!#$%*@]")
 
 
-def toxicity_features(texts: pa.Array, lexicons: Mapping[str, Sequence[str]]) -> dict[str, np.ndarray]:
-    """Each feature's value for each of `texts`, over the whole text. All are 0 for an empty one."""
-    written, lowered = FlatTexts.of(texts), FlatTexts.of(pc.ascii_lower(texts))
+def toxicity_features(texts: pa.Array, lexicons: Lexicons, stems: Sequence[str] = ()) -> dict[str, np.ndarray]:
+    """Each feature's value for each of `texts`, over the whole text. All are 0 for an empty one.
+
+    A word is abusive if it is in one of the `lexicons` or starts with one of the `stems`, in any case.
+    """
+    written, lowered = FlatTexts.of(texts), FlatTexts.of(pc.utf8_lower(texts))
     words = lowered.words(WORD_BYTES)
     spellings = words.values.dictionary_encode()
     text_of, n_words = owners(words.bounds), np.maximum(np.diff(words.bounds), 1)
 
-    def places_of(lexicon: Sequence[str]) -> np.ndarray:
-        return np.flatnonzero(_is_in(spellings.dictionary, lexicon)[spellings.indices.to_numpy()])
+    def places_of(lexicon: Sequence[str], test=_is_in) -> np.ndarray:
+        return np.flatnonzero(test(spellings.dictionary, lexicon)[spellings.indices.to_numpy()])
 
     def count(places: np.ndarray) -> np.ndarray:
         return np.bincount(text_of[places], minlength=len(texts))
@@ -66,13 +72,16 @@ def toxicity_features(texts: pa.Array, lexicons: Mapping[str, Sequence[str]]) ->
         return found
 
     abusive = [word for lexicon in lexicons.values() for word in lexicon]
-    hits, pronouns = places_of(abusive), places_of(SECOND_PERSON)
+    stemmed = places_of(stems, _starts_with)
+    hits, pronouns = np.union1d(places_of(abusive), stemmed), places_of(SECOND_PERSON)
     burst_ends = np.minimum(hits + _BURST_WORDS, words.bounds[text_of[hits] + 1])
     distances = _distance_to_nearest(hits, pronouns, text_of)
     return {
-        "lexicon_hits": count(hits),
+        "abuse_count": count(hits),
+        "abuse_density": count(hits) / n_words,
         "peak_density": greatest(hits, np.searchsorted(hits, burst_ends) - np.arange(len(hits))) / _BURST_WORDS,
         **{f"{kind}_density": count(places_of(lexicon)) / n_words for kind, lexicon in lexicons.items()},
+        "stem_density": count(stemmed) / n_words,
         "second_person_rate": count(pronouns) / n_words,
         "second_person_closeness": greatest(hits, 1 / np.maximum(distances, 1)),
         "directed_density": count(hits[distances <= _NEAR_WORDS]) / n_words,
@@ -86,6 +95,13 @@ def _is_in(words: pa.Array, lexicon: Sequence[str]) -> np.ndarray:
     return pc.is_in(words, pa.array(lexicon, pa.large_binary())).to_numpy(zero_copy_only=False)
 
 
+def _starts_with(words: pa.Array, stems: Sequence[str]) -> np.ndarray:
+    if not stems:
+        return np.zeros(len(words), bool)
+    pattern = f"^(?:{'|'.join(map(re.escape, stems))})"
+    return pc.match_substring_regex(words.cast(pa.large_string()), pattern).to_numpy(zero_copy_only=False)
+
+
 def _distance_to_nearest(places: np.ndarray, targets: np.ndarray, text_of: np.ndarray) -> np.ndarray:
     """How many words lie from each of `places` to the nearest target in the same text; infinite without one."""
     if not len(targets):

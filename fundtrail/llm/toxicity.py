@@ -5,7 +5,7 @@ The model is fitted with MLlib on a bounded sample of labelled documents. Scorin
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,27 +13,30 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.llm.batches import as_lists, map_texts
 from fundtrail.llm.corpus import labelled_sample, spare_name
 from fundtrail.llm.expressions import plain_words
-from fundtrail.llm.toxic_features import LEXICONS, toxicity_features
+from fundtrail.llm.toxic_features import LEXICONS, Lexicons, toxicity_features
 from fundtrail.workspace import materialize, measure
 
 _CALIBRATION_FOLDS = 4
 _LEAF_ROWS = 50
-_PRIOR_TEXTS = 10
+_PRIOR_USES = 6
 _ROWS_PER_TASK = 10_000
+_SHINGLE_WORDS = 5
+_STEM_LENGTHS = range(3, 13)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """`trees` and `calibration` are None if the labels didn't show both classes; `base_rate` is then the score."""
 
-    lexicons: Mapping[str, Sequence[str]]
+    lexicons: Lexicons
     base_rate: float
+    stems: Sequence[str] = ()
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
@@ -42,15 +45,16 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    lexicons: Mapping[str, Sequence[str]] = LEXICONS,
-    learned_words: int = 200,
+    lexicons: Lexicons = LEXICONS,
+    learned_stems: int = 500,
     trees: int = 20,
     depth: int = 3,
 ) -> ToxicityModel:
     """Fit on at most `max_rows` documents that have a 0 or 1 as `toxic` in `labels` (see `labelled_sample`).
 
-    Three quarters of them grow the trees and add up to `learned_words` telling words to the `lexicons`. The
-    rest calibrate the scores, unless that leaves either part with only one class; then all rows do both.
+    Three quarters of them grow the trees, and give up to `learned_stems` word stems that mark abuse which the
+    `lexicons` lack, as in other languages. The rest calibrate the scores, unless that leaves either part with
+    only one class; then all rows do both.
     """
     calibrates = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
     sample = measure(
@@ -66,9 +70,9 @@ def fit_toxicity_model(
     undivided = F.lit(not all(0 < sample.figures[part] < 1 for part in ("growing_rate", "calibrating_rate")))
     grows, calibrates = ~F.col("calibrates") | undivided, F.col("calibrates") | undivided
 
-    lexicons = {**lexicons, "learned": _telling_words(sample.rows.where(grows), rate, learned_words)}
+    stems = _telling_stems(sample.rows.where(grows), rate, learned_stems)
     features, margin, probability, verdict, score = (spare_name() for _ in range(5))
-    examples = materialize(sample.rows.withColumn(features, _features(lexicons)).drop("text"))
+    examples = materialize(sample.rows.withColumn(features, _features(lexicons, stems)).drop("text"))
     tasks = sample.figures["size"] // _ROWS_PER_TASK + 1
 
     # A leaf must hold enough rows that a few wrong labels can't make one of their own.
@@ -80,7 +84,7 @@ def fit_toxicity_model(
     forest = boosting.fit(examples.where(grows).orderBy("draw").coalesce(tasks))
     forest = forest.setRawPredictionCol(margin).setProbabilityCol(probability).setPredictionCol(verdict)
     calibration = IsotonicRegression(featuresCol=probability, featureIndex=1, predictionCol=score)
-    return ToxicityModel(lexicons, rate, forest, calibration.fit(forest.transform(examples.where(calibrates))))
+    return ToxicityModel(lexicons, rate, stems, forest, calibration.fit(forest.transform(examples.where(calibrates))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -88,34 +92,48 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.trees is None:
         return docs.withColumn("score", F.lit(float(model.base_rate)))
     trees, row = model.trees, spare_name()
-    examples = docs.select(F.struct("*").alias(row), _features(model.lexicons).alias(trees.getFeaturesCol()))
+    features = _features(model.lexicons, model.stems)
+    examples = docs.select(F.struct("*").alias(row), features.alias(trees.getFeaturesCol()))
     score = model.calibration.getPredictionCol()
     scored = model.calibration.transform(trees.transform(examples)).select(f"{row}.*", score)
     return scored.withColumn("score", F.col(score)).drop(score)
 
 
-def _features(lexicons: Mapping[str, Sequence[str]]) -> Column:
+def _features(lexicons: Lexicons, stems: Sequence[str]) -> Column:
     def vectors(texts: pa.Array) -> pa.Array:
-        matrix = np.column_stack(list(toxicity_features(texts, lexicons).values()))
+        matrix = np.column_stack(list(toxicity_features(texts, lexicons, stems).values()))
         return as_lists(matrix.ravel(), np.arange(len(texts) + 1) * matrix.shape[1])
 
     return array_to_vector(map_texts(vectors, "array<double>"))
 
 
-def _telling_words(sample: DataFrame, base_rate: float, limit: int) -> list[str]:
-    """The words whose share of toxic texts is nearer to 1 than to `base_rate`.
+def _telling_stems(sample: DataFrame, base_rate: float, limit: int) -> list[str]:
+    """The beginnings of words whose share of uses in toxic texts is nearer to 1 than to `base_rate`.
 
-    Copies of a text count once, and shares are shrunk towards `base_rate` so that rare words don't qualify by luck.
+    Shares are shrunk towards `base_rate`, so that rare stems don't qualify by luck. A text uses each of its
+    distinct words once, and near copies, known by their least or greatest shingle, share one text's weight.
+    Otherwise every rare word of a much-copied toxic text would qualify.
     """
-    words = F.explode(F.array_distinct(F.split(plain_words(F.col("text")), " ")))
-    share = (F.sum("label") + _PRIOR_TEXTS * base_rate) / (F.count("*") + _PRIOR_TEXTS)
+    split = sample.select("draw", "label", F.split(plain_words(F.lower("text")), " ").alias("words"))
+    shingles = F.transform("words", lambda _, at: F.xxhash64(F.slice("words", at + 1, _SHINGLE_WORDS)))
+    extremes = split.select("draw", shingles.alias("shingles")).select(
+        "draw", F.array_min("shingles").alias("least"), F.array_max("shingles").alias("greatest")
+    )
+    copies = F.greatest(*(F.count("*").over(Window.partitionBy(extreme)) for extreme in ("least", "greatest")))
+    weights = F.broadcast(extremes.select("draw", (1 / copies).alias("weight")))
+
+    lengths = F.sequence(F.lit(_STEM_LENGTHS.start), F.least(F.length("word"), F.lit(_STEM_LENGTHS[-1])))
+    share = (F.sum("toxic_uses") + _PRIOR_USES * base_rate) / (F.sum("uses") + _PRIOR_USES)
     ranked = (
-        sample.select("text", "label")
-        .distinct()
-        .select(words.alias("word"), "label")
+        split.join(weights, "draw")
+        .select("label", "weight", F.explode(F.array_distinct("words")).alias("word"))
+        .where(F.length("word") >= _STEM_LENGTHS.start)
         .groupBy("word")
-        .agg(share.alias("share"))
+        .agg(F.sum("weight").alias("uses"), F.sum(F.col("weight") * F.col("label")).alias("toxic_uses"))
+        .withColumn("length", F.explode(lengths))
+        .groupBy(F.left("word", "length").alias("stem"))
+        .agg(F.round(share, 9).alias("share"))
         .where(F.col("share") > (1 + base_rate) / 2)
-        .orderBy(F.desc("share"), "word")
+        .orderBy(F.desc("share"), "stem")
     )
-    return [row.word for row in ranked.take(limit)]
+    return [row.stem for row in ranked.take(limit)]

@@ -32,7 +32,7 @@ def test_unlisted_abuse_is_learned_and_found_at_the_end_of_a_long_text(spark):
     unseen = [(-1, f"{prose(1, 100_000)} Grobnik, grobnik"), (-2, prose(2, 100_000))]
     docs = with_clashing_columns(documents(spark, [*rows, *ODD_ROWS, *unseen]))
     model = fit_toxicity_model(docs, labels_of(spark, labels), trees=5)
-    assert model.lexicons["learned"] == ["grobnik"]
+    assert model.stems == ["gro", "grob", "grobn", "grobni", "grobnik"]
     scored = score_toxicity(docs, model)
     assert scored.columns == docs.columns
     found = scored.collect()
