@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def vector(values: Iterable[float]) -> Column:
-    return F.lit([float(value) for value in values])
-
-
 def sum_of(entries: Column | str) -> Column:
     return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + entry)
 
 
-def dot(one: Column | str, other: Column | str) -> Column:
-    return sum_of(F.zip_with(one, other, lambda x, y: x * y))
+def sparse_dot(positions: Column | str, values: Column | str, weights: Iterable[float]) -> Column:
+    """The dot product of a sparse vector with `weights`, which enter the plan as a single literal."""
+    dense = F.from_json(F.lit(json.dumps(list(map(float, weights)))), "array<double>")
+    return sum_of(F.zip_with(positions, values, lambda position, value: dense[position] * value))
 
 
 def distance(one: Column | str, other: Column | str) -> Column:

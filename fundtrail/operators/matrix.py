@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fundtrail.operators.frames import collect_bounded
+from fundtrail.operators.frames import local_frame
+from fundtrail.operators.joins import lookup
 from fundtrail.workspace import materialize
 
-MAX_WIDTH = 5_000
-MAX_LABELS = 200_000
-
 
 @dataclass(frozen=True)
 class Matrices:
@@ -39,6 +39,11 @@ class Matrices:
         entries = F.concat(F.flatten(F.transform("values", after_zeros)), last_zeros)
         return self.sparse.select(self.group, *self.row_keys, entries.alias("entries"))
 
+    def vectors(self) -> DataFrame:
+        """`sparse` with each row as an MLlib sparse vector in `features`, built without leaving the JVM."""
+        fields = F.expr("to_json(struct(struct(0 AS type, width AS size, positions AS indices, values) AS vector))")
+        return self.sparse.withColumn("features", F.from_json(fields, StructType().add("vector", VectorUDT())).vector)
+
     def wide(self, key: object) -> DataFrame:
         """The matrix of one group, with a named column for each label."""
         names = (name.replace("`", "``") for name in self.labels[key])
@@ -47,22 +52,17 @@ class Matrices:
 
 
 def pivot(cells: DataFrame, group: str, row_keys: Sequence[str], label: str, value: str) -> Matrices:
-    """Gather `cells`, one row each, into matrices. Only the labels are fetched, and too many are refused."""
+    """Gather `cells`, one row each, into matrices of any width. Only the labels, the matrices' headers, are fetched."""
     cells = materialize(cells.select(group, *row_keys, label, F.col(value).cast("double").alias("value")))
-    found = materialize(cells.select(group, label).distinct())
+    found = cells.select(group, label).distinct()
     labels: dict[object, list[str]] = {}
-    for key, name in sorted(collect_bounded(found, "matrix columns", MAX_LABELS)):
+    for key, name in sorted(found.collect()):
         labels.setdefault(key, []).append(name)
-    if any(len(names) > MAX_WIDTH for names in labels.values()):
-        raise ValueError(f"a matrix would have more than {MAX_WIDTH:,} columns")
-
-    in_group = Window.partitionBy(group)
-    columns = found.withColumns({
-        "position": F.row_number().over(in_group.orderBy(label)) - 1,
-        "width": F.count("*").over(in_group).cast("int"),
-    })
+
+    placed = [(key, name, position, len(names)) for key, names in labels.items() for position, name in enumerate(names)]
+    columns = local_frame(cells.sparkSession, placed, f"{found.schema.toDDL()}, position int, width int")
     sparse = (
-        cells.join(F.broadcast(columns), [group, label])
+        lookup(cells, columns, [group, label], "inner")
         .groupBy(group, *row_keys, "width")
         .agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("filled"))
         .selectExpr(group, *row_keys, "width", "filled.position AS positions", "filled.value AS values")
@@ -70,6 +70,6 @@ def pivot(cells: DataFrame, group: str, row_keys: Sequence[str], label: str, val
     return Matrices(group, row_keys, labels, materialize(sparse))
 
 
-def dense_rows(cells: DataFrame, row_keys: Sequence[str], label: str, value: str) -> DataFrame:
-    """The `row_keys` and `entries` of a single matrix over all of `cells`."""
-    return pivot(cells.withColumn("_all", F.lit(0)), "_all", row_keys, label, value).dense().drop("_all")
+def single_matrix(cells: DataFrame, row_keys: Sequence[str], label: str, value: str) -> Matrices:
+    """One matrix over all of `cells`."""
+    return pivot(cells.withColumn("_all", F.lit(0)), "_all", row_keys, label, value)

@@ -1,7 +1,8 @@
-"""Principal components of tall matrices.
+"""Principal components of sparse matrices of any height and width, by block Krylov iteration.
 
-Tasks add up the scatter matrix of their own rows, Spark sums those, and only the result, whose size
-depends on the number of columns alone, is decomposed locally. All groups share each pass.
+The scatter matrix is never formed. In each pass, tasks multiply their own sparse rows by a few directions and
+Spark sums the products. The best axes within all directions tried so far are found locally, and what they still
+miss gives the next directions. Local memory grows with the width, not its square. All groups share each pass.
 """
 
 from __future__ import annotations
@@ -23,6 +24,15 @@ from fundtrail.operators.matrix import Matrices
 # The helpers travel with the job, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Directions tried in one pass beyond the wanted number, and how many passes' worth are kept before a restart.
+_SPARE_DIRECTIONS = 29
+_PASSES_KEPT = 8
+
+# An axis is settled when its error is this small next to the matrix's sum of squares, a little above rounding.
+_TOLERANCE = 1e-13
+
+_DENSE_CELLS = 2**22
+
 
 @dataclass(frozen=True)
 class Components:
@@ -33,33 +43,52 @@ class Components:
     explained_ratios: list[float | None]
 
 
-def principal_components(matrices: Matrices, count: int) -> dict[object, Components]:
-    """The `count` leading components of each centred, unscaled matrix that has enough rows and columns."""
-    means = _column_means(matrices, min_rows=count + 1, min_columns=count)
-    group = matrices.group
+class _Search:
+    """The search for one matrix's axes. `directions`, one per row, are to be multiplied next; none once it is done."""
 
-    def partial_scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[object, np.ndarray] = {}
-        for key, _, entries in _by_group(batches, group):
-            centred = entries - means[key]
-            sums[key] = sums.get(key, 0) + centred.T @ centred
-        for key, scatter in sums.items():
-            lower_triangle = scatter[np.tril_indices_from(scatter)]
-            yield pa.record_batch({"number": [list(means).index(key)], "lower": [lower_triangle]})
+    def __init__(self, mean: np.ndarray, height: int, total_scatter: float, count: int):
+        self.mean, self.total_scatter, self.count = mean, total_scatter, count
+        self.block = min(count + _SPARE_DIRECTIONS, len(mean))
+        self.allowed_error = _TOLERANCE * (total_scatter + height * mean @ mean)
+        self.axes = self.products = np.empty((0, len(mean)))
+        self.scatters = np.empty(0)
+        self.directions = self._beyond_axes(np.random.default_rng(0).normal(size=(self.block, len(mean))))
+
+    def advance(self, products: np.ndarray) -> None:
+        """Take in the scatter matrix's `products` with `directions`."""
+        basis, products = np.vstack([self.axes, self.directions]), np.vstack([self.products, products])
+        scatters, rotation = np.linalg.eigh(basis @ products.T)
+        kept = len(basis) if len(basis) < _PASSES_KEPT * self.block else 2 * self.block
+        self.scatters, rotation = scatters[::-1][:kept], rotation.T[::-1][:kept]
+        self.axes, self.products = rotation @ basis, rotation @ products
+
+        missed = (self.products - self.scatters[:, None] * self.axes)[: self.block]
+        missed -= missed @ basis.T @ basis
+        settled = np.linalg.norm(missed[: self.count], axis=1).max() <= self.allowed_error
+        self.directions = missed[:0] if settled or len(basis) == len(self.mean) else self._beyond_axes(missed)
+
+    def components(self) -> Components:
+        # An axis has no natural sign. Make its largest entry positive, or the first of equally large ones.
+        axes = self.axes[: self.count]
+        axes = axes * np.sign(axes[np.arange(self.count), np.abs(axes).round(9).argmax(axis=1)])[:, None]
+
+        # Equal rows leave a trace of rounding noise rather than exactly zero.
+        varies = self.total_scatter > 1e-24 * (self.mean @ self.mean)
+        ratios = [float(max(part, 0) / self.total_scatter) if varies else None for part in self.scatters[: self.count]]
+        return Components(self.mean, axes, ratios)
+
+    def _beyond_axes(self, vectors: np.ndarray) -> np.ndarray:
+        """Orthonormal directions for what `vectors` add to the axes."""
+        return np.linalg.qr(np.vstack([self.axes, vectors]).T).Q.T[len(self.axes) :]
 
-    cells = (
-        matrices.sparse.where(F.col(group).isin(list(means)))
-        .mapInArrow(partial_scatter, "number bigint, lower array<double>")
-        .select("number", F.posexplode("lower"))
-        .groupBy("number", "pos")
-        .agg(F.sum("col").alias("value"))
-        .toArrow()
-        .sort_by("pos")
-    )
-    return {
-        key: _decompose(mean, cells.filter(pc.field("number") == number)["value"].to_numpy(), count)
-        for number, (key, mean) in enumerate(means.items())
-    }
+
+def principal_components(matrices: Matrices, count: int) -> dict[object, Components]:
+    """The `count` leading components of each centred, unscaled matrix that has enough rows and columns."""
+    searches = _start_searches(matrices, count)
+    while unsettled := {key: search for key, search in searches.items() if len(search.directions)}:
+        for search, products in zip(unsettled.values(), _multiply(matrices, unsettled)):
+            search.advance(products)
+    return {key: search.components() for key, search in searches.items()}
 
 
 def project(matrices: Matrices, components: dict[object, Components]) -> DataFrame:
@@ -67,54 +96,84 @@ def project(matrices: Matrices, components: dict[object, Components]) -> DataFra
     group, keys = matrices.group, [matrices.group, *matrices.row_keys]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, rows, entries in _by_group(batches, group):
-            centred = entries - components[key].mean
-            scores = centred @ components[key].axes.T
-            residual = np.linalg.norm(centred - scores @ components[key].axes, axis=1)
-            scored = rows.select(keys).append_column("scores", pa.array(scores.tolist()))
-            yield scored.append_column("residual", pa.array(residual))
+        for key, whole in _by_group(batches, group):
+            mean, axes = components[key].mean, components[key].axes
+            step = max(1, _DENSE_CELLS // len(mean))
+            for rows in (whole.slice(start, step) for start in range(0, len(whole), step)):
+                row, column, values = _cells(rows)
+                centred = np.tile(-mean, (len(rows), 1))
+                centred[row, column] += values
+                scores = centred @ axes.T
+                scored = rows.select(keys).append_column("scores", pa.array(scores.tolist()))
+                yield scored.append_column("residual", pa.array(np.linalg.norm(centred - scores @ axes, axis=1)))
 
     rows = matrices.sparse.where(F.col(group).isin(list(components)))
     schema = T.StructType([rows.schema[key] for key in keys])
     return rows.mapInArrow(score, schema.add("scores", T.ArrayType(T.DoubleType())).add("residual", "double"))
 
 
-def _column_means(matrices: Matrices, min_rows: int, min_columns: int) -> dict[object, np.ndarray]:
-    heights = dict(matrices.sparse.groupBy(matrices.group).count().collect())
-    means = {
-        key: np.zeros(len(labels))
-        for key, labels in matrices.labels.items()
-        if heights[key] >= min_rows and len(labels) >= min_columns
-    }
-    cells = matrices.sparse.select(matrices.group, F.inline(F.arrays_zip("positions", "values")))
-    for key, position, total in cells.groupBy(matrices.group, "positions").sum("values").collect():
-        if key in means:
-            means[key][position] = total / heights[key]
-    return means
+def _start_searches(matrices: Matrices, count: int) -> dict[object, _Search]:
+    group, searches = matrices.group, {}
+    columns = (
+        matrices.sparse.select(group, F.inline(F.arrays_zip("positions", "values")))
+        .groupBy(group, "positions")
+        .agg(F.count("*").alias("filled"), F.avg("values").alias("average"), F.var_pop("values").alias("variance"))
+        .toArrow()
+        .sort_by("positions")
+    )
+    for key, height in matrices.sparse.groupBy(group).count().collect():
+        if height > count and len(matrices.labels[key]) >= count:
+            own = columns.filter(pc.field(group) == key)
+            filled, average, variance = (own[name].to_numpy() for name in ("filled", "average", "variance"))
+            mean = average * (filled / height)
+            scatter = filled * (variance + (average - mean) ** 2) + (height - filled) * mean**2
+            searches[key] = _Search(mean, height, scatter.sum(), count)
+    return searches
+
+
+def _multiply(matrices: Matrices, searches: dict[object, _Search]) -> list[np.ndarray]:
+    """For each search, the products of its centred matrix's scatter matrix with its directions."""
+    group, keys = matrices.group, list(searches)
+    given = {key: (search.directions, search.directions @ search.mean) for key, search in searches.items()}
+
+    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The last column sums the scores, which is what centring the other columns afterwards needs."""
+        sums: dict[object, np.ndarray] = {}
+        for key, rows in _by_group(batches, group):
+            (directions, offsets), (row, column, values) = given[key], _cells(rows)
+            products = sums.setdefault(key, np.zeros((len(directions), directions.shape[1] + 1)))
+            for direction, offset, product in zip(directions, offsets, products):
+                scores = np.bincount(row, values * direction[column], len(rows)) - offset
+                product += np.append(np.bincount(column, values * scores[row], len(direction)), scores.sum())
+        for key, products in sums.items():
+            [cell] = products.ravel().nonzero()
+            search = np.full(len(cell), keys.index(key))
+            yield pa.record_batch({"search": search, "cell": cell, "value": products.ravel()[cell]})
+
+    cells = (
+        matrices.sparse.where(F.col(group).isin(keys))
+        .mapInArrow(partial_products, "search bigint, cell bigint, value double")
+        .groupBy("search", "cell")
+        .agg(F.sum("value").alias("value"))
+        .toArrow()
+    )
+
+    def assemble(number: int, search: _Search) -> np.ndarray:
+        own = cells.filter(pc.field("search") == number)
+        sums = np.zeros((len(search.directions), len(search.mean) + 1))
+        sums.flat[own["cell"].to_numpy()] = own["value"].to_numpy()
+        return sums[:, :-1] - np.outer(sums[:, -1], search.mean)
 
+    return [assemble(number, search) for number, search in enumerate(searches.values())]
 
-def _by_group(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[tuple[object, pa.RecordBatch, np.ndarray]]:
-    """Each batch's sparse rows by group, together with their dense form."""
+
+def _by_group(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[tuple[object, pa.RecordBatch]]:
     for batch in batches:
         for key in batch[group].unique():
-            rows = batch.filter(pc.equal(batch[group], key))
-            positions, dense = rows["positions"], np.zeros((len(rows), rows["width"][0].as_py()))
-            filled = positions.value_parent_indices().to_numpy(), positions.flatten().to_numpy()
-            dense[filled] = rows["values"].flatten().to_numpy()
-            yield key.as_py(), rows, dense
-
-
-def _decompose(mean: np.ndarray, lower_triangle: np.ndarray, count: int) -> Components:
-    scatter = np.zeros((len(mean), len(mean)))
-    scatter[np.tril_indices_from(scatter)] = lower_triangle
-    variances, vectors = np.linalg.eigh(scatter)
-    axes = vectors.T[::-1][:count]
-
-    # An axis has no natural sign. Make its largest entry positive, or the first of equally large ones.
-    largest = np.abs(axes).round(12).argmax(axis=1)
-    axes = axes * np.sign(axes[np.arange(count), largest])[:, None]
-
-    # Equal rows leave a trace of rounding noise rather than exactly zero.
-    varies = scatter.trace() > 1e-24 * (mean @ mean)
-    ratios = [float(max(variance, 0) / scatter.trace()) if varies else None for variance in variances[::-1][:count]]
-    return Components(mean, axes, ratios)
+            yield key.as_py(), batch.filter(pc.equal(batch[group], key))
+
+
+def _cells(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and value of each filled cell."""
+    positions, values = rows["positions"], rows["values"]
+    return positions.value_parent_indices().to_numpy(), positions.flatten().to_numpy(), values.flatten().to_numpy()

@@ -14,7 +14,7 @@ from fundtrail.functions.money import HALF_CENT
 from fundtrail.functions.values import in_valid_cycle
 from fundtrail.functions.vectors import distance
 from fundtrail.operators.frames import local_frame
-from fundtrail.operators.matrix import Matrices, dense_rows, pivot
+from fundtrail.operators.matrix import Matrices, pivot, single_matrix
 from fundtrail.operators.pca import principal_components, project
 from fundtrail.plans.registers import CANDIDATE, outside_codes
 from fundtrail.plans.routing import all_flows
@@ -29,6 +29,9 @@ COMPONENTS = 3
 _PROFILES_PER_PARTITION = 100_000
 _MIN_PARTITIONS = 8
 
+# Every step of k-means lowers its cost, so it always ends by the tolerance and needs no limit on the steps.
+_UNTIL_CONVERGED = 2**31 - 1
+
 
 def _funding_matrices(spark: SparkSession, data_dir: str) -> Matrices:
     totals = tabulate(read_disclosures(spark, data_dir)).where(in_valid_cycle())
@@ -72,7 +75,7 @@ def sector_profiles(data: Disclosures) -> DataFrame:
     sums = industry_totals(flows.withColumn("industry", F.col("sector")))
     part = F.round(F.col("amount") / F.sum("amount").over(Window.partitionBy(*CANDIDATE)), 12)
     shares = sums.where(F.col("industry").isNotNull() & (F.col("amount") >= HALF_CENT)).withColumn("part", part)
-    return dense_rows(shares, CANDIDATE, "industry", "part")
+    return single_matrix(shares, CANDIDATE, "industry", "part").dense().select(*CANDIDATE, "entries")
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int, restarts: int = 3) -> DataFrame:
@@ -87,7 +90,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int, restarts: int = 3) -> D
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3).fit(points)
+        return KMeans(k=clusters, seed=seed, maxIter=_UNTIL_CONVERGED, tol=1e-3).fit(points)
 
     models = run_together(profiles.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
     assigned = min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(points)

@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtrail.codes import POLITICAL_CODE_PREFIX
 from fundtrail.functions.names import name_key
-from fundtrail.functions.vectors import dot, vector
+from fundtrail.functions.vectors import sparse_dot
 from fundtrail.operators.joins import lookup
-from fundtrail.operators.matrix import dense_rows
+from fundtrail.operators.matrix import single_matrix
 from fundtrail.plans.registers import CANDIDATE, first_candidates, outside_codes
 from fundtrail.plans.tabulation import tabulate_ignoring_case
 from fundtrail.sources.tables import read_disclosures, read_table
@@ -45,7 +44,8 @@ def predict_party(totals: DataFrame, candidates: DataFrame) -> DataFrame:
     political = F.upper("industry").startswith(POLITICAL_CODE_PREFIX)
     evidence = F.when(~political & (F.col("amount") > 0), F.round("amount", 2)).otherwise(0.0)
     part = F.try_divide(evidence, F.sum(evidence).over(Window.partitionBy(*CANDIDATE)))
-    features = dense_rows(totals.withColumn("feature", F.zeroifnull(F.sqrt(part))), CANDIDATE, "industry", "feature")
+    cells = totals.withColumn("feature", F.zeroifnull(F.sqrt(part)))
+    features = single_matrix(cells, CANDIDATE, "industry", "feature").vectors()
 
     known_party = F.when(F.col("party").isin("D", "R"), F.col("party")).alias("known_party")
     held_out = F.substring("candidate_id", -1, 1).isin("0", "5")
@@ -53,9 +53,8 @@ def predict_party(totals: DataFrame, candidates: DataFrame) -> DataFrame:
     examples = features.join(first_candidates(candidates, known_party), CANDIDATE, "left").withColumn("label", label)
     labelled, democrats = examples.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     if 0 < democrats < labelled:
-        training = examples.dropna(subset="label").withColumn("features", array_to_vector("entries"))
-        model = LogisticRegression(regParam=_PRIOR_WEIGHT / labelled).fit(training)
-        log_odds = model.intercept + dot("entries", vector(model.coefficients.toArray()))
+        model = LogisticRegression(regParam=_PRIOR_WEIGHT / labelled).fit(examples.dropna(subset="label"))
+        log_odds = model.intercept + sparse_dot("positions", "values", model.coefficients.toArray())
         probability = 1 / (1 + F.exp(-log_odds))
     else:
         probability = F.lit((democrats + 1) / (labelled + 2))

@@ -37,12 +37,16 @@ def approx_similar_pacs(spark: SparkSession, data_dir: str, min_jaccard: float =
     return pairs.drop("size_a", "size_b").toDF("cycle_year", "pac_a", "pac_b", "shared_candidates", "jaccard")
 
 
-def approx_similar_candidates(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def approx_similar_candidates(
+    spark: SparkSession, data_dir: str, count: int = 5, leading: int = 4, block_size: int = 2048
+) -> DataFrame:
     """For each candidate, find the others whose outside money comes from the most similar mix of industries.
 
-    The search is approximate and may pass over a true neighbour, but every `cosine` shown is exact.
+    The search is approximate and may pass over a true neighbour, but every `cosine` shown is exact. A candidate
+    is compared with up to `block_size` others for each of their `leading` largest industries; raising either
+    finds more of the true neighbours, at proportionally higher cost.
     """
     totals = tabulate_ignoring_case(read_disclosures(spark, data_dir))
     cells = totals.where(is_outside_industry() & (F.col("amount") >= HALF_CENT))
-    nearest = nearest_by_cosine(cells.toDF("scope", "owner", "dimension", "value"), count)
+    nearest = nearest_by_cosine(cells.toDF("scope", "owner", "dimension", "value"), count, leading, block_size)
     return nearest.toDF(*CANDIDATE, "place", "neighbor_id", "cosine")

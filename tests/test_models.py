@@ -11,10 +11,11 @@ from fundtrail.operators.matrix import pivot
 from fundtrail.operators.neighbors import nearest_by_cosine
 from fundtrail.operators.pca import principal_components
 from fundtrail.plans import funding_profiles, predictions
+from fundtrail.plans.reports import candidate_industry_matrix
 from fundtrail.plans.similarity import approx_similar_candidates
 from fundtrail.sources.tables import read_table
 from tests.compare import assert_rows, sql_rows
-from tests.tables import frame, read_rows, records
+from tests.tables import frame, read_rows, records, write_tables
 
 
 def read_totals(folder):
@@ -64,6 +65,28 @@ def test_pca_skips_small_matrices_and_explains_nothing_of_equal_rows(spark):
     np.testing.assert_allclose(components.axes @ components.axes.T, np.eye(3), atol=1e-12)
 
 
+def test_thousands_of_stray_codes_stop_neither_the_matrix_nor_the_models(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    gifts = [(f"N{code % 150:03}", f"X{code:04}", int(rng.integers(1, 30))) for code in range(6000)]
+    gifts += [(f"N{number:03}", "AB"[number % 2], 400) for number in range(150)]
+    data_dir = write_tables(
+        tmp_path,
+        individual_gifts=records("recip_id real_code amount", *gifts, trans_type="15 "),
+        candidates=records("cid party", *((f"N{number:03}", "DR"[number % 2]) for number in range(150))),
+    )
+    matrix = as_matrix(pd.DataFrame(gifts, columns=["candidate_id", "industry", "amount"]).assign(cycle_year=2016))
+    dense_rows = sorted(candidate_industry_matrix(spark, data_dir).collect())
+    np.testing.assert_allclose([row.amounts for row in dense_rows], matrix)
+
+    centred = (matrix - matrix.mean()).to_numpy()
+    axes = [axis * np.sign(axis[np.abs(axis).round(9).argmax()]) for axis in np.linalg.svd(centred, False).Vh[:3]]
+    loadings = sorted(funding_profiles.funding_pca_loadings(spark, data_dir).collect())
+    np.testing.assert_allclose([row.loading for row in loadings], np.ravel(axes), atol=1e-7)
+    scores = sorted(funding_profiles.funding_pca_scores(spark, data_dir).collect())
+    np.testing.assert_allclose([row[2:5] for row in scores], centred @ np.transpose(axes), atol=1e-5)
+    assert predictions.predict_candidate_party(spark, data_dir).where("predicted_party = known_party").count() == 150
+
+
 def k_means_cost(points, rng):
     centres = points[rng.choice(len(points), 8, replace=False)]
     for _ in range(100):
