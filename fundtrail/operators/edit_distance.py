@@ -1,30 +1,23 @@
 """Exact join of names that are a few edits apart, without comparing all pairs.
 
-Each name gets a set of signatures such that two names within the allowed distance always share one.
-Names meet on those, and only then is their distance measured.
-
-- A short name's signatures are what is left after deleting up to `max_edits` characters. Undoing the
-  edits on both sides by deletion leaves the same text. Nearly the whole name is in each signature, so
-  common words make no large bucket.
-- That would be too many for a long name. Instead the alphabet is dealt into classes, and a signature is
-  the name with only two classes kept. An edit disturbs at most two classes, and there are enough classes
-  for two to stay undisturbed.
+An edit spoils at most one of any set of disjoint q-grams. So of `max_edits` + 1 disjoint grams of a name, one
+stands unchanged, and hardly moved, in every name near it. One side is indexed by all its grams. Each name of the
+other side looks up only its rarest disjoint ones, which keeps common words out of the join: among numbered
+branches of one organisation, it is the digits that are looked up. Only names that meet are measured.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.operators.frames import stack
+from fundtrail.operators.joins import lookup, salted_join
 from fundtrail.session import task_count
+from fundtrail.workspace import materialize
 
-SHORT_NAME = 48
-
-# Digits and letters by falling frequency in English, so that dealing them in turn gives even classes.
-_ALPHABET = "ETAOINSRHLDCUMFPGWYBVKXJQZ0123456789"
+# Short grams tell apart names that differ in a few characters, and long ones stay rare among very many names.
+_GRAM_SIZES = (2, 4, 8)
+_PROBES_PER_SALT = 100
 
 
 def near_names(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
@@ -33,30 +26,55 @@ def near_names(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
     Each side is a single, differently named column of distinct names, and is read several times.
     """
     [left_name], [right_name] = left.columns, right.columns
-    meetings = (
-        _signatures(left, max_edits, "left_id")
-        .join(_signatures(right, max_edits, "right_id").hint("merge"), "signature")
-        .select("left_id", "right_id")
-        .distinct()
-    )
-    return (
-        meetings.join(left, F.xxhash64(left_name) == F.col("left_id"))
-        .join(right, F.xxhash64(right_name) == F.col("right_id"))
-        .select(left_name, right_name, F.levenshtein(left_name, right_name, max_edits).alias("edits"))
-        .where(F.col("edits") >= 0)
+    edits = F.levenshtein(left_name, right_name, max_edits)
+    return candidate_pairs(left, right, max_edits).withColumn("edits", edits).where("edits >= 0").distinct()
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs that `near_names` measures, once for each gram on which they meet."""
+    index = _grams(right, max_edits)
+    counted = lookup(_grams(left, max_edits), index.groupBy("gram").count(), ["gram"]).fillna(0, "count")
+
+    # The grams of one size whose positions leave the same remainder are disjoint.
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "position", "gram"))), 1, max_edits + 1)
+    cost = F.aggregate("grams.count", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+    chosen = (
+        counted.groupBy("id", "length", "size", F.col("position") % F.col("size"))
+        .agg(rarest.alias("grams"))
+        .where(F.size("grams") > max_edits)
+        .groupBy("id", "length")
+        .agg(F.min_by("grams", F.struct(cost, "grams")).alias("grams"))
+        .select("id", "length", F.inline("grams"))
     )
 
+    # A gram moves only by edits before it, and the rest of a change in length takes edits after it.
+    reach = range(-max_edits, max_edits + 1)
+    places = [_place(longer, moved) for longer in reach for moved in reach if abs(moved) + abs(longer - moved) in reach]
+    probes = materialize(chosen.select("id", F.explode(F.array(*places)).alias("place")))
+    postings = lookup(index.select("id", _place().alias("place")), probes.select("place").distinct(), ["place"], "semi")
+
+    def spelled(places: DataFrame, names: DataFrame) -> DataFrame:
+        return places.join(names, F.col("id") == F.xxhash64(*names.columns)).drop("id")
+
+    return salted_join(spelled(probes, left), spelled(postings, right), ["place"], _PROBES_PER_SALT).drop("place")
+
 
-def _signatures(names: DataFrame, max_edits: int, id_column: str) -> DataFrame:
-    """Two hashes per row, of the name and of one signature. The names themselves stay out of the shuffle."""
-    spread = names.toDF("text").repartition(task_count(names.sparkSession), "text")
-    identified = spread.withColumn(id_column, F.xxhash64("text"))
-    length = F.length("text")
-    variants = stack([
-        with_deletions(identified.where(length <= SHORT_NAME + max_edits), "text", max_edits),
-        _by_letter_classes(identified.where(length > SHORT_NAME), max_edits),
-    ])
-    return variants.select(id_column, F.xxhash64("text").alias("signature"))
+def _place(longer: int = 0, moved: int = 0) -> Column:
+    return F.xxhash64("gram", F.col("length") + longer, F.col("position") + moved)
+
+
+def _grams(names: DataFrame, max_edits: int) -> DataFrame:
+    """A row of hashes for each gram of each name. Names are padded so that even an empty one has enough grams."""
+    [name] = names.columns
+    padding = F.lit(" " * (max_edits + 1))
+    return (
+        names.repartition(task_count(names.sparkSession), name)
+        .select(F.xxhash64(name).alias("id"), F.concat(padding, name, padding).alias("text"))
+        .select("*", F.length("text").alias("length"), F.explode(F.lit(list(_GRAM_SIZES))).alias("size"))
+        .where("size <= length")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("length") - F.col("size") + 1)))
+        .select("id", "length", "size", "position", F.xxhash64(F.substr("text", "position", "size")).alias("gram"))
+    )
 
 
 def with_deletions(rows: DataFrame, column: str, count: int) -> DataFrame:
@@ -67,13 +85,3 @@ def with_deletions(rows: DataFrame, column: str, count: int) -> DataFrame:
         cut_further_left = F.explode(F.sequence(F.lit(0), F.greatest(F.col("_cut") - 1, F.lit(0))))
         variants = variants.withColumn("_cut", cut_further_left).withColumn(column, shortened)
     return variants.drop("_cut")
-
-
-def _by_letter_classes(names: DataFrame, max_edits: int) -> DataFrame:
-    class_count = 2 * max_edits + 2
-    classes = [_ALPHABET[start::class_count] for start in range(class_count)]
-    kept = [
-        F.concat(F.lit(f"{number}:"), F.regexp_replace("text", f"(?i)[^{first}{second}]+", ""))
-        for number, (first, second) in enumerate(combinations(classes, 2))
-    ]
-    return names.withColumn("text", F.explode(F.array(*kept)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,19 +48,33 @@ def fan_out_join(
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 500) -> DataFrame:
     """Inner join that deals the `left` rows of a busy key over salts, and copies its `right` rows to each."""
-    tasks = task_count(left.sparkSession)
-    busy_keys = F.broadcast(
-        left.groupBy(*keys)
+    return salting(left, keys, rows_per_salt)(left, right)
+
+
+def salting(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Find the busy `keys` of `rows` once, and return a `salted_join` for any number of uses on parts of them."""
+    tasks = task_count(rows.sparkSession)
+    busy = measure(
+        rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *keys)
-        .limit(_SALTED_KEYS)
-    )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * tasks))
-    dealt = left.join(busy_keys, list(keys), "left").select(
-        *left.columns, F.pmod(F.xxhash64(*left.columns), salts).alias("_salt")
-    )
-    copied = right.join(busy_keys, list(keys), "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        .limit(_SALTED_KEYS),
+        keys=F.count("*"),
     )
-    return dealt.repartition(tasks, *keys, "_salt").join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    busy_keys, salts = F.broadcast(busy.rows), F.least(F.coalesce("_salts", F.lit(1)), F.lit(16 * tasks))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        """Keys and salt become one column. If Spark could drop a constant key, it would shuffle and merge again."""
+        with_salt = side.dropna(subset=list(keys)).join(busy_keys, list(keys), "left").withColumn("_salt", salt)
+        return with_salt.select(*side.columns, F.struct(*keys, "_salt").alias("_salted"))
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        if not busy.figures["keys"]:
+            return left.join(right, list(keys))
+        dealt = salted(left, F.pmod(F.xxhash64(*left.columns), salts)).repartition(tasks, "_salted")
+        copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1))).drop(*keys)
+        joined = dealt.join(copied.hint("merge"), "_salted")
+        return joined.select(*keys, *joined.drop("_salted", *keys).columns)
+
+    return join

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.money import share
 from fundtrail.operators.frames import stack
-from fundtrail.operators.joins import lookup
+from fundtrail.operators.joins import lookup, salted_join, salting
 from fundtrail.workspace import Measured, materialize, measure
 
-CELL = ["scope", "node", "label"]
+NODE = ["scope", "node"]
+CELL = [*NODE, "label"]
+
+# Each link of a node meets all of its labels, so a node with more links than this is shared among tasks.
+_LINKS_PER_SALT = 32
 
 # How many links the pending quantities travel in one Spark plan.
 _HOPS_PER_SWEEP = 8
@@ -50,7 +54,7 @@ def solve_flow(links: DataFrame, sources: DataFrame, tolerance: float = 1e-10) -
         equations = measure(_without_self_links(terms.rows))
         links = equations.rows.where("src IS NOT NULL").drop("label")
         pending = equations.rows.where("src IS NULL").selectExpr("scope", "dst AS node", "label", "weight AS pending")
-        state = measure(_sum(stack([settled, _pass_on(links, pending)])), open=F.count_if(matters))
+        state = measure(_sum(stack([settled, pass_on(links, pending)])), open=F.count_if(matters))
         for table in outdated:
             table.folder.remove()
         if not state.figures["open"]:
@@ -63,14 +67,16 @@ def _sum(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL).agg(*(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in ("value", "pending")))
 
 
-def _pass_on(links: DataFrame, pending: DataFrame) -> DataFrame:
+def pass_on(links: DataFrame, pending: DataFrame) -> DataFrame:
     """Move `pending` several hops. `value` is what it left at each node, `pending` where it is now.
 
     Dead ends pass nothing on, so they get their whole part in the last hop.
     """
+    links = links.withColumnRenamed("src", "node")
+    join = salting(links, NODE, _LINKS_PER_SALT)
 
     def hop(cells: DataFrame, along: DataFrame) -> DataFrame:
-        return cells.join(along.withColumnRenamed("src", "node"), ["scope", "node"]).selectExpr(
+        return join(along, cells).selectExpr(
             "scope", "dst AS node", "label", "value * weight AS value", "pending * weight AS pending"
         )
 
@@ -103,7 +109,7 @@ def _bypass(links: DataFrame, pending: DataFrame, limit: int) -> DataFrame:
     ])
     flagged = lookup(links, _busy_nodes(links, limit), ["scope", "src"])
     through = flagged.where(F.isnull("busy")).selectExpr("scope", "src AS node", "dst", "weight AS onward")
-    substituted = through.join(terms, ["scope", "node"]).select(
+    substituted = salted_join(through, terms, NODE, _LINKS_PER_SALT).select(
         "scope", "dst", "src", "label", (F.col("weight") * F.col("onward")).alias("weight")
     )
     own_pending = pending.withColumnsRenamed({"node": "dst", "pending": "weight"})

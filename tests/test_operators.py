@@ -7,9 +7,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from fundtrail.operators.edit_distance import SHORT_NAME, near_names
-from fundtrail.operators.frames import collect_bounded, local_frame
+from fundtrail.operators.edit_distance import candidate_pairs, near_names
+from fundtrail.operators.frames import distinct_values, local_frame
 from fundtrail.operators.joins import fan_out_join, lookup, salted_join
+from fundtrail.operators.linear_flow import pass_on
 from fundtrail.operators.ordering import first_rows, running_totals, slice_rows, top_rows
 from fundtrail.operators.sampling import sample_with_replacement
 from fundtrail.operators.set_overlap import overlapping_sets
@@ -90,9 +91,8 @@ def test_a_sample_depends_on_its_seed_and_not_on_partitioning(spark):
     assert abs(len({row.id for row in sample}) - expected_distinct) < 25
 
 
-def test_a_list_that_should_be_short_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="more than 5 ids"):
-        collect_bounded(spark.range(6), "ids", limit=5)
+def test_distinct_values_are_neither_cut_nor_refused(spark):
+    assert sorted(distinct_values(spark.range(12_000), "id")) == list(range(12_000))
 
 
 @pytest.mark.parametrize("min_shared, min_jaccard, min_size", [(3, 0.0, 1), (1, 0.5, 3), (1, 0.7, 1)])
@@ -125,7 +125,7 @@ def test_near_names_are_all_found_at_every_length(spark, max_edits):
             name = name[:at] + rng.choice(["", rng.choice(letters)]) + name[at + rng.randint(0, 1) :]
         return name
 
-    lengths = [1, 2, 3, 20, *range(SHORT_NAME - 2, SHORT_NAME + 5), 120] * 3
+    lengths = [1, 2, 3, 20, *range(46, 53), 120] * 3
     right = {"".join(rng.choices(letters, k=length)) for length in lengths}
     left = {misspelt(name) for name in sorted(right) for _ in range(8)}
     comparable = [(a, b) for a in left for b in right if abs(len(a) - len(b)) <= max_edits]
@@ -133,3 +133,21 @@ def test_near_names_are_all_found_at_every_length(spark, max_edits):
 
     sides = local_frame(spark, zip(left), "a string"), local_frame(spark, zip(right), "b string")
     assert_rows(near_names(*sides, max_edits), expected)
+
+
+def test_long_numbered_names_meet_far_less_often_than_all_pairs(spark):
+    def locals_of(union, column):
+        return spark.range(20_000).select(F.concat(F.lit(union), "id").alias(column))
+
+    # The union is made up for the test.
+    right = locals_of("AMALGAMATED BROTHERHOOD OF KELWICK TIMBER WORKERS LOCAL ", "b")
+    left = locals_of("AMALGAMATED BROTHERHOD OF KELWICK TIMBER WORKERS LOCAL ", "a")
+    assert candidate_pairs(left, right, max_edits=2).count() < 20_000**2 / 10
+
+
+def test_no_task_holds_much_of_what_a_hub_passes_on(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    links = spark.range(3000).selectExpr("0 AS scope", "-1L AS src", "id AS dst", "1D AS weight", "id < 0 AS leads_on")
+    pending = spark.range(300).selectExpr("0 AS scope", "-1L AS node", "id AS label", "1D AS pending")
+    sizes = [row["count"] for row in pass_on(links, pending).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900_300 and max(sizes) < sum(sizes) / 4
