@@ -42,6 +42,19 @@ def person_name(name: Column | str) -> Column:
     return F.replace(F.regexp_substr(words, F.lit("^[^ ]+ .+")), F.lit(" "))
 
 
+def middle_initial(name: Column | str) -> Column:
+    """The first lone letter after the surname, which `person_name` leaves out; null if there is none."""
+    return non_empty(F.regexp_extract(plain_words(name), r" (\p{L})(?= |$)", 1))
+
+
+def stated_gender(gender: Column | str, name: Column | str) -> Column:
+    """M or F as filed, or else as a title in `name` states it; null if neither does."""
+    words = F.split(plain_words(name), " ")
+    is_mr, is_ms = F.array_contains(words, "MR"), F.arrays_overlap(words, F.lit(["MRS", "MS", "MISS"]))
+    filed = name_key(gender)
+    return F.when(filed.isin("M", "F"), filed).when(is_mr & ~is_ms, "M").when(is_ms & ~is_mr, "F")
+
+
 def generation(name: Column | str) -> Column:
     """JR, SR, III and the like, which tell namesakes in a family apart; empty if there is none."""
     return F.regexp_extract(F.upper(name), rf"[ ,]({_GENERATIONS})\b", 1)

@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions.money import total
-from fundtrail.functions.names import generation, name_key, non_empty, organization_name, person_name, plain_words
+from fundtrail.functions.names import (
+    generation,
+    middle_initial,
+    name_key,
+    non_empty,
+    organization_name,
+    person_name,
+    plain_words,
+    stated_gender,
+)
 from fundtrail.functions.values import has_type, is_filled, zip5
 from fundtrail.operators.edit_distance import with_deletions
 from fundtrail.operators.frames import stack
@@ -28,12 +37,14 @@ _EXACT_RULES = {
     "name_and_employer": ["state", "employer"],
 }
 _TYPO_RULES = {
-    "near_name_and_zip": ["zip", "gender"],
-    "near_name_and_employer": ["state", "employer", "gender"],
+    "near_name_and_zip": ["zip"],
+    "near_name_and_employer": ["state", "employer"],
 }
-_LAST_RULE = {"name_and_state": ["state", "gender"]}
+_LAST_RULE = {"name_and_state": ["state"]}
 _RULES = [*_EXACT_RULES, *_TYPO_RULES, *_LAST_RULE]
-_MIN_TYPO_LENGTH = 8
+
+# What tells namesakes apart. Two stated values that differ veto any match; an unknown one agrees with any.
+_TRAITS = ["gender", "initial"]
 
 
 def donor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,22 +65,24 @@ def donor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(donors, people, ["person_id"]).select("contrib_id", "person_id", "id_count", "person_amount")
 
 
-def link_donors(gifts: DataFrame) -> DataFrame:
+def link_donors(gifts: DataFrame, min_typo_length: int = 8) -> DataFrame:
     """Give every gift a `person_id`, and say in `matched_by` on what grounds.
 
-    Ids are merged if they share a name and a zip code, street or employer. The last character of an id
-    is its place in a household, and only ids that agree in it are merged, so no chain of links can join
-    two members of one. A gift without an id goes to the person who alone fits it under the strongest
-    rule, allowing for one typo; it never links two ids. If nobody fits, its name and zip code make a
-    ``new_person``, and without those it stays ``unidentified``, with a null `person_id`.
+    Ids are merged if they share a name and a zip code, street or employer, or if their names differ by one
+    typo and they share both street and zip code. The last character of an id is its place in a household,
+    and only ids that agree in it are merged, so no chain of links can join two members of one. A gift without
+    an id goes to the person who alone fits it under the strongest rule, allowing for one typo; it never links
+    two ids. If nobody fits, its name and zip code make a ``new_person``, and without those it stays
+    ``unidentified``, with a null `person_id`. A different gender or middle initial rules out any match.
+
+    Only names of `min_typo_length` letters can be typos, since short names of different people are often alike.
     """
     has_id = is_filled("contrib_id").eqNullSafe(True)
     profiles = materialize(_describe(gifts.select(F.when(has_id, F.col("contrib_id")).alias("contrib_id"), *_AS_FILED)))
     identified, anonymous = profiles.where(has_id), profiles.where(~has_id)
 
-    shared = _contexts(identified, "contrib_id", _EXACT_RULES).withColumn("member", F.substring("contrib_id", -1, 1))
-    merged = materialize(sharing_components(shared, "contrib_id", ["member", "context", "name"]))
-    placed = _place(anonymous, _with_person(identified, merged))
+    merged = materialize(_merge_ids(identified, min_typo_length))
+    placed = _place(anonymous, _with_person(identified, merged), min_typo_length)
 
     by_id = F.when(F.col("person_id") == F.col("contrib_id"), "own_id").otherwise("merged_id")
     with_id = _with_person(gifts.where(has_id), merged).withColumn("matched_by", by_id)
@@ -94,7 +107,8 @@ def _describe(gifts: DataFrame) -> DataFrame:
         F.when(F.isnull("contrib_id"), _profile_key()).alias("profile"),
         F.explode(F.array_compact(F.array(person_name("contrib")))).alias("name"),
         generation("contrib").alias("generation"),
-        F.coalesce(name_key("gender"), F.lit("")).alias("gender"),
+        stated_gender("gender", "contrib").alias("gender"),
+        middle_initial("contrib").alias("initial"),
         non_empty(plain_words("street")).alias("street"),
         zip5("zip_code").alias("zip"),
         name_key("state_code").alias("state"),
@@ -110,28 +124,66 @@ def _contexts(profiles: DataFrame, holder: str, rules: dict[str, list[str]]) ->
         hashed = F.when(known, F.xxhash64(rule, "generation", *rules[name]))
         return F.struct(rule.alias("rule"), hashed.alias("context"))
 
-    return profiles.select(holder, "name", F.inline(F.array(*map(context, rules)))).dropna(subset="context")
+    return profiles.select(holder, "name", *_TRAITS, F.inline(F.array(*map(context, rules)))).dropna(subset="context")
+
+
+def _unanimous(trait: str) -> Column:
+    """Aggregate: the value of `trait` if all who state it agree, otherwise null."""
+    return F.when(F.min(trait) == F.max(trait), F.min(trait))
+
+
+def _with_kind(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `kind`, which is the same for rows with equal `keys` unless the traits stated among them conflict."""
+    disputes = [(F.min(trait) != F.max(trait)).alias(f"{trait}_differs") for trait in _TRAITS]
+    telling = (F.coalesce(F.when(F.col(f"{trait}_differs"), F.col(trait)), F.lit("-")) for trait in _TRAITS)
+    disputed = rows.groupBy(*keys).agg(*disputes).where(" OR ".join(f"{trait}_differs" for trait in _TRAITS))
+    return lookup(rows, disputed, keys).select(*rows.columns, F.concat(*telling).alias("kind"))
+
+
+def _merge_ids(identified: DataFrame, min_typo_length: int) -> DataFrame:
+    """Each linked `contrib_id` with the least id of its person as `component`."""
+    member = F.substring("contrib_id", -1, 1)
+    at_home = (
+        identified.where(F.length("name") >= min_typo_length)
+        .dropna(subset=["street", "zip"])
+        .withColumn("context", F.xxhash64(member, "generation", "street", "zip"))
+    )
+    is_mixed = _unanimous("contrib_id").isNull() & _unanimous("name").isNull()
+    mixed = at_home.groupBy("context").agg(is_mixed.alias("mixed")).where("mixed")
+    misspelt = with_deletions(lookup(at_home, mixed, ["context"], "left_semi"), "name", 1)
+
+    exact, keys = _contexts(identified, "contrib_id", _EXACT_RULES).drop("rule"), ["member", "context", "name"]
+    held = materialize(exact.union(misspelt.select(exact.columns)).withColumn("member", member))
+    linked = materialize(sharing_components(_with_kind(held, keys), "contrib_id", [*keys, "kind"]))
+
+    # An id that states nothing may be linked to two that conflict, so each group is checked as a whole.
+    stated = lookup(identified, linked, ["contrib_id"], "inner").groupBy("contrib_id", "component")
+    ids = _with_kind(materialize(stated.agg(*(_unanimous(trait).alias(trait) for trait in _TRAITS))), ["component"])
+    people = ids.groupBy("component", "kind").agg(F.min("contrib_id").alias("least"))
+    return lookup(ids, people, ["kind", "component"]).selectExpr("contrib_id", "least AS component")
 
 
-def _place(anonymous: DataFrame, people: DataFrame) -> DataFrame:
+def _place(anonymous: DataFrame, people: DataFrame, min_typo_length: int) -> DataFrame:
     """The `person_id` and `matched_by` of each `profile` that fits someone, or can stand as a new person."""
     has_zip = F.isnotnull("zip")
-    newcomer = F.concat(F.lit("new-"), F.md5(F.concat_ws(" ", "name", "generation", "zip")))
-    return anonymous.join(_best_matches(anonymous, people), "profile", "left").select(
+    namesakes = ["generation", "zip", "name"]
+    newcomer = F.concat(F.lit("new-"), F.md5(F.concat_ws(" ", *namesakes, "kind")))
+    matches = _best_matches(anonymous, people, min_typo_length)
+    return _with_kind(anonymous, namesakes).join(matches, "profile", "left").select(
         "profile",
         F.coalesce("person_id", F.when(has_zip, newcomer)).alias("person_id"),
         F.coalesce("matched_by", F.when(has_zip, "new_person")).alias("matched_by"),
     )
 
 
-def _best_matches(anonymous: DataFrame, people: DataFrame) -> DataFrame:
+def _best_matches(anonymous: DataFrame, people: DataFrame, min_typo_length: int) -> DataFrame:
     """Try the exact rules, then the costlier typo rules for the profiles that no stronger rule has placed."""
     exact_rules = _EXACT_RULES | _LAST_RULE
     exact = materialize(
         _sole_fits(_contexts(anonymous, "profile", exact_rules), _contexts(people, "person_id", exact_rules))
     )
     unplaced = anonymous.join(exact.where(F.col("rule") < len(_EXACT_RULES)), "profile", "left_anti")
-    asking = materialize(_contexts(unplaced.where(F.length("name") >= _MIN_TYPO_LENGTH), "profile", _TYPO_RULES))
+    asking = materialize(_contexts(unplaced.where(F.length("name") >= min_typo_length), "profile", _TYPO_RULES))
 
     # One typo leaves either the first or the last three letters alone, which rules out most people cheaply.
     end = F.explode(F.array(*(F.xxhash64("context", F.substring("name", start, 3)) for start in (1, -3))))
@@ -145,15 +197,16 @@ def _best_matches(anonymous: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _sole_fits(asking: DataFrame, known: DataFrame) -> DataFrame:
-    """For each profile and rule, the person with the same name and context, if there is exactly one."""
+    """For each profile and rule, the one person, if any, with the same name and context and no conflicting trait."""
     key = ["context", "name"]
     holders = (
         lookup(known, asking.select(*key).distinct(), key, "left_semi")
-        .groupBy(*key)
+        .groupBy(*key, *(F.col(trait).alias(f"known_{trait}") for trait in _TRAITS))
         .agg(F.min("person_id").alias("least"), F.max("person_id").alias("greatest"))
     )
     return (
         lookup(asking, holders, key, "inner")
+        .where(" AND ".join(f"({trait} != known_{trait}) IS NOT TRUE" for trait in _TRAITS))
         .groupBy("profile", "rule")
         .agg(F.min("least").alias("person_id"), F.max("greatest").alias("greatest"))
         .where("person_id = greatest")
@@ -161,10 +214,10 @@ def _sole_fits(asking: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_donor_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_donor_linkage(spark: SparkSession, data_dir: str, min_typo_length: int = 8) -> DataFrame:
     """Assign every individual gift to a person, despite missing ids, typos and changes of address.
 
     One row per gift. `link_donors` gives the rules.
     """
-    linked = link_donors(read_table(spark, data_dir, "individual_gifts"))
+    linked = link_donors(read_table(spark, data_dir, "individual_gifts"), min_typo_length)
     return linked.select("row_no", "cycle_year", "contrib_id", "contrib", "person_id", "matched_by")

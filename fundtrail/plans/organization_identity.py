@@ -15,29 +15,31 @@ from fundtrail.sources.filings import read_filings
 from fundtrail.sources.tables import read_table
 from fundtrail.workspace import materialize
 
-# A name counts as a typo only if it is this long, and the name one edit away is this many times as common.
-MIN_TYPO_LENGTH = 10
+# A name counts as a typo only if the name one edit away is this many times as common.
 TYPO_RARITY = 5
 
-# A name counts as cut short only if it is this long, and one longer name has this share of the mentions of
-# all those that begin with it.
-MIN_SHORTENED_LENGTH = 6
+# A name counts as cut short only if one longer name has this share of the mentions of all those that begin with
+# it, and if the short name itself isn't more than this many times as common as that one.
 DOMINANT_SHARE = 0.95
+SHORTENED_EXCESS = 5
 
 
-def link_organizations(mentions: DataFrame) -> DataFrame:
+def link_organizations(mentions: DataFrame, min_typo_length: int = 10, min_shortened_length: int = 6) -> DataFrame:
     """Group the `name` values of all `source`s by the organisation that they stand for.
 
     Returns a row per source and `name_key` with its number of `mentions`, the `organization` under its
     commonest spelling, and `matched_by`. Names are one organisation if they have the same words apart from
     punctuation and legal form, or if one is a typo or the first words of the other. Each name points to at
     most one other, so an ambiguous one can't weld two organisations together.
+
+    Short names of different organisations are often alike, so only names of `min_typo_length` characters can be
+    typos, and only those of `min_shortened_length` can be shortenings. Set them to 0 to try every name.
     """
     counted = mentions.groupBy("source", name_key("name").alias("name_key")).agg(F.count("*").alias("mentions"))
     spellings = materialize(with_costly_column(counted, "words", organization_name("name_key")).dropna())
     names = materialize(spellings.groupBy("words").agg(F.sum("mentions").alias("mentions")))
     pointers = materialize(
-        stack([_typos(names), _shortenings(names)])
+        stack([_typos(names, min_typo_length), _shortenings(names, min_shortened_length)])
         .groupBy("words")
         .agg(F.max(F.struct("target_mentions", "target", "reason")).alias("best"))
         .select("words", "best.target", "best.reason")
@@ -49,18 +51,22 @@ def link_organizations(mentions: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "words"))
     )
 
-    preference = F.struct(F.isnotnull("reason"), -F.col("mentions"), "name_key")
+    preference = F.struct(-F.col("mentions"), "name_key")
+    title = F.struct("name_key", "words", "reason")
     titles = (
-        grouped.groupBy("component", "name_key", "reason")
+        grouped.groupBy("component", "name_key", "words", "reason")
         .agg(F.sum("mentions").alias("mentions"))
         .groupBy("component")
-        .agg(F.min_by("name_key", preference).alias("organization"), F.count("*").alias("spellings"))
+        .agg(F.min_by(title, preference).alias("title"), F.count("*").alias("spellings"))
     )
-    matched_by = F.when(F.col("name_key") == F.col("organization"), "same_name").otherwise(
-        F.coalesce("reason", F.lit("same_words"))
+    matched_by = (
+        F.when(F.col("name_key") == F.col("title.name_key"), "same_name")
+        .when(F.col("words") == F.col("title.words"), "same_words")
+        .otherwise(F.coalesce("reason", "title.reason"))
     )
+    organization = F.col("title.name_key").alias("organization")
     return lookup(grouped, titles, ["component"]).select(
-        "source", "name_key", "mentions", "organization", "spellings", matched_by.alias("matched_by")
+        "source", "name_key", "mentions", organization, "spellings", matched_by.alias("matched_by")
     )
 
 
@@ -68,9 +74,9 @@ def _as_targets(names: DataFrame) -> DataFrame:
     return names.toDF("target", "target_mentions")
 
 
-def _typos(names: DataFrame) -> DataFrame:
+def _typos(names: DataFrame, min_length: int) -> DataFrame:
     """Digits must agree: LOCAL 11 is no misspelling of LOCAL 12."""
-    long_names = names.where(F.length("words") >= MIN_TYPO_LENGTH)
+    long_names = names.where(F.length("words") >= min_length)
     targets = _as_targets(long_names.where(F.col("mentions") >= TYPO_RARITY))
     same_digits = F.regexp_replace("words", "[^0-9]", "") == F.regexp_replace("target", "[^0-9]", "")
     return (
@@ -83,7 +89,7 @@ def _typos(names: DataFrame) -> DataFrame:
     )
 
 
-def _shortenings(names: DataFrame) -> DataFrame:
+def _shortenings(names: DataFrame, min_length: int) -> DataFrame:
     word_counts = F.sequence(F.lit(1), F.regexp_count("target", F.lit(" ")))
     longer = (
         _as_targets(names.where(F.col("words").contains(" ")))
@@ -92,14 +98,20 @@ def _shortenings(names: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("target_mentions", "target")).alias("top"), F.sum("target_mentions").alias("all"))
         .where(F.col("top.target_mentions") >= DOMINANT_SHARE * F.col("all"))
     )
-    short_names = names.where(F.length("words") >= MIN_SHORTENED_LENGTH)
-    return short_names.join(longer, "words").select("words", "top.*", F.lit("shortened").alias("reason"))
+    return (
+        names.where(F.length("words") >= min_length)
+        .join(longer, "words")
+        .where(F.col("mentions") <= SHORTENED_EXCESS * F.col("top.target_mentions"))
+        .select("words", "top.*", F.lit("shortened").alias("reason"))
+    )
 
 
-def organization_name_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def organization_name_linkage(
+    spark: SparkSession, data_dir: str, min_typo_length: int = 10, min_shortened_length: int = 6
+) -> DataFrame:
     """Map every organisation name in the gifts, committees, 527 receipts and filings to one spelling.
 
-    `link_organizations` gives the rules and the columns.
+    `link_organizations` gives the rules, the parameters and the columns.
     """
     filings = parse_filings(read_filings(spark, data_dir), ["clientName"])
     sources = {
@@ -112,4 +124,4 @@ def organization_name_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(F.lit(source).alias("source"), F.col(column).alias("name"))
         for source, (rows, column) in sources.items()
     )
-    return link_organizations(mentions)
+    return link_organizations(mentions, min_typo_length, min_shortened_length)

@@ -39,6 +39,25 @@ def test_each_gift_goes_to_the_right_person(spark):
     assert linked[-1] == linked[-2] and linked[-1].matched_by == "new_person"
 
 
+def test_conflicting_namesakes_stay_apart_and_a_typo_at_one_address_does_not(spark):
+    people = [
+        [("a1 ", "ULBREN, SAM MR", "M", "1 Elm", "11111", None), (None, "ULBREN, SAM", None, None, "11111", None)],
+        [(None, "ULBREN, SAM MRS", "F", "1 Elm", "11111", None), (None, "ULBREN, SAM MRS", None, None, "11111", None)],
+        [(None, "ORVESK, PAT A", "M", "2 Oak", "22222", None)],
+        [(None, "ORVESK, PAT B", "F", "2 Oak", "22222", None)],
+        [("b1 ", "VELDOR, ANA", "F", "3 Ash", "33333", "Mill"), ("b2 ", "VELDOR, ANNA", "F", "3 Ash", "33333", "Mill")],
+        [("c1 ", "SMITH, JOHN A", "M", "4 Fir", "44444", "Dock"), ("c4 ", "SMITH, JOHN A", "M", None, None, "Dock")],
+        [("c2 ", "SMITH, JOHN B", "M", "5 Yew", "55555", "Dock")],
+        [("d1 ", "TARNEK, LEE A", "M", None, "66666", None)],
+        [("d2 ", "TARNEK, LEE", "M", None, "66666", "Forge")],  # could be either, and must not join the two
+        [("d3 ", "TARNEK, LEE B", "M", None, "77777", "Forge")],
+    ]
+    filed = [(*gift, str(number)) for number, gifts in enumerate(people) for gift in gifts]
+    gifts = records("contrib_id contrib gender street zip_code employer microfilm", *filed, state_code="CA")
+    pairs = link_donors(frame(spark, "individual_gifts", gifts)).select("microfilm", "person_id").distinct().collect()
+    assert len(pairs) == len({person for _, person in pairs if person}) == len(people)
+
+
 def test_hidden_donor_ids_are_recovered(spark, data_dir):
     gifts = read_table(spark, data_dir, "individual_gifts").withColumn("true_id", F.col("contrib_id"))
     masked = gifts.withColumn("contrib_id", F.when(F.col("row_no") % 7 != 0, F.col("contrib_id")))
@@ -56,11 +75,15 @@ def test_hidden_donor_ids_are_recovered(spark, data_dir):
 
 def test_spellings_of_an_organization_are_united(spark):
     cases = {
-        "Kelwick Timber Works": (20, "KELWICK TIMBER WORKS", "same_name"),
+        "Kelwick Timber Works": (50, "KELWICK TIMBER WORKS", "same_name"),
         "The Kélwick Timber Works, Inc.": (2, "KELWICK TIMBER WORKS", "same_words"),
         "Kelwick Timber Works|Branch": (1, "KELWICK TIMBER WORKS", "same_words"),
         "Kelwik Timber Works": (1, "KELWICK TIMBER WORKS", "typo"),
         "Kelwick": (40, "KELWICK TIMBER WORKS", "shortened"),
+        "Ostrava Glass Works": (20, "OSTRAVA", "shortened"),
+        "Ostrava": (40, "OSTRAVA", "same_name"),  # the commonest spelling is the title
+        "Dunmere Bank": (1000, "DUNMERE BANK", "same_name"),  # far too common to be a shortening
+        "Dunmere Bank Tellers Union": (1, "DUNMERE BANK TELLERS UNION", "same_name"),
         "Norsel Rail": (9, "NORSEL RAIL", "same_name"),
         "Norsel Mail": (9, "NORSEL MAIL", "same_name"),  # too common to be a typo
         "Norsel": (1, "NORSEL", "same_name"),  # could be either
