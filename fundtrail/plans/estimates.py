@@ -11,6 +11,7 @@ from fundtrail.functions.names import name_key
 from fundtrail.functions.values import has_type, industry_code, is_filled
 from fundtrail.operators.ordering import top_rows
 from fundtrail.plans.registers import credit_candidates
+from fundtrail.schemas import AMOUNT
 from fundtrail.sources.tables import read_table
 from fundtrail.workspace import materialize
 
@@ -21,6 +22,9 @@ SKETCH_BITS = 13
 QUANTILE_ACCURACY = 1_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Smaller amounts have at most 15 digits, which a double keeps.
+_EXACT_AS_DOUBLE = 10**13
+
 
 def _read_positive_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "individual_gifts").where(has_type() & (F.col("amount") > 0))
@@ -50,13 +54,20 @@ def approx_gift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only positive gifts count. Each of `QUANTILES` is an amount that was really given.
     """
-    quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        _read_positive_gifts(spark, data_dir)
-        .groupBy("cycle_year", industry_code("real_code").alias("industry"))
-        .agg(F.count("*").alias("gifts"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
+    gifts = _read_positive_gifts(spark, data_dir).withColumn("industry", industry_code("real_code"))
+    group, as_double = ["cycle_year", "industry"], F.col("amount").cast("double")
+    quantiles = F.percentile_approx(as_double, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = gifts.groupBy(*group).agg(
+        F.count("*").alias("gifts"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES))
     )
 
+    # The summaries hold doubles, so an amount too long for one is looked up again. That scan skips nearly all data.
+    huge = gifts.where(F.col("amount") >= _EXACT_AS_DOUBLE).groupBy(*group, as_double).agg(F.min("amount"))
+    for name in QUANTILES:
+        found = estimates.join(huge.toDF(*group, name, "given"), [*group, name], "left")
+        estimates = found.withColumn(name, F.coalesce("given", F.col(name).try_cast(AMOUNT))).drop("given")
+    return estimates.select(*group, "gifts", *QUANTILES)
+
 
 def approx_frequent_employers(spark: SparkSession, data_dir: str, min_share: float = 0.0025) -> DataFrame:
     """Find the employer names on at least `min_share` of a cycle's gifts that name one.

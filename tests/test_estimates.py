@@ -1,9 +1,10 @@
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 from fundtrail.plans.estimates import QUANTILES, approx_distinct_donors, approx_gift_quantiles
 from tests.compare import sql_rows
-from tests.tables import write_tables
+from tests.tables import records, write_tables
 
 
 def test_donor_counts_of_small_groups(spark, any_dir):
@@ -41,3 +42,9 @@ def test_estimates_of_a_group_too_large_for_the_sketches_to_hold(spark, tmp_path
             assert value in amounts
             assert sum(amount < value for amount in amounts) <= math.ceil((level + 0.005) * row.gifts)
             assert sum(amount <= value for amount in amounts) >= math.floor((level - 0.005) * row.gifts)
+
+
+def test_a_quantile_too_long_for_a_double_is_still_a_real_amount(spark, tmp_path):
+    amounts = {"A": Decimal("1234567890123456.78"), "B": Decimal("9999999999999999.99"), "C": Decimal("0.07")}
+    data_dir = write_tables(tmp_path, individual_gifts=records("real_code amount", *amounts.items(), trans_type="15 "))
+    assert dict(approx_gift_quantiles(spark, data_dir).select("industry", "p90").collect()) == amounts
