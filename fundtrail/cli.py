@@ -11,17 +11,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundtrail.catalog import jobs
 from fundtrail.codes import TYPE_LISTS, VALID_CYCLES
 from fundtrail.plans import ingest
 from fundtrail.plans.cycle_files import candidate_report, tabulate_cycle
-from fundtrail.plans.filings import scan_income
+from fundtrail.plans.filings import intake_period, scan_income
+from fundtrail.plans.reports import REPORT_FILES
 from fundtrail.session import build_session, local_session
 from fundtrail.sources.delivery import FolderDelivery
-from fundtrail.sources.filings import read_filing_folders
+from fundtrail.sources.filings import read_filing_folders, read_filings
 from fundtrail.sources.industry_codes import read_industry_codes
-from fundtrail.sources.stored import CSV_OPTIONS
+from fundtrail.sources.stored import CSV_OPTIONS, draft_csv_file
 from fundtrail.sources.tables import read_disclosures, read_table, write_table
 from fundtrail.streaming.candidate_totals import CandidateTotalsStream
 from fundtrail.streaming.daily_receipts import DailyReceiptsStream
@@ -53,7 +55,10 @@ def _tabulate(arguments: argparse.Namespace) -> None:
     spark = _session()
     codes, types = read_industry_codes(spark, arguments.codes), TYPE_LISTS[arguments.types]
     tabulate_cycle(spark, arguments.input_dir, arguments.year, codes, arguments.output_dir, types, _cycles(arguments))
-    candidate_report(spark, arguments.output_dir).read([arguments.year]).show()
+    report = candidate_report(spark, arguments.output_dir).read([arguments.year])
+    if arguments.csv:
+        draft_csv_file(report, arguments.output_dir, REPORT_FILES["candidate"].name.format(arguments.year))()
+    report.show()
 
 
 def _audit(arguments: argparse.Namespace) -> None:
@@ -75,8 +80,15 @@ def _import(arguments: argparse.Namespace) -> None:
 
 
 def _scan_filings(arguments: argparse.Namespace) -> None:
-    """Extract the income from folders of XML lobbying filings."""
-    _deliver(scan_income(read_filing_folders(_session(), arguments.root, arguments.periods)), arguments)
+    """Extract the income from a folder of XML lobbying filings, or from a folder of such folders."""
+    spark, root, periods = _session(), arguments.root, arguments.periods
+    filings = read_filing_folders(spark, root, periods) if periods else read_filings(spark, root)
+    _deliver(scan_income(filings), arguments)
+
+
+def _intake(arguments: argparse.Namespace) -> None:
+    """Report the income, the tags and the unusable files of one period's folder of filings."""
+    _deliver(intake_period(_session(), arguments.folder).withColumn("tags", F.array_join("tags", " ")), arguments)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -150,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     tabulate = command("tabulate", _tabulate, "input_dir", "output_dir")
     tabulate.add_argument("--year", type=int, required=True)
     tabulate.add_argument("--types", choices=TYPE_LISTS, default="support", help="the transaction types that count")
+    tabulate.add_argument("--csv", action="store_true", help="also write the report as one CSV file under Cands/")
 
     audit = command("audit", _audit, "input_dir")
     audit.add_argument("--quarantine", help="a folder in which to store the bad lines")
@@ -160,13 +173,15 @@ def _parser() -> argparse.ArgumentParser:
     scan = command("scan-filings", _scan_filings, "root")
     scan.add_argument("periods", nargs="*", help="the folders under the root to read; all by default")
 
+    intake = command("intake", _intake, "folder")
+
     stream = command("stream", _stream)
     stream.add_argument("stream", choices=_STREAMS)
     for argument in ("data_dir", "inbox", "state_dir"):
         stream.add_argument(argument)
     stream.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
 
-    for each in (run, audit, scan):
+    for each in (run, audit, scan, intake):
         each.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
         each.add_argument("--csv", action="store_true", help="write CSV with a header instead of Parquet")
     for each in (tabulate, convert):

@@ -16,10 +16,14 @@ PLAIN_AMOUNT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 PLAIN_YEAR = r"\A[0-9]{4}\z"
 
 
+def sql_text(value: str) -> str:
+    """`value` as a string literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def one_of(column: str, values: Collection[str]) -> Column:
     """Like `isin`, but built in one call to the JVM rather than several for each of dozens of values."""
-    quoted = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
-    return F.expr(f"{column} IN ({', '.join(quoted)})") if values else F.lit(False)
+    return F.expr(f"{column} IN ({', '.join(map(sql_text, values))})") if values else F.lit(False)
 
 
 def has_type(types: TypeList = SUPPORT_TYPES) -> Column:

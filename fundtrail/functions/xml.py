@@ -22,10 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 # The helpers travel with the job, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# In a schema, a field of this name holds the element's own tag.
-TAG = "_tag"
+# In a schema, a field of this name holds the element's own tag. No XML element can be called that.
+TAG = "#tag"
 
-_OUTLINE = T.ArrayType(T.StructType().add("tag_path", "string").add("text", "string"))
+_OUTLINE = T.StructType().add("root_tag", "string").add("texts", T.MapType(T.StringType(), T.ArrayType(T.StringType())))
 
 
 def parse_xml(document: Column | str, schema: T.StructType) -> Column:
@@ -38,7 +38,10 @@ def parse_xml(document: Column | str, schema: T.StructType) -> Column:
 
 
 def xml_outline(document: Column | str) -> Column:
-    """The `tag_path` and `text` of every element in document order, or null for a malformed document."""
+    """The `root_tag`, and `texts`: for each path of tags below it, the texts of its elements in document order.
+
+    A malformed document gives null.
+    """
     return _per_document(_outline, _OUTLINE)(document)
 
 
@@ -78,10 +81,11 @@ def _read(element: ElementTree.Element, schema: T.DataType) -> object:
     return values
 
 
-def _outline(root: ElementTree.Element) -> list[tuple[str, str]]:
-    elements, pending = [], [(root.tag, root)]
+def _outline(root: ElementTree.Element) -> tuple[str, list[tuple[str, list[str]]]]:
+    texts: dict[str, list[str]] = {}
+    pending = [(child.tag, child) for child in reversed(root)]
     while pending:
         path, element = pending.pop()
-        elements.append((path, _text(element)))
+        texts.setdefault(path, []).append(_text(element))
         pending.extend((f"{path}/{child.tag}", child) for child in reversed(element))
-    return elements
+    return root.tag, list(texts.items())

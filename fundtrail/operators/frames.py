@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,14 +29,6 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def collect_bounded(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
-    """Fetch a list that should be short, such as cycles or column names, and fail if it isn't."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"found more than {limit:,} {what}")
-    return fetched
-
-
 def distinct_values(rows: DataFrame, column: str) -> list:
-    """The values of a column that has few, such as the cycle."""
-    return [value for [value] in collect_bounded(rows.select(column).distinct(), f"values of {column}")]
+    """The values of a column that can only have few, such as the cycle."""
+    return [value for [value] in rows.select(column).distinct().collect()]

@@ -64,6 +64,26 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return running_totals(rows, keys, order, **{name: F.lit(1)})
 
 
+def number_marked_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], mark: str, name: str) -> DataFrame:
+    """The `keys`, `mark` and position in the group, from 1, of the few rows whose `mark` isn't null.
+
+    The last of `order` is an integer with small gaps, and `keys` and `order` hold no nulls. Before the shuffle,
+    all other rows shrink to one bit each, in words of 64 consecutive values.
+    """
+    *major, serial = order
+    word, bit = [*major, "_word"], F.col("_bit")
+    located = rows.withColumns({"_word": F.shiftright(serial, 6), "_bit": F.pmod(serial, 64).cast("int")})
+    packed = materialize(
+        located.groupBy(*keys, *word, mark, F.when(F.col(mark).isNotNull(), bit).alias("_own_bit"))
+        .agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+    )
+    words = materialize(packed.groupBy(*keys, *word).agg(F.bit_or("_bits").alias("_bits")))
+    counted = running_totals(words, keys, word, _through=F.bit_count("_bits"))
+    position = F.expr("_through - bit_count(shiftrightunsigned(_bits, _own_bit)) + 1")
+    marked = packed.where(F.col(mark).isNotNull()).drop("_bits")
+    return marked.join(counted, [*keys, *word]).select(*keys, mark, position.alias(name))
+
+
 def slice_rows(rows: DataFrame, keys: Sequence[str], order: str, skip: Column, keep: Column) -> DataFrame:
     """Skip `skip` rows of each group and return the next `keep`, numbered from 1 in `row_position`.
 

@@ -17,20 +17,19 @@ from fundtrail.plans.tabulation import Summary, industry_totals, summarize
 from fundtrail.plans.transfers import find_direction, is_resolved, write_audit_sample
 from fundtrail.schemas import LAYOUTS
 from fundtrail.session import run_together
-from fundtrail.sources.delivery import FolderDelivery
+from fundtrail.sources.delivery import CYCLE_FILE_STEMS, FolderDelivery
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import Disclosures
 from fundtrail.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
 
-# The fields that are kept of each file. Transfers stay whole for the audit sample.
+# The fields that are kept of the four smaller files. Transfers stay whole for the audit sample.
 _FIELDS = {
     "candidates": ["line_id", "cid", "fec_cand_id"],
     "committees": ["line_id", "cmte_id", "recip_id", "prim_code"],
     "pac_gifts": ["pac_id", "cid", "real_code", "trans_type", "amount"],
     "transfers": ["line_id", *LAYOUTS["transfers"].names],
-    "individual_gifts": ["recip_id", "real_code", "trans_type", "amount"],
 }
 
 
@@ -48,7 +47,7 @@ class CycleRun:
 
 def complete_cycles(spark: SparkSession, input_dir: str, cycles: Sequence[int] = VALID_CYCLES) -> list[int]:
     """The cycles whose five files are all in `input_dir`."""
-    return FolderDelivery(spark, input_dir, cycles).cycles_with(*_FIELDS)
+    return FolderDelivery(spark, input_dir, cycles).cycles_with(*CYCLE_FILE_STEMS)
 
 
 def candidate_report(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -59,13 +58,20 @@ def candidate_report(spark: SparkSession, output_dir: str) -> StoredTable:
 def load_cycle(
     spark: SparkSession, input_dir: str, year: int, industry_codes: DataFrame
 ) -> tuple[Disclosures, dict[str, int]]:
-    """Parse what the tabulation needs of the five files of `year`, and count the bad lines of each table."""
+    """Parse what the tabulation needs of the five files of `year`, and count the bad lines of each table.
+
+    The individual gifts come already summed by recipient, code and type.
+    """
     delivery = FolderDelivery(spark, input_dir, cycles=[year])
-    names = delivery.files_of(*_FIELDS)
-    if missing := sorted(names.keys() - delivery.present(names)):
-        raise FileNotFoundError(f"cycle {year} lacks {', '.join(missing)} in {input_dir}")
-    tables = run_together(spark, *(partial(load_as_table, delivery, table, *kept) for table, kept in _FIELDS.items()))
-    return Disclosures(**dict(zip(_FIELDS, tables)), industry_codes=industry_codes), delivery.bad_lines
+    delivery.require(*CYCLE_FILE_STEMS)
+    gift_sums, *tables = run_together(
+        spark,
+        partial(delivery.load_sums, "individual_gifts", "file_cycle", "recip_id", "real_code", "trans_type"),
+        *(partial(load_as_table, delivery, table, *kept) for table, kept in _FIELDS.items()),
+    )
+    gifts = gift_sums.withColumnRenamed("file_cycle", "cycle_year")
+    data = Disclosures(**dict(zip(_FIELDS, tables)), individual_gifts=gifts, industry_codes=industry_codes)
+    return data, delivery.bad_lines
 
 
 def tabulate_cycle(

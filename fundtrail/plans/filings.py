@@ -1,6 +1,6 @@
 """Turning XML lobbying filings into tables.
 
-The jobs take either a folder with a subfolder of filings per period, or a data folder in which they are archived.
+The jobs take one period's folder of filings, a folder of such folders, or a data folder in which they are archived.
 """
 
 from __future__ import annotations
@@ -15,19 +15,17 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundtrail.functions.money import total
 from fundtrail.functions.names import non_empty
-from fundtrail.functions.values import plain_amount, plain_year
+from fundtrail.functions.values import plain_amount, plain_year, sql_text
 from fundtrail.functions.xml import TAG, parse_xml, xml_outline
-from fundtrail.operators.frames import collect_bounded
 from fundtrail.schemas import AMOUNT
-from fundtrail.sources.filings import read_filings
+from fundtrail.sources.filings import is_filing, read_filings, read_period_files
 from fundtrail.sources.stored import StoredTable, export_csv
 from fundtrail.workspace import materialize, measure, new_folder
 
 log = logging.getLogger(__name__)
 
-MAX_INFERRED_COLUMNS = 2_000
-
 
 class Field(NamedTuple):
     """A column of the flat table: the root's first child called `tag`, and how its text is converted."""
@@ -97,18 +95,54 @@ def scan_income(filings: DataFrame) -> DataFrame:
 
 def count_tags(filings: DataFrame) -> DataFrame:
     """For each path of tags from the root: its depth, the filings that have it, and how often it occurs."""
-    paths = filings.select(xml_outline("raw_bytes").alias("outline")).select(
-        F.sort_array("outline.tag_path").alias("paths")
+    outlines = _outlines(filings)
+    below_root = F.transform(
+        F.map_entries("texts"),
+        lambda path: F.struct(F.concat_ws("/", "root_tag", path.key).alias("tag_path"), F.size(path.value).alias("n")),
+    )
+    root = F.struct(F.col("root_tag").alias("tag_path"), F.lit(1).alias("n"))
+    return outlines.select(F.inline(F.array_append(below_root, root))).groupBy("tag_path").agg(
+        F.array_size(F.split("tag_path", "/")).alias("tag_depth"),
+        F.count("*").alias("filings"),
+        F.sum("n").alias("occurrences"),
     )
 
-    def occurrence(path: Column, index: Column) -> Column:
-        return F.struct(path.alias("tag_path"), (~path.eqNullSafe(F.get("paths", index - 1))).alias("is_first"))
 
-    return paths.select(F.inline(F.transform("paths", occurrence))).groupBy("tag_path").agg(
-        F.array_size(F.split("tag_path", "/")).alias("tag_depth"),
-        F.count_if("is_first").alias("filings"),
-        F.count("*").alias("occurrences"),
+def _outlines(filings: DataFrame) -> DataFrame:
+    outlined = filings.select("file_path", xml_outline("raw_bytes").alias("outline"))
+    return outlined.where(F.col("outline").isNotNull()).select("file_path", "outline.*")
+
+
+def intake_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for the files directly in one period's `folder`, in a single row; no row if it holds no filing.
+
+    Every filing is `malformed`, has `no_income`, an `unreadable_income` or counts as `with_income`. `income` is the
+    sum, and `tags` are the names found directly under the roots. Other files are only counted.
+    """
+    outline, texts = F.col("outline"), F.col("outline.texts")
+    income_text = non_empty(F.get(texts["income"], 0))
+    files = read_period_files(spark, folder).withColumn("outline", xml_outline("raw_bytes"))
+    tags = F.filter(F.map_keys(texts), lambda path: ~path.contains("/"))
+    described = files.select(
+        F.substring_index("file_path", "/", 1).alias("period_folder"),
+        F.when(~is_filing(), "ignored_files")
+        .when(outline.isNull(), "malformed")
+        .when(income_text.isNull(), "no_income")
+        .when(plain_amount(income_text).isNull(), "unreadable_income")
+        .otherwise("with_income")
+        .alias("kind"),
+        plain_amount(income_text).alias("amount"),
+        F.posexplode_outer(tags).alias("tag_no", "tag"),
+    )
+    once = F.zeroifnull("tag_no") == 0
+    kinds = ["ignored_files", "malformed", "no_income", "unreadable_income", "with_income"]
+    summary = described.groupBy("period_folder").agg(
+        F.count_if(once & (F.col("kind") != "ignored_files")).alias("filings"),
+        *(F.count_if(once & (F.col("kind") == kind)).alias(kind) for kind in kinds),
+        total(where=once).alias("income"),
+        F.sort_array(F.collect_set("tag")).alias("tags"),
     )
+    return summary.where("filings > 0")
 
 
 def flatten_without_schema(filings: DataFrame) -> DataFrame:
@@ -117,43 +151,34 @@ def flatten_without_schema(filings: DataFrame) -> DataFrame:
     A path that some filing has more than once becomes an array, and one that never holds text becomes a
     count. A column is numeric only if all its values are numbers without leading zeros, so none is lost.
     """
-
-    def below_root(element: Column) -> Column:
-        return element.withField("tag_path", F.regexp_replace(element.tag_path, "^[^/]*/?", ""))
-
-    outlines = materialize(
-        filings.select("file_path", xml_outline("raw_bytes").alias("outline"))
-        .where(F.col("outline").isNotNull())
-        .select(
-            "file_path",
-            F.col("outline")[0].tag_path.alias("root_tag"),
-            F.transform("outline", below_root).alias("elements"),
-        )
-    )
-    text = non_empty("text")
-    found = outlines.select(F.inline("elements")).where(F.col("tag_path") != "").groupBy("tag_path").agg(
-        F.bool_or(text.isNotNull()).alias("has_text"),
-        F.bool_and(text.rlike(r"\A-?(0|[1-9][0-9]{0,15})\z")).alias("all_whole"),
-        F.bool_and(text.rlike(r"\A-?(0|[1-9][0-9]{0,15})(\.[0-9]{1,2})?\z")).alias("all_amounts"),
-        F.count("*").alias("occurrences"),
-    )
-    having = outlines.select(F.explode(F.array_distinct("elements.tag_path")).alias("tag_path"))
-    profile = found.join(having.groupBy("tag_path").agg(F.count("*").alias("filings")), "tag_path")
-    tags = sorted(
-        collect_bounded(profile, "different tags", MAX_INFERRED_COLUMNS), key=lambda tag: (-tag.filings, tag.tag_path)
+    outlines = materialize(_outlines(filings))
+    filled = F.array_remove("values", "")
+
+    def all_match(pattern: str) -> Column:
+        return F.bool_and(F.forall(filled, lambda text: text.rlike(pattern)))
+
+    profile = outlines.select(F.explode("texts").alias("tag_path", "values")).groupBy("tag_path").agg(
+        F.bool_or(F.size(filled) > 0).alias("has_text"),
+        all_match(r"\A-?(0|[1-9][0-9]{0,15})\z").alias("all_whole"),
+        all_match(r"\A-?(0|[1-9][0-9]{0,15})(\.[0-9]{1,2})?\z").alias("all_amounts"),
+        F.bool_or(F.size("values") > 1).alias("repeats"),
+        F.count("*").alias("filings"),
     )
-    flat = outlines.select("file_path", "root_tag", *map(_inferred_column, tags))
+    tags = sorted(profile.collect(), key=lambda tag: (-tag.filings, tag.tag_path))
+    flat = outlines.selectExpr("file_path", "root_tag", *map(_inferred_column, tags))
     names = [tag.tag_path if tag.has_text else f"{tag.tag_path}/count" for tag in tags]
     return flat.toDF(*_column_names(["file_path", "root_tag", *names]))
 
 
-def _inferred_column(tag: Row) -> Column:
-    texts = F.filter("elements", lambda element: element.tag_path == tag.tag_path).text
+def _inferred_column(tag: Row) -> str:
+    """SQL text, since building thousands of columns call by call would take longer than the job."""
+    texts = f"texts[{sql_text(tag.tag_path)}]"
     if not tag.has_text:
-        return F.array_size(texts)
-    kind = "bigint" if tag.all_whole else AMOUNT if tag.all_amounts else "string"
-    values = F.transform(texts, lambda text: non_empty(text).cast(kind))
-    return values if tag.occurrences > tag.filings else F.get(values, 0)
+        return f"coalesce(array_size({texts}), 0)"
+    kind = "bigint" if tag.all_whole else AMOUNT.simpleString() if tag.all_amounts else "string"
+    if tag.repeats:
+        return f"transform(coalesce({texts}, array()), text -> cast(nullif(text, '') AS {kind}))"
+    return f"cast(nullif({texts}[0], '') AS {kind})"
 
 
 def _column_names(paths: Sequence[str]) -> list[str]:
@@ -188,7 +213,8 @@ def flatten_filings(
 ) -> DataFrame:
     """Write the filings as a flat, typed table, and list the malformed ones.
 
-    `fields` is the table's schema. It must include `report_year`, by which the table is divided.
+    `fields` is the table's schema. It must include `report_year`, by which the table is divided. A rerun
+    replaces the whole table.
     """
     folder = output_dir or new_folder(spark, "flat-filings")
     parsed = measure(
@@ -197,7 +223,7 @@ def flatten_filings(
     listing = export_csv(malformed_filings(parsed.rows), f"{folder}/malformed")
     log.info("left out %d malformed filings, listed in %s", parsed.figures["malformed"], listing)
     table = StoredTable(spark, f"{folder}/filings", partition_by="report_year")
-    table.replace(typed_filings(parsed.rows, fields).drop("received_at", "activities"))
+    table.replace_all(typed_filings(parsed.rows, fields).drop("received_at", "activities"))
     return table.read()
 
 

@@ -16,12 +16,15 @@ from fundtrail.plans.registers import recipient_roles
 from fundtrail.plans.routing import is_receipt, route, sum_individual_gifts
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import read_table
-from fundtrail.workspace import materialize, measure, temporary_tables
+from fundtrail.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
 CHUNKS = 10
 
+# A gift without a record number is a record of its own.
+_RECORD = ["fec_trans_id", "if(fec_trans_id IS NULL, row_no, NULL)"]
+
 
 @dataclass(frozen=True)
 class RowRange:
@@ -76,8 +79,7 @@ class GiftTotals:
             "amount",
         )
         with temporary_tables():
-            new = measure(sums, cycles=F.collect_set("cycle_year"))
-            self.table.merge(new.rows, _add_up_totals, chunk.last, new.figures["cycles"])
+            self.table.merge(materialize(sums), ["recip_id", "industry"], _add_up_totals, chunk.last)
         return True
 
     def catch_up(self, gifts: DataFrame, chunks: int = CHUNKS) -> DataFrame:
@@ -97,14 +99,13 @@ def upsert_gifts(records: StoredTable, delivery: DataFrame) -> None:
 
     The greater `row_no` wins, so deliveries may be repeated or come in any order.
     """
-    records.merge(delivery.withColumn("first_row_no", F.col("row_no")), _latest_versions)
+    records.merge(delivery.withColumn("first_row_no", F.col("row_no")), _RECORD, _latest_versions)
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
-    unnumbered_record = F.when(F.col("fec_trans_id").isNull(), F.col("row_no"))
     version = F.struct(*versions.drop("first_row_no").columns)
     return (
-        versions.groupBy("cycle_year", "fec_trans_id", unnumbered_record)
+        versions.groupBy("cycle_year", *map(F.expr, _RECORD))
         .agg(F.max_by(version, "row_no").alias("latest"), F.min("first_row_no").alias("first_row_no"))
         .select("latest.*", "first_row_no")
     )

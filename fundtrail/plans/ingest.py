@@ -1,6 +1,7 @@
 """Loading and auditing a delivery of raw bulk files.
 
-The jobs take either the folder of the files themselves or a data folder in which they are archived.
+The jobs take either the folder of the files themselves or a data folder in which they are archived. Those
+that take a `year` then read only that cycle's files, and refuse a year that is no cycle.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pyspark.sql.types import StructType
 from fundtrail.codes import SUPPORT_TYPES
 from fundtrail.functions.values import TypeList, has_type, industry_code, is_filled
 from fundtrail.operators.frames import local_frame, stack
-from fundtrail.operators.ordering import first_rows, number_rows
+from fundtrail.operators.ordering import first_rows, number_marked_rows, number_rows
 from fundtrail.plans.transfers import drop_unresolved, find_direction
 from fundtrail.schemas import LAYOUTS, TABLES
 from fundtrail.session import run_together
 from fundtrail.sources.delivery import ORG527_FILES, Delivery, open_delivery
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import write_table
-from fundtrail.workspace import materialize, new_folder, temporary_tables
+from fundtrail.workspace import new_folder, temporary_tables
 
 
 def load_register(delivery: Delivery, table: str, key: Sequence[str] = ()) -> DataFrame:
@@ -40,8 +41,8 @@ def load_as_table(delivery: Delivery, table: str, *columns: str) -> DataFrame:
 
 
 def load_pac_gifts(delivery: Delivery, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    gifts = delivery.load("pac_gifts", "file_name", *LAYOUTS["pac_gifts"].names)
-    return gifts.where(has_type(types)).withColumn("real_code", industry_code("real_code"))
+    gifts = delivery.load("pac_gifts", "file_name", *LAYOUTS["pac_gifts"].names, types=types)
+    return gifts.withColumn("real_code", industry_code("real_code"))
 
 
 def load_transfers(delivery: Delivery, types: TypeList = SUPPORT_TYPES, quiet: bool = False) -> DataFrame:
@@ -51,22 +52,42 @@ def load_transfers(delivery: Delivery, types: TypeList = SUPPORT_TYPES, quiet: b
         delivery.spark,
         lambda: load_as_table(complete, "candidates", "line_id", "cid", "fec_cand_id"),
         lambda: load_as_table(complete, "committees", "line_id", "cmte_id", "recip_id"),
-        lambda: complete.load("transfers", "file_name", "file_cycle", *LAYOUTS["transfers"].names),
+        lambda: complete.load("transfers", "file_name", "file_cycle", *LAYOUTS["transfers"].names, types=types),
     )
-    directed = find_direction(transfers.where(has_type(types)), candidates, committees, cycle="file_cycle")
+    directed = find_direction(transfers, candidates, committees, cycle="file_cycle")
     return drop_unresolved(directed.drop("file_cycle"), quiet)
 
 
-def store_individual_gifts(delivery: Delivery, folder: str, types: TypeList = None) -> StoredTable:
-    """Parse the individual gift files straight into a table divided by the files' cycles, with no shuffle.
+def in_row_range(skip: int, keep: int | None) -> Column:
+    """Whether `row_position`, from 1, is among the `keep` rows after the first `skip`. None keeps all the rest."""
+    if min(skip, keep or 0) < 0:
+        raise ValueError("a row range can't skip or keep a negative number of rows")
+    position = F.col("row_position")
+    return position > skip if keep is None else position.between(skip + 1, skip + keep)
 
+
+def store_individual_gifts(
+    delivery: Delivery, folder: str, types: TypeList = None, skip: int = 0, keep: int | None = None
+) -> StoredTable:
+    """Parse the individual gift files straight into a table divided by the files' cycles.
+
+    `skip` and `keep` choose a range of each file's good lines, before `types` is applied; only that needs a shuffle.
     A reload replaces the cycles whose files it brings, and leaves the others as they are.
     """
     stored = StoredTable(delivery.spark, folder, partition_by="file_cycle")
-    columns = ["file_name", "file_cycle", *LAYOUTS["individual_gifts"].names]
-    with delivery.good_lines("individual_gifts", *columns) as gifts:
-        kept = gifts.where(has_type(types)).withColumn("real_code", industry_code("real_code"))
-        stored.replace(kept, delivery.cycles_with("individual_gifts"))
+    columns, in_range = ["file_name", "file_cycle", *LAYOUTS["individual_gifts"].names], in_row_range(skip, keep)
+
+    def store(gifts: DataFrame) -> None:
+        normalised = gifts.select(*columns).withColumn("real_code", industry_code("real_code"))
+        stored.replace(normalised, delivery.cycles_with("individual_gifts"))
+
+    if skip or keep is not None:
+        with temporary_tables():
+            gifts = delivery.load("individual_gifts", "line_id", *columns)
+            store(number_rows(gifts, ["file_name"], ["line_id"], "row_position").where(in_range & has_type(types)))
+    else:
+        with delivery.good_lines("individual_gifts", *columns, types=types) as gifts:
+            store(gifts)
     return stored
 
 
@@ -88,7 +109,7 @@ def audit_files(delivery: Delivery) -> DataFrame:
     listed = local_frame(delivery.spark, [[name] for name in delivery.listed_files()], "file_name string")
     counts = stack([delivery.inspect(), listed]).groupBy("file_name").agg(
         F.count("raw_bytes").alias("line_count"),
-        F.zeroifnull(F.sum(F.octet_length("raw_bytes") + 1)).alias("byte_count"),
+        F.zeroifnull(F.sum("line_bytes")).alias("byte_count"),
         F.count_if(~is_filled("line_text")).alias("blank_lines"),
         F.count("defect").alias("bad_lines"),
     )
@@ -108,46 +129,71 @@ def audit_files(delivery: Delivery) -> DataFrame:
 def quarantine(delivery: Delivery, folder: str) -> StoredTable:
     """Store the bad lines of each file with their line numbers, replacing what was stored for that file.
 
-    Good lines take part in the numbering with their position alone, not their text.
+    Only the bad lines are shuffled; the others take part in the numbering as one bit each.
     """
     finding = F.when(F.isnotnull("defect"), F.struct("field_count", F.col("defect").alias("reason"), "line_text"))
     names = delivery.present(delivery.files_of(*LAYOUTS))
-    lines = delivery.inspect(names).select("file_name", "line_id", finding.alias("finding"))
-    numbered = number_rows(materialize(lines), ["file_name"], ["line_id"], "line_no")
-    bad_lines = numbered.where(F.col("finding").isNotNull()).select("file_name", "line_no", "finding.*")
+    lines = delivery.inspect(names).select("file_name", "line_id.*", finding.alias("finding"))
+    numbered = number_marked_rows(lines, ["file_name"], ["split", "serial"], "finding", "line_no")
+    bad_lines = numbered.select("file_name", "line_no", "finding.*")
     stored = StoredTable(delivery.spark, folder, partition_by="file_name")
     stored.replace(bad_lines, names)
     return stored
 
 
-def load_candidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw candidate files into typed rows, dropping lines that parse to the same values."""
-    return load_register(open_delivery(spark, data_dir), "candidates")
+def load_candidate_files(
+    spark: SparkSession, data_dir: str, year: int | None = None, subset: Sequence[str] = ()
+) -> DataFrame:
+    """Read the raw candidate files into typed rows, dropping lines that parse to the same values.
+
+    With a `subset` of columns, only each file's first line for each of their values stays.
+    """
+    return load_register(open_delivery(spark, data_dir, year), "candidates", subset)
+
 
+def load_committee_files(
+    spark: SparkSession, data_dir: str, year: int | None = None, subset: Sequence[str] = ("cmte_id",)
+) -> DataFrame:
+    """Read the raw committee files into a lookup table that keeps each committee's first line.
 
-def load_committee_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw committee files into a lookup table that keeps each committee's first line."""
-    return load_register(open_delivery(spark, data_dir), "committees", key=["cmte_id"])
+    `subset` names the columns that make a line a duplicate; an empty one stands for all.
+    """
+    return load_register(open_delivery(spark, data_dir, year), "committees", subset)
 
 
-def load_pac_gift_files(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+def load_pac_gift_files(
+    spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES, year: int | None = None
+) -> DataFrame:
     """Read the raw PAC gift files, keeping the given types and normalising the industry."""
-    return load_pac_gifts(open_delivery(spark, data_dir), types)
+    return load_pac_gifts(open_delivery(spark, data_dir, year), types)
 
 
-def load_transfer_files(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+def load_transfer_files(
+    spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES, year: int | None = None, quiet: bool = False
+) -> DataFrame:
     """Read the raw transfer files and name each donor from the same cycle's other files.
 
     Files are paired by their names, whatever cycle their lines state. Transfers of unknown direction are
-    reported and dropped.
+    dropped, and reported unless `quiet`.
     """
-    return load_transfers(open_delivery(spark, data_dir), types)
+    return load_transfers(open_delivery(spark, data_dir, year), types, quiet)
 
 
-def load_individual_gift_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the raw individual gift files into a stored table, and read that back."""
-    folder = output_dir or new_folder(spark, "individual-gifts")
-    return store_individual_gifts(open_delivery(spark, data_dir), folder).read().drop("file_cycle")
+def load_individual_gift_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    types: TypeList = None,
+    year: int | None = None,
+    skip: int = 0,
+    keep: int | None = None,
+) -> DataFrame:
+    """Load the raw individual gift files into a stored table, and read that back.
+
+    `store_individual_gifts` describes `types`, `skip` and `keep`.
+    """
+    delivery, folder = open_delivery(spark, data_dir, year), output_dir or new_folder(spark, "individual-gifts")
+    return store_individual_gifts(delivery, folder, types, skip, keep).read(delivery.cycles).drop("file_cycle")
 
 
 def load_527_files(spark: SparkSession, data_dir: str, layouts: Mapping[str, StructType] = LAYOUTS) -> DataFrame:
@@ -164,7 +210,7 @@ def bulk_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which files of a delivery, and how many of their lines, are usable.
 
     A line is blank, good or bad. A file of no known layout has a null `table_name` and only its sizes.
-    `byte_count` allows one byte for each line end.
+    `byte_count` includes the line ends, and a line feed for a last line that lacks one.
     """
     return audit_files(open_delivery(spark, data_dir))
 

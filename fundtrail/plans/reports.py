@@ -3,28 +3,49 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtrail.codes import SUPPORT_TYPES, VALID_CYCLES
+from fundtrail.codes import SUPPORT_TYPES, VALID_CYCLES, check_cycle
 from fundtrail.functions.values import TypeList
 from fundtrail.functions.vectors import sum_of
-from fundtrail.operators.frames import distinct_values, stack
+from fundtrail.operators.frames import distinct_values, local_frame, stack
 from fundtrail.operators.matrix import pivot
 from fundtrail.plans.registers import CANDIDATE, first_candidates
 from fundtrail.plans.tabulation import tabulate, tabulate_ignoring_case
 from fundtrail.session import run_together
-from fundtrail.sources.stored import StoredTable, export_csv
+from fundtrail.sources.stored import StoredTable, draft_csv_file, export_csv, read_csv
 from fundtrail.sources.tables import Disclosures, read_disclosures
-from fundtrail.workspace import new_folder
+from fundtrail.workspace import materialize, new_folder, temporary_tables
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class ReportFile:
+    """A published report: its `name` for a year, its `group` column, and the `attribute` of candidates behind that."""
+
+    name: str
+    group: str
+    attribute: str | None = None
+
+    @property
+    def schema(self) -> str:
+        counted = "candidates bigint, " if self.attribute else ""
+        return f"cycle_year int, {self.group} string, industry string, {counted}amount double"
+
+
+REPORT_FILES = {
+    "candidate": ReportFile("Cands/{} Candidate Spending by Industry.txt", "candidate_id"),
+    "district": ReportFile("Dists/{} District Spending by Industry.txt", "district", "dist_id_run_for"),
+    "party": ReportFile("Parties/{} Party Spending by Industry.txt", "party", "party"),
+}
+
+
 @dataclass
 class Backfill:
     """What a backfill did with each year that it was given."""
@@ -73,7 +94,7 @@ def totals_by_attribute(totals: DataFrame, candidates: DataFrame, attribute: str
 def _publish_by_attribute(spark: SparkSession, data_dir: str, attribute: str, name: str, folder: str) -> DataFrame:
     data = read_disclosures(spark, data_dir)
     report = StoredTable(spark, folder)
-    report.replace(totals_by_attribute(tabulate(data), data.candidates, attribute, name))
+    report.replace_all(totals_by_attribute(tabulate(data), data.candidates, attribute, name))
     return report.read()
 
 
@@ -81,7 +102,7 @@ def district_industry_report(spark: SparkSession, data_dir: str, output_dir: str
     """Write how much each industry gave to the candidates for each seat, and read that back.
 
     A candidate counts for the seat sought, not the one held. Those with no listed seat share a null `district`,
-    so each cycle adds up to the main tabulation.
+    so each cycle adds up to the main tabulation. A rerun replaces the whole report.
     """
     folder = output_dir or new_folder(spark, "district-report")
     return _publish_by_attribute(spark, data_dir, "dist_id_run_for", "district", folder)
@@ -90,32 +111,75 @@ def district_industry_report(spark: SparkSession, data_dir: str, output_dir: str
 def party_industry_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write how much each industry gave to each party's candidates, and read that back.
 
-    The party is that of the cycle in question. Candidates with none share a null `party`.
+    The party is that of the cycle in question. Candidates with none share a null `party`. A rerun replaces the
+    whole report.
     """
     folder = output_dir or new_folder(spark, "party-report")
     return _publish_by_attribute(spark, data_dir, "party", "party", folder)
 
 
-def candidate_report_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def candidate_report_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: bool = False
+) -> DataFrame:
     """Save the candidate report of every valid cycle, and return each candidate's saved total.
 
-    It takes three runs that share nothing but the folder. The first stops after the oldest cycle, so
-    that a wrong setting shows early. The second resumes with whatever is unfinished. The third redoes
-    the newest cycle, which is the one that still gets amendments.
+    Run again on the same `output_dir`, it does only the cycles that are unfinished, or with `redo` all of them.
     """
     data = read_disclosures(spark, data_dir)
-    folder = output_dir or new_folder(spark, "candidate-report")
-    years = years_with_money(data)
-    valid = [year for year in years if year in VALID_CYCLES]
-    backfill(data, StoredTable(spark, folder), valid[:1])
-    backfill(data, StoredTable(spark, folder), years)
-    backfill(data, StoredTable(spark, folder), valid[-1:], redo=True)
+    report = StoredTable(spark, output_dir or new_folder(spark, "candidate-report"))
+    backfill(data, report, years_with_money(data), redo)
+    return candidate_sums(report)
 
-    report = StoredTable(spark, folder)
-    saved = report.read() if report.exists() else tabulate(data, types=[])
+
+def candidate_sums(report: StoredTable) -> DataFrame:
+    """How many `industries` and what `amount` each candidate has in the saved candidate reports."""
+    saved = report.read() if report.exists() else local_frame(report.spark, [], REPORT_FILES["candidate"].schema)
     return saved.groupBy(*CANDIDATE).agg(F.count("*").alias("industries"), F.sum("amount").alias("amount"))
 
 
+def publish_cycle(data: Disclosures, year: int | str, output_dir: str, types: TypeList = SUPPORT_TYPES) -> None:
+    """Tabulate `year` once, and replace its candidate, district and party report, each a single CSV file.
+
+    The files take their names only after all three are written. Raises ValueError for a year that is no cycle.
+    """
+    year = check_cycle(year)
+    cycle = data.of_cycle(year)
+
+    def draft(totals: DataFrame, file: ReportFile) -> Callable[[], None]:
+        if file.attribute:
+            totals = totals_by_attribute(totals, cycle.candidates, file.attribute, file.group)
+        return draft_csv_file(totals, output_dir, file.name.format(year))
+
+    with temporary_tables():
+        totals = materialize(tabulate(cycle, types))
+        drafts = run_together(totals.sparkSession, *(partial(draft, totals, file) for file in REPORT_FILES.values()))
+    for publish in drafts:
+        publish()
+
+
+def publish_cycle_reports(
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = None,
+    types: TypeList = SUPPORT_TYPES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish a cycle's candidate, district and party reports as three text files that agree with each other.
+
+    Without a `year`, every valid cycle with money is published. Returns the files as read back, with the
+    candidate, district or party as `group_id`.
+    """
+    data, folder = read_disclosures(spark, data_dir, year), output_dir or new_folder(spark, "published-reports")
+    years = [int(year)] if year else [found for found in years_with_money(data) if found in VALID_CYCLES]
+    run_together(spark, *(partial(publish_cycle, data, each, folder, types) for each in years))
+    return stack(
+        read_csv(spark, [f"{folder}/{file.name.format(each)}" for each in years], file.schema).select(
+            "cycle_year", F.lit(kind).alias("report_kind"), F.col(file.group).alias("group_id"), "industry", "amount"
+        )
+        for kind, file in REPORT_FILES.items()
+    )
+
+
 def candidate_industry_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each candidate a dense row over the cycle's industries, and export each cycle as wide CSV.
 

@@ -101,13 +101,15 @@ def summarize(flows: DataFrame) -> Summary:
     return Summary(Unresolved(*transfer_figures), total_before, total_after)
 
 
-def candidate_industry_totals(spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+def candidate_industry_totals(
+    spark: SparkSession, data_dir: str, types: TypeList = SUPPORT_TYPES, year: int | None = None
+) -> DataFrame:
     """The main job: how much each industry gave each candidate, including money passed through parties.
 
     One row per cycle, candidate and industry; refunds can leave `amount` at zero or below. The unresolved
-    transfers and the grand totals before and after crediting candidates are logged.
+    transfers and the grand totals before and after crediting candidates are logged. `year` picks one cycle.
     """
-    flows = all_flows(read_disclosures(spark, data_dir), types)
+    flows = all_flows(read_disclosures(spark, data_dir, year), types)
     summary, totals = run_together(spark, lambda: summarize(flows), lambda: industry_totals(flows))
     log.info("%s", summary)
     return totals

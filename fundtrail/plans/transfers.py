@@ -125,8 +125,12 @@ def write_audit_sample(
     """Draw from `resolved` with replacement, and export the drawn `transfers` whole, as CSV to check by hand."""
     keys = ["cycle_year"] if per_cycle else []
     directions = resolved.select("row_no", "cycle_year", "filer_is_donor", "donor_id")
-    drawn = materialize(sample_with_replacement(directions, keys, "row_no", AUDIT_DRAWS, seed))
-    whole = transfers.join(drawn, ["row_no", "cycle_year"])
+    draws = sample_with_replacement(directions, keys, "row_no", AUDIT_DRAWS, seed)
+    drawn = measure(draws, row_nos=F.collect_set("row_no"))
+    if drawn.figures["row_nos"] and ("row_no", "bigint") in transfers.dtypes:
+        # This reaches the Parquet scan, which then skips the pages that hold no drawn row.
+        transfers = transfers.where(f"row_no IN ({', '.join(map(str, drawn.figures['row_nos']))})")
+    whole = transfers.join(drawn.rows, ["row_no", "cycle_year"])
     sample = materialize(whole.select("draw_no", *transfers.columns, "filer_is_donor", "donor_id"))
     export_csv(sample.withColumn("row_no", F.col("row_no").cast("string")).orderBy(*keys, "draw_no"), folder)
     return sample

@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtrail.codes import VALID_CYCLES
+from fundtrail.codes import VALID_CYCLES, check_cycle
 from fundtrail.functions.fields import split_fields
-from fundtrail.functions.values import PLAIN_AMOUNT, PLAIN_YEAR, is_filled, one_of
-from fundtrail.operators.frames import distinct_values, stack, with_costly_column
+from fundtrail.functions.money import total
+from fundtrail.functions.values import PLAIN_AMOUNT, PLAIN_YEAR, TypeList, has_type, is_filled, one_of
+from fundtrail.operators.frames import distinct_values, local_frame, stack, with_costly_column
 from fundtrail.schemas import LAYOUTS
 from fundtrail.sources import folders
+from fundtrail.sources.files import with_contents
 from fundtrail.sources.tables import has_table, read_for_parsing, read_table
-from fundtrail.workspace import materialize
+from fundtrail.workspace import materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +65,10 @@ def line_defect(fields: Column, layout: StructType) -> Column:
     return defect
 
 
+def is_good() -> Column:
+    return F.col("status") == "good"
+
+
 def _file_cycle() -> Column:
     """The first year from the earliest cycle on that ends in the two digits of the file's name."""
     digits = F.substring("file_name", -len("YY.txt"), 2).try_cast("int")
@@ -89,7 +95,11 @@ class Delivery(ABC):
 
     @abstractmethod
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        """The lines of the files `names`, or of all: `file_name`, `raw_bytes` and a `line_id` in file order."""
+        """The lines of the files `names`, or of all: `file_name`, `line_id`, `raw_bytes` and `line_bytes`.
+
+        `line_id` sorts in file order, by the `split` of the file and then a `serial` number. `raw_bytes` lacks the
+        line end, and `line_bytes` counts it.
+        """
 
     @abstractmethod
     def present(self, names: Collection[str]) -> set[str]:
@@ -108,39 +118,68 @@ class Delivery(ABC):
     def of_cycles(self, years: Sequence[int]) -> Delivery:
         return replace(self, cycles=years)
 
+    def require(self, *tables: str) -> None:
+        """Raise FileNotFoundError unless every cycle has a file for each of `tables`."""
+        names = self.files_of(*tables)
+        if missing := sorted(names.keys() - self.present(names)):
+            raise FileNotFoundError(f"{self.folder} lacks {', '.join(missing)}")
+
     def cycles_with(self, *tables: str) -> list[int]:
         """The cycles that have a file for each of `tables`."""
         present = self.present(self.files_of(*tables))
         return [year for year in self.cycles if all(cycle_file_name(table, year) in present for table in tables)]
 
-    @contextmanager
-    def good_lines(self, table: str, *columns: str, layout: StructType | None = None) -> Iterator[DataFrame]:
-        """Parse the files of `table` into `columns`: fields of its layout, `file_name`, `file_cycle` or `line_id`.
+    def parse(self, table: str, *columns: str, layout: StructType | None = None) -> DataFrame:
+        """Every line of the files of `table` with its `status`: ``blank``, ``bad`` or ``good``.
 
-        The block must write these rows. The bad lines are counted in that same pass and reported after it.
+        `columns` are `file_name`, `file_cycle`, `line_id` or fields of the layout, which are null unless it is good.
         """
-        layout = layout or LAYOUTS[table]
+        layout, fields = layout or LAYOUTS[table], F.col("fields")
         split = with_costly_column(self._decoded(self.files_of(table)), "fields", self._fields(layout, columns))
-        observation = Observation()
-        good = (
-            split.withColumn("defect", line_defect(F.col("fields"), layout))
-            .observe(observation, F.count("defect").alias("bad_lines"))
-            .where(F.col("fields").isNotNull() & F.col("defect").isNull())
-        )
+        status = F.when(fields.isNull(), "blank").when(line_defect(fields, layout).isNull(), "good").otherwise("bad")
         typed = {
-            column.name: F.col("fields")[position].cast(column.dataType)
+            column.name: F.when(is_good(), fields[position].cast(column.dataType))
             for position, column in enumerate(layout)
             if column.name in columns
         }
-        yield good.withColumns({"file_cycle": _file_cycle(), **typed}).select(*columns)
-        self.bad_lines[table] = observation.get["bad_lines"]
-        log.info("%s: left out %d bad lines", table, self.bad_lines[table])
+        judged = with_costly_column(split, "status", status)
+        return judged.withColumns({"file_cycle": _file_cycle(), **typed}).select(*columns, "status")
+
+    @contextmanager
+    def good_lines(
+        self, table: str, *columns: str, layout: StructType | None = None, types: TypeList = None
+    ) -> Iterator[DataFrame]:
+        """The good lines that `parse` gives, of the transaction `types` if there is such a list.
 
-    def load(self, table: str, *columns: str, layout: StructType | None = None) -> DataFrame:
+        The block must write these rows. The bad lines are counted in that same pass and reported after it.
+        """
+        observation = Observation()
+
+        # Marking the lines before they are observed keeps an empty type list from optimising the count away.
+        marked = self.parse(table, *columns, layout=layout).withColumn("wanted", is_good() & has_type(types))
+        counted = marked.observe(observation, F.count_if(F.col("status") == "bad").alias("bad_lines"))
+        yield counted.where("wanted").select(*columns)
+        self._report(table, observation.get["bad_lines"])
+
+    def load(self, table: str, *columns: str, layout: StructType | None = None, types: TypeList = None) -> DataFrame:
         """Parse the good lines of `table` once, and keep `columns` of them for any number of uses."""
-        with self.good_lines(table, *columns, layout=layout) as rows:
+        with self.good_lines(table, *columns, layout=layout, types=types) as rows:
             return materialize(rows)
 
+    def load_sums(self, table: str, *keys: str) -> DataFrame:
+        """Like `load`, but `amount` is summed by `keys` as the lines are read, so only the sums are written."""
+        lines = self.parse(table, *keys, "amount")
+        sums = measure(
+            lines.groupBy(*keys, "status").agg(total().alias("amount"), F.count("*").alias("lines")),
+            bad_lines=F.zeroifnull(F.sum(F.when(F.col("status") == "bad", F.col("lines")))),
+        )
+        self._report(table, sums.figures["bad_lines"])
+        return sums.rows.where(is_good()).select(*keys, "amount")
+
+    def _report(self, table: str, bad_lines: int) -> None:
+        self.bad_lines[table] = bad_lines
+        log.info("%s: left out %d bad lines", table, bad_lines)
+
     def identify(self, files: DataFrame) -> DataFrame:
         """Add the `table_name` and `file_cycle` that a `file_name` stands for, or nulls."""
         table_name = F.coalesce(*(F.when(one_of("file_name", self.files_of(table)), table) for table in LAYOUTS))
@@ -179,7 +218,10 @@ class ArchivedDelivery(Delivery):
     """A delivery kept line by line in the table `bulk_lines` of the data folder."""
 
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        lines = read_for_parsing(self.spark, self.folder, "bulk_lines")
+        lines = read_for_parsing(self.spark, self.folder, "bulk_lines").withColumns({
+            "line_id": F.struct(F.lit(0).alias("split"), F.col("line_id").alias("serial")),
+            "line_bytes": F.octet_length("raw_bytes") + 1,
+        })
         return lines if names is None else lines.where(one_of("file_name", names))
 
     def present(self, names: Collection[str]) -> set[str]:
@@ -188,33 +230,59 @@ class ArchivedDelivery(Delivery):
 
 
 class FolderDelivery(Delivery):
-    """A folder of text files, each read in parallel splits. A file may also be a folder of its parts."""
+    """A folder of text files, each read in parallel splits. A file may also be a folder of its parts.
+
+    A line ends with a line feed, with or without a carriage return before it. Any other carriage return is text.
+    """
 
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         wanted = set(self.listed_files()) if names is None else self.present(names)
         recognised = wanted & self.files_of(*LAYOUTS).keys()
+        hidden = {name for name in wanted if name.startswith(("_", "."))}
         scans = [self._scan([name], F.lit(name)) for name in sorted(recognised)]
-        if wanted - recognised or not scans:
+        if wanted - recognised - hidden or not scans:
             path = folders.relative_path(self.spark, "_metadata.file_path", self.folder)
-            scans.append(self._scan(wanted - recognised, F.substring_index(path, "/", 1)))
-        return stack(scans)
+            scans.append(self._scan(wanted - recognised - hidden, F.substring_index(path, "/", 1)))
+        if hidden:
+            scans.append(self._read_whole(hidden))
+
+        line, size = F.col("raw_bytes"), F.octet_length("raw_bytes")
+        unended = F.when(F.substring(line, -1, 1) == F.lit(b"\r"), F.substring(line, 1, size - 1)).otherwise(line)
+        return stack(scans).select("line_id", "file_name", unended.alias("raw_bytes"), (size + 1).alias("line_bytes"))
 
     def present(self, names: Collection[str]) -> set[str]:
         return set(self.listed_files()).intersection(names)
 
     def listed_files(self) -> list[str]:
-        return [name for name in folders.list_names(self.spark, self.folder) if not name.startswith(("_", "."))]
+        names = folders.list_names(self.spark, self.folder)
+        bookkeeping = {"_SUCCESS", *(f".{name}.crc" for name in names)}
+        hidden = (name for name in names if name.startswith(("_", ".")))
+        bookkeeping.update(name for name in hidden if folders.is_folder(self.spark, f"{self.folder}/{name}"))
+        return [name for name in names if name not in bookkeeping]
 
     def _scan(self, names: Collection[str], file_name: Column) -> DataFrame:
         paths = [folders.escape_glob(f"{self.folder}/{name}") for name in names]
-        in_block = F.monotonically_increasing_id().alias("in_block")
-        return self.spark.read.text(paths, recursiveFileLookup=True).select(
-            F.struct("_metadata.file_path", "_metadata.file_block_start", in_block).alias("line_id"),
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+        return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            F.struct(split, F.monotonically_increasing_id().alias("serial")).alias("line_id"),
             file_name.alias("file_name"),
             F.col("value").cast("binary").alias("raw_bytes"),
         )
 
+    def _read_whole(self, names: Collection[str]) -> DataFrame:
+        """The lines of files that Spark's readers skip. No layout has such a name, so they need no `line_id`."""
+        files = with_contents(local_frame(self.spark, zip(names), "path string"), self.folder)
+        lines = F.regexp_extract_all(F.decode("raw_bytes", ENCODING), F.lit(r"(?!\z)([^\n]*)\n?"), 1)
+        texts = files.select(F.col("path").alias("file_name"), F.explode(lines).alias("text"))
+        return texts.select("file_name", F.encode("text", ENCODING).alias("raw_bytes"))
 
-def open_delivery(spark: SparkSession, folder: str) -> Delivery:
-    """The delivery that `folder` holds: its archive table if it has one, otherwise its own text files."""
-    return (ArchivedDelivery if has_table(spark, folder, "bulk_lines") else FolderDelivery)(spark, folder)
+
+def open_delivery(
+    spark: SparkSession, folder: str, year: int | str | None = None, cycles: Sequence[int] = VALID_CYCLES
+) -> Delivery:
+    """The delivery that `folder` holds: its archive table if it has one, otherwise its own text files.
+
+    With a `year`, which must be one of `cycles`, only that cycle's files are recognised.
+    """
+    cycles = cycles if year is None else [check_cycle(year, cycles)]
+    return (ArchivedDelivery if has_table(spark, folder, "bulk_lines") else FolderDelivery)(spark, folder, cycles)

@@ -1,55 +1,84 @@
-"""Lobbying filings: one XML file each, in one folder per reporting period."""
+"""Lobbying filings: one XML file each, in one folder per reporting period.
+
+Every reader gives the archive's shape. `file_path` is the period's folder and the file's name, and `received_at`
+is when the file was last changed. Empty files and names that start with ``_`` or ``.`` count like any other.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.operators.frames import local_frame, stack
 from fundtrail.session import task_count
 from fundtrail.sources import folders
+from fundtrail.sources.files import list_entries, with_contents
 from fundtrail.sources.tables import has_table, read_for_parsing
+from fundtrail.workspace import Measured, measure
 
 # A filing lies directly in a period's folder and has ".xml" in its name, so backup copies count too.
 _FILING_PATH = r"\A[^/]*/[^/]*\.xml[^/]*\z"
 
-# Filings are a few kilobytes each. Left to itself, Spark would start a task for every 32 of them.
-_FILES_PER_TASK = 5_000
+
+def is_filing(path: str = "file_path") -> Column:
+    return F.col(path).rlike(_FILING_PATH)
 
 
 def only_filings(files: DataFrame) -> DataFrame:
     """Keep the rows whose relative `file_path` is that of a filing."""
-    return files.where(F.col("file_path").rlike(_FILING_PATH))
+    return files.where(is_filing())
 
 
 def read_filings(spark: SparkSession, folder: str) -> DataFrame:
-    """The filings that `folder` holds: in its archive table if it has one, otherwise in its subfolders."""
+    """The filings in the archive table of `folder`, or else in `folder` itself or in its subfolders.
+
+    If both levels hold XML files, the filings are on the one that holds more. The other two readers don't guess.
+    """
     if has_table(spark, folder, "lobbying_filings"):
         return only_filings(read_for_parsing(spark, folder, "lobbying_filings"))
-    return read_filing_folders(spark, folder)
+    top = _list(spark, folder)
+    below = _filings_in(top.rows.where("is_folder"), folder)
+    if top.figures["filings"] and top.figures["filings"] >= below.count():
+        return only_filings(_read_period(top.rows, folder))
+    return _as_archive(with_contents(below, folder))
 
 
 def read_filing_folders(spark: SparkSession, root: str, periods: Sequence[str] = ()) -> DataFrame:
-    """Read the filings in the folders `periods` under `root`, or in all of them, in the archive's shape.
+    """The filings in the folders `periods` under `root`, or in all of them."""
+    chosen = local_frame(spark, {(period.strip("/"),) for period in periods}, "path string")
+    subfolders = chosen if periods else _list(spark, root).rows.where("is_folder")
+    return _as_archive(with_contents(_filings_in(subfolders, root), root))
 
-    `received_at` is when a file was last changed. Spark lists empty files but gives them no row, so they
-    are added from its listing, to be flagged like any other malformed filing.
-    """
-    paths = [f"{root}/{period}" for period in periods] or [root]
-    found = spark.read.load(paths, "binaryFile", pathGlobFilter="*.xml*", recursiveFileLookup=True)
-    uris = found.inputFiles()
-    file_path = folders.relative_path(spark, "uri", root).alias("file_path")
-    with_content = (
-        found.withColumn("uri", F.col("_metadata.file_path"))
-        .coalesce(max(task_count(spark), len(uris) // _FILES_PER_TASK))
-        .select(
-            file_path,
-            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-            F.col("content").alias("raw_bytes"),
-        )
-    )
-    listed = local_frame(spark, [[uri] for uri in uris], "uri string").select(file_path)
-    empty = listed.join(with_content, "file_path", "left_anti").withColumn("raw_bytes", F.lit(b""))
-    return only_filings(stack([with_content, empty]))
+
+def read_period_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files directly in one period's `folder`. Those that are no filings aren't opened, and appear empty."""
+    return _read_period(_list(spark, folder).rows, folder)
+
+
+def _is_xml() -> Column:
+    return ~F.col("is_folder") & F.col("path").contains(".xml")
+
+
+def _list(spark: SparkSession, folder: str) -> Measured:
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    return measure(list_entries(local_frame(spark, [[""]], "path string"), folder), filings=F.count_if(_is_xml()))
+
+
+def _filings_in(periods: DataFrame, root: str) -> DataFrame:
+    entries = list_entries(periods.repartition(task_count(periods.sparkSession), "path"), root)
+    return entries.where(~F.col("is_folder") & is_filing("path"))
+
+
+def _read_period(entries: DataFrame, folder: str) -> DataFrame:
+    period = unquote(folders.to_uri(entries.sparkSession, folder).rstrip("/").rpartition("/")[2])
+    others = entries.where(~F.col("is_folder") & ~_is_xml()).withColumn("raw_bytes", F.lit(b""))
+    return _as_archive(stack([with_contents(entries.where(_is_xml()), folder), others]), f"{period}/")
+
+
+def _as_archive(files: DataFrame, prefix: str = "") -> DataFrame:
+    file_path = F.concat(F.lit(prefix), "path")
+    return files.select(file_path.alias("file_path"), F.col("changed_at").alias("received_at"), "raw_bytes")

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders directly in `folder`; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -27,10 +32,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def folders_holding(spark: SparkSession, parent: str, name: str) -> list[str]:
-    """The names of the folders in `parent` that hold an entry called `name`."""
-    file_system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{name}")
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern)]
+def matching(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The paths below `folder`, relative to it, that match the wildcard `pattern`."""
+    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    found = (status.getPath().toString().split("/") for status in file_system.globStatus(location))
+    return {"/".join(names[-1 - pattern.count("/") :]) for names in found}
+
+
+def to_uri(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same on every executor."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def escape_glob(path: str) -> str:
@@ -77,6 +89,7 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, target = _locate(spark, new_path)
     if file_system.exists(target):
         raise FileExistsError(new_path)
+    file_system.mkdirs(target.getParent())
     if not file_system.rename(_locate(spark, path)[1], target):
         raise OSError(f"could not rename {path} to {new_path}")
 

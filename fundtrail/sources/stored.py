@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtrail.operators.frames import distinct_values
+from fundtrail.operators.frames import stack
+from fundtrail.operators.joins import BROADCAST_LIMIT
 from fundtrail.sources import folders
+from fundtrail.workspace import measure, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,11 @@ CSV_OPTIONS = {
 # The name that Spark gives to the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# What an earlier run wrote is kept in this subfolder once it is replaced. Readers skip names like it.
+SUPERSEDED = "_superseded"
+
+_BYTES_PER_BROADCAST_KEY = 32
+
 
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Write `rows` as CSV into a new, dated subfolder of `folder` and return its path."""
@@ -38,29 +46,63 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     return path
 
 
+def draft_csv_file(rows: DataFrame, folder: str, name: str) -> Callable[[], None]:
+    """Write `rows` as a single CSV file, and return the step that puts it at the path `name` below `folder`.
+
+    One task writes the file, so this suits reports, not facts. An earlier file moves to `SUPERSEDED`.
+    """
+    spark, run = rows.sparkSession, folders.OwnName()
+    draft = folders.OwnFolder(spark, f"{folder}/_draft-", run)
+    rows.repartition(1).sortWithinPartitions(rows.columns).write.options(**CSV_OPTIONS).csv(draft.path)
+    [part] = [file for file in folders.list_names(spark, draft.path) if file.startswith("part-")]
+
+    def publish() -> None:
+        if folders.exists(spark, f"{folder}/{name}"):
+            folders.rename(spark, f"{folder}/{name}", f"{folder}/{SUPERSEDED}/{run.text}/{name}")
+        folders.rename(spark, f"{draft.path}/{part}", f"{folder}/{name}")
+        draft.remove()
+
+    return publish
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Read CSV as this module writes it: a missing field is null, and a quoted empty one is empty."""
+    options = {**CSV_OPTIONS, "multiLine": True, "nullValue": folders.OwnName().text}
+    return spark.read.schema(schema).options(**options).csv([folders.escape_glob(path) for path in paths])
+
+
 @dataclass(frozen=True)
 class _Commit:
-    """A table's state. `partitions` maps each value to its current folder, or to None if it has no rows."""
+    """A table's state. `partitions` maps each value to the folder of each of its buckets, None for an empty one.
+
+    `sizes` holds the bytes in each of those folders.
+    """
 
     number: int = 0
     schema: dict | None = None
     progress: int | None = None
-    partitions: dict[str, str | None] = field(default_factory=dict)
+    partitions: dict[str, list[str | None]] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
     """A partitioned Parquet table whose readers see a write either whole or not at all.
 
     Spark's own overwrite deletes the old files first, so a job that stops leaves a hole. Here each write
-    goes to new folders, ``<partition_by>=<value>/version=<id>``, and becomes visible when a small file
+    goes to new folders, ``<partition_by>=<value>/version=<bucket>-<id>``, and counts once a small file
     in ``_commits`` names them. That file also holds `progress`, a number by which a job records how far
     it got, so that data and progress always change together. One job writes to a table at a time.
+
+    A finished write leaves only the current folders in view, so the table can be read as plain Parquet too.
+    What this object wrote and has since replaced is removed. What earlier runs wrote is never removed, but moves
+    to `SUPERSEDED`, which the owner may empty at any time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str = "cycle_year"):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str = "cycle_year", bucket_bytes: int = 2**29):
         self.spark = spark
         self.folder = folder
         self.partition_by = partition_by
+        self.bucket_bytes = bucket_bytes
         self._seen = _Commit()
         self._written: dict[str, folders.OwnFolder] = {}
 
@@ -79,58 +121,113 @@ class StoredTable:
         return _label(value) in self._last_commit().partitions
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        commit = self._last_commit()
-        if commit.schema is None:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        current, schema = commit.partitions, StructType.fromJson(commit.schema)
+        """The current rows of the given partitions, or of all. They can be read until they are replaced."""
+        current = self._last_commit().partitions
         labels = current if partitions is None else map(_label, partitions)
-        paths = [f"{self.folder}/{current[label]}" for label in labels if current.get(label)]
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(folders.escape_glob, paths)).select(*schema.names)
+        return self._read(path for label in labels for path in current.get(label, []))
+
+    def read_buckets_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The part of a table merged by `keys` that can hold the keys of `rows`."""
+        current = self._last_commit().partitions
+        places = rows.select(self._place(keys, current)).distinct().collect()
+        return self._read(current[label][bucket] for [(label, bucket)] in places if label in current)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = (), progress: int | None = None) -> None:
         """Replace the partitions that occur in `rows`, and the listed `partitions` even if they don't."""
-        last = self._last_commit()
-        version = folders.OwnName()
-        writer = rows.withColumn("version", F.lit(version.text)).write
-        writer.partitionBy(self.partition_by, "version").parquet(self.folder, mode="append")
+        self.draft(rows, partitions, progress)()
 
-        changed: dict[str, str | None] = dict.fromkeys(map(_label, partitions))
-        for name in folders.folders_holding(self.spark, self.folder, f"version={version.text}"):
-            relative = f"{name}/version={version.text}"
-            changed[unquote(name.partition("=")[2])] = relative
-            self._written[relative] = folders.OwnFolder(self.spark, f"{self.folder}/{name}/version=", version)
-
-        commit = _Commit(
-            number=last.number + 1,
-            schema=rows.schema.jsonValue(),
-            progress=last.progress if progress is None else progress,
-            partitions=last.partitions | changed,
-        )
-        folders.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
-        self._seen = commit
-        self._remove_own_versions(keep={*last.partitions.values(), *commit.partitions.values()})
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self.replace(rows, self._last_commit().partitions)
+
+    def draft(self, rows: DataFrame, partitions: Iterable[object], progress: int | None = None) -> Callable[[], None]:
+        """Do the writing of `replace`, and return the quick step that commits it."""
+        written = self._write(rows.withColumn("version", F.lit(0)))
+        changed = {_label(value): [None] for value in partitions} | {label: [path] for label, _, path in written}
+        return lambda: self._commit(rows.schema, changed, progress)
 
     def merge(
         self,
         rows: DataFrame,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         progress: int | None = None,
-        touched: Sequence[object] | None = None,
     ) -> None:
-        """Merge `rows` into the partitions that they touch, unless `progress` was reached before.
+        """Merge `rows`, which are read twice, into the table, unless `progress` was reached before.
 
-        `combine` gets the stored and the new rows together and reduces them to one row per key. Unless the
-        `touched` partitions are given, `rows` is read once more to find them.
+        `combine` gets stored and new rows together and reduces them to one row per record. Rows of one record
+        must agree in `keys`, which are columns or SQL expressions and the same in every merge. Partitions are
+        divided by them into buckets of up to about `bucket_bytes`, and only the touched buckets are rewritten.
         """
         if progress is not None and self.has_reached(progress):
             log.info("%s already holds everything up to %s", self.folder, progress)
             return
-        if touched is None:
-            touched = distinct_values(rows, self.partition_by)
-        together = self.read(touched).unionByName(rows) if self.exists() else rows
-        self.replace(combine(together), touched, progress)
+        last, key = self._last_commit(), _key_hash(keys)
+        layout = {label: self._grown(paths) for label, paths in last.partitions.items()}
+        place = self._place(keys, layout)
+        with temporary_tables():
+            arriving = rows.select(place.alias("place"), key.alias("_key")).distinct()
+            batch = measure(arriving, places=F.collect_set("place"), keys=F.count("*"))
+            changed = {label: list(layout.get(label, [None])) for label in dict(batch.figures["places"])}
+            for label, bucket in batch.figures["places"]:
+                changed[label][bucket] = None
+
+            outdated = {path for label in changed for path in {*last.partitions.get(label, [])} - {*changed[label]}}
+            stored = self._read(outdated) if outdated else rows.limit(0)
+            if outdated and batch.figures["keys"] * _BYTES_PER_BROADCAST_KEY <= BROADCAST_LIMIT:
+                touched = F.broadcast(batch.rows.select("_key")), key == F.col("_key")
+                stored, untouched = stored.join(*touched, "left_semi"), [stored.join(*touched, "left_anti")]
+            else:
+                untouched = []
+            combined = combine(stored.unionByName(rows))
+            gathered = combined.withColumn("version", place.bucket).hint("rebalance", self.partition_by, "version")
+            passed_on = [part.withColumn("version", place.bucket) for part in untouched]
+            for label, bucket, path in self._write(stack([gathered, *passed_on])):
+                changed[label][bucket] = path
+        self._commit(combined.schema, changed, progress)
+
+    def _grown(self, buckets: list[str | None]) -> list[str | None]:
+        """A partition's buckets, or if it has outgrown them, empty ones with room for twice as much."""
+        needed = math.ceil(sum(self._seen.sizes[path] for path in buckets if path) / self.bucket_bytes)
+        return buckets if needed <= len(buckets) else [None] * (2 * needed)
+
+    def _place(self, keys: Sequence[str], layout: dict[str, list[str | None]]) -> Column:
+        label = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        divided = json.dumps({name: len(buckets) for name, buckets in layout.items() if len(buckets) > 1})
+        count = F.coalesce(F.from_json(F.lit(divided), "map<string, long>")[label], F.lit(1))
+        return F.struct(label.alias("label"), F.pmod(_key_hash(keys), count).alias("bucket"))
+
+    def _read(self, paths: Iterable[str | None]) -> DataFrame:
+        if self._seen.schema is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
+        schema = StructType.fromJson(self._seen.schema)
+        patterns = [folders.escape_glob(f"{self.folder}/{path}") for path in paths if path]
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*patterns).select(*schema.names)
+
+    def _write(self, rows: DataFrame) -> list[tuple[str, int, str]]:
+        """Write `rows`, whose `version` is their bucket. Returns each new folder's partition, bucket and path."""
+        run, written = folders.OwnName(), []
+        writer = rows.withColumn("version", F.concat_ws("-", "version", F.lit(run.text))).write
+        writer.partitionBy(self.partition_by, "version").parquet(self.folder, mode="append")
+        for path in folders.matching(self.spark, self.folder, f"{self.partition_by}=*/version=*-{run.text}"):
+            value, bucket = (name.partition("=")[2] for name in path.removesuffix(f"-{run.text}").split("/"))
+            self._written[path] = folders.OwnFolder(self.spark, f"{self.folder}/{path.removesuffix(run.text)}", run)
+            written.append((unquote(value), int(bucket), path))
+        return written
+
+    def _commit(self, schema: StructType, changed: dict[str, list[str | None]], progress: int | None) -> None:
+        last = self._last_commit()
+        partitions = last.partitions | changed
+        sizes = {
+            path: last.sizes.get(path) or folders.size_in_bytes(self.spark, f"{self.folder}/{path}")
+            for buckets in partitions.values()
+            for path in filter(None, buckets)
+        }
+        reached = last.progress if progress is None else progress
+        commit = _Commit(last.number + 1, schema.jsonValue(), reached, partitions, sizes)
+        folders.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+        self._seen = commit
+        self._retire_replaced()
 
     def _commit_path(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:010d}.json"
@@ -143,10 +240,18 @@ class StoredTable:
             self._seen = _Commit(**json.loads(folders.read_text(self.spark, self._commit_path(latest))))
         return self._seen
 
-    def _remove_own_versions(self, keep: set[str | None]) -> None:
-        """Drop what this object wrote and has since replaced. Versions of earlier runs are left alone."""
-        for relative in self._written.keys() - keep:
-            self._written.pop(relative).remove()
+    def _retire_replaced(self) -> None:
+        """Take out of view every folder that isn't current, including those of writes that were stopped."""
+        in_view = folders.matching(self.spark, self.folder, f"{self.partition_by}=*/version=*-r*")
+        for path in in_view - self._seen.sizes.keys():
+            if path in self._written:
+                self._written.pop(path).remove()
+            else:
+                folders.rename(self.spark, f"{self.folder}/{path}", f"{self.folder}/{SUPERSEDED}/{path}")
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(F.expr, keys))
 
 
 def _label(value: object) -> str:

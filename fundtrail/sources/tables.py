@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtrail.codes import check_cycle
 from fundtrail.schemas import RECIPIENT_COLUMNS, TABLES
 from fundtrail.sources import folders
 
@@ -63,5 +64,8 @@ class Disclosures:
         return replace(self, **{name: rows.where(in_cycle) for name, rows in self.cycle_tables().items()})
 
 
-def read_disclosures(spark: SparkSession, data_dir: str) -> Disclosures:
-    return Disclosures(*(read_table(spark, data_dir, field.name) for field in fields(Disclosures)))
+def read_disclosures(spark: SparkSession, data_dir: str, year: int | str | None = None) -> Disclosures:
+    """The tables of a data folder, or their rows of one `year`, which is refused unless it is a valid cycle."""
+    year = None if year is None else check_cycle(year)
+    data = Disclosures(*(read_table(spark, data_dir, field.name) for field in fields(Disclosures)))
+    return data if year is None else data.of_cycle(year)

@@ -41,7 +41,7 @@ class CandidateTotalsStream(StreamJob):
             sums += [sum_pac_gifts(self.data), sum_transfers(self.data)]
         new = measure(route(self.roles, *sums), cycles=F.collect_set("cycle_year"))
         cycles = new.figures["cycles"]
-        self.flows.merge(new.rows, _add_up_flows, batch_no, cycles)
+        self.flows.merge(new.rows, FLOW_KEYS, _add_up_flows, batch_no)
         self.totals.replace(industry_totals(self.flows.read(cycles)), cycles, batch_no)
 
     def result(self) -> DataFrame:

@@ -20,7 +20,7 @@ class DailyReceiptsStream(StreamJob):
 
     There is no watermark: filings come months late, and one mistyped year would push a watermark past
     all real data. The state store keeps a digest of every gift instead, which spreads evenly whoever the
-    recipient is. Days are stored by year, so a late row rewrites only its own.
+    recipient is. A late row rewrites only the bucket of its own day.
     """
 
     source_table = "individual_gifts"
@@ -46,7 +46,7 @@ class DailyReceiptsStream(StreamJob):
             _add_up(batch.withColumns({"gift_year": F.year("gift_day"), "gifts": F.lit(1)})),
             undated=F.zeroifnull(F.sum(F.when(F.isnull("gift_day"), F.col("gifts")))),
         )
-        self.days.merge(new_days.rows, _add_up, batch_no)
+        self.days.merge(new_days.rows, ["recip_id", "gift_day"], _add_up, batch_no)
         log.info("batch %d: left out %d gifts that have no day", batch_no, new_days.figures["undated"])
 
     def result(self) -> DataFrame:

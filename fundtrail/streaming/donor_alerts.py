@@ -12,7 +12,7 @@ from fundtrail.operators.joins import lookup
 from fundtrail.operators.ordering import first_rows, running_totals
 from fundtrail.plans.registers import credit_candidates
 from fundtrail.streaming.job import StreamJob
-from fundtrail.workspace import materialize, measure
+from fundtrail.workspace import materialize
 
 THRESHOLD = 5400
 
@@ -41,22 +41,22 @@ class LargeDonorAlertsStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         credited = credit_candidates(batch, self.committees).where(F.col("candidate_id").isNotNull())
-        gifts = measure(credited.drop("recip_id"), cycles=F.collect_set("cycle_year"))
-        cycles = gifts.figures["cycles"]
+        gifts = materialize(credited.drop("recip_id"))
 
         # Alerts are committed first: they are worked out from the accounts as they were before the batch.
         if not self.alerts.has_reached(batch_no):
-            alerts = self._first_crossings(gifts.rows, cycles)
+            alerts = self._first_crossings(gifts)
             self.alerts.replace(alerts.withColumn("batch_no", F.lit(batch_no)), progress=batch_no)
         alerted = self.alerts.read([batch_no]).select(*_ACCOUNT, F.lit(True).alias("alerted"))
-        self.accounts.merge(stack([_as_entries(gifts.rows), alerted]), _add_up, batch_no, cycles)
+        self.accounts.merge(stack([_as_entries(gifts), alerted]), _ACCOUNT, _add_up, batch_no)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch_no")
 
-    def _first_crossings(self, gifts: DataFrame, cycles: list[int]) -> DataFrame:
+    def _first_crossings(self, gifts: DataFrame) -> DataFrame:
         """Only accounts whose positive gifts could carry them over the threshold have their gifts ordered."""
-        before = self.accounts.read(cycles) if self.accounts.exists() else _add_up(_as_entries(gifts)).limit(0)
+        no_accounts = _add_up(_as_entries(gifts)).limit(0)
+        before = self.accounts.read_buckets_of(gifts, _ACCOUNT) if self.accounts.exists() else no_accounts
         at_risk = (
             gifts.groupBy(*_ACCOUNT)
             .agg(total(where=F.col("amount") > 0).alias("rise"))

@@ -29,7 +29,7 @@ class LatestFilingsStream(StreamJob):
         parsed = materialize(parse_filings(batch.hint("rebalance")))
         self.malformed.replace(malformed_filings(parsed).withColumn("batch_no", F.lit(batch_no)))
         versions = report_versions(parsed).select(*REPORT, "file_path", "received_at", "income", "versions")
-        self.reports.merge(versions, latest_versions, batch_no)
+        self.reports.merge(versions, REPORT, latest_versions, batch_no)
 
     def result(self) -> DataFrame:
         return self.reports.read().drop("received_at")

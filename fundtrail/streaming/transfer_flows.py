@@ -36,7 +36,7 @@ class TransferFlowsStream(StreamJob):
         payments = directed.where(is_resolved()).selectExpr(
             *_PAIR, "1 AS transfer_count", "int(filer_is_donor) AS filed_by_donor", "amount"
         )
-        self.totals.merge(payments, _add_up, batch_no)
+        self.totals.merge(payments, _PAIR, _add_up, batch_no)
 
     def result(self) -> DataFrame:
         return self.totals.read()

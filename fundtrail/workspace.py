@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,20 +21,22 @@ from pyspark.sql import functions as F
 
 from fundtrail.sources.folders import OwnFolder
 
-_scratch_roots: dict[tuple[str, str], str] = {}
+_own_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets a temporary one that lasts until the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fundtrail-"))
-    return context.getCheckpointDir()
+    return _until_exit(spark, f"{Path(tempfile.gettempdir()).as_uri()}/fundtrail-")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -41,14 +44,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _scratch_root(spark: SparkSession) -> str:
-    """This application's own part of the shared folder."""
-    place = spark.sparkContext.applicationId, shared_folder(spark)
-    if place not in _scratch_roots:
-        root = OwnFolder(spark, f"{shared_folder(spark)}/scratch-")
+def _until_exit(spark: SparkSession, prefix: str) -> str:
+    """This application's own folder whose path starts with `prefix`."""
+    place = spark.sparkContext.applicationId, prefix
+    if place not in _own_folders:
+        root = OwnFolder(spark, prefix)
         root.keep_until_exit()
-        _scratch_roots[place] = root.path
-    return _scratch_roots[place]
+        _own_folders[place] = root.path
+    return _own_folders[place]
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class Measured:
 def measure(rows: DataFrame, **figures: Column) -> Measured:
     """Write `rows` to the shared folder, computing the aggregates `figures` in the same pass."""
     spark = rows.sparkSession
-    folder = OwnFolder(spark, f"{_scratch_root(spark)}/")
+    folder = OwnFolder(spark, _until_exit(spark, f"{shared_folder(spark)}/scratch-") + "/")
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     observation = Observation()

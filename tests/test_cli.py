@@ -41,7 +41,8 @@ def test_later_cycles_are_refused_unless_the_range_is_widened(spark, tmp_path, c
     with pytest.raises(SystemExit):
         main(command)
     assert "2020 is not a cycle" in capsys.readouterr().err
-    main([*command, "--last-cycle", "2020", "--types", "oppose"])
+    main([*command, "--last-cycle", "2020", "--types", "oppose", "--csv"])
+    assert "2020,N02,E1100,700.0" in (tmp_path / "out/Cands/2020 Candidate Spending by Industry.txt").read_text()
     assert "2020|N02|E1100|700.0" in capsys.readouterr().out.replace(" ", "")
 
 

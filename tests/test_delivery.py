@@ -4,10 +4,11 @@ import pytest
 
 from fundtrail.plans import ingest
 from fundtrail.plans.cycle_files import candidate_report, complete_cycles, tabulate_cycle
+from fundtrail.plans.cycle_import import import_cycle
 from fundtrail.schemas import LAYOUTS, schema_of
 from fundtrail.sources.delivery import FolderDelivery, cycle_file_name
 from fundtrail.sources.industry_codes import distinct_codes, read_industry_codes
-from tests.compare import assert_rows, read_export
+from tests.compare import assert_rows, read_export, sql_rows
 from tests.example import EXAMPLE, EXAMPLE_TOTALS, raw_line, write_example_files
 from tests.tables import frame, records, write_tables
 
@@ -147,3 +148,65 @@ def test_a_cycle_that_lacks_a_file_is_refused(spark, tmp_path):
     assert complete_cycles(spark, str(tmp_path)) == [1998]
     with pytest.raises(FileNotFoundError, match="pac_other10.txt"):
         tabulate_cycle(spark, str(tmp_path), 2010, None, "nowhere")
+
+
+def test_folder_and_archive_agree_on_a_carriage_return_inside_a_line(spark, tmp_path):
+    line = raw_line("pac_gifts", {"pac_id": "a\rb", "trans_type": "24K"})
+    write_file(tmp_path / "files" / "pacs16.txt", [line, line], "\r\n")
+    lines = records("raw_bytes", [line.encode()], [line.encode()], file_name="pacs16.txt")
+    for source in (f"{tmp_path}/files", write_tables(tmp_path / "archive", bulk_lines=lines)):
+        assert_rows(ingest.load_pac_gift_files(spark, source).select("pac_id"), [("a\rb",), ("a\rb",)])
+
+    write_file(tmp_path / "files" / "_notes.txt", ["é", "", "x"])
+    sizes = ingest.bulk_file_audit(spark, f"{tmp_path}/files").select("file_name", "line_count", "byte_count")
+    assert_rows(sizes, [("pacs16.txt", 2, 2 * len(line) + 4), ("_notes.txt", 3, 5)])
+
+
+def test_loaders_take_a_year_and_their_options(spark, tmp_path):
+    write_example_files(tmp_path, 2014)
+    files = write_example_files(tmp_path, 2016)
+    candidates = ingest.load_candidate_files(spark, files, year=2014, subset=["party"])
+    assert_rows(candidates.select("file_name", "fec_cand_id"), [("cands14.txt", "H01"), ("cands14.txt", "H02")])
+    sliced = ingest.load_individual_gift_files(spark, files, types=["15 "], year=2016, skip=1, keep=3)
+    assert_rows(sliced.select("amount"), [(200,), (250,)])
+    assert ingest.load_individual_gift_files(spark, files, types=[]).isEmpty()
+    with pytest.raises(ValueError, match="2015"):
+        ingest.load_pac_gift_files(spark, files, year=2015)
+
+
+def test_an_import_accounts_for_every_line_and_a_rerun_replaces_its_cycle(spark, tmp_path, reported):
+    write_example_files(tmp_path / "in", 2014)
+    files, output_dir = write_example_files(tmp_path / "in"), f"{tmp_path}/out"
+    with open(tmp_path / "in" / "indivs16.txt", "a") as file:
+        file.write("\n|2016|,|cut short\n")
+    assert_rows(
+        import_cycle(spark, files, output_dir=output_dir).where("cycle_year = 2016").drop("cycle_year"),
+        [
+            ("candidates", 5, 0, 0, 1, 0, 0, 4, None),
+            ("committees", 8, 0, 0, 0, 0, 0, 8, None),
+            ("pac_gifts", 7, 0, 0, 0, 1, 0, 6, 2031),
+            ("transfers", 8, 0, 0, 0, 0, 2, 6, 739),
+            ("individual_gifts", 13, 1, 1, 0, 2, 0, 9, 1510),
+        ],
+    )
+    assert "2 of 8 transfers (25.00%, $30.00)" in reported.text
+
+    again = import_cycle(spark, files, 2016, output_dir, types=["15 "], candidate_key=["cid"], skip=1, keep=3)
+    assert [row.stored_rows for row in again.collect()] == [3, 8, 0, 0, 2]
+    gifts = spark.read.parquet(f"{output_dir}/individual_gifts")
+    assert_rows(gifts.groupBy("file_cycle").sum("amount"), [(2014, 1510), (2016, 450)])
+    assert import_cycle(spark, files, 2016, types=[]).where("stored_amount = 0").count() == 3
+    with pytest.raises(FileNotFoundError, match="cands12.txt"):
+        import_cycle(spark, files, 2012)
+
+
+def test_an_import_agrees_with_the_audit_and_the_loaders(spark, any_dir):
+    audit = {row.file_name: row for row in sql_rows("bulk_file_audit", any_dir)}
+    loaders = {"candidates": "candidate", "pac_gifts": "pac_gift", "transfers": "transfer"}
+    loaded = [row.file_name for stem in loaders.values() for row in sql_rows(f"load_{stem}_files", any_dir)]
+    accounts = import_cycle(spark, any_dir).collect()
+    assert accounts
+    for row in accounts:
+        file = audit[cycle_file_name(row.table_name, row.cycle_year)]
+        assert row[2:5] == (file.line_count, file.blank_lines, file.bad_lines) and sum(row[3:9]) == row.line_count
+        assert row.table_name not in loaders or row.stored_rows == loaded.count(file.file_name)

@@ -9,11 +9,12 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundtrail.codes import SUPPORT_TYPES
 from fundtrail.functions.values import plain_year
 from fundtrail.plans import filings, lobbying
-from fundtrail.sources.filings import read_filing_folders
+from fundtrail.sources.filings import read_filing_folders, read_filings
 from tests.compare import assert_rows, read_export, sql_rows
 from tests.tables import frame, read_rows, records, write_tables
 
@@ -229,3 +230,39 @@ def test_lobbying_beside_giving(spark, any_dir, reports_by_client):
         bills[year + year % 2, client] += sum(amount_of(root, "income") or 0 for root in reports)
     expected = [(*key, bill, employees[key], pacs[key]) for key, bill in bills.items()]
     assert_rows(lobbying.lobbying_and_giving(spark, any_dir), expected)
+
+
+def test_a_period_folder_is_read_by_itself_with_hidden_and_empty_files(spark, tmp_path):
+    period = tmp_path / "Q1 [é]"
+    (period / "old").mkdir(parents=True)
+    contents = {
+        "_a.xml": "<R><_tag>own</_tag><income>5</income><income>9</income></R>",
+        ".a.xml": "<R><Income/></R>",
+        "words.xml.bak": "<R><income>five</income><a><b/></a></R>",
+        "empty.xml": "",
+        "note.txt": "<R><income>7</income></R>",
+        "old/deep.xml": "<R/>",
+    }
+    for name, text in contents.items():
+        (period / name).write_text(text)
+
+    found = read_filings(spark, str(period)).select("file_path", F.isnotnull("received_at"))
+    assert_rows(found, [(f"Q1 [é]/{name}", True) for name in list(contents)[:4]])
+    tags = ["Income", "_tag", "a", "income"]
+    assert_rows(filings.intake_period(spark, str(period)), [("Q1 [é]", 4, 1, 1, 1, 1, 1, 5, tags)])
+    assert_rows(filings.flatten_filings(spark, str(period)).select("root_tag"), [("R",)] * 3)
+
+
+def test_a_corrected_filing_leaves_its_old_year(spark, tmp_path):
+    for year in (2015, 2016):
+        filing = {"file_path": "Q1/a.xml", "raw_bytes": f"<R><reportYear>{year}</reportYear></R>".encode()}
+        data_dir = write_tables(tmp_path / str(year), lobbying_filings=[filing])
+        flat = filings.flatten_filings(spark, data_dir, output_dir=f"{tmp_path}/out")
+        assert_rows(flat.select("report_year"), [(year,)])
+
+
+def test_every_one_of_thousands_of_tags_gets_a_column(spark, tmp_path):
+    document = "<R>" + "".join(f"<t{n}>{n}</t{n}>" for n in range(2500)) + "</R>"
+    data_dir = write_tables(tmp_path, lobbying_filings=[{"file_path": "Q1/a.xml", "raw_bytes": document.encode()}])
+    [row] = filings.flatten_filings_inferred(spark, data_dir).collect()
+    assert row.asDict() == {"file_path": "Q1/a.xml", "root_tag": "R", **{f"t{n}": n for n in range(2500)}}

@@ -1,14 +1,23 @@
+import csv
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundtrail.plans.reports import Backfill, backfill, candidate_industry_matrix, party_industry_report
+from fundtrail.codes import VALID_CYCLES
+from fundtrail.plans.reports import (
+    Backfill,
+    backfill,
+    candidate_industry_matrix,
+    district_industry_report,
+    party_industry_report,
+    publish_cycle_reports,
+)
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import read_disclosures
-from tests.compare import assert_rows, read_export
+from tests.compare import assert_rows, read_export, sql_rows
 from tests.example import EXAMPLE, EXAMPLE_TOTALS
-from tests.tables import write_tables
+from tests.tables import records, write_tables
 
 
 def test_backfill_resumes_after_a_failure_and_skips_invalid_years(spark, tmp_path):
@@ -33,6 +42,39 @@ def test_a_second_run_replaces_a_report(spark, example_dir, tmp_path):
     first = party_industry_report(spark, example_dir, str(tmp_path)).collect()
     assert sum(row.amount for row in first) == 2455
     assert_rows(party_industry_report(spark, example_dir, str(tmp_path)), first)
+    assert spark.read.parquet(str(tmp_path)).agg(F.sum("amount")).first()[0] == 2455
+
+
+@pytest.mark.parametrize("report", [district_industry_report, party_industry_report])
+def test_a_cycle_that_lost_its_money_loses_its_report(spark, example_dir, tmp_path, report):
+    report(spark, example_dir, f"{tmp_path}/out")
+    assert report(spark, write_tables(tmp_path / "in", candidates=EXAMPLE["candidates"]), f"{tmp_path}/out").isEmpty()
+    assert StoredTable(spark, f"{tmp_path}/out").read().isEmpty()
+
+
+def test_published_files_hold_the_three_reports(spark, any_dir):
+    statements = {"candidate": "totals", "district": "report", "party": "report"}
+    expected = [
+        (row.cycle_year, kind, row[1], row.industry, row.amount)
+        for kind, ending in statements.items()
+        for row in sql_rows(f"{kind}_industry_{ending}", any_dir)
+        if row.cycle_year in VALID_CYCLES
+    ]
+    assert_rows(publish_cycle_reports(spark, any_dir), expected)
+
+
+def test_published_files_are_plain_csv_and_a_rerun_replaces_them(spark, tmp_path):
+    parties = records("cid fec_cand_id party", ("N01", "H01", ' é, "x"\n'), ("N02", "H02", ""), ("N03", "H03", None))
+    data_dir, output_dir = write_tables(tmp_path / "in", **{**EXAMPLE, "candidates": parties}), f"{tmp_path}/out"
+    file = tmp_path / "out" / "Parties" / "2016 Party Spending by Industry.txt"
+    published = publish_cycle_reports(spark, data_dir, 2016, output_dir=output_dir).where("report_kind = 'party'")
+    assert {row.group_id for row in published.collect()} == {row["party"] for row in parties}
+    assert sum(float(row["amount"]) for row in csv.DictReader(file.open(encoding="utf-8"))) == 2455
+
+    assert publish_cycle_reports(spark, data_dir, 2016, [], output_dir).isEmpty()
+    assert file.read_text() == "cycle_year,party,industry,candidates,amount\n"
+    with pytest.raises(ValueError, match="2015"):
+        publish_cycle_reports(spark, "nowhere", 2015)
 
 
 def test_the_matrix_is_exported_with_a_named_column_per_industry(spark, example_dir, tmp_path):

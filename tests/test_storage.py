@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundtrail.operators.frames import local_frame
 from fundtrail.plans.gift_store import GiftTotals, RowRange, gift_row_slice, row_ranges, upsert_gifts
 from fundtrail.sources import folders
-from fundtrail.sources.stored import StoredTable
+from fundtrail.sources.stored import SUPERSEDED, StoredTable
 from fundtrail.sources.tables import read_disclosures
 from fundtrail.workspace import measure, shared_folder, temporary_tables
 from tests.compare import assert_rows
@@ -36,26 +36,40 @@ def test_a_write_that_stops_before_its_commit_stays_invisible(spark, tmp_path, r
     def stop(*arguments):
         raise OSError("power cut")
 
-    StoredTable(spark, str(tmp_path)).merge(rows((1, 2016)), add_up, progress=0)
+    StoredTable(spark, str(tmp_path)).merge(rows((1, 2016)), ["cycle_year"], add_up, progress=0)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(folders, "rename", stop)
-        StoredTable(spark, str(tmp_path)).merge(rows((10, 2016), (7, 2014)), add_up, progress=1)
+        StoredTable(spark, str(tmp_path)).merge(rows((10, 2016), (7, 2014)), ["cycle_year"], add_up, progress=1)
 
     restarted = StoredTable(spark, str(tmp_path))
     assert_rows(restarted.read(), [(1, 2016)])
     for _ in range(2):
-        restarted.merge(rows((10, 2016), (7, 2014)), add_up, progress=1)
+        restarted.merge(rows((10, 2016), (7, 2014)), ["cycle_year"], add_up, progress=1)
     assert_rows(restarted.read(), [(11, 2016), (7, 2014)])
 
 
-def test_a_table_removes_only_versions_that_it_wrote_itself(spark, tmp_path, rows):
-    StoredTable(spark, str(tmp_path)).replace(rows((0, 2016)))
-    [earlier_run] = (tmp_path / "cycle_year=2016").iterdir()
+def test_replaced_rows_leave_plain_view_and_only_those_of_the_same_run_are_removed(spark, tmp_path, rows):
+    StoredTable(spark, str(tmp_path)).replace(rows((7, 2016)))
     table = StoredTable(spark, str(tmp_path))
-    for n in range(4):
+    for n in range(3):
         table.replace(rows((n, 2016)))
-    versions = list((tmp_path / "cycle_year=2016").iterdir())
-    assert earlier_run in versions and len(versions) == 3
+    assert_rows(spark.read.parquet(str(tmp_path)).select("n"), [(2,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/{SUPERSEDED}/cycle_year=2016").select("n"), [(7,)])
+    assert len(list(tmp_path.rglob("version=*"))) == 2
+
+
+def test_one_amendment_rewrites_one_bucket(spark, tmp_path):
+    def gifts(*rows):
+        return frame(spark, "individual_gifts", records("row_no fec_trans_id amount", *rows))
+
+    stored = StoredTable(spark, str(tmp_path), bucket_bytes=60_000)
+    upsert_gifts(stored, gifts(*((n, f"T{n}", 1) for n in range(20_000))))
+    upsert_gifts(stored, gifts((20_000, "T5", 2), (20_001, None, 4)))
+    before = set(tmp_path.glob("*/version=*"))
+    upsert_gifts(stored, gifts((20_002, "T7", 11)))
+    after = set(tmp_path.glob("*/version=*"))
+    assert len(before) == len(after) >= 4 and len(after - before) == 1
+    assert stored.read().agg(F.count("*"), F.sum("amount")).first() == (20_001, 20_015)
 
 
 def test_intermediate_tables_live_in_the_configured_folder(spark, rows):
