@@ -38,14 +38,13 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, max_order: int = 3, bucket_bits: int = 17, smoothing: float = 0.1, max_cells: int = 2**23
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of all `docs`, skipping those without a language or a letter.
+    """Learn from the `text` and `lang` of all `docs`, skipping those without a language.
 
+    A text without a letter adds no n-grams, and a language that has only such texts isn't learned.
     N-grams of 1 to `max_order` characters are hashed into ``2 ** bucket_bits`` buckets. With very many
     languages fewer buckets are used, so that the broadcast matrix stays within `max_cells`.
     """
-    labelled = docs.select(F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
+    labelled = docs.select(F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text")).dropna()
     doc_counts = dict(sorted(labelled.groupBy("lang").count().collect()))
     languages = list(doc_counts)
     bucket_bits = max(1, min(bucket_bits, (max_cells // max(1, len(languages))).bit_length() - 1))
@@ -63,20 +62,23 @@ def fit_language_model(
         yield pa.record_batch({"language": language, "bucket": bucket, "ngrams": sums[language, bucket]})
 
     cells = (
-        labelled.mapInArrow(count_ngrams, "language long, bucket long, ngrams long")
+        labelled.where(F.col("text").rlike(r"\p{L}"))
+        .mapInArrow(count_ngrams, "language long, bucket long, ngrams long")
         .groupBy("language", "bucket")
         .agg(F.sum("ngrams").alias("ngrams"))
         .toArrow()
     )
     counts = np.zeros((buckets + 1, len(languages)))
     counts[cells["bucket"].to_numpy(), cells["language"].to_numpy()] = cells["ngrams"].to_numpy()
+    learned = np.flatnonzero(counts.any(axis=0))
+    counts, languages = counts[:, learned], [languages[number] for number in learned]
 
     # An n-gram that no language has shown is no evidence; smoothed, it would favour the smallest language.
     seen = counts.any(axis=1)
     smoothed = counts[seen] + smoothing
     log_likelihoods = np.zeros(counts.shape, np.float32)
     log_likelihoods[seen] = np.log(smoothed / smoothed.sum(axis=0))
-    priors = np.array(list(doc_counts.values()), float)
+    priors = np.array([doc_counts[language] for language in languages], float)
     return LanguageModel(languages, np.log(priors / priors.sum()), log_likelihoods, max_order, bucket_bits)
 
 

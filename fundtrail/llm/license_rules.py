@@ -23,7 +23,7 @@ class LicenseRule(NamedTuple):
 _V = "(?:version |ver |v ?)?"
 _LICENSE = "licen[sc]e"
 _SPDX = "spdx license identifier"
-_UNDER = "(?:licen[sc]ed|released|distributed|published|available|provided|offered) under (?:the terms of )?(?:the |an? )?"
+_UNDER = "(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the terms of )?(?:the |an? )?"
 _FSF = "as published by the free software foundation"
 _LATER = "(?:of the license )?or (?:at your option )?any later version"
 _CC = "creative commons (?:licen[sc]e )?"
@@ -76,15 +76,15 @@ _WORDINGS = [
     ("agpl-3.0", "remotely", "all users interacting with it remotely through a computer network"),
     ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
     ("apache-2.0", "apache", "apache license version 2 0 january 2004"),
-    ("apache-2.0", "compliance", "version 2 0 the license you may not use (?:this file|these files) except in compliance"),
+    ("apache-2.0", "compliance", "version 2 0 the license you may not use this file except in compliance"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more contributor license"),
     ("artistic", "artistic", "maintains some semblance of artistic control over the development of the package"),
     ("beerware", "beer", "you think this stuff is worth it you can buy (?:me|us) a beer in return"),
-    ("blueoak", "contributors", "as much permission to work with this software as possible while protecting contributors"),
+    ("blueoak", "contributors", "to work with this software as possible while protecting contributors"),
     ("boost-1.0", "accompanying", "obtaining a copy of the software and accompanying documentation covered by this"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("bsd-3-clause", "endorse", "neither the names? of (?:[^ ]+ ){1,12}nor the names of (?:its|their) contributors may be used to endorse"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
+    ("bsd-3-clause", "endorse", "nor the names of (?:its|their) contributors may be used to endorse or promote"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
     ("busl-1.1", "licensor", "the licensor may make an additional use grant above permitting limited production use"),
     ("cc0", "waived", "to the extent possible under law (?:[^ ]+ ){1,12}(?:has|have) waived all copyright"),
     ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
@@ -94,7 +94,7 @@ _WORDINGS = [
     ("elastic-2.0", "hosted", "you may not provide the software to third parties as a hosted or managed service"),
     ("epl", "eclipse", "the accompanying program is provided under the terms of this eclipse public license"),
     ("eupl", "eupl", "as soon they will be approved by the european commission subsequent versions of the eupl"),
-    ("fsfap", "royalty", "copying and distribution of this file with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "royalty", "of this file with or without modification are permitted in any medium without royalty"),
     ("fsful", "unlimited", "the free software foundation gives unlimited permission to copy"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("gpl-2.0", "foundation", f"gnu general public license {_FSF} (?:either )?version 2(?: {_LATER})?"),
@@ -104,14 +104,14 @@ _WORDINGS = [
     ("gpl-3.0", "2007", "gnu general public license version 3 29 june 2007"),
     ("gpl-classpath", "independent", "give you permission to link this library with independent modules to produce an"),
     ("hpnd", "supporting", "both that copyright notice and this permission notice appear in supporting documentation"),
-    ("isc", "fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    ("isc", "fee", "to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("lgpl-2.0", "library", f"gnu library general public license {_FSF} (?:either )?version 2(?: {_LATER})?"),
     ("lgpl-2.1", "lesser", f"gnu lesser general public license {_FSF} (?:either )?version 2 1(?: {_LATER})?"),
     ("lgpl-3.0", "lesser", f"gnu lesser general public license {_FSF} (?:either )?version 3(?: {_LATER})?"),
     ("lppl", "lppl", "this work has the lppl maintenance status"),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "substantial", "this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "substantial", "this permission notice shall be included in all copies or substantial portions"),
     ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
     ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license(?: v 2 0)?"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),

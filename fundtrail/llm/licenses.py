@@ -16,7 +16,7 @@ from fundtrail.llm.corpus import text_or_empty, with_fields
 from fundtrail.llm.expressions import constant, let, match_spans, plain_words, running
 from fundtrail.llm.license_rules import LICENSE_RULES, LicenseRule
 
-_RULES_BY_KEYWORD = "map<string, array<struct<rule:int, label:string, pattern:string, priority:int, confidence:double>>>"
+_RULE = "struct<rule:int, label:string, pattern:string, priority:int, confidence:double>"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = LICENSE_RULES) -> DataFrame:
@@ -56,7 +56,8 @@ def _matches(words: Column, rules: Sequence[LicenseRule]) -> Column:
     for number, rule in enumerate(rules):
         by_keyword[rule.keyword].append({**rule._asdict(), "rule": number, "pattern": f" (?:{rule.pattern})(?![^ ])"})
     keywords = F.array_intersect(F.split(words, " "), constant(list(by_keyword), "array<string>"))
-    gated = F.flatten(F.transform(keywords, lambda keyword: constant(by_keyword, _RULES_BY_KEYWORD)[keyword]))
+    table = constant(by_keyword, f"map<string, array<{_RULE}>>")
+    gated = F.flatten(F.transform(keywords, lambda keyword: table[keyword]))
 
     def matches_of(rule: Column) -> Column:
         def sortable(span: Column) -> Column:

@@ -25,7 +25,6 @@ from fundtrail.workspace import materialize, measure
 _CALIBRATION_FOLDS = 4
 _LEAF_ROWS = 50
 _PRIOR_USES = 6
-_ROWS_PER_TASK = 10_000
 _SHINGLE_WORDS = 5
 _STEM_LENGTHS = range(3, 13)
 
@@ -73,7 +72,6 @@ def fit_toxicity_model(
     stems = _telling_stems(sample.rows.where(grows), rate, learned_stems)
     features, margin, probability, verdict, score = (spare_name() for _ in range(5))
     examples = materialize(sample.rows.withColumn(features, _features(lexicons, stems)).drop("text"))
-    tasks = sample.figures["size"] // _ROWS_PER_TASK + 1
 
     # A leaf must hold enough rows that a few wrong labels can't make one of their own.
     rarer_class = sample.figures["size"] * min(rate, 1 - rate)
@@ -81,7 +79,8 @@ def fit_toxicity_model(
     boosting = GBTClassifier(
         featuresCol=features, maxIter=trees, maxDepth=depth, minInstancesPerNode=leaf_rows, stepSize=0.1, seed=1
     )
-    forest = boosting.fit(examples.where(grows).orderBy("draw").coalesce(tasks))
+    # MLlib samples its split points by partition. One sorted partition of the bounded sample makes runs agree.
+    forest = boosting.fit(examples.where(grows).coalesce(1).sortWithinPartitions("draw"))
     forest = forest.setRawPredictionCol(margin).setProbabilityCol(probability).setPredictionCol(verdict)
     calibration = IsotonicRegression(featuresCol=probability, featureIndex=1, predictionCol=score)
     return ToxicityModel(lexicons, rate, stems, forest, calibration.fit(forest.transform(examples.where(calibrates))))

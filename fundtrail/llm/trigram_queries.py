@@ -14,6 +14,9 @@ from re import _parser as syntax
 
 _MAX_SPELLINGS = 16
 
+# Nested classes and vertical white space, which Python accepts but reads differently.
+_MISREAD = re.compile(r"\[(?:\\.|[^\]\\])*\[|\\v")
+
 
 @dataclass(frozen=True)
 class Query:
@@ -28,6 +31,8 @@ EVERYTHING = Query(True, ())
 
 def trigram_query(pattern: str) -> Query | str:
     """The condition for `pattern`: `EVERYTHING` if it has no mandatory trigram or uses syntax peculiar to Java."""
+    if _MISREAD.search(pattern):
+        return EVERYTHING
     with warnings.catch_warnings(action="error", category=FutureWarning):
         try:
             return _required(syntax.parse(pattern))

@@ -64,7 +64,8 @@ def test_odd_rows_and_items_in_small_shards_and_blocks(spark):
 
     rows = [*ODD_ROWS, *((doc_id, babble(40)) for doc_id in range(150)), (150, "a b " * 60_000)]
     items = [(item_id, f"{babble(8)} a b a") for item_id in range(5, 25)]
-    items += [(None, "first text"), (1, None), (2, "..."), (3, "ROW twice"), (3, "row twice"), (4, "東京"), (0, "a b a b")]
+    items += [(None, "first text"), (0, "a b a b"), (1, None), (2, "...")]
+    items += [(3, "ROW twice"), (3, "row twice"), (4, "東京")]
     docs = with_clashing_columns(documents(spark, rows))
     marked = find_contamination(docs, benchmark_of(spark, items), window_words=4, shard_bytes=300, block_bytes=400)
     found = [(row.doc_id, row.n_words, row.n_hit, str(row.item_ids)) for row in marked.collect()]

@@ -43,7 +43,7 @@ def test_queries_ask_for_what_is_mandatory():
     assert trigram_query(r"AKIA\w+") == Query(True, ("aki", "kia"))
     assert trigram_query("(cat|dog)s*x.") == Query(False, ("cat", "dog"))
     assert trigram_query("ab[cd]") == Query(False, ("abc", "abd"))
-    for pattern in ("[0-9a-f]+", "abc|d", "(abc)*", r"\p{L}abc", "[a-c&&[^b]]xyz"):
+    for pattern in ("[0-9a-f]+", "abc|d", "(abc)*", r"\p{L}abc", "[a-c&&[^b]]xyz", "[a[b]]xyz", r"a\vb"):
         assert trigram_query(pattern) == EVERYTHING
 
 
