@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtrail.functions.money import total
 from fundtrail.functions.values import has_type
-from fundtrail.plans.registers import recipient_roles
-from fundtrail.plans.routing import FLOW_KEYS, route, sum_individual_gifts, sum_pac_gifts, sum_transfers
+from fundtrail.operators.frames import stack
+from fundtrail.operators.joins import lookup
+from fundtrail.plans.registers import CANDIDATE, recipient_roles
+from fundtrail.plans.routing import (
+    FLOW_KEYS,
+    is_outflow,
+    is_receipt,
+    route,
+    sum_individual_gifts,
+    sum_pac_gifts,
+    sum_transfers,
+)
 from fundtrail.plans.tabulation import industry_totals
 from fundtrail.sources.tables import Disclosures
 from fundtrail.streaming.job import StreamJob
@@ -19,8 +29,8 @@ class CandidateTotalsStream(StreamJob):
     """Publishes candidate-by-industry totals after each batch of gifts; `data` supplies the other tables.
 
     One gift to a party committee shifts the shares behind all its outflows, so totals can't be added up
-    batch by batch. Flows can. They are the stored state, and the totals of the cycles that a batch
-    touches are derived from them afresh, without reading any earlier gift again.
+    batch by batch. Flows can. They are the stored state, and the totals of the candidates whom a batch
+    affects are derived from them afresh, without reading any earlier gift again.
     """
 
     source_table = "individual_gifts"
@@ -40,12 +50,30 @@ class CandidateTotalsStream(StreamJob):
         if batch_no == 0:
             sums += [sum_pac_gifts(self.data), sum_transfers(self.data)]
         new = measure(route(self.roles, *sums), cycles=F.collect_set("cycle_year"))
-        cycles = new.figures["cycles"]
         self.flows.merge(new.rows, FLOW_KEYS, _add_up_flows, batch_no)
-        self.totals.replace(industry_totals(self.flows.read(cycles)), cycles, batch_no)
+        refreshed = _refreshed_totals(self.flows.read(new.figures["cycles"]), new.rows)
+        self.totals.merge(materialize(refreshed.withColumn("batch_no", F.lit(batch_no))), CANDIDATE, _newest, batch_no)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("batch_no")
+
+
+def _refreshed_totals(flows: DataFrame, new_flows: DataFrame) -> DataFrame:
+    """The totals of the candidates whom `new_flows` pay, or whose party spenders they pay.
+
+    Each such candidate also gets a row without an industry, which ends their old totals even if no new ones follow.
+    """
+    shifted = new_flows.where(is_receipt()).selectExpr("cycle_year", "recipient_id AS spender_id").distinct()
+    paid_by_those = lookup(flows.where(is_outflow()), shifted, ["cycle_year", "spender_id"], "left_semi")
+    affected = materialize(stack([new_flows, paid_by_those]).select(*CANDIDATE).dropna().distinct())
+    marked = lookup(flows, affected.withColumn("affected", F.col("candidate_id")), CANDIDATE)
+    needed = marked.where(F.isnotnull("affected") | is_receipt()).withColumn("candidate_id", F.col("affected"))
+    return stack([industry_totals(materialize(needed)), affected])
+
+
+def _newest(totals: DataFrame) -> DataFrame:
+    newest = totals.withColumn("newest", F.max("batch_no").over(Window.partitionBy(*CANDIDATE)))
+    return newest.where("batch_no = newest AND industry IS NOT NULL").drop("newest")
 
 
 def _add_up_flows(flows: DataFrame) -> DataFrame:
