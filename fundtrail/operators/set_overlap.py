@@ -56,10 +56,12 @@ def overlapping_sets(
         .agg(F.count("*").alias("met"))
         .where(F.col("met") + F.col("set_aside_1") >= needed)
     )
-    set_aside = marked.where(~F.col("rare")).select("scope", F.col("set").alias("set_1"), "item")
+
+    # A null item stands for a set's rare ones, so that a pair survives the join even if nothing was set aside.
+    set_aside = marked.selectExpr("scope", "set AS set_1", "if(rare, NULL, item) AS item").distinct()
     held = marked.select("scope", F.col("set").alias("set_2"), "item", F.lit(True).alias("held"))
     counted = (
-        lookup(promising.join(set_aside, ["scope", "set_1"], "left"), held, ["scope", "set_2", "item"])
+        lookup(fan_out_join(promising, set_aside, ["scope", "set_1"]), held, ["scope", "set_2", "item"])
         .groupBy(*pair)
         .agg((F.max("met") + F.count("held")).alias("shared"))
         .where(F.col("shared") >= needed)

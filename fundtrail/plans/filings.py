@@ -72,15 +72,13 @@ def malformed_filings(parsed: DataFrame) -> DataFrame:
 
 
 def typed_filings(parsed: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
-    """The well-formed filings with a typed column for each of `fields`, and their `activities` as an array."""
+    """The well-formed filings with a typed column for each of `fields`, and their `activities` if those were parsed."""
     filing = F.col("filing")
-    return parsed.where(filing.isNotNull()).select(
-        "file_path",
-        "received_at",
-        *(field.convert(filing[field.tag]).alias(field.column) for field in fields),
-        F.zeroifnull(F.array_size(filing.activities.activity)).alias("activity_count"),
-        filing.activities.activity.alias("activities"),
-    )
+    columns = [field.convert(filing[field.tag]).alias(field.column) for field in fields]
+    if "activities" in parsed.schema["filing"].dataType.names:
+        activities = filing.activities.activity
+        columns += [F.zeroifnull(F.array_size(activities)).alias("activity_count"), activities.alias("activities")]
+    return parsed.where(filing.isNotNull()).select("file_path", "received_at", *columns)
 
 
 def scan_income(filings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundtrail.functions.money import or_zero, total
 from fundtrail.functions.names import name_key
 from fundtrail.functions.values import has_type
-from fundtrail.plans.filings import parse_filings, typed_filings
+from fundtrail.plans.filings import FIELDS, parse_filings, typed_filings
 from fundtrail.plans.registers import first_committees
 from fundtrail.sources.filings import read_filings
 from fundtrail.sources.tables import read_table
@@ -36,7 +36,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def _read_current_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    versions = report_versions(parse_filings(read_filings(spark, data_dir)))
+    tags = None if "activities" in columns else [field.tag for field in FIELDS]
+    versions = report_versions(parse_filings(read_filings(spark, data_dir), tags))
     return latest_versions(versions.select(*REPORT, "file_path", "received_at", "versions", *columns))
 
 
