@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from fundtrail.llm.corpus import spare_name, text_or_empty, with_fields
 UNDETERMINED = "und"
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_SLICE_BYTES = 2**17
+
+# Characters are taken in blocks, which bounds working memory for any length of text and number of languages.
+_BLOCK_CELLS = 2**19
 
 
 @dataclass(frozen=True)
@@ -55,9 +58,9 @@ def fit_language_model(
         for batch in batches:
             codes = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()
             for code in np.unique(codes):
-                for texts in text_slices(batch["text"].filter(codes == code), _SLICE_BYTES):
-                    indices, _ = ngram_buckets(texts, max_order, bucket_bits)
-                    sums[code] += np.bincount(indices.ravel(), minlength=buckets + 1)
+                for texts in text_slices(batch["text"].filter(codes == code)):
+                    for block in ngram_blocks(texts, max_order, bucket_bits, _BLOCK_CELLS // max_order):
+                        sums[code] += np.bincount(block.buckets.ravel(), minlength=buckets + 1)
         language, bucket = np.nonzero(sums[:, :buckets])
         yield pa.record_batch({"language": language, "bucket": bucket, "ngrams": sums[language, bucket]})
 
@@ -98,23 +101,35 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.withColumn(name, _prediction(docs, model)).where(accepted).drop(name)
 
 
-def ngram_buckets(texts: pa.Array, max_order: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sparse matrix of texts by buckets: a column index per order and character, and each text's bounds.
+class NgramBlock(NamedTuple):
+    """A sparse matrix of texts by buckets: the row of text ``texts[i]`` starts at character ``starts[i]``.
+
+    `buckets` has a row for each order of n-gram and a column for each character.
+    """
+
+    texts: np.ndarray
+    starts: np.ndarray
+    buckets: np.ndarray
+
+
+def ngram_blocks(texts: pa.Array, max_order: int, bucket_bits: int, block_chars: int) -> Iterator[NgramBlock]:
+    """The hashed n-grams of `texts`, which are lower-cased and padded with a space on both sides.
 
-    Texts are lower-cased and padded with a space on both sides. An n-gram that would run into the next text
-    gets the spare bucket ``2 ** bucket_bits``.
+    An n-gram that would run into the next text gets the spare bucket ``2 ** bucket_bits``.
     """
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     bounds = bounds_of(np.array([len(text) for text in padded]))
     points = np.frombuffer("".join([*padded, " " * max_order]).encode("utf-32-le"), np.uint32)
-    indices = np.empty((max_order, bounds[-1]), np.intp)
-    hashes = np.ones(bounds[-1], np.uint32)
-    for extra in range(max_order):
-        hashes = (hashes ^ (hashes >> 15) ^ points[extra : extra + bounds[-1]]) * _MULTIPLIER
-        indices[extra] = hashes >> (32 - bucket_bits)
-    for back in range(1, max_order):
-        indices[back:, np.maximum(bounds[1:] - back, bounds[:-1])] = 2**bucket_bits
-    return indices, bounds
+    for start in range(0, bounds[-1], block_chars):
+        size, ends = min(block_chars, bounds[-1] - start), bounds[1:] - start
+        buckets, hashes = np.empty((max_order, size), np.intp), np.ones(size, np.uint32)
+        for extra in range(max_order):
+            hashes = (hashes ^ (hashes >> 15) ^ points[start + extra :][:size]) * _MULTIPLIER
+            buckets[extra] = hashes >> (32 - bucket_bits)
+        for back in range(1, max_order):
+            buckets[back:, ends[(ends >= back) & (ends < size + back)] - back] = 2**bucket_bits
+        present = np.flatnonzero((ends > 0) & (bounds[:-1] < start + size))
+        yield NgramBlock(present, np.maximum(bounds[present] - start, 0), buckets)
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
@@ -125,12 +140,13 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     log_priors, max_order, bucket_bits = model.log_priors, model.max_order, model.bucket_bits
 
     def predict(texts: pa.Array) -> pa.Array:
-        indices, bounds = ngram_buckets(texts, max_order, bucket_bits)
-        by_character = sum(matrix.value.take(of_order, axis=0) for of_order in indices)
-        log_joint = np.add.reduceat(by_character, bounds[:-1], dtype=np.float64) + log_priors
+        log_joint = np.tile(log_priors, (len(texts), 1))
+        for block in ngram_blocks(texts, max_order, bucket_bits, max(1, _BLOCK_CELLS // len(log_priors))):
+            by_character = sum(matrix.value.take(of_order, axis=0) for of_order in block.buckets)
+            log_joint[block.texts] += np.add.reduceat(by_character, block.starts, dtype=np.float64)
         posterior = 1 / np.exp(log_joint - log_joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         choice = np.where(has_letter, log_joint.argmax(axis=1), len(names) - 1)
         return as_records(lang_pred=names.take(choice), score=posterior * has_letter)
 
-    return map_texts(predict, "lang_pred string, score double", _SLICE_BYTES)
+    return map_texts(predict, "lang_pred string, score double")

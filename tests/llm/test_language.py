@@ -2,10 +2,12 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fundtrail.llm.jobs import language_predictions
-from fundtrail.llm.language import fit_language_model, identify_languages, keep_identified
+from fundtrail.llm.language import fit_language_model, identify_languages, keep_identified, ngram_blocks
 from fundtrail.operators.frames import local_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
 
@@ -35,6 +37,20 @@ def test_scores_equal_naive_bayes_without_hashing(spark, model):
         assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-5)
 
 
+@pytest.mark.parametrize("block_chars", [1, 2, 3, 7])
+def test_ngrams_do_not_depend_on_where_blocks_are_cut(block_chars):
+    def counted(texts, size):
+        return Counter(
+            (texts[number], bucket)
+            for block in ngram_blocks(pa.array(texts), 4, 20, size)
+            for number, own in zip(block.texts, np.split(block.buckets, block.starts[1:], axis=1))
+            for bucket in own[own < 2**20]
+        )
+
+    texts = ["Ab é", "", "x", "longer text"]
+    assert counted(texts, block_chars) == sum((counted([text], 100) for text in texts), Counter())
+
+
 def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, prose(1, 100_000, "ab ba"))]))
     identified = identify_languages(docs, model).collect()
