@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _REMEMBERED_WORDS = 2**17
 
+# A longer run of white space is encoded in parts, since it would overflow the stack of the split pattern's engine.
+_LONGEST_BLANK = 2**17
+
 
 class Tokenizer:
     """Tokenises `text` by a file of base64 tokens and their ranks, ending each text with `end_of_text`.
@@ -43,10 +48,16 @@ class Tokenizer:
         self._encoding = self._word_length = None
 
     def encode(self, text: str) -> list[int]:
+        """The tokens of `text`, in which the names of special tokens are ordinary text."""
         if self._encoding is None:
             ranks = self._ranks.value
             self._encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return self._encoding.encode_ordinary(text)
+        if len(text) <= _LONGEST_BLANK:
+            return self._encoding.encode_ordinary(text)
+        blanks = re.finditer(r"\s\s+", text)
+        cuts = [cut for blank in blanks for cut in range(blank.start() + _LONGEST_BLANK, blank.end(), _LONGEST_BLANK)]
+        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return [token for part in parts for token in self._encoding.encode_ordinary(part)]
 
     def tokens(self) -> Column:
         """The token ids of each text."""

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fundtrail.llm.jobs import packed_sequences
 from fundtrail.llm.packing import best_fit, build_sequences, pack_documents
@@ -51,6 +52,12 @@ def test_sequences_give_back_every_token_of_odd_rows(spark, tokenizer):
     assert_rows(found, [(doc_id, at, *ids[at : at + 32]) for doc_id, ids in encoded for at in range(0, len(ids), 32)])
 
 
+def test_a_huge_run_of_white_space_is_counted_and_encoded_alike(spark, tokenizer):
+    docs = documents(spark, [(1, f"a b{' ' * 1_200_000}c")])
+    counted, encoded = docs.select(tokenizer.token_counts(), F.size(tokenizer.tokens())).first()
+    assert counted == encoded > 1000
+
+
 def test_packing_does_not_depend_on_the_layout(spark, tokenizer):
     rows = [(n, prose(n, n % 9)) for n in range(300)]
     layouts = documents(spark, rows), documents(spark, rows[::-1]).repartition(5)
