@@ -55,6 +55,10 @@ WORKED_OUT = {
         ("C02", True, "N02", "credited", 40, 0), ("C03", True, "N02", "credited", 60, 0),
         ("C10", True, None, "dropped", 80, 0), ("C51", True, None, "dropped", 0, 200),
     ],
+    "district_industry_report": [
+        ("CA01", "E1100", 2, 1170 + 500), ("CA01", "e1100", 1, 50), ("CA01", "F2100", 1, 500),
+        ("CA01", "H1100", 1, 50 + 40 + 60), ("CA01", "Z5100", 1, 50), ("NY02", "NAN", 1, 30), ("NY02", "Z9999", 1, 5),
+    ],
     "sanity_total": [(3, 2455, 50 + 5, 2400)],
     "support_oppose_totals": [
         ("N01", 1490 + 150 + 200, 0, 1840), ("N02", 500 + 100, 700, -100), ("N03", 30 + 19 + 5, 0, 54),
