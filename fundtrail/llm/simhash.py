@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import bk_tree
 from fundtrail.llm.batches import NON_SPACE_BYTES, FlatTexts, expand_ranges, map_texts
 from fundtrail.llm.corpus import keep_chosen, numbered_row, sized_lookup
+from fundtrail.llm.expressions import constant
 from fundtrail.operators.frames import stack
 from fundtrail.operators.graph import connected_components
 from fundtrail.operators.joins import lookup
@@ -123,32 +124,28 @@ def hamming_links(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame
 def _assign_shards(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
     """Pairs of `shard` and `fingerprint`, such that any two fingerprints within `radius` meet in some shard."""
     placed, total = [], 0
-    crowded = distinct.withColumn("mask", F.lit(0).cast("long"))
-    while True:
-        keyed = crowded.select("fingerprint", F.explode(_wider_masks(radius + 1)).alias("mask"))
+    crowded, masks = distinct.withColumn("mask", F.lit(0)), [0]
+    while masks:
+        wider = constant({mask: _wider_masks(mask, radius + 1) for mask in masks}, "map<string, array<long>>")
+        keyed = crowded.select("fingerprint", F.explode(wider[F.col("mask").cast("string")]).alias("mask"))
         keyed = keyed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         shared = keyed.groupBy("mask", "bits").count().where("count > 1")
         too_many = (F.col("count") > tree_size) & (64 - F.bit_count("mask") > radius)
         level = measure(
-            lookup(keyed, shared, ["mask", "bits"], "inner"), fit=F.count_if(~too_many), left=F.count_if(too_many)
+            lookup(keyed, shared, ["mask", "bits"], "inner"),
+            placed=F.count_if(~too_many),
+            masks=F.collect_set(F.when(too_many, F.col("mask"))),
         )
         placed.append(level.rows.where(~too_many))
-        total += level.figures["fit"]
-        if not level.figures["left"]:
-            shard = F.pmod(F.xxhash64("mask", "bits"), max(1, math.ceil(total / tree_size)))
-            return stack(placed).select(shard.alias("shard"), "fingerprint")
-        crowded = level.rows.where(too_many)
+        crowded, masks, total = level.rows.where(too_many), level.figures["masks"], total + level.figures["placed"]
+    shard = F.pmod(F.xxhash64("mask", "bits"), max(1, math.ceil(total / tree_size)))
+    return stack(placed).select(shard.alias("shard"), "fingerprint")
 
 
-def _wider_masks(blocks: int) -> Column:
-    """`mask` extended by each of `blocks` disjoint sets that together hold all the bits it lacks."""
-    free = F.expr("filter(transform(sequence(0, 63), bit -> shiftleft(1L, bit)), bit -> mask & bit = 0)")
-
-    def widen(block: Column) -> Column:
-        dealt = F.filter(free, lambda _, turn: turn % blocks == block)
-        return F.aggregate(dealt, F.col("mask"), lambda mask, bit: mask.bitwiseOR(bit))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), widen)
+def _wider_masks(mask: int, blocks: int) -> list[int]:
+    """The signed 64-bit `mask` extended by each of `blocks` disjoint sets that together hold all the bits it lacks."""
+    free = [bit for bit in (*(2**place for place in range(63)), -(2**63)) if not mask & bit]
+    return [mask + sum(free[block::blocks]) for block in range(blocks)]
 
 
 def _least_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
