@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.llm.batches import as_records, bounds_of, map_texts, text_slices
+from fundtrail.llm.batches import as_records, bounds_of, limit_batches, map_texts, text_slices
 from fundtrail.llm.corpus import spare_name, text_or_empty, with_fields
 
 UNDETERMINED = "und"
@@ -64,6 +64,7 @@ def fit_language_model(
         language, bucket = np.nonzero(sums[:, :buckets])
         yield pa.record_batch({"language": language, "bucket": bucket, "ngrams": sums[language, bucket]})
 
+    limit_batches(docs.sparkSession)
     cells = (
         labelled.where(F.col("text").rlike(r"\p{L}"))
         .mapInArrow(count_ngrams, "language long, bucket long, ngrams long")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,7 +21,7 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 2**17
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**17, 32
 
 # A longer run of white space is encoded in parts, since it would overflow the stack of the split pattern's engine.
 _LONGEST_BLANK = 2**17
@@ -45,7 +44,7 @@ class Tokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self.end_of_text = max(ranks.values()) + 1
         self._ranks = spark.sparkContext.broadcast(ranks)
-        self._encoding = self._word_length = None
+        self._encoding = None
 
     def encode(self, text: str) -> list[int]:
         """The tokens of `text`, in which the names of special tokens are ordinary text."""
@@ -69,20 +68,30 @@ class Tokenizer:
         return map_texts(encode_all, "array<int>")
 
     def token_counts(self) -> Column:
-        """The size of `tokens`, found by encoding each distinct word only once."""
-        return map_texts(self._count, "long", 2**21)
-
-    def _count(self, texts: pa.Array) -> pa.Array:
-        if self._word_length is None:
-            self._word_length = lru_cache(_REMEMBERED_WORDS)(lambda word: len(self.encode(word.decode())))
-        flat = FlatTexts.of(texts)
-
-        # The split pattern always cuts between a visible ASCII character and a space.
-        is_cut = np.zeros(len(flat.data) + 1, bool)
-        is_cut[1:-1] = (flat.data[1:] == 0x20) & (flat.data[:-1] > 0x20) & (flat.data[:-1] < 0x7F)
-        is_cut[flat.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = FlatTexts(flat.data, cuts).to_arrow().dictionary_encode()
-        lengths = np.fromiter(map(self._word_length, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-        totals = bounds_of(lengths[words.indices.to_numpy()])
-        return pa.array(np.diff(totals[np.searchsorted(cuts, flat.offsets)]) + 1)
+        """The size of `tokens`. A task encodes each distinct word of a slice once, and remembers the first it meets."""
+        remembered: dict[bytes, int] = {}
+
+        def count_word(word: bytes) -> int:
+            count = len(self.encode(word.decode()))
+            if len(remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_BYTES:
+                remembered[word] = count
+            return count
+
+        def count_all(texts: pa.Array) -> pa.Array:
+            flat = FlatTexts.of(texts)
+            cuts = _safe_cuts(flat)
+            words = FlatTexts(flat.data, cuts).to_arrow().dictionary_encode()
+            distinct = words.dictionary.to_numpy(zero_copy_only=False)
+            counts = np.array([remembered.get(word) or count_word(word) for word in distinct], np.int64)
+            totals = bounds_of(counts[words.indices.to_numpy()])
+            return pa.array(np.diff(totals[np.searchsorted(cuts, flat.offsets)]) + 1)
+
+        return map_texts(count_all, "long", 2**21)
+
+
+def _safe_cuts(flat: FlatTexts) -> np.ndarray:
+    """Where the split pattern always cuts: at the ends of texts, and between a visible ASCII character and a space."""
+    is_cut = np.zeros(len(flat.data) + 1, bool)
+    is_cut[1:-1] = (flat.data[1:] == 0x20) & (flat.data[:-1] > 0x20) & (flat.data[:-1] < 0x7F)
+    is_cut[flat.offsets] = True
+    return np.flatnonzero(is_cut)
