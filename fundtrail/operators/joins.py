@@ -24,9 +24,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     partitions, but only of a join that has a shuffle of its own on both sides, and a table that was just
     grouped by `keys` would get none. Joining on one more, derived column guarantees both shuffles.
     """
-    derived = F.hash(F.col(keys[-1]).cast("string"))
-    joined = rows.withColumn("_key", derived).join(table.withColumn("_key", derived), [*keys, "_key"], how)
-    return joined.drop("_key")
+    taken = {column.lower() for column in (*rows.columns, *table.columns)}
+    name, derived = "_key", F.hash(F.col(keys[-1]).cast("string"))
+    while name in taken:
+        name += "_"
+    return rows.withColumn(name, derived).join(table.withColumn(name, derived), [*keys, name], how).drop(name)
 
 
 def fan_out_join(

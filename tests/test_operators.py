@@ -151,3 +151,9 @@ def test_no_task_holds_much_of_what_a_hub_passes_on(spark, configure):
     pending = spark.range(300).selectExpr("0 AS scope", "-1L AS node", "id AS label", "1D AS pending")
     sizes = [row["count"] for row in pass_on(links, pending).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 900_300 and max(sizes) < sum(sizes) / 4
+
+
+def test_lookup_keeps_columns_named_like_its_working_column(spark):
+    rows = spark.range(2).selectExpr("id", "'own' AS _KEY")
+    table = spark.range(1).selectExpr("id", "'listed' AS _key_")
+    assert_rows(lookup(rows, table, ["id"]), [(0, "own", "listed"), (1, "own", None)])
