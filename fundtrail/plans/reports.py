@@ -14,9 +14,11 @@ from fundtrail.codes import SUPPORT_TYPES, VALID_CYCLES, check_cycle
 from fundtrail.functions.values import TypeList
 from fundtrail.functions.vectors import sum_of
 from fundtrail.operators.frames import distinct_values, local_frame, stack
+from fundtrail.operators.joins import lookup
 from fundtrail.operators.matrix import pivot
 from fundtrail.plans.registers import CANDIDATE, first_candidates
-from fundtrail.plans.tabulation import tabulate, tabulate_ignoring_case
+from fundtrail.plans.routing import route_all
+from fundtrail.plans.tabulation import industry_totals, tabulate, tabulate_ignoring_case
 from fundtrail.session import run_together
 from fundtrail.sources.stored import StoredTable, draft_csv_file, export_csv, read_csv
 from fundtrail.sources.tables import Disclosures, read_disclosures
@@ -82,19 +84,37 @@ def backfill(
     return outcome
 
 
+def _sum_by_group(totals: DataFrame, group: str) -> DataFrame:
+    grouped = totals.groupBy("cycle_year", group, "industry")
+    return grouped.agg(F.count("*").alias("candidates"), F.sum("amount").alias("amount"))
+
+
 def totals_by_attribute(totals: DataFrame, candidates: DataFrame, attribute: str, name: str) -> DataFrame:
     """Regroup candidate totals by a column of `candidates`. Unlisted candidates fall under null."""
-    return (
-        totals.join(first_candidates(candidates, F.col(attribute).alias(name)), CANDIDATE, "left")
-        .groupBy("cycle_year", name, "industry")
-        .agg(F.count("*").alias("candidates"), F.sum("amount").alias("amount"))
-    )
+    groups = first_candidates(candidates, F.col(attribute).alias(name))
+    return _sum_by_group(totals.join(groups, CANDIDATE, "left"), name)
 
 
-def _publish_by_attribute(spark: SparkSession, data_dir: str, attribute: str, name: str, folder: str) -> DataFrame:
-    data = read_disclosures(spark, data_dir)
+def tabulate_with_groups(data: Disclosures, files: Iterable[ReportFile], types: TypeList = SUPPORT_TYPES) -> DataFrame:
+    """The main tabulation with the `group` column of each of `files`, which is null for unlisted candidates.
+
+    The groups are looked up before party money is split over industries, so the much larger result meets no join.
+    """
+    groups = {file.group: F.col(file.attribute).alias(file.group) for file in files if file.attribute}
+    described = lookup(route_all(data, types), first_candidates(data.candidates, *groups.values()), CANDIDATE)
+    payee = F.when(F.col("candidate_id").isNotNull(), F.struct("candidate_id", *groups))
+    flows = materialize(described.withColumn("payee", payee).drop("candidate_id", *groups))
+    return industry_totals(flows, "payee").select("cycle_year", "payee.*", "industry", "amount")
+
+
+def report_rows(totals: DataFrame, file: ReportFile) -> DataFrame:
+    """The rows of one report, from the `totals` of `tabulate_with_groups`."""
+    return _sum_by_group(totals, file.group) if file.attribute else totals.select(*CANDIDATE, "industry", "amount")
+
+
+def _store_report(spark: SparkSession, data_dir: str, file: ReportFile, folder: str) -> DataFrame:
     report = StoredTable(spark, folder)
-    report.replace_all(totals_by_attribute(tabulate(data), data.candidates, attribute, name))
+    report.replace_all(report_rows(tabulate_with_groups(read_disclosures(spark, data_dir), [file]), file))
     return report.read()
 
 
@@ -105,7 +125,7 @@ def district_industry_report(spark: SparkSession, data_dir: str, output_dir: str
     so each cycle adds up to the main tabulation. A rerun replaces the whole report.
     """
     folder = output_dir or new_folder(spark, "district-report")
-    return _publish_by_attribute(spark, data_dir, "dist_id_run_for", "district", folder)
+    return _store_report(spark, data_dir, REPORT_FILES["district"], folder)
 
 
 def party_industry_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,7 +135,7 @@ def party_industry_report(spark: SparkSession, data_dir: str, output_dir: str |
     whole report.
     """
     folder = output_dir or new_folder(spark, "party-report")
-    return _publish_by_attribute(spark, data_dir, "party", "party", folder)
+    return _store_report(spark, data_dir, REPORT_FILES["party"], folder)
 
 
 def candidate_report_backfill(
@@ -143,15 +163,12 @@ def publish_cycle(data: Disclosures, year: int | str, output_dir: str, types: Ty
     The files take their names only after all three are written. Raises ValueError for a year that is no cycle.
     """
     year = check_cycle(year)
-    cycle = data.of_cycle(year)
 
     def draft(totals: DataFrame, file: ReportFile) -> Callable[[], None]:
-        if file.attribute:
-            totals = totals_by_attribute(totals, cycle.candidates, file.attribute, file.group)
-        return draft_csv_file(totals, output_dir, file.name.format(year))
+        return draft_csv_file(report_rows(totals, file), output_dir, file.name.format(year))
 
     with temporary_tables():
-        totals = materialize(tabulate(cycle, types))
+        totals = materialize(tabulate_with_groups(data.of_cycle(year), REPORT_FILES.values(), types))
         drafts = run_together(totals.sparkSession, *(partial(draft, totals, file) for file in REPORT_FILES.values()))
     for publish in drafts:
         publish()
