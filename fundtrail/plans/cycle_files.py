@@ -10,17 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.codes import SUPPORT_TYPES, VALID_CYCLES, check_cycle
-from fundtrail.functions.values import TypeList, has_type
+from fundtrail.functions.values import TypeList
 from fundtrail.plans.ingest import load_as_table
-from fundtrail.plans.routing import all_flows
+from fundtrail.plans.routing import directed_transfers, route_all
 from fundtrail.plans.tabulation import Summary, industry_totals, summarize
-from fundtrail.plans.transfers import find_direction, is_resolved, write_audit_sample
+from fundtrail.plans.transfers import is_resolved, write_audit_sample
 from fundtrail.schemas import LAYOUTS
 from fundtrail.session import run_together
 from fundtrail.sources.delivery import CYCLE_FILE_STEMS, FolderDelivery
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import Disclosures
-from fundtrail.workspace import temporary_tables
+from fundtrail.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,9 @@ _FIELDS = {
     "transfers": ["line_id", *LAYOUTS["transfers"].names],
 }
 
+# What the report and the audit sample need of a transfer once its direction is known.
+_DIRECTED_FIELDS = ["row_no", "cycle_year", "recip_id", "real_code", "amount", "filer_is_donor", "donor_id"]
+
 
 @dataclass(frozen=True)
 class CycleRun:
@@ -90,23 +93,21 @@ def tabulate_cycle(
     year = check_cycle(year, cycles)
     with temporary_tables():
         data, bad_lines = load_cycle(spark, input_dir, year, industry_codes)
+        directed = materialize(directed_transfers(data, types).select(_DIRECTED_FIELDS))
+        resolved = directed.where(is_resolved())
         summary, _ = run_together(
             spark,
-            lambda: _write_report(all_flows(data, types), candidate_report(spark, output_dir), year),
-            lambda: _write_sample(data, types, f"{output_dir}/transfer_sample/{year}"),
+            lambda: _write_report(route_all(data, types, directed), candidate_report(spark, output_dir), year),
+            lambda: write_audit_sample(resolved, data.transfers, f"{output_dir}/transfer_sample/{year}"),
         )
     run = CycleRun(year, bad_lines, summary)
     log.info("%s", run)
     return run
 
 
-def _write_report(flows: DataFrame, report: StoredTable, year: int) -> Summary:
+def _write_report(routed: DataFrame, report: StoredTable, year: int) -> Summary:
+    flows = materialize(routed)
     summary, _ = run_together(
         report.spark, lambda: summarize(flows), lambda: report.replace(industry_totals(flows), [year])
     )
     return summary
-
-
-def _write_sample(data: Disclosures, types: TypeList, folder: str) -> None:
-    directed = find_direction(data.transfers.where(has_type(types)), data.candidates, data.committees)
-    write_audit_sample(directed.where(is_resolved()), data.transfers, folder)

@@ -67,9 +67,17 @@ def sum_pac_gifts(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFra
     )
 
 
-def sum_transfers(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """A transfer is party money if its own code is a party code, whoever gave it. The code stays as filed."""
-    directed = find_direction(data.transfers.where(has_type(types)), data.candidates, data.committees)
+def directed_transfers(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+    """The transfers of the given types with their direction, the unknown ones included."""
+    return find_direction(data.transfers.where(has_type(types)), data.candidates, data.committees)
+
+
+def sum_transfers(data: Disclosures, types: TypeList = SUPPORT_TYPES, directed: DataFrame | None = None) -> DataFrame:
+    """A transfer is party money if its own code is a party code, whoever gave it. The code stays as filed.
+
+    A caller that already has the `directed_transfers` passes them as `directed`.
+    """
+    directed = directed_transfers(data, types) if directed is None else directed
     return _sum(
         directed.withColumn("party_money", is_party_code("real_code", data.industry_codes)),
         "transfers",
@@ -105,10 +113,14 @@ def route(roles: DataFrame, *sums: DataFrame) -> DataFrame:
     )
 
 
-def route_all(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """The flows of all three money tables, for a plan that reads them once."""
-    sums = sum_pac_gifts(data, types), sum_transfers(data, types), sum_individual_gifts(data.individual_gifts, types)
-    return route(recipient_roles(data.committees, data.industry_codes), *sums)
+def route_all(data: Disclosures, types: TypeList = SUPPORT_TYPES, directed: DataFrame | None = None) -> DataFrame:
+    """The flows of all three money tables, for a plan that reads them once. `directed` is as in `sum_transfers`."""
+    return route(
+        recipient_roles(data.committees, data.industry_codes),
+        sum_pac_gifts(data, types),
+        sum_transfers(data, types, directed),
+        sum_individual_gifts(data.individual_gifts, types),
+    )
 
 
 def all_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
