@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from fundtrail.operators import joins
 from fundtrail.workspace import materialize, measure
 
+# The 64-bit words of a Bloom filter, which bound its broadcast, and the keys at which it lets half of all rows pass.
+_FILTER_WORDS = 2**20
+FILTER_KEYS = 32 * _FILTER_WORDS
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -51,16 +55,39 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def sized_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` with one row per key, which is written and measured first.
+    """Left or inner join of `rows` to a `table` with one row per key, which is written and measured first.
 
-    Up to `joins.BROADCAST_LIMIT` bytes it is broadcast, so `rows` stay where they are. Beyond that both sides
-    are shuffled and hot keys are split.
+    Up to `joins.BROADCAST_LIMIT` bytes it is broadcast, so `rows` stay where they are. Up to `FILTER_KEYS` keys
+    only the `rows` that may have a match are shuffled, for which a left join reads them twice. Beyond that all
+    are. Hot keys are split, and the result is the same in each case.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 32 * len(table.columns)
-    written = measure(table, size=F.zeroifnull(F.sum(row_bytes)))
-    if written.figures["size"] > joins.BROADCAST_LIMIT:
+    written = measure(table, size=F.zeroifnull(F.sum(row_bytes)), keys=F.count("*"))
+    if written.figures["size"] <= joins.BROADCAST_LIMIT:
+        return rows.join(F.broadcast(written.rows), list(keys), how)
+    if written.figures["keys"] > FILTER_KEYS:
         return joins.lookup(rows, written.rows, keys, how)
-    return rows.join(F.broadcast(written.rows), list(keys), how)
+    possible, unmatched = split_by_keys(rows, written.rows, keys)
+    joined = joins.lookup(possible, written.rows, keys, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def split_by_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int = _FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `keys` may be in `table`, and those whose keys surely aren't, without shuffling either.
+
+    Each key of `table` sets three bits in one of the `words` of a broadcast Bloom filter.
+    """
+    word, bits = spare_name(), spare_name()
+    hashed = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = table.groupBy(F.pmod(hashed, words).alias(word)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.withColumn(word, F.pmod(hashed, words)).join(F.broadcast(bloom), word, "left")
+    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)
 
 
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, record: Callable[[Column], Column]) -> DataFrame:
