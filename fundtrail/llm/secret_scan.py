@@ -67,17 +67,19 @@ def candidates(index: DataFrame, queries: Mapping[int, Query | str]) -> DataFram
     """Each `posting` in `index` that meets any of the numbered `queries`, with the numbers of those it meets."""
     nothing = F.array().cast("array<long>")
 
-    def answer(query: Query | str) -> Column:
-        if isinstance(query, str):
-            return F.coalesce(F.col("lists")[query], nothing)
-        return reduce(F.array_intersect if query.needs_all else F.array_union, map(answer, query.parts))
+    def answers(lists: Column) -> Column:
+        def answer(query: Query | str) -> Column:
+            if isinstance(query, str):
+                return F.coalesce(lists[query], nothing)
+            return reduce(F.array_intersect if query.needs_all else F.array_union, map(answer, query.parts))
 
-    lists = F.map_from_entries(F.collect_list(F.struct("trigram", "postings")))
-    answers = F.array(*(answer(queries[n]) if n in queries else nothing for n in range(max(queries, default=0) + 1)))
+        return F.array(*(answer(queries[n]) if n in queries else nothing for n in range(max(queries, default=0) + 1)))
+
+    # Spark generates no code inside `let`. That for all the queries would exceed the size limit of a JVM method.
     return (
         index.groupBy("shard")
-        .agg(lists.alias("lists"))
-        .select(F.posexplode(answers).alias("number", "postings"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("trigram", "postings"))).alias("lists"))
+        .select(F.posexplode(let(F.col("lists"), answers)).alias("number", "postings"))
         .select("number", F.explode("postings").alias("posting"))
         .groupBy("posting")
         .agg(F.collect_list("number").alias("numbers"))

@@ -87,3 +87,10 @@ def test_sample_corpus_matches_a_full_scan(spark, data_dir):
         return *counts, hashlib.sha256(spans.encode()).hexdigest(), listed(text, SECRET_RULES)
 
     assert_rows(secret_findings(spark, data_dir), [(doc_id, *report(text)) for doc_id, text in sample_rows(data_dir)])
+
+
+def test_the_code_generated_for_all_rules_compiles(spark, configure):
+    configure({"spark.sql.codegen.fallback": "false"})
+    # The password is made up for this test.
+    [scanned] = scan_secrets(documents(spark, [(1, "password=not-a-real-one")])).collect()
+    assert scanned.secrets == [("assign", 0, 23)]
