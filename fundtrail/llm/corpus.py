@@ -75,7 +75,16 @@ def sized_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 def split_by_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int = _FILTER_WORDS
 ) -> tuple[DataFrame, DataFrame]:
-    """The `rows` whose `keys` may be in `table`, and those whose keys surely aren't, without shuffling either.
+    """The `rows` whose `keys` may be in `table`, and those whose keys surely aren't, without shuffling either."""
+    flag = spare_name()
+    flagged = flag_by_keys(rows, table, keys, flag, words)
+    return flagged.where(F.col(flag)).drop(flag), flagged.where(~F.col(flag)).drop(flag)
+
+
+def flag_by_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str, words: int = _FILTER_WORDS
+) -> DataFrame:
+    """Add the column `flag`, which is false only for `rows` whose `keys` surely aren't in `table`.
 
     Each key of `table` sets three bits in one of the `words` of a broadcast Bloom filter.
     """
@@ -86,8 +95,7 @@ def split_by_keys(
     mask = first.bitwiseOR(second).bitwiseOR(third)
     bloom = table.groupBy(F.pmod(hashed, words).alias(word)).agg(F.bit_or(mask).alias(bits))
     probed = rows.withColumn(word, F.pmod(hashed, words)).join(F.broadcast(bloom), word, "left")
-    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)
+    return probed.withColumn(flag, F.col(bits).bitwiseAND(mask).eqNullSafe(mask)).drop(word, bits)
 
 
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, record: Callable[[Column], Column]) -> DataFrame:

@@ -1,9 +1,10 @@
 """Exact deduplication by deterministic block naming (after Karp, Miller and Rosenberg, 1972).
 
 Texts are cut into blocks of a fixed size. Sorting brings equal blocks together and gives them one integer name.
-Adjacent names are then paired and the pairs named the same way, until each document is a single name. Two
-documents end with the same name at the same level exactly if their texts are equal: hashes only choose which
-task sorts a block. The texts are shuffled once, in rows of bounded size.
+Adjacent names are then paired and the pairs named the same way, until a document is a single name or holds a name
+that occurs nowhere else. Two documents end with the same name at the same level exactly if their texts are equal:
+hashes only choose which blocks are sorted together. A block's bytes are shuffled at most once, in a row of bounded
+size, and only if there may be another block to compare them with.
 """
 
 from __future__ import annotations
@@ -16,9 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.llm.batches import as_records, map_texts
-from fundtrail.llm.corpus import keep_chosen, row_key, sized_lookup
+from fundtrail.llm.corpus import flag_by_keys, keep_chosen, row_key, sized_lookup
 from fundtrail.operators.frames import stack
-from fundtrail.operators.joins import lookup
 from fundtrail.session import task_count
 from fundtrail.workspace import materialize, measure
 
@@ -37,20 +37,20 @@ def exact_copy_groups(docs: DataFrame, block_bytes: int = 1024, rows_per_salt: i
     cut = docs.select(row_key().alias("key"), _cut_into_blocks(block_bytes).alias("cut"))
     values = cut.select(
         F.struct("key", "cut.sha256").alias("doc"),
-        F.size("cut.blocks").alias("length"),
+        F.lit(1).alias("repeats"),
         F.posexplode("cut.blocks").alias("position", "value"),
     )
     levels = []
     for level in count():
-        names, longest = _name_values(values, rows_per_salt)
-        levels.append(names.withColumn("level", F.lit(level)))
-        if longest <= 1:
+        names = _name_values(values, rows_per_salt, bulky=level == 0)
+        spelled = measure(_spell_documents(names), open=F.count("names"))
+        levels.append(spelled.rows.where("name IS NOT NULL").withColumn("level", F.lit(level)))
+        if not spelled.figures["open"]:
             break
-        values = _adjacent_pairs(names.where("length > 1"))
+        values = _adjacent_pairs(spelled.rows.where("name IS NULL"))
 
-    identities = stack(levels).where("length = 1").select("doc", "level", "name").distinct()
-    row = F.struct("doc.key.doc_id", "rank").alias("row")
-    rows = materialize(lookup(levels[0].where("position = 0").select("doc", row), identities, ["doc"]))
+    numbered = stack(levels).withColumn("number", F.explode(F.sequence(F.lit(1), "repeats")))
+    rows = numbered.selectExpr("doc", "level", "name", "struct(doc.key.doc_id, doc.key.text_hash, number) AS row")
     groups = rows.groupBy("level", "name").agg(F.max("row").alias("last"), F.count("*").alias("group_size"))
     last = F.coalesce("last", "row")
     return sized_lookup(rows, groups.where("group_size > 1"), ["level", "name"]).select(
@@ -78,44 +78,64 @@ def _cut_into_blocks(block_bytes: int) -> Column:
     return map_texts(cut, "sha256 string, blocks array<binary>")
 
 
-def _adjacent_pairs(names: DataFrame) -> DataFrame:
+def _spell_documents(names: DataFrame) -> DataFrame:
+    """Each `doc` with its final `name`, or else its sequence of `names`, and how often the input `repeats` it.
+
+    A name that occurs only once already tells its document from all others, so pairing would add nothing.
+    """
+    spelled = names.groupBy("doc").agg(
+        F.sum(F.when(F.col("position") == 0, F.col("repeats"))).alias("repeats"),
+        F.min(F.when(F.col("alone"), F.col("name"))).alias("own_name"),
+        F.sort_array(F.collect_set(F.struct("position", "name")))["name"].alias("names"),
+    )
+    name = F.when(F.size("names") == 1, F.col("names")[0]).otherwise(F.col("own_name"))
+    return spelled.select("doc", "repeats", name.alias("name"), F.when(name.isNull(), F.col("names")).alias("names"))
+
+
+def _adjacent_pairs(spelled: DataFrame) -> DataFrame:
     """Halve each document's sequence of names. An odd name at the end is paired with null."""
-    left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))
-    halved = [F.shiftright(F.col("length") + 1, 1).alias("length"), F.shiftright("position", 1).alias("position")]
-    return names.groupBy("doc", *halved).agg(F.struct(left.alias("left"), right.alias("right")).alias("value"))
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.size("names") - 1, F.lit(2)),
+        lambda at: F.struct(F.get("names", at).alias("left"), F.get("names", at + 1).alias("right")),
+    )
+    return spelled.select("doc", "repeats", F.posexplode(pairs).alias("position", "value"))
 
 
-def _name_values(values: DataFrame, rows_per_salt: int) -> tuple[DataFrame, int]:
-    """Replace each `value` by a `name`: the sort `rank` of its first row. Also return the greatest `length`.
+def _name_values(values: DataFrame, rows_per_salt: int, bulky: bool) -> DataFrame:
+    """Replace each `value` by a `name`, the sort rank of its first row, and tell whether it is `alone` in having it.
 
     A frequent value is dealt over several tasks, which each name it; the least of those names then replaces
-    the others.
+    the others. A `bulky` value that has its route to itself is compared with nothing, so it travels as null.
     """
-    tasks = task_count(values.sparkSession)
     routed = values.withColumn("route", F.xxhash64("value"))
+    shared = materialize(routed.groupBy("route").count().where("count > 1"))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * task_count(values.sparkSession)))
     frequent = (
-        routed.groupBy("route")
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"), "route")
+        shared.where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), "route")
         .limit(_SALTED_VALUES)
-        .withColumn("salts", F.least("salts", F.lit(4 * tasks)))
+        .select("route", salts.alias("salts"))
     )
+    if bulky:
+        flagged = flag_by_keys(routed, shared, ["route"], "compared")
+        routed = flagged.withColumn("value", F.when(F.col("compared"), F.col("value"))).drop("compared")
+    equals = Window.partitionBy("route", "salt", "value")
+    alone = F.col("salt").isNull() & (F.col("name") == F.col("last"))
     speaks_for_salt = F.col("salt").isNotNull() & (F.col("rank") == F.col("name"))
     named = measure(
-        routed.join(F.broadcast(materialize(frequent)), "route", "left")
+        routed.join(F.broadcast(frequent), "route", "left")
         .withColumn("salt", F.pmod(F.xxhash64("doc", "position"), "salts"))
-        .repartition(tasks, "route", "salt")
+        .repartition("route", "salt")
         .sortWithinPartitions("route", "salt", "value")
         .withColumn("rank", F.monotonically_increasing_id())
-        .withColumn("name", F.min("rank").over(Window.partitionBy("route", "salt", "value")))
-        .select("doc", "length", "position", "rank", "name", F.when(speaks_for_salt, F.col("value")).alias("value")),
+        .withColumns({"name": F.min("rank").over(equals), "last": F.max("rank").over(equals)})
+        .withColumns({"alone": alone, "value": F.when(speaks_for_salt, F.col("value"))})
+        .select("doc", "repeats", "position", "name", "alone", "value"),
         salted=F.count("value"),
-        longest=F.zeroifnull(F.max("length")),
     )
     names = named.rows.drop("value")
     if named.figures["salted"]:
         least = F.min("name").over(Window.partitionBy("value"))
         renames = named.rows.where("value IS NOT NULL").select("name", least.alias("least"))
         names = sized_lookup(names, renames, ["name"]).withColumn("name", F.coalesce("least", "name")).drop("least")
-    return names, named.figures["longest"]
+    return names

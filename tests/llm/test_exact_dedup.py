@@ -9,6 +9,7 @@ from fundtrail.llm.jobs import exact_duplicates
 from fundtrail.llm.plain_sql import EXACT_DUPLICATES
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, with_clashing_columns
+from tests.usage import usage_of
 
 
 def assert_grouped_by_text(groups, rows):
@@ -47,3 +48,13 @@ def test_one_row_stays_for_each_text(spark):
     assert kept.columns == docs.columns
     texts = Counter(ascii_lower(row.text) for row in kept.collect())
     assert texts == Counter({ascii_lower(row.text) for row in docs.collect()})
+
+
+def test_blocks_that_occur_once_are_named_without_shuffling_their_bytes(spark):
+    # Random digits, made up for the test so that the texts don't compress.
+    texts = [random.Random(seed).randbytes(32_000).hex() for seed in range(100)]
+    rows = list(enumerate([*texts, texts[0].upper(), texts[1][:2048]]))
+    docs = documents(spark, rows).localCheckpoint()
+    with usage_of(spark) as usage:
+        assert_grouped_by_text(exact_copy_groups(docs), rows)
+    assert 0 < usage.shuffled_bytes < sum(map(len, texts)) / 3
