@@ -20,10 +20,11 @@ from fundtrail.plans.cycle_files import candidate_report, tabulate_cycle
 from fundtrail.plans.filings import intake_period, scan_income
 from fundtrail.plans.reports import REPORT_FILES
 from fundtrail.session import build_session, local_session
+from fundtrail.sources.csv_files import draft_csv_file
 from fundtrail.sources.delivery import FolderDelivery
 from fundtrail.sources.filings import read_filing_folders, read_filings
 from fundtrail.sources.industry_codes import read_industry_codes
-from fundtrail.sources.stored import CSV_OPTIONS, draft_csv_file
+from fundtrail.sources.stored import CSV_OPTIONS
 from fundtrail.sources.tables import read_disclosures, read_table, write_table
 from fundtrail.streaming.candidate_totals import CandidateTotalsStream
 from fundtrail.streaming.daily_receipts import DailyReceiptsStream

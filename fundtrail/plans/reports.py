@@ -20,7 +20,8 @@ from fundtrail.plans.registers import CANDIDATE, first_candidates
 from fundtrail.plans.routing import route_all
 from fundtrail.plans.tabulation import industry_totals, tabulate, tabulate_ignoring_case
 from fundtrail.session import run_together
-from fundtrail.sources.stored import StoredTable, draft_csv_file, export_csv, read_csv
+from fundtrail.sources.csv_files import draft_csv_file, read_csv
+from fundtrail.sources.stored import StoredTable, export_csv
 from fundtrail.sources.tables import Disclosures, read_disclosures
 from fundtrail.workspace import materialize, new_folder, temporary_tables
 

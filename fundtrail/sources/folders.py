@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,13 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Where the operating system has the existing `path`, or None if only Hadoop can reach it."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.resolvePath(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def escape_glob(path: str) -> str:
     """`path` as a pattern that matches only itself, since Spark's readers expand wildcards."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -84,6 +93,25 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Make the new file `path` of non-empty `parts`, which may be used up.
+
+    HDFS only relinks their blocks. A store that can't is sent their bytes as one stream, through a small buffer.
+    """
+    file_system, target = _locate(spark, path)
+    sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(parts))
+    for number, part in enumerate(parts):
+        sources[number] = _locate(spark, part)[1]
+    if file_system.hasPathCapability(target, "fs.capability.paths.concat"):
+        file_system.create(target, False).close()
+        file_system.concat(target, sources)
+        return
+    with closing(file_system.create(target, False)) as whole:
+        for source in sources:
+            with closing(file_system.open(source)) as stream:
+                stream.transferTo(whole)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a file or folder, refusing to replace an existing one."""
     file_system, target = _locate(spark, new_path)

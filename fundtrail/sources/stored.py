@@ -46,31 +46,6 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     return path
 
 
-def draft_csv_file(rows: DataFrame, folder: str, name: str) -> Callable[[], None]:
-    """Write `rows` as a single CSV file, and return the step that puts it at the path `name` below `folder`.
-
-    One task writes the file, so this suits reports, not facts. An earlier file moves to `SUPERSEDED`.
-    """
-    spark, run = rows.sparkSession, folders.OwnName()
-    draft = folders.OwnFolder(spark, f"{folder}/_draft-", run)
-    rows.repartition(1).sortWithinPartitions(rows.columns).write.options(**CSV_OPTIONS).csv(draft.path)
-    [part] = [file for file in folders.list_names(spark, draft.path) if file.startswith("part-")]
-
-    def publish() -> None:
-        if folders.exists(spark, f"{folder}/{name}"):
-            folders.rename(spark, f"{folder}/{name}", f"{folder}/{SUPERSEDED}/{run.text}/{name}")
-        folders.rename(spark, f"{draft.path}/{part}", f"{folder}/{name}")
-        draft.remove()
-
-    return publish
-
-
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """Read CSV as this module writes it: a missing field is null, and a quoted empty one is empty."""
-    options = {**CSV_OPTIONS, "multiLine": True, "nullValue": folders.OwnName().text}
-    return spark.read.schema(schema).options(**options).csv([folders.escape_glob(path) for path in paths])
-
-
 @dataclass(frozen=True)
 class _Commit:
     """A table's state. `partitions` maps each value to the folder of each of its buckets, None for an empty one.
