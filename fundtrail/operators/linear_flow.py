@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.money import share
 from fundtrail.operators.frames import stack
 from fundtrail.operators.joins import lookup, salted_join, salting
+from fundtrail.session import task_count
 from fundtrail.workspace import Measured, materialize, measure
 
 NODE = ["scope", "node"]
@@ -26,6 +30,11 @@ _HOPS_PER_SWEEP = 8
 _BYPASS_LIMIT = 8
 _PATIENCE = 8
 
+# The labels of a scope with at most this many links are dealt into parts, each of which gets a copy of the links.
+_LINKS_PER_PART = 2**20
+_LABEL_PARTS = 64
+_HOPS_IN_PART = 256
+
 
 def with_weights(rows: DataFrame, end: str) -> DataFrame:
     """Replace `amount` by `weight`: its share of all the rows with the same `scope` and `end`."""
@@ -44,23 +53,31 @@ def solve_flow(links: DataFrame, sources: DataFrame, tolerance: float = 1e-10) -
     Each sweep passes on what is still pending. A cell stops once its pending part is below `tolerance`
     times its value, so tiny values are as accurate as large ones and none is lost. Before each sweep,
     nodes with few inputs are bypassed, which halves every chain and ring and solves a small loop exactly.
+
+    A sweep shuffles a row per link, label and hop. Labels don't mix, so if there are several, they first travel
+    inside tasks that each hold a few of them, and the sweeps get only what is pending after that.
     """
     pending = sources.select(*CELL, F.col("value").alias("pending"))
     settled = sources.select(*CELL, "value").limit(0)
     matters = F.col("pending") > tolerance * F.col("value")
     outdated: list[Measured] = []
-    for sweep in count():
-        terms = measure(_bypass(links, pending, limit=_BYPASS_LIMIT * 2 ** (sweep // _PATIENCE)))
-        equations = measure(_without_self_links(terms.rows))
-        links = equations.rows.where("src IS NOT NULL").drop("label")
-        pending = equations.rows.where("src IS NULL").selectExpr("scope", "dst AS node", "label", "weight AS pending")
-        state = measure(_sum(stack([settled, pass_on(links, pending)])), open=F.count_if(matters))
+    several_labels = sources.select("label").distinct().count() > 1
+    for sweep in count(-1 if several_labels else 0):
+        if sweep < 0:
+            tables, moved = [], _pass_on_by_label(links, pending, tolerance)
+        else:
+            terms = measure(_bypass(links, pending, limit=_BYPASS_LIMIT * 2 ** (sweep // _PATIENCE)))
+            equations = measure(_without_self_links(terms.rows))
+            links, own = equations.rows.where("src IS NOT NULL").drop("label"), equations.rows.where("src IS NULL")
+            pending = own.selectExpr("scope", "dst AS node", "label", "weight AS pending")
+            tables, moved = [terms, equations], _sum(stack([settled, pass_on(links, pending)]))
+        state = measure(moved, open=F.count_if(matters))
         for table in outdated:
             table.folder.remove()
         if not state.figures["open"]:
             return state.rows.selectExpr(*CELL, "value + pending AS value")
         settled, pending = state.rows.drop("pending"), state.rows.where(matters).drop("value")
-        outdated = [terms, equations, state]
+        outdated = [*tables, state]
 
 
 def _sum(cells: DataFrame) -> DataFrame:
@@ -87,6 +104,41 @@ def pass_on(links: DataFrame, pending: DataFrame) -> DataFrame:
     return hop(moving, links).union(left_at_start)
 
 
+def _pass_on_by_label(links: DataFrame, pending: DataFrame, tolerance: float) -> DataFrame:
+    """Like `pass_on`, but with one row per cell and a single shuffle for all hops.
+
+    What hasn't settled after `_HOPS_IN_PART` hops stays pending, and so does all of a scope with too many links.
+    """
+
+    def move(cells: pa.Table, paths: pa.Table) -> pa.Table:
+        ends = cells["node"], paths["src"], paths["dst"]
+        nodes, labels = pa.concat_arrays([end.unique() for end in ends]).unique(), cells["label"].unique()
+        start, src, dst = (pc.index_in(end, nodes).to_numpy().astype(np.intp) for end in ends)
+        label_of = pc.index_in(cells["label"], labels).to_numpy()
+        amounts, weights, moved = cells["pending"].to_numpy(), paths["weight"].to_numpy(), []
+        for number, label in enumerate(labels):
+            own = label_of == number
+            value, moving = np.zeros(len(nodes)), np.bincount(start[own], amounts[own], len(nodes))
+            for _ in range(_HOPS_IN_PART):
+                value += moving
+                moving[:] = np.bincount(dst, weights * moving[src], len(nodes))
+                if (moving <= tolerance * value).all():
+                    break
+            [reached] = value.nonzero()
+            keys = pa.repeat(cells["scope"][0], len(reached)), nodes.take(reached), pa.repeat(label, len(reached))
+            moved.append(pa.table([*keys, value[reached], moving[reached]], [*CELL, "value", "pending"]))
+        return pa.concat_tables(moved)
+
+    crowded = materialize(links.groupBy("scope").count().where(F.col("count") > _LINKS_PER_PART))
+    dealt = pending.join(crowded, "scope", "left_anti").withColumn("part", F.pmod(F.xxhash64("label"), _LABEL_PARTS))
+    parts = materialize(dealt.select("scope", "part").distinct())
+    copies = parts.join(links.select("scope", "src", "dst", F.col("weight").cast("double")), "scope")
+    tasks = max(task_count(links.sparkSession), _LABEL_PARTS)
+    cells, paths = (side.repartition(tasks, "scope", "part").groupBy("scope", "part") for side in (dealt, copies))
+    waiting = _sum(pending.join(crowded, "scope", "left_semi").withColumn("value", F.lit(0.0)))
+    return cells.cogroup(paths).applyInArrow(move, waiting.schema.toNullable()).union(waiting)
+
+
 def _busy_nodes(links: DataFrame, limit: int) -> DataFrame:
     """The nodes, as `src`, where joining every input to every output would add too many links."""
     return (

@@ -13,6 +13,7 @@ from fundtrail.plans.party_origins import multi_hop_candidate_totals, multi_hop_
 from tests.brute_force import all_distances, steady_state
 from tests.compare import assert_rows, sql_rows
 from tests.example import EXAMPLE_TOTALS
+from tests.usage import usage_of
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,30 @@ def test_flow_through_tight_loops_and_long_chains_is_accurate_however_small(spar
     assert found == pytest.approx(steady_state(weights, sources), rel=1e-8, abs=0)
 
 
+def flow_through_a_clique(spark, scopes):
+    """The solved and the expected cells of a clique for each scope and size, with eight labels entering per node."""
+    links, cells, expected = [], [], {}
+    for scope, size in scopes.items():
+        weights = dict.fromkeys(permutations(range(size), 2), 0.2 / size)
+        sources = {(number % size, f"label {number}"): 1.0 + number for number in range(8 * size)}
+        links += [(scope, *link, weight) for link, weight in weights.items()]
+        cells += [(scope, *cell, value) for cell, value in sources.items()]
+        expected |= {(scope, *cell): value for cell, value in steady_state(weights, sources).items()}
+    solved = solve_flow(
+        local_frame(spark, links, "scope int, src int, dst int, weight double"),
+        local_frame(spark, cells, "scope int, node int, label string, value double"),
+    ).collect()
+    assert len(solved) == len(expected)
+    return {row[:3]: row.value for row in solved}, pytest.approx(expected, rel=1e-8, abs=0)
+
+
+def test_many_labels_are_not_shuffled_again_for_every_hop(spark):
+    with usage_of(spark) as usage:
+        found, expected = flow_through_a_clique(spark, {0: 40})
+    assert found == expected
+    assert 0 < usage.shuffled_rows < (40 * 39) * (8 * 40) / 3
+
+
 def test_influence_solves_the_pagerank_equations(spark, any_dir):
     links, expected = sql_rows("transfer_links", any_dir), {}
     for year in {link.cycle_year for link in links}:
