@@ -5,6 +5,7 @@ from itertools import pairwise, permutations
 import numpy as np
 import pytest
 
+from fundtrail.operators import linear_flow
 from fundtrail.operators.frames import local_frame
 from fundtrail.operators.graph import connected_components, nearest_starts, strong_components
 from fundtrail.operators.linear_flow import solve_flow
@@ -101,6 +102,12 @@ def test_many_labels_are_not_shuffled_again_for_every_hop(spark):
     assert 0 < usage.shuffled_rows < (40 * 39) * (8 * 40) / 3
 
 
+def test_a_scope_with_too_many_links_for_a_task_is_solved_as_well(spark, monkeypatch):
+    monkeypatch.setattr(linear_flow, "_LINKS_PER_PART", 20)
+    found, expected = flow_through_a_clique(spark, {0: 6, 1: 3})
+    assert found == expected
+
+
 def test_influence_solves_the_pagerank_equations(spark, any_dir):
     links, expected = sql_rows("transfer_links", any_dir), {}
     for year in {link.cycle_year for link in links}:
