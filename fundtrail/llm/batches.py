@@ -13,11 +13,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.llm.corpus import text_or_empty
+from fundtrail.session import limit_batches
 
 SLICE_BYTES = 2**19
 
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
-
 
 def byte_table(character_class: bytes) -> np.ndarray:
     """For each of the 256 byte values, whether it is in a regular expression's character class."""
@@ -28,15 +27,6 @@ WORD_BYTES = byte_table(rb"[0-9A-Za-z\x80-\xff]")
 NON_SPACE_BYTES = byte_table(rb"[^\x20\x09-\x0d]")
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python in small batches, unless the session has a setting of its own.
-
-    A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-
-
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts of up to `max_bytes`, which bounds working memory. A longer text comes alone."""
     offsets = bounds_of(pc.binary_length(texts).to_numpy())

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.llm.batches import as_records, bounds_of, limit_batches, map_texts, text_slices
+from fundtrail.llm.batches import as_records, bounds_of, map_texts, text_slices
 from fundtrail.llm.corpus import spare_name, text_or_empty, with_fields
+from fundtrail.session import limit_batches
 
 UNDETERMINED = "und"
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundtrail.operators.matrix import Matrices
+from fundtrail.session import limit_batches
 
 # The helpers travel with the job, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,7 +32,8 @@ _PASSES_KEPT = 8
 # An axis is settled when its error is this small next to the matrix's sum of squares, a little above rounding.
 _TOLERANCE = 1e-13
 
-_DENSE_CELLS = 2**22
+# A task works on as many rows at a time as have this many cells, empty ones included, or on one wider row.
+_SLICE_CELLS = 2**17
 
 
 @dataclass(frozen=True)
@@ -96,18 +98,16 @@ def project(matrices: Matrices, components: dict[object, Components]) -> DataFra
     group, keys = matrices.group, [matrices.group, *matrices.row_keys]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, whole in _by_group(batches, group):
+        for key, rows in _by_group(batches, group):
             mean, axes = components[key].mean, components[key].axes
-            step = max(1, _DENSE_CELLS // len(mean))
-            for rows in (whole.slice(start, step) for start in range(0, len(whole), step)):
-                row, column, values = _cells(rows)
-                centred = np.tile(-mean, (len(rows), 1))
-                centred[row, column] += values
-                scores = centred @ axes.T
-                scored = rows.select(keys).append_column("scores", pa.array(scores.tolist()))
-                yield scored.append_column("residual", pa.array(np.linalg.norm(centred - scores @ axes, axis=1)))
-
-    rows = matrices.sparse.where(F.col(group).isin(list(components)))
+            row, column, values = _cells(rows)
+            centred = np.tile(-mean, (len(rows), 1))
+            centred[row, column] += values
+            scores = centred @ axes.T
+            scored = rows.select(keys).append_column("scores", pa.array(scores.tolist()))
+            yield scored.append_column("residual", pa.array(np.linalg.norm(centred - scores @ axes, axis=1)))
+
+    rows = _rows_for_python(matrices, list(components))
     schema = T.StructType([rows.schema[key] for key in keys])
     return rows.mapInArrow(score, schema.add("scores", T.ArrayType(T.DoubleType())).add("residual", "double"))
 
@@ -151,7 +151,7 @@ def _multiply(matrices: Matrices, searches: dict[object, _Search]) -> list[np.nd
             yield pa.record_batch({"search": search, "cell": cell, "value": products.ravel()[cell]})
 
     cells = (
-        matrices.sparse.where(F.col(group).isin(keys))
+        _rows_for_python(matrices, keys)
         .mapInArrow(partial_products, "search bigint, cell bigint, value double")
         .groupBy("search", "cell")
         .agg(F.sum("value").alias("value"))
@@ -167,10 +167,20 @@ def _multiply(matrices: Matrices, searches: dict[object, _Search]) -> list[np.nd
     return [assemble(number, search) for number, search in enumerate(searches.values())]
 
 
+def _rows_for_python(matrices: Matrices, keys: list) -> DataFrame:
+    """The sparse rows of the groups `keys`. They can be long, so they are sent in batches of few bytes."""
+    limit_batches(matrices.sparse.sparkSession)
+    return matrices.sparse.where(F.col(matrices.group).isin(keys))
+
+
 def _by_group(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[tuple[object, pa.RecordBatch]]:
+    """Slices of up to `_SLICE_CELLS` cells, each from one matrix, with that matrix's key."""
     for batch in batches:
         for key in batch[group].unique():
-            yield key.as_py(), batch.filter(pc.equal(batch[group], key))
+            members = pc.indices_nonzero(pc.equal(batch[group], key))
+            step = max(1, _SLICE_CELLS // batch["width"][members[0].as_py()].as_py())
+            for start in range(0, len(members), step):
+                yield key.as_py(), batch.take(members.slice(start, step))
 
 
 def _cells(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

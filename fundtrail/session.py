@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `SETTINGS`, overridden by `settings`. The jobs also run on any other."""
@@ -57,6 +59,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python in small batches, unless the session has a setting of its own.
+
+    A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks should share work whose cost Spark cannot tell from the size of its input."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

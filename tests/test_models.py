@@ -1,5 +1,8 @@
 """Components, clusters and neighbours against NumPy, and predictions against held-out rows."""
 
+import tracemalloc
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +12,7 @@ from fundtrail.codes import EXCLUDED_CODES, VALID_CYCLES
 from fundtrail.operators.frames import local_frame
 from fundtrail.operators.matrix import pivot
 from fundtrail.operators.neighbors import nearest_by_cosine
-from fundtrail.operators.pca import principal_components
+from fundtrail.operators.pca import principal_components, project
 from fundtrail.plans import funding_profiles, predictions
 from fundtrail.plans.reports import candidate_industry_matrix
 from fundtrail.plans.similarity import approx_similar_candidates
@@ -65,6 +68,34 @@ def test_pca_skips_small_matrices_and_explains_nothing_of_equal_rows(spark):
     np.testing.assert_allclose(components.axes @ components.axes.T, np.eye(3), atol=1e-12)
 
 
+def test_pca_tasks_hold_little_of_a_tall_matrix_at_a_time(spark, monkeypatch):
+    cells = spark.range(1_500_000).selectExpr(
+        "0 AS g", "id div 300 AS r", "string(id % 300) AS label", "(id div 300) % 7 * (id % 300) AS v"
+    )
+    matrices = pivot(cells, "g", ["r"], "label", "v")
+    matrices = replace(matrices, sparse=matrices.sparse.coalesce(1))
+    map_in_arrow = type(cells).mapInArrow
+
+    def within_budget(rows, function, schema):
+        def watched(batches):
+            def small(batch):
+                assert batch.nbytes < 8 * 2**20
+                return batch
+
+            tracemalloc.start()
+            try:
+                yield from function(map(small, batches))
+                assert tracemalloc.get_traced_memory()[1] < 16 * 2**20
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, watched, schema)
+
+    monkeypatch.setattr(type(cells), "mapInArrow", within_budget)
+    scored = project(matrices, principal_components(matrices, 1)).collect()
+    assert len(scored) == 5000 and max(row.residual for row in scored) < 1e-6
+
+
 def test_thousands_of_stray_codes_stop_neither_the_matrix_nor_the_models(spark, tmp_path):
     rng = np.random.default_rng(2)
     gifts = [(f"N{code % 150:03}", f"X{code:04}", int(rng.integers(1, 30))) for code in range(6000)]
