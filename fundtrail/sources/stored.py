@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtrail.operators.frames import stack
-from fundtrail.operators.joins import BROADCAST_LIMIT
+from fundtrail.operators.joins import BROADCAST_LIMIT, lookup
 from fundtrail.sources import folders
-from fundtrail.workspace import measure, temporary_tables
+from fundtrail.workspace import Measured, measure, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -134,32 +134,63 @@ class StoredTable:
         must agree in `keys`, which are columns or SQL expressions and the same in every merge. Partitions are
         divided by them into buckets of up to about `bucket_bytes`, and only the touched buckets are rewritten.
         """
+
+        def merged(stored: DataFrame | None, batch: Measured, bucket: Column) -> DataFrame:
+            untouched = []
+            if stored is None:
+                stored = rows.limit(0)
+            elif batch.figures["keys"] * _BYTES_PER_BROADCAST_KEY <= BROADCAST_LIMIT:
+                touched = F.broadcast(batch.rows.select("_key")), _key_hash(keys) == F.col("_key")
+                stored, untouched = stored.join(*touched, "left_semi"), [stored.join(*touched, "left_anti")]
+            combined = combine(stored.unionByName(rows))
+            gathered = combined.withColumn("version", bucket).hint("rebalance", self.partition_by, "version")
+            passed_on = [part.withColumn("version", bucket) for part in untouched]
+            return stack([gathered, *passed_on]).select(*gathered.columns)
+
+        self._rewrite_buckets(rows, keys, merged, progress)
+
+    def replace_records(self, records: DataFrame, rows: DataFrame, progress: int | None = None) -> None:
+        """Put `rows` in the place of all stored rows of `records`, unless `progress` was reached before.
+
+        `records` holds only the keys, as in `merge`, each once and without nulls. They include `partition_by` and
+        cover all of `rows`. As old and new rows need not meet, `rows` are read once and written without a shuffle.
+        """
+
+        def replaced(stored: DataFrame | None, _: Measured, bucket: Column) -> DataFrame:
+            kept = [] if stored is None else [lookup(stored, records, records.columns, "left_anti")]
+            return stack([rows, *kept]).withColumn("version", bucket)
+
+        self._rewrite_buckets(records, records.columns, replaced, progress)
+
+    def _rewrite_buckets(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        update: Callable[[DataFrame | None, Measured, Column], DataFrame],
+        progress: int | None,
+    ) -> None:
+        """Replace the buckets that the `keys` of `rows` fall into by the result of `update`.
+
+        That gets their stored rows, if any, the hashes of the keys, and a row's bucket, which it adds as `version`.
+        """
         if progress is not None and self.has_reached(progress):
             log.info("%s already holds everything up to %s", self.folder, progress)
             return
-        last, key = self._last_commit(), _key_hash(keys)
+        last = self._last_commit()
         layout = {label: self._grown(paths) for label, paths in last.partitions.items()}
         place = self._place(keys, layout)
         with temporary_tables():
-            arriving = rows.select(place.alias("place"), key.alias("_key")).distinct()
+            arriving = rows.select(place.alias("place"), _key_hash(keys).alias("_key")).distinct()
             batch = measure(arriving, places=F.collect_set("place"), keys=F.count("*"))
             changed = {label: list(layout.get(label, [None])) for label in dict(batch.figures["places"])}
             for label, bucket in batch.figures["places"]:
                 changed[label][bucket] = None
 
             outdated = {path for label in changed for path in {*last.partitions.get(label, [])} - {*changed[label]}}
-            stored = self._read(outdated) if outdated else rows.limit(0)
-            if outdated and batch.figures["keys"] * _BYTES_PER_BROADCAST_KEY <= BROADCAST_LIMIT:
-                touched = F.broadcast(batch.rows.select("_key")), key == F.col("_key")
-                stored, untouched = stored.join(*touched, "left_semi"), [stored.join(*touched, "left_anti")]
-            else:
-                untouched = []
-            combined = combine(stored.unionByName(rows))
-            gathered = combined.withColumn("version", place.bucket).hint("rebalance", self.partition_by, "version")
-            passed_on = [part.withColumn("version", place.bucket) for part in untouched]
-            for label, bucket, path in self._write(stack([gathered, *passed_on])):
+            updated = update(self._read(outdated) if outdated else None, batch, place.bucket)
+            for label, bucket, path in self._write(updated):
                 changed[label][bucket] = path
-        self._commit(combined.schema, changed, progress)
+        self._commit(updated.drop("version").schema, changed, progress)
 
     def _grown(self, buckets: list[str | None]) -> list[str | None]:
         """A partition's buckets, or if it has outgrown them, empty ones with room for twice as much."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions.money import total
 from fundtrail.functions.values import has_type
 from fundtrail.operators.frames import stack
 from fundtrail.operators.joins import lookup
+from fundtrail.plans.party_money import receipt_shares
 from fundtrail.plans.registers import CANDIDATE, recipient_roles
 from fundtrail.plans.routing import (
     FLOW_KEYS,
@@ -51,29 +52,24 @@ class CandidateTotalsStream(StreamJob):
             sums += [sum_pac_gifts(self.data), sum_transfers(self.data)]
         new = measure(route(self.roles, *sums), cycles=F.collect_set("cycle_year"))
         self.flows.merge(new.rows, FLOW_KEYS, _add_up_flows, batch_no)
-        refreshed = _refreshed_totals(self.flows.read(new.figures["cycles"]), new.rows)
-        self.totals.merge(materialize(refreshed.withColumn("batch_no", F.lit(batch_no))), CANDIDATE, _newest, batch_no)
+        flows = self.flows.read(new.figures["cycles"])
+        affected = materialize(_affected_candidates(flows, new.rows))
+        refreshed = _totals_of(affected, flows).withColumn("batch_no", F.lit(batch_no))
+        self.totals.replace_records(affected, refreshed, batch_no)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("batch_no")
 
 
-def _refreshed_totals(flows: DataFrame, new_flows: DataFrame) -> DataFrame:
-    """The totals of the candidates whom `new_flows` pay, or whose party spenders they pay.
-
-    Each such candidate also gets a row without an industry, which ends their old totals even if no new ones follow.
-    """
+def _affected_candidates(flows: DataFrame, new_flows: DataFrame) -> DataFrame:
+    """The candidates whom `new_flows` pay, or whose party spenders they pay."""
     shifted = new_flows.where(is_receipt()).selectExpr("cycle_year", "recipient_id AS spender_id").distinct()
     paid_by_those = lookup(flows.where(is_outflow()), shifted, ["cycle_year", "spender_id"], "left_semi")
-    affected = materialize(stack([new_flows, paid_by_those]).select(*CANDIDATE).dropna().distinct())
-    marked = lookup(flows, affected.withColumn("affected", F.col("candidate_id")), CANDIDATE)
-    needed = marked.where(F.isnotnull("affected") | is_receipt()).withColumn("candidate_id", F.col("affected"))
-    return stack([industry_totals(materialize(needed)), affected])
+    return stack([new_flows, paid_by_those]).select(*CANDIDATE).dropna().distinct()
 
 
-def _newest(totals: DataFrame) -> DataFrame:
-    newest = totals.withColumn("newest", F.max("batch_no").over(Window.partitionBy(*CANDIDATE)))
-    return newest.where("batch_no = newest AND industry IS NOT NULL").drop("newest")
+def _totals_of(candidates: DataFrame, flows: DataFrame) -> DataFrame:
+    return industry_totals(lookup(flows, candidates, CANDIDATE, "left_semi"), shares=receipt_shares(flows))
 
 
 def _add_up_flows(flows: DataFrame) -> DataFrame:

@@ -124,3 +124,13 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
 def test_a_row_range_is_taken_before_types_are_filtered(spark, example_dir):
     assert_rows(gift_row_slice(spark, example_dir, skip=7, keep=3).select("row_position"), [(8,), (9,)])
     assert gift_row_slice(spark, example_dir, skip=11, keep=3).isEmpty()
+
+
+def test_replaced_records_lose_all_their_old_rows_while_buckets_grow(spark, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path), bucket_bytes=400)
+    first = rows(*((n, year) for n in range(20) for year in (2014, 2016)))
+    table.replace_records(first, first.union(first).withColumn("text", F.lit("old")), progress=0)
+    for text in ("new", "offered again"):
+        table.replace_records(rows((1, 2016), (2, 2016)), rows((1, 2016)).withColumn("text", F.lit(text)), progress=1)
+    kept = [(*row, "old") for row in first.collect() if row not in [(1, 2016), (2, 2016)]]
+    assert_rows(table.read(), [*kept, *kept, (1, 2016, "new")])

@@ -1,5 +1,6 @@
 """Each stream is run in batches, and is stopped once between storing a batch and checkpointing it."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -15,7 +16,8 @@ from fundtrail.streaming.latest_filings import LatestFilingsStream
 from fundtrail.streaming.transfer_flows import TransferFlowsStream
 from tests.compare import assert_rows
 from tests.example import EXAMPLE, EXAMPLE_TOTALS
-from tests.tables import records, to_arrow
+from tests.tables import frame, records, to_arrow
+from tests.usage import usage_of
 
 
 @pytest.fixture
@@ -60,6 +62,20 @@ def test_candidate_totals_follow_the_shifting_shares(feed, data):
     assert_rows(deliver([*gifts[:5], refund], stop_once=True).result(), EXAMPLE_TOTALS)
 
 
+def test_refreshed_totals_are_written_once_and_the_others_stay(spark, data, tmp_path):
+    payments = records("cid amount", *((f"N5{n:02}", 100) for n in range(100)), pac_id="C50", trans_type="24K")
+    job = CandidateTotalsStream(spark, str(tmp_path), replace(data, pac_gifts=frame(spark, "pac_gifts", payments)))
+    gifts = records("real_code amount", *((f"X{code}", 1) for code in range(100)), recip_id="C50", trans_type="15 ")
+    direct = records("recip_id real_code amount trans_type", ("N99", "X0", 5, "15 "))
+    job.apply(frame(spark, "individual_gifts", gifts + direct), 0)
+    with usage_of(spark) as usage:
+        job.apply(frame(spark, "individual_gifts", gifts), 1)
+
+    expected = [(2016, payment["cid"], "X0", 100 * 2 / (200 + 300)) for payment in payments]
+    assert_rows(job.result().where("industry = 'X0'"), [*expected, (2016, "N99", "X0", 5)])
+    assert 0 < usage.written_rows < 1.5 * job.result().count()
+
+
 def test_transfer_flows_add_up_and_set_the_unknown_aside_once(feed, data):
     deliver, transfers = feed(TransferFlowsStream, data.candidates, data.committees), EXAMPLE["transfers"]
     deliver(transfers[:4])
