@@ -98,7 +98,8 @@ def spread_least_label(links: DataFrame, seeds: DataFrame, cost: int) -> DataFra
 
     def step(state: DataFrame) -> DataFrame:
         shortcuts = state.select(*NODE, "shortcut.*").where(F.col("hops") < _MAX_SHORTCUT)
-        upstream = state.select("scope", F.col("node").alias("src"), "label", "shortcut")
+        # Both sides are as large as the graph but compress well, so Spark would broadcast one anew in every step.
+        upstream = state.select("scope", F.col("node").alias("src"), "label", "shortcut").hint("merge")
         heard = lookup(stack([one_hop, shortcuts]), upstream, ["scope", "src"], "inner").select(
             *NODE,
             F.col("label").withField("distance", F.col("label.distance") + cost * F.col("hops")).alias("label"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.operators.edit_distance import candidate_pairs, near_names
 from fundtrail.operators.frames import distinct_values, local_frame
+from fundtrail.operators.graph import nearest_starts
 from fundtrail.operators.joins import fan_out_join, lookup, salted_join
 from fundtrail.operators.linear_flow import pass_on
 from fundtrail.operators.ordering import first_rows, running_totals, slice_rows, top_rows
@@ -16,6 +17,7 @@ from fundtrail.operators.sampling import sample_with_replacement
 from fundtrail.operators.set_overlap import overlapping_sets
 from tests.brute_force import edit_distance
 from tests.compare import assert_rows
+from tests.usage import usage_of
 
 
 def skewed(spark, size):
@@ -157,3 +159,11 @@ def test_lookup_keeps_columns_named_like_its_working_column(spark):
     rows = spark.range(2).selectExpr("id", "'own' AS _KEY")
     table = spark.range(1).selectExpr("id", "'listed' AS _key_")
     assert_rows(lookup(rows, table, ["id"]), [(0, "own", "listed"), (1, "own", None)])
+
+
+def test_spreading_labels_does_not_fetch_the_graph_in_every_step(spark):
+    links = spark.range(1, 100_000).selectExpr("0 AS scope", "id div 50 AS src", "id AS dst")
+    with usage_of(spark) as usage:
+        reached = nearest_starts(links, spark.range(1).selectExpr("0 AS scope", "id AS node"))
+        assert_rows(reached.groupBy("distance").count(), [(0, 1), (1, 49), (2, 2450), (3, 97_500)])
+    assert 0 < usage.fetched_bytes < 1_000_000
