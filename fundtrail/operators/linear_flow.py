@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.money import share
+from fundtrail.operators.elimination import Route, eliminate
 from fundtrail.operators.frames import stack
 from fundtrail.operators.joins import lookup, salted_join, salting
 from fundtrail.session import task_count
@@ -54,8 +55,8 @@ def solve_flow(links: DataFrame, sources: DataFrame, tolerance: float = 1e-10) -
     times its value, so tiny values are as accurate as large ones and none is lost. Before each sweep,
     nodes with few inputs are bypassed, which halves every chain and ring and solves a small loop exactly.
 
-    A sweep shuffles a row per link, label and hop. Labels don't mix, so if there are several, they first travel
-    inside tasks that each hold a few of them, and the sweeps get only what is pending after that.
+    A sweep shuffles every cell, and a row per link, label and hop. Labels don't mix, so if there are several, they
+    first travel inside tasks that each hold a few of them, and the sweeps get only what is pending after that.
     """
     pending = sources.select(*CELL, F.col("value").alias("pending"))
     settled = sources.select(*CELL, "value").limit(0)
@@ -107,7 +108,8 @@ def pass_on(links: DataFrame, pending: DataFrame) -> DataFrame:
 def _pass_on_by_label(links: DataFrame, pending: DataFrame, tolerance: float) -> DataFrame:
     """Like `pass_on`, but with one row per cell and a single shuffle for all hops.
 
-    What hasn't settled after `_HOPS_IN_PART` hops stays pending, and so does all of a scope with too many links.
+    A label that hasn't settled after `_HOPS_IN_PART` hops is in a tight loop or on a long chain, so its task
+    eliminates those and gives it as many hops again. What is left stays pending, like a scope with too many links.
     """
 
     def move(cells: pa.Table, paths: pa.Table) -> pa.Table:
@@ -116,15 +118,16 @@ def _pass_on_by_label(links: DataFrame, pending: DataFrame, tolerance: float) ->
         start, src, dst = (pc.index_in(end, nodes).to_numpy().astype(np.intp) for end in ends)
         label_of = pc.index_in(cells["label"], labels).to_numpy()
         amounts, weights, moved = cells["pending"].to_numpy(), paths["weight"].to_numpy(), []
+        route = plain = Route([src, dst, weights])
         for number, label in enumerate(labels):
             own = label_of == number
             value, moving = np.zeros(len(nodes)), np.bincount(start[own], amounts[own], len(nodes))
-            for _ in range(_HOPS_IN_PART):
-                value += moving
-                moving[:] = np.bincount(dst, weights * moving[src], len(nodes))
-                if (moving <= tolerance * value).all():
-                    break
-            [reached] = value.nonzero()
+            while not route.settle(value, moving, _HOPS_IN_PART, tolerance) and route is plain:
+                route = eliminate(plain.waiting, len(nodes))
+            at_rest = moving <= tolerance * value
+            value[at_rest] += moving[at_rest]
+            moving[at_rest] = 0
+            [reached] = (value + moving).nonzero()
             keys = pa.repeat(cells["scope"][0], len(reached)), nodes.take(reached), pa.repeat(label, len(reached))
             moved.append(pa.table([*keys, value[reached], moving[reached]], [*CELL, "value", "pending"]))
         return pa.concat_tables(moved)

@@ -5,7 +5,7 @@ from itertools import pairwise, permutations
 import numpy as np
 import pytest
 
-from fundtrail.operators import linear_flow
+from fundtrail.operators import elimination, linear_flow
 from fundtrail.operators.frames import local_frame
 from fundtrail.operators.graph import connected_components, nearest_starts, strong_components
 from fundtrail.operators.linear_flow import solve_flow
@@ -108,6 +108,54 @@ def test_a_scope_with_too_many_links_for_a_task_is_solved_as_well(spark, monkeyp
     assert found == expected
 
 
+def solved_cells(spark, weights, sources):
+    links = [(0, *link, weight) for link, weight in weights.items()]
+    cells = [(0, *cell, value) for cell, value in sources.items()]
+    solved = solve_flow(
+        local_frame(spark, links, "scope int, src int, dst int, weight double"),
+        local_frame(spark, cells, "scope int, node int, label string, value double"),
+    ).collect()
+    found = {(row.node, row.label): row.value for row in solved}
+    assert len(found) == len(solved)
+    return found
+
+
+def test_a_tight_loop_does_not_have_all_cells_shuffled_and_written_again(spark):
+    weights = {**dict.fromkeys(permutations(range(3), 2), 0.499), **{(0, leaf): 0.5 for leaf in range(3, 60)}}
+    sources = {(number % 3, f"label {number}"): 1.0 + number for number in range(200)}
+    with usage_of(spark) as usage:
+        found = solved_cells(spark, weights, sources)
+    assert found == pytest.approx(steady_state(weights, sources), rel=1e-8, abs=0)
+    assert 0 < usage.shuffled_rows < len(found) <= usage.written_rows < 1.1 * len(found)
+
+
+def test_several_labels_reach_the_end_of_a_long_chain(spark):
+    found = solved_cells(spark, dict.fromkeys(pairwise(range(900)), 1.0), {(0, "a"): 0.25, (0, "b"): 0.75})
+    assert found == {(node, label): value for node in range(900) for label, value in [("a", 0.25), ("b", 0.75)]}
+
+
+def test_what_a_task_leaves_pending_is_passed_on(spark, monkeypatch):
+    monkeypatch.setattr(linear_flow, "_HOPS_IN_PART", 1)
+    weights = {(node, (node + ahead) % 30): 0.01 for node in range(30) for ahead in (1, 2, 3)}
+    sources = {(0, "a"): 1.0, (9, "b"): 1.0}
+    assert solved_cells(spark, weights, sources) == pytest.approx(steady_state(weights, sources), rel=1e-8, abs=0)
+
+
+@pytest.mark.parametrize(("clique", "inflow", "has_room"), [(2, 0.3, True), (40, 0.3, True), (2, 0.8, False)])
+def test_a_tight_group_of_busy_nodes_settles_in_few_hops(monkeypatch, clique, inflow, has_room):
+    if not has_room:
+        monkeypatch.setattr(elimination, "_GROWTH", 0)
+        monkeypatch.setattr(elimination, "_SPARE_LINKS", 0)
+    rng, nodes = random.Random(7), range(300)
+    weights = {(src, dst): 1e-6 if dst < clique else inflow / 6 for dst in nodes for src in rng.sample(nodes, 6)}
+    weights |= dict.fromkeys(permutations(range(clique), 2), 0.9999 / (clique - 1))
+    links = [np.array(column) for column in (*zip(*weights), list(weights.values()))]
+    value, moving = np.zeros(len(nodes)), np.eye(len(nodes))[0]
+    assert elimination.eliminate(links, len(nodes)).settle(value, moving, hops=128, tolerance=1e-10)
+    found = {(node, "a"): value[node] for node in nodes}
+    assert found == pytest.approx(steady_state(weights, {(0, "a"): 1.0}), rel=1e-8, abs=0)
+
+
 def test_influence_solves_the_pagerank_equations(spark, any_dir):
     links, expected = sql_rows("transfer_links", any_dir), {}
     for year in {link.cycle_year for link in links}:
