@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.codes import SUPPORT_TYPES, VALID_CYCLES, check_cycle
-from fundtrail.functions.values import TypeList
+from fundtrail.functions.values import TypeList, in_valid_cycle
 from fundtrail.functions.vectors import sum_of
 from fundtrail.operators.frames import distinct_values, local_frame, stack
 from fundtrail.operators.joins import lookup
 from fundtrail.operators.matrix import pivot
 from fundtrail.plans.registers import CANDIDATE, first_candidates
-from fundtrail.plans.routing import route_all
+from fundtrail.plans.routing import is_receipt, route_all
 from fundtrail.plans.tabulation import industry_totals, tabulate, tabulate_ignoring_case
 from fundtrail.session import run_together
 from fundtrail.sources.csv_files import draft_csv_file, read_csv
 from fundtrail.sources.stored import StoredTable, export_csv
 from fundtrail.sources.tables import Disclosures, read_disclosures
-from fundtrail.workspace import materialize, new_folder, temporary_tables
+from fundtrail.workspace import materialize, materialize_by, measure, new_folder, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +58,10 @@ class Backfill:
     invalid: list[int] = field(default_factory=list)
 
 
-def years_with_money(data: Disclosures) -> list[int]:
+def years_with_money(data: Disclosures, among: list[int] | None = None) -> list[int]:
     years = stack(rows.select("cycle_year") for rows in data.money_tables().values())
+    if among is not None:
+        years = years.where(F.col("cycle_year").isin(among))
     return sorted(distinct_values(years, "cycle_year"))
 
 
@@ -85,8 +87,8 @@ def backfill(
     return outcome
 
 
-def _sum_by_group(totals: DataFrame, group: str) -> DataFrame:
-    grouped = totals.groupBy("cycle_year", group, "industry")
+def _sum_by_group(totals: DataFrame, *group: str) -> DataFrame:
+    grouped = totals.groupBy("cycle_year", *group, "industry")
     return grouped.agg(F.count("*").alias("candidates"), F.sum("amount").alias("amount"))
 
 
@@ -96,15 +98,20 @@ def totals_by_attribute(totals: DataFrame, candidates: DataFrame, attribute: str
     return _sum_by_group(totals.join(groups, CANDIDATE, "left"), name)
 
 
-def tabulate_with_groups(data: Disclosures, files: Iterable[ReportFile], types: TypeList = SUPPORT_TYPES) -> DataFrame:
-    """The main tabulation with the `group` column of each of `files`, which is null for unlisted candidates.
+def route_with_groups(data: Disclosures, files: Iterable[ReportFile], types: TypeList = SUPPORT_TYPES) -> DataFrame:
+    """The flows that bear on candidates' totals. `payee` holds the candidate and the `group` of each of `files`.
 
     The groups are looked up before party money is split over industries, so the much larger result meets no join.
     """
     groups = {file.group: F.col(file.attribute).alias(file.group) for file in files if file.attribute}
-    described = lookup(route_all(data, types), first_candidates(data.candidates, *groups.values()), CANDIDATE)
+    flows = route_all(data, types).where(is_receipt() | F.col("candidate_id").isNotNull())
+    described = lookup(flows, first_candidates(data.candidates, *groups.values()), CANDIDATE)
     payee = F.when(F.col("candidate_id").isNotNull(), F.struct("candidate_id", *groups))
-    flows = materialize(described.withColumn("payee", payee).drop("candidate_id", *groups))
+    return described.withColumn("payee", payee).drop("source_table", "candidate_id", *groups)
+
+
+def tabulate_with_groups(flows: DataFrame) -> DataFrame:
+    """The main tabulation of the written `flows` of `route_with_groups`. Unlisted candidates have null groups."""
     return industry_totals(flows, "payee").select("cycle_year", "payee.*", "industry", "amount")
 
 
@@ -113,9 +120,22 @@ def report_rows(totals: DataFrame, file: ReportFile) -> DataFrame:
     return _sum_by_group(totals, file.group) if file.attribute else totals.select(*CANDIDATE, "industry", "amount")
 
 
+def _rows_of_all_reports(totals: DataFrame) -> dict[ReportFile, DataFrame]:
+    """The `report_rows` of every report. Those that regroup the candidates share one pass over `totals`."""
+    groups = [file.group for file in REPORT_FILES.values() if file.attribute]
+    by_group = totals.unpivot(["cycle_year", "industry", "amount"], groups, "report", "group_id")
+    sums = materialize_by(_sum_by_group(by_group, "report", "group_id"), "report")
+
+    def regrouped(file: ReportFile) -> DataFrame:
+        return sums.where(F.col("report") == file.group).drop("report").withColumnRenamed("group_id", file.group)
+
+    return {file: regrouped(file) if file.attribute else report_rows(totals, file) for file in REPORT_FILES.values()}
+
+
 def _store_report(spark: SparkSession, data_dir: str, file: ReportFile, folder: str) -> DataFrame:
     report = StoredTable(spark, folder)
-    report.replace_all(report_rows(tabulate_with_groups(read_disclosures(spark, data_dir), [file]), file))
+    flows = materialize(route_with_groups(read_disclosures(spark, data_dir), [file]))
+    report.replace_all(report_rows(tabulate_with_groups(flows), file))
     return report.read()
 
 
@@ -158,21 +178,43 @@ def candidate_sums(report: StoredTable) -> DataFrame:
     return saved.groupBy(*CANDIDATE).agg(F.count("*").alias("industries"), F.sum("amount").alias("amount"))
 
 
-def publish_cycle(data: Disclosures, year: int | str, output_dir: str, types: TypeList = SUPPORT_TYPES) -> None:
+def flows_to_publish(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+    """Route the valid cycles in one pass, and write the flows so that each cycle can be read alone."""
+    flows = route_with_groups(data, REPORT_FILES.values(), types).where(in_valid_cycle())
+    return materialize_by(flows, "cycle_year")
+
+
+def _cycles_to_publish(data: Disclosures, flows: DataFrame) -> list[int]:
+    """The valid cycles with any money, counted or not. The tables are searched only for those that `flows` lack."""
+    routed = distinct_values(flows, "cycle_year")
+    return sorted(routed + years_with_money(data, among=[year for year in VALID_CYCLES if year not in routed]))
+
+
+def publish_cycle(
+    data: Disclosures, year: int | str, output_dir: str, types: TypeList = SUPPORT_TYPES, flows: DataFrame | None = None
+) -> bool:
     """Tabulate `year` once, and replace its candidate, district and party report, each a single CSV file.
 
     The files take their names only after all three are written. Raises ValueError for a year that is no cycle.
+    A caller that already has the `flows_to_publish` passes them as `flows`. Returns whether any published value
+    holds a line break.
     """
     year = check_cycle(year)
+    texts = F.concat_ws("", "industry", *(file.group for file in REPORT_FILES.values()))
 
-    def draft(totals: DataFrame, file: ReportFile) -> Callable[[], None]:
-        return draft_csv_file(report_rows(totals, file), output_dir, file.name.format(year))
+    def draft(file: ReportFile, rows: DataFrame) -> Callable[[], None]:
+        return draft_csv_file(rows, output_dir, file.name.format(year))
 
     with temporary_tables():
-        totals = materialize(tabulate_with_groups(data.of_cycle(year), REPORT_FILES.values(), types))
-        drafts = run_together(totals.sparkSession, *(partial(draft, totals, file) for file in REPORT_FILES.values()))
+        flows = flows_to_publish(data.of_cycle(year), types) if flows is None else flows
+        totals = measure(
+            tabulate_with_groups(flows.where(F.col("cycle_year") == year)), line_breaks=F.count_if(texts.contains("\n"))
+        )
+        reports = _rows_of_all_reports(totals.rows)
+        drafts = run_together(flows.sparkSession, *(partial(draft, file, rows) for file, rows in reports.items()))
     for publish in drafts:
         publish()
+    return totals.figures["line_breaks"] > 0
 
 
 def publish_cycle_reports(
@@ -188,10 +230,13 @@ def publish_cycle_reports(
     candidate, district or party as `group_id`.
     """
     data, folder = read_disclosures(spark, data_dir, year), output_dir or new_folder(spark, "published-reports")
-    years = [int(year)] if year else [found for found in years_with_money(data) if found in VALID_CYCLES]
-    run_together(spark, *(partial(publish_cycle, data, each, folder, types) for each in years))
+    with temporary_tables():
+        flows = flows_to_publish(data, types)
+        years = [int(year)] if year else _cycles_to_publish(data, flows)
+        runs = (partial(publish_cycle, data, each, folder, types, flows) for each in years)
+        line_breaks = any(run_together(spark, *runs))
     return stack(
-        read_csv(spark, [f"{folder}/{file.name.format(each)}" for each in years], file.schema).select(
+        read_csv(spark, [f"{folder}/{file.name.format(each)}" for each in years], file.schema, line_breaks).select(
             "cycle_year", F.lit(kind).alias("report_kind"), F.col(file.group).alias("group_id"), "industry", "amount"
         )
         for kind, file in REPORT_FILES.items()

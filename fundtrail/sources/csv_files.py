@@ -43,16 +43,17 @@ def draft_csv_file(rows: DataFrame, folder: str, name: str) -> Callable[[], None
     return publish
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: str, line_breaks: bool = True) -> DataFrame:
     """Read CSV as this module writes it: a missing field is null, and a quoted empty one is empty.
 
     Spark's ``multiLine`` mode would give each file to one task. The files are read by lines instead, and if a first
-    pass finds a line break inside quotes, the lines of such records are joined again.
+    pass finds a line break inside quotes, the lines of such records are joined again. A caller who knows that no value
+    holds `line_breaks` saves that pass.
     """
     patterns = [folders.escape_glob(path) for path in paths]
     options = {**_PART_OPTIONS, "nullValue": folders.OwnName().text}
     lines = spark.read.text(patterns, lineSep="\n")
-    if lines.where(_has_open_quote()).isEmpty():
+    if not line_breaks or lines.where(_has_open_quote()).isEmpty():
         return spark.read.options(**options).csv(patterns, schema, header=True, lineSep="\n")
     return _records(lines).select(F.inline(F.array(F.from_csv("value", schema, options))))
 

@@ -82,6 +82,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return measure(rows).rows
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, with a subfolder per value of `column`, so that a filter on it reads no other rows.
+
+    `column` must have few values, and no empty text among them.
+    """
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, _until_exit(spark, f"{shared_folder(spark)}/scratch-") + "/")
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    rows.write.parquet(folder.path, partitionBy=column)
+    return spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, as a long-running job must."""

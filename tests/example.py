@@ -78,6 +78,18 @@ EXAMPLE_TOTALS = [
 ]
 
 
+def party_paying_everyone(candidates: int, industries: int) -> dict[str, list[dict]]:
+    """One party committee, which gets n dollars from the nth industry and pays as much in all to each candidate."""
+    receipts = [(f"A{number}", number) for number in range(1, industries + 1)]
+    payments = [(f"N{number}", sum(amount for _, amount in receipts)) for number in range(candidates)]
+    return {
+        "industry_codes": [{"catcode": "Z5100"}],
+        "committees": [{"cmte_id": "C50", "prim_code": "Z5100"}],
+        "individual_gifts": records("real_code amount", *receipts, recip_id="C50", trans_type="15 "),
+        "pac_gifts": records("cid amount", *payments, pac_id="C50", trans_type="24K"),
+    }
+
+
 def raw_line(table: str, row: dict) -> str:
     fields = (row.get(name) for name in LAYOUTS[table].names)
     return ",".join("" if field is None else "|" + str(field).replace("|", "||") + "|" for field in fields)

@@ -11,13 +11,15 @@ from fundtrail.plans.reports import (
     candidate_industry_matrix,
     district_industry_report,
     party_industry_report,
+    publish_cycle,
     publish_cycle_reports,
 )
 from fundtrail.sources.stored import StoredTable
 from fundtrail.sources.tables import read_disclosures
 from tests.compare import assert_rows, read_export, sql_rows
-from tests.example import EXAMPLE, EXAMPLE_TOTALS
+from tests.example import EXAMPLE, EXAMPLE_TOTALS, party_paying_everyone
 from tests.tables import records, write_tables
+from tests.usage import usage_of
 
 
 def test_backfill_resumes_after_a_failure_and_skips_invalid_years(spark, tmp_path):
@@ -77,6 +79,54 @@ def test_published_files_are_plain_csv_and_a_rerun_replaces_them(spark, tmp_path
         publish_cycle_reports(spark, "nowhere", 2015)
 
 
+def test_publishing_routes_the_gifts_once_for_all_cycles(spark, tmp_path):
+    years = [(2012,), (2014,), (2016,)] * 1000
+    gifts = records("cycle_year", *years, recip_id="N1", real_code="A", amount=1, trans_type="15 ")
+    with usage_of(spark) as usage:
+        published = publish_cycle_reports(spark, write_tables(tmp_path, individual_gifts=gifts)).collect()
+    assert [row.amount for row in published] == [1000] * 9
+    assert len(gifts) <= usage.read_rows < 1.5 * len(gifts)
+
+
+def test_publishing_regroups_the_totals_once_and_reads_the_files_back_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **party_paying_everyone(candidates=100, industries=50))
+    with usage_of(spark) as usage:
+        published = publish_cycle_reports(spark, data_dir).collect()
+    assert len(published) == 102 * 50
+    assert len(published) <= usage.read_rows < 4.5 * len(published)
+
+
+def test_published_files_keep_odd_values_repeats_and_cycles_without_counted_money(spark, tmp_path):
+    candidates = records("cid party", ("N1", ""), ("N1", "R"), ("N2", None), (None, "D"))
+    gifts = records(
+        "cycle_year recip_id real_code amount trans_type",
+        (2016, "N1", "A", 2, "15 "),
+        (2016, "N1", "A", 2, "15 "),
+        (2016, "N2", None, None, "15 "),
+        (2016, "N3", None, 1, "15 "),
+        (2016, None, "A", 8, "15 "),
+        (2015, "N1", "A", 16, "15 "),
+        (2014, "N1", "A\nB", 32, "15 "),  # a broken code, made up for the test
+        (2012, "N1", "A", 64, None),
+    )
+    data_dir = write_tables(tmp_path / "in", candidates=candidates, individual_gifts=gifts)
+    published = publish_cycle_reports(spark, data_dir, output_dir=f"{tmp_path}/out")
+    assert_rows(
+        published.where("report_kind = 'party'").drop("report_kind"),
+        [(2014, None, "A\nB", 32), (2016, None, "NAN", 1), (2016, "", "A", 4)],
+    )
+    assert {file.name[:4]: file.read_text().partition("\n")[2] for file in tmp_path.glob("out/Parties/*.txt")} == {
+        "2012": "", "2014": '2014,,"A\nB",1,32.0\n', "2016": '2016,,NAN,2,1.0\n2016,"",A,1,4.0\n',
+    }
+    assert publish_cycle_reports(spark, write_tables(tmp_path / "empty")).isEmpty()
+
+
+def test_one_cycle_can_be_published_from_its_tables(spark, example_dir, tmp_path):
+    assert not publish_cycle(read_disclosures(spark, example_dir), 2016, str(tmp_path))
+    reports = [csv.DictReader(file.read_text().splitlines()) for file in tmp_path.glob("*/2016 *.txt")]
+    assert [sum(float(row["amount"]) for row in rows) for rows in reports] == [2455] * 3
+
+
 def test_the_matrix_is_exported_with_a_named_column_per_industry(spark, example_dir, tmp_path):
     matrix = candidate_industry_matrix(spark, example_dir, str(tmp_path))
     assert_rows(matrix.where("candidate_id = 'N02'"), [(2016, "N02", [500, 0, 150, 0, 50, 0], 700)])

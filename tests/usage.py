@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
+    read_rows: int = 0
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
@@ -32,6 +33,7 @@ def usage_of(spark: SparkSession) -> Iterator[Usage]:
     for number in {number for job in job_ids() - earlier for number in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
+            usage.read_rows += stage.inputRecords()
             usage.shuffled_bytes += stage.shuffleWriteBytes()
             usage.shuffled_rows += stage.shuffleWriteRecords()
             usage.written_rows += stage.outputRecords()
