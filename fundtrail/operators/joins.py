Tabulate strict and cleaned totals in one pass

Symptom: cleaned_candidate_totals routed, split and summed nearly the same money twice, and then joined the two results.
Evidence: On 0.09 GB it wrote 288 MB of shuffle and read 291 MB in 41 exchanges; 127 MB were the two sets of totals, shuffled after party money had been multiplied by industries.
Fix: Mark each row as strict, cleaned or both, carry both amounts through one tabulation, and gather each candidate's money once, before the split where the existing size limit allows it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 983 -> 578 s, shuffle 3.06 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.38 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 772 -> 489 MB; at 6 GB of input CPU 4130 -> 2101 s, shuffle 20.94 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 2.28 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 538 MB; with hot keys, at 1 GB of input CPU 924 -> 618 s, shuffle 2.45 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 772 -> 489 MB.

@@ -31,21 +31,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn(name, derived).join(table.withColumn(name, derived), [*keys, name], how).drop(name)
 
 
+def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal `rows` out by `keys`, if any. Frames clustered alike can be stacked, grouped and ranked where they are.
+
+    A task then holds both the partial and the final sums, so it gets half the rows of an ordinary partition.
+    """
+    if not keys:
+        return rows
+    spark = rows.sparkSession
+    return rows.repartition(2 * max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    broadcast_limit: int = BROADCAST_LIMIT,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner join in which each `left` row meets many `right` rows.
 
     Adaptive execution judges skew by the size of the input, and so misses a key whose output is huge.
     `right` is written and measured first. Up to `broadcast_limit` bytes it is broadcast to evenly spread
     `left` rows; beyond that the join is salted, which reads `left` twice.
+
+    `cluster_by` names columns of `left` to `cluster` the result by. With a broadcast, that is done before the
+    rows multiply.
     """
     texts = [name for name, kind in right.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(right.columns)
     written = measure(right, size=F.zeroifnull(F.sum(row_bytes)))
     if written.figures["size"] > broadcast_limit:
-        return salted_join(left, written.rows, keys)
-    return left.repartition(task_count(left.sparkSession)).join(F.broadcast(written.rows), list(keys))
+        return cluster(salted_join(left, written.rows, keys), cluster_by)
+    spread = cluster(left, cluster_by) if cluster_by else left.repartition(task_count(left.sparkSession))
+    return spread.join(F.broadcast(written.rows), list(keys))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 500) -> DataFrame:

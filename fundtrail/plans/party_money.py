@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtrail.functions.money import or_zero, share, total
@@ -10,6 +12,7 @@ from fundtrail.operators.frames import stack
 from fundtrail.operators.joins import fan_out_join, lookup
 from fundtrail.plans.registers import recipient_roles
 from fundtrail.plans.routing import (
+    column_prefixes,
     is_outflow,
     is_receipt,
     route,
@@ -23,16 +26,23 @@ from fundtrail.sources.tables import read_disclosures
 from fundtrail.workspace import materialize, new_folder
 
 
-def sum_outflows(flows: DataFrame, payee: str = "recipient_id") -> DataFrame:
+def _amounts(readings: Sequence[str]) -> list[Column]:
+    """Aggregates over flows: their `amount`, or else each reading's, which is null if it has none of them."""
+    if not readings:
+        return [total().alias("amount")]
+    return [F.sum(F.when(F.col(reading), F.col("amount"))).alias(f"{reading}_amount") for reading in readings]
+
+
+def sum_outflows(flows: DataFrame, payee: str = "recipient_id", readings: Sequence[str] = ()) -> DataFrame:
     """What each spender of party money paid to each `payee`."""
     return (
         flows.where(is_outflow() & F.col(payee).isNotNull())
         .groupBy("cycle_year", "spender_id", payee)
-        .agg(F.sum("row_count").alias("payments"), total().alias("amount"))
+        .agg(F.sum("row_count").alias("payments"), *_amounts(readings))
     )
 
 
-def receipt_shares(flows: DataFrame) -> DataFrame:
+def receipt_shares(flows: DataFrame, readings: Sequence[str] = ()) -> DataFrame:
     """Each industry's part of a party committee's net receipts; null where those are zero.
 
     The window holds one row per industry, however many gifts the committee got.
@@ -40,26 +50,41 @@ def receipt_shares(flows: DataFrame) -> DataFrame:
     receipts = (
         flows.where(is_receipt())
         .groupBy("cycle_year", F.col("recipient_id").alias("cmte_id"), "industry")
-        .agg(total().alias("amount"))
+        .agg(*_amounts(readings))
     )
-    net = F.sum("amount").over(Window.partitionBy("cycle_year", "cmte_id"))
-    return receipts.withColumn("receipt_share", share(F.col("amount"), net))
-
-
-def split_outflows(flows: DataFrame, payee: str, shares: DataFrame | None = None) -> DataFrame:
+    committee = Window.partitionBy("cycle_year", "cmte_id")
+    return receipts.withColumns({
+        f"{prefix}receipt_share": share(F.col(f"{prefix}amount"), F.sum(f"{prefix}amount").over(committee))
+        for prefix in column_prefixes(readings)
+    })
+
+
+def split_outflows(
+    flows: DataFrame,
+    payee: str,
+    shares: DataFrame | None = None,
+    readings: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+) -> DataFrame:
     """One row per spender, `payee` and industry that funded the spender, with the part that it `passed` on.
 
-    `shares` are in the shape of `receipt_shares`, which they default to.
+    `shares` are in the shape of `receipt_shares`, which they default to. Each of `readings` has a part of its own,
+    null where it lacks the outflow or the share. `cluster_by` is as in `fan_out_join`.
     """
+    prefixes = column_prefixes(readings)
+    share_columns = [f"{prefix}receipt_share" for prefix in prefixes]
     shares = (
-        (receipt_shares(flows) if shares is None else shares)
-        .where(F.col("receipt_share").isNotNull())
-        .select("cycle_year", F.col("cmte_id").alias("spender_id"), "industry", "receipt_share")
+        (receipt_shares(flows, readings) if shares is None else shares)
+        .where(F.coalesce(*share_columns).isNotNull())
+        .select("cycle_year", F.col("cmte_id").alias("spender_id"), "industry", *share_columns)
     )
-    outflows = sum_outflows(flows, payee).select("cycle_year", "spender_id", payee, F.col("amount").cast("double"))
-    return fan_out_join(outflows, shares, ["cycle_year", "spender_id"]).select(
-        "cycle_year", payee, "industry", (F.col("amount") * F.col("receipt_share")).alias("passed")
+    paid = [F.col(f"{prefix}amount").cast("double") for prefix in prefixes]
+    outflows = sum_outflows(flows, payee, readings).select("cycle_year", "spender_id", payee, *paid)
+    parts = {f"{prefix}passed": F.col(f"{prefix}amount") * F.col(f"{prefix}receipt_share") for prefix in prefixes}
+    split = fan_out_join(outflows, shares, ["cycle_year", "spender_id"], cluster_by=cluster_by).select(
+        "cycle_year", payee, "industry", *(part.alias(name) for name, part in parts.items())
     )
+    return split.dropna("all", subset=list(parts)) if readings else split
 
 
 def mark_traced(flows: DataFrame) -> DataFrame:

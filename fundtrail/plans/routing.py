@@ -8,10 +8,14 @@ The three money tables are each scanned once and reduced to *flows*:
 for money that cannot be tabulated, ``unresolved`` or ``no_key``. Only party money has a `spender_id`.
 `candidate_id` is the candidate behind the recipient, if any. Every total, report and audit of the
 tabulation is computed from flows.
+
+Several *readings* of the same tables can be routed together. A reading is a boolean column of the money
+tables that marks the rows which count in it, and the flows keep that column.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,13 +58,38 @@ def clean_codes(data: Disclosures) -> Disclosures:
     return replace(data, **trimmed)
 
 
-def sum_pac_gifts(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+def mark_strict_and_cleaned(data: Disclosures) -> Disclosures:
+    """The supporting money in two readings: `strict` takes it as filed, and `cleaned` after `clean_codes`.
+
+    Most rows count in both. A transfer whose code is changed by cleaning comes once with each code.
+    """
+    filed = {"strict": has_type(), "filed_code": F.col("real_code")}
+    data = clean_codes(replace(data, **{name: rows.withColumns(filed) for name, rows in data.money_tables().items()}))
+    cleaned = has_type(clean_types(SUPPORT_TYPES))
+    marked = {name: rows.withColumn("cleaned", cleaned) for name, rows in data.money_tables().items()}
+    marked["transfers"] = (
+        marked["transfers"]
+        .withColumnRenamed("real_code", "cleaned_code")
+        .withColumn("real_code", F.explode(F.array_distinct(F.array("filed_code", "cleaned_code"))))
+        .withColumn("strict", F.expr("strict AND real_code <=> filed_code"))
+        .withColumn("cleaned", F.expr("cleaned AND real_code <=> cleaned_code"))
+    )
+    return replace(data, **{name: rows.where("strict OR cleaned") for name, rows in marked.items()})
+
+
+def column_prefixes(readings: Sequence[str]) -> list[str]:
+    """How the names of each reading's sums start. Without readings there is one set of sums, under plain names."""
+    return [f"{reading}_" for reading in readings] or [""]
+
+
+def sum_pac_gifts(data: Disclosures, types: TypeList = SUPPORT_TYPES, readings: Sequence[str] = ()) -> DataFrame:
     """A PAC gift is party money if the giver is a party committee."""
     parties = party_committee_ids(data.committees, data.industry_codes, "pac_id")
     gifts = data.pac_gifts.where(has_type(types))
     return _sum(
         lookup(gifts, parties.withColumn("party_money", F.lit(True)), ["cycle_year", "pac_id"]),
         "pac_gifts",
+        *readings,
         spender_id=F.when(F.col("party_money"), F.col("pac_id")),
         recipient_id=F.col("cid"),
         industry=industry_code("real_code"),
@@ -72,7 +101,9 @@ def directed_transfers(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> Da
     return find_direction(data.transfers.where(has_type(types)), data.candidates, data.committees)
 
 
-def sum_transfers(data: Disclosures, types: TypeList = SUPPORT_TYPES, directed: DataFrame | None = None) -> DataFrame:
+def sum_transfers(
+    data: Disclosures, types: TypeList = SUPPORT_TYPES, directed: DataFrame | None = None, readings: Sequence[str] = ()
+) -> DataFrame:
     """A transfer is party money if its own code is a party code, whoever gave it. The code stays as filed.
 
     A caller that already has the `directed_transfers` passes them as `directed`.
@@ -81,6 +112,7 @@ def sum_transfers(data: Disclosures, types: TypeList = SUPPORT_TYPES, directed:
     return _sum(
         directed.withColumn("party_money", is_party_code("real_code", data.industry_codes)),
         "transfers",
+        *readings,
         unresolved=~is_resolved(),
         spender_id=F.when(F.col("party_money"), F.col("donor_id")),
         recipient_id=F.col("recip_id"),
@@ -88,13 +120,15 @@ def sum_transfers(data: Disclosures, types: TypeList = SUPPORT_TYPES, directed:
     )
 
 
-def sum_individual_gifts(gifts: DataFrame, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+def sum_individual_gifts(gifts: DataFrame, types: TypeList = SUPPORT_TYPES, readings: Sequence[str] = ()) -> DataFrame:
     """A person's gift is never party money, so the largest table is summed before it meets any join."""
     counted = gifts.where(has_type(types))
-    return _sum(counted, "individual_gifts", recipient_id=F.col("recip_id"), industry=industry_code("real_code"))
+    return _sum(
+        counted, "individual_gifts", *readings, recipient_id=F.col("recip_id"), industry=industry_code("real_code")
+    )
 
 
-def route(roles: DataFrame, *sums: DataFrame) -> DataFrame:
+def route(roles: DataFrame, *sums: DataFrame, readings: Sequence[str] = ()) -> DataFrame:
     """Turn summed money into flows, by one lookup in the `roles` of its recipients."""
     from_party = F.col("spender_id").isNotNull()
     to_party = F.col("to_party") & (F.col("source_table") != "pac_gifts")
@@ -109,28 +143,31 @@ def route(roles: DataFrame, *sums: DataFrame) -> DataFrame:
     return (
         lookup(stack(sums), roles, ["cycle_year", "recipient_id"])
         .withColumns({"route": way, "candidate_id": credited_candidate("recipient_id")})
-        .select(*FLOW_KEYS, "row_count", "amount")
+        .select(*FLOW_KEYS, *readings, "row_count", "amount")
     )
 
 
-def route_all(data: Disclosures, types: TypeList = SUPPORT_TYPES, directed: DataFrame | None = None) -> DataFrame:
+def route_all(
+    data: Disclosures, types: TypeList = SUPPORT_TYPES, directed: DataFrame | None = None, readings: Sequence[str] = ()
+) -> DataFrame:
     """The flows of all three money tables, for a plan that reads them once. `directed` is as in `sum_transfers`."""
     return route(
         recipient_roles(data.committees, data.industry_codes),
-        sum_pac_gifts(data, types),
-        sum_transfers(data, types, directed),
-        sum_individual_gifts(data.individual_gifts, types),
+        sum_pac_gifts(data, types, readings),
+        sum_transfers(data, types, directed, readings),
+        sum_individual_gifts(data.individual_gifts, types, readings),
+        readings=readings,
     )
 
 
-def all_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES) -> DataFrame:
+def all_flows(data: Disclosures, types: TypeList = SUPPORT_TYPES, readings: Sequence[str] = ()) -> DataFrame:
     """The flows of all three money tables, written down for plans that branch off them."""
-    return materialize(route_all(data, types))
+    return materialize(route_all(data, types, readings=readings))
 
 
-def _sum(rows: DataFrame, source_table: str, **keys: Column) -> DataFrame:
+def _sum(rows: DataFrame, source_table: str, *readings: str, **keys: Column) -> DataFrame:
     defaults = {"unresolved": F.lit(False), "spender_id": F.lit(None).cast("string")}
-    return rows.groupBy("cycle_year", *(key.alias(name) for name, key in keys.items())).agg(
+    return rows.groupBy("cycle_year", *readings, *(key.alias(name) for name, key in keys.items())).agg(
         F.count("*").alias("row_count"),
         total().alias("amount"),
         F.lit(source_table).alias("source_table"),

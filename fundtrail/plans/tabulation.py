@@ -8,7 +8,8 @@ and recipients with no candidate behind them are dropped.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +19,21 @@ from fundtrail.codes import EXCLUDED_CODES, NO_INDUSTRY, SUPPORT_TYPES
 from fundtrail.functions.money import total
 from fundtrail.functions.values import TypeList
 from fundtrail.operators.frames import stack
+from fundtrail.operators.joins import cluster
 from fundtrail.plans.party_money import mark_traced, split_outflows
 from fundtrail.plans.registers import CANDIDATE
-from fundtrail.plans.routing import all_flows, clean_codes, clean_types, is_direct, route_all
+from fundtrail.plans.routing import (
+    all_flows,
+    clean_codes,
+    clean_types,
+    column_prefixes,
+    is_direct,
+    mark_strict_and_cleaned,
+    route_all,
+)
 from fundtrail.plans.transfers import Unresolved
 from fundtrail.session import run_together
 from fundtrail.sources.tables import Disclosures, read_disclosures
-from fundtrail.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,26 +64,48 @@ def direct_by_source() -> list[Column]:
     return [total(where=is_direct() & (F.col("source_table") == table)).alias(name) for table, name in names.items()]
 
 
-def industry_totals(flows: DataFrame, payee: str = "candidate_id", shares: DataFrame | None = None) -> DataFrame:
+def industry_totals(
+    flows: DataFrame,
+    payee: str = "candidate_id",
+    shares: DataFrame | None = None,
+    readings: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+) -> DataFrame:
     """Direct plus passed-through money per cycle, `payee` and industry. `flows` is read several times.
 
-    The terms are added up in cents, so that direct money stays exact in floating point.
+    The terms are added up in cents, so that direct money stays exact in floating point. `readings` are as in
+    `tabulate`. With the cycle and `payee` as `cluster_by`, each payee's money is gathered once, if possible before
+    party money is split, and is then summed in place.
     """
-    keys = ["cycle_year", payee, "industry"]
-    direct = flows.where(is_direct() & F.col(payee).isNotNull()).selectExpr(*keys, "double(100 * amount) AS cents")
-    passed = split_outflows(flows, payee, shares).selectExpr(*keys, "100 * passed AS cents")
-    return stack([direct, passed]).groupBy(*keys).agg((F.sum("cents") / 100).alias("amount"))
+    keys, prefixes = ["cycle_year", payee, "industry"], column_prefixes(readings)
+    cents = F.expr("double(100 * amount)")
+    counted = [F.when(F.col(reading), cents).alias(f"{reading}_cents") for reading in readings]
+    direct = flows.where(is_direct() & F.col(payee).isNotNull()).select(*keys, *(counted or [cents.alias("cents")]))
+    passed = split_outflows(flows, payee, shares, readings, cluster_by).selectExpr(
+        *keys, *(f"100 * {prefix}passed AS {prefix}cents" for prefix in prefixes)
+    )
+    amounts = [(F.sum(f"{prefix}cents") / 100).alias(f"{prefix}amount") for prefix in prefixes]
+    return stack([cluster(direct, cluster_by), passed]).groupBy(*keys).agg(*amounts)
 
 
-def tabulate(data: Disclosures, types: TypeList = SUPPORT_TYPES, normalize_codes: bool = False) -> DataFrame:
+def tabulate(
+    data: Disclosures,
+    types: TypeList = SUPPORT_TYPES,
+    normalize_codes: bool = False,
+    readings: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+) -> DataFrame:
     """One row per `cycle_year`, `candidate_id` and `industry`, with the unrounded `amount`.
 
     `types` lists the transaction types that count; None takes every row. `normalize_codes` forgives
     wrongly padded types, and lower-case or missing codes on transfers.
+
+    `readings` are boolean columns of the money tables. In place of `amount`, each gets a `<reading>_amount`: the
+    tabulation of the rows that it marks, or null where that has no row. `cluster_by` is as in `industry_totals`.
     """
     if normalize_codes:
         data, types = clean_codes(data), clean_types(types)
-    return industry_totals(all_flows(data, types))
+    return industry_totals(all_flows(data, types, readings), readings=readings, cluster_by=cluster_by)
 
 
 def tabulate_ignoring_case(data: Disclosures) -> DataFrame:
@@ -137,11 +168,7 @@ def cleaned_candidate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each total moves when misspelt types and codes are cleaned up.
 
     `strict_amount` is the main tabulation and `cleaned_amount` the one with `normalize_codes`; each is null
-    where only the other has the row. Both come from one scan of the individual gifts.
+    where only the other has the row. The money is routed, split and summed once for both.
     """
     data = read_disclosures(spark, data_dir)
-    condensed = data.individual_gifts.groupBy("cycle_year", "recip_id", "real_code", "trans_type")
-    data = replace(data, individual_gifts=materialize(condensed.agg(total().alias("amount"))))
-    strict = tabulate(data).withColumnRenamed("amount", "strict_amount")
-    cleaned = tabulate(data, normalize_codes=True).withColumnRenamed("amount", "cleaned_amount")
-    return strict.join(cleaned, [*CANDIDATE, "industry"], "full")
+    return tabulate(mark_strict_and_cleaned(data), types=None, readings=["strict", "cleaned"], cluster_by=CANDIDATE)

@@ -1,20 +1,32 @@
+from functools import partial
+
 import pytest
 
+from fundtrail.operators.joins import fan_out_join
 from fundtrail.plans import party_money
 from fundtrail.plans.reconciliation import tabulation_reconciliation
 from fundtrail.plans.registers import multi_cycle_ids
 from fundtrail.plans.routing import route_all
-from fundtrail.plans.tabulation import candidate_industry_totals, tabulate
+from fundtrail.plans.tabulation import candidate_industry_totals, cleaned_candidate_totals, tabulate
 from fundtrail.sources.tables import read_disclosures
 from tests.compare import assert_rows, read_export
-from tests.example import EXAMPLE, EXAMPLE_TOTALS
+from tests.example import EXAMPLE, EXAMPLE_TOTALS, party_paying_everyone
 from tests.tables import records, write_tables
+from tests.usage import usage_of
 
 
 def example_with(folder, **more_rows):
     return write_tables(folder, **{name: rows + more_rows.get(name, []) for name, rows in EXAMPLE.items()})
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def share_join(request, monkeypatch):
+    """Split party money by broadcast shares, and then as if they were too large for that."""
+    if request.param == "salted":
+        monkeypatch.setattr(party_money, "fan_out_join", partial(fan_out_join, broadcast_limit=0))
+    return request.param
+
+
 def test_worked_example_and_its_control_figures(spark, example_dir, reported):
     assert_rows(candidate_industry_totals(spark, example_dir), EXAMPLE_TOTALS)
     assert "2 of 8 transfers (25.00%, $30.00)" in reported.text
@@ -33,6 +45,53 @@ def test_normalizing_codes_recovers_misspelt_types_and_codes(spark, example_dir)
     )
 
 
+def test_strict_and_cleaned_totals_share_their_shuffles(spark, tmp_path, share_join):
+    data_dir = write_tables(tmp_path, **party_paying_everyone(candidates=600, industries=50))
+    with usage_of(spark) as usage:
+        totals = cleaned_candidate_totals(spark, data_dir).collect()
+    assert_rows(totals, [(2016, f"N{number}", f"A{n}", n, n) for number in range(600) for n in range(1, 51)])
+    assert 0 < usage.shuffled_rows < {"broadcast": 0.25, "salted": 1.25}[share_join] * len(totals)
+
+
+def test_strict_and_cleaned_totals_keep_odd_rows_apart(spark, tmp_path, share_join):
+    tables = {
+        "industry_codes": [{"catcode": "Z5100"}],
+        "committees": records("cmte_id", ("C50",), ("C50",), ("C51",), (None,), prim_code="Z5100"),
+        "individual_gifts": records(
+            "recip_id real_code amount trans_type",
+            ("C50", "A", 10, "15 "),
+            ("C50", "B", 30, "15"),  # only cleaned
+            ("C51", "A", 10, "15 "),
+            ("C51", "B", -10, "18L,"),  # only strict, where C51 so nets zero
+            ("N1", None, None, "15 "),
+            ("N1", "", 2, "18L,"),
+            ("N1", "", 2, "18L,"),
+            ("N1", "A", 1, None),
+            (None, "A", 1, "15 "),
+        ),
+        "pac_gifts": records("pac_id cid amount trans_type", ("C50", "N2", 8, "18L,"), ("C51", "N3", 5, "24K")),
+        "transfers": records(
+            "other_id recip_id real_code amount trans_type",
+            ("N4", "N4", "z5100", 40, "24K"),  # direct as filed, party money when cleaned
+            ("N5", "N5", None, 6, "24K"),
+            ("N5", "N5", "a", 7, " 24K"),
+            (None, "N5", "A", 1, "24K"),
+            filer_id="C50",
+        ),
+    }
+    assert_rows(
+        cleaned_candidate_totals(spark, write_tables(tmp_path / "odd", **tables)).drop("cycle_year"),
+        [
+            ("N1", "NAN", 0, 0), ("N1", "", 4, None),
+            ("N2", "A", 8, None),
+            ("N3", "A", None, 5),
+            ("N4", "z5100", 40, None), ("N4", "A", None, 10), ("N4", "B", None, 30),
+            ("N5", "NAN", None, 6), ("N5", "A", None, 7),
+        ],
+    )
+    assert cleaned_candidate_totals(spark, write_tables(tmp_path / "empty")).isEmpty()
+
+
 def test_no_type_list_keeps_every_row_and_an_empty_one_none(spark, example_dir):
     everything = candidate_industry_totals(spark, example_dir, types=None).collect()
     assert sum(row.amount for row in everything) == 2455 + 700 + 7 + 3
