Rank each candidate's industries where they are summed

Symptom: top_industries_per_candidate shuffled every candidate's industry rows twice, once to sum them and once to rank them.
Evidence: On 0.09 GB it wrote 181 MB of shuffle and read 183 MB; those two exchanges took 59 and 48 MB.
Fix: Gather the money by cycle and candidate once, before party money is split where the existing size limit allows it, then sum, share and rank in the same task with one sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 624 -> 565 s, shuffle 1.81 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 503 -> 489 MB; at 6 GB of input CPU 2259 -> 1850 s, shuffle 12.09 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 596 -> 577 s, shuffle 1.44 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 489 -> 489 MB.

@@ -25,10 +25,13 @@ def top_industries_per_candidate(spark: SparkSession, data_dir: str, count: int
     Uncoded and political money is left out, as are totals that aren't positive. Industries are ranked to the
     cent, and by code where they tie.
     """
-    cents = F.round("amount", 2)
-    outside = tabulate_ignoring_case(read_disclosures(spark, data_dir)).where(is_outside_industry() & (cents > 0))
-    shares = outside.withColumn("amount_share", F.col("amount") / F.sum("amount").over(Window.partitionBy(*CANDIDATE)))
-    top = top_rows(shares, CANDIDATE, [cents.desc(), "industry"], count)
+    totals = tabulate_ignoring_case(read_disclosures(spark, data_dir), cluster_by=CANDIDATE)
+    outside = totals.withColumn("rounded", F.round("amount", 2)).where(is_outside_industry() & (F.col("rounded") > 0))
+    order = [F.desc("rounded"), "industry"]
+    # The sum takes the order of the ranking, so that one sort serves both.
+    ranked = Window.partitionBy(*CANDIDATE).orderBy(*order)
+    whole = F.sum("amount").over(ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    top = top_rows(outside.withColumn("amount_share", F.col("amount") / whole), CANDIDATE, order, count)
     return top.select(*CANDIDATE, "place", "industry", "amount", "amount_share")
 
 

@@ -108,9 +108,9 @@ def tabulate(
     return industry_totals(all_flows(data, types, readings), readings=readings, cluster_by=cluster_by)
 
 
-def tabulate_ignoring_case(data: Disclosures) -> DataFrame:
+def tabulate_ignoring_case(data: Disclosures, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Like `tabulate`, but codes that differ only in case are added up once the money has been routed."""
-    return industry_totals(all_flows(data).withColumn("industry", F.upper("industry")))
+    return industry_totals(all_flows(data).withColumn("industry", F.upper("industry")), cluster_by=cluster_by)
 
 
 def is_outside_industry() -> Column:

@@ -4,6 +4,7 @@ import pytest
 
 from fundtrail.operators.joins import fan_out_join
 from fundtrail.plans import party_money
+from fundtrail.plans.industries import top_industries_per_candidate
 from fundtrail.plans.reconciliation import tabulation_reconciliation
 from fundtrail.plans.registers import multi_cycle_ids
 from fundtrail.plans.routing import route_all
@@ -92,6 +93,36 @@ def test_strict_and_cleaned_totals_keep_odd_rows_apart(spark, tmp_path, share_jo
     assert cleaned_candidate_totals(spark, write_tables(tmp_path / "empty")).isEmpty()
 
 
+def test_top_industries_are_ranked_where_they_were_summed(spark, tmp_path, share_join):
+    data_dir = write_tables(tmp_path, **party_paying_everyone(candidates=600, industries=50))
+    with usage_of(spark) as usage:
+        top = top_industries_per_candidate(spark, data_dir).collect()
+    best = [(place, f"A{n}", n, n / 1275) for place, n in enumerate([50, 49, 48, 47, 46], start=1)]
+    assert_rows(top, [(2016, f"N{number}", *row) for number in range(600) for row in best])
+    assert 0 < usage.shuffled_rows < {"broadcast": 0.25, "salted": 1.25}[share_join] * 600 * 50
+
+
+def test_top_industries_with_ties_refunds_repeats_and_nulls(spark, tmp_path, share_join):
+    tables = party_paying_everyone(candidates=1, industries=3)
+    tables["committees"] += records("cmte_id recip_id", ("C1", "N0"), ("C1", "N1"), (None, "N1"))
+    tables["individual_gifts"] += records(
+        "recip_id real_code amount",
+        ("C1", "a1", 1),
+        ("C1", "a1", 1),
+        ("N0", "A2", -2),  # cancels what the party passed on
+        ("N0", "", 2),
+        ("N0", "B", None),
+        ("N0", None, 9),
+        ("N0", "z9999", 9),
+        ("N1", "A1", -9),
+        (None, "A1", 9),
+        trans_type="15 ",
+    )
+    top = top_industries_per_candidate(spark, write_tables(tmp_path / "odd", **tables), count=2)
+    assert_rows(top, [(2016, "N0", 1, "A1", 3, 3 / 8), (2016, "N0", 2, "A3", 3, 3 / 8)])
+    assert top_industries_per_candidate(spark, write_tables(tmp_path / "empty")).isEmpty()
+
+
 def test_no_type_list_keeps_every_row_and_an_empty_one_none(spark, example_dir):
     everything = candidate_industry_totals(spark, example_dir, types=None).collect()
     assert sum(row.amount for row in everything) == 2455 + 700 + 7 + 3
